@@ -15,6 +15,7 @@ from graphlake.model import Table
 from graphlake.operators.frames import union_all, with_true_size
 from graphlake.operators.joins import KeySet, lookup_join
 from graphlake.sources.tables import Archive
+from graphlake.storage.scratch import materialize
 
 # The roles in which a person appears: table, person column and the date that goes with it.
 PERSON_ROLES = {
@@ -56,6 +57,23 @@ def predecessors(archive: Archive, node_ids: DataFrame) -> DataFrame:
     return _listed(found.selectExpr("dst AS node_id", "src AS predecessor", "name"), node_ids)
 
 
+def open_links(archive: Archive, node_ids: DataFrame) -> DataFrame:
+    """What a list lacks to be closed under links: each unlisted ``node_id`` that it points to.
+
+    ``referrer_count`` is how many listed nodes do, and ``stored`` whether the dataset could add it.
+    """
+    listed = KeySet(node_ids)
+    found = links(_owned_by(archive, node_ids), with_aliases=False).select("src", "dst")
+    leaving = listed.remove(listed.keep(found, F.col("src")), F.col("dst"))
+    lacking = materialize(
+        leaving.groupBy(F.col("dst").alias("node_id")).agg(
+            F.count_distinct("src").alias("referrer_count")
+        )
+    )
+    held = owners(_owned_by(archive, lacking.select(F.col("node_id").alias("line"))))
+    return KeySet(held.select("node_id")).flag(lacking, F.col("node_id"), "stored")
+
+
 def visits_of(visit_statuses: DataFrame, urls: DataFrame) -> DataFrame:
     """The visits of the listed origins, each summed up from its statuses."""
 

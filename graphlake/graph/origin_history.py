@@ -14,7 +14,11 @@ from graphlake.graph.reach import ReachIndex
 from graphlake.operators.joins import fan_out_join, lookup_join
 from graphlake.operators.ordering import OrderedGroups
 from graphlake.sources.tables import Archive
-from graphlake.storage.scratch import materialize
+from graphlake.storage.scratch import materialize, store
+
+# An author is taken for a bot beyond this share of all chains, provided that they are this many.
+BOT_CHAIN_SHARE = 0.1
+BOT_MIN_CHAINS = 40
 
 
 class OriginHistories:
@@ -41,26 +45,37 @@ class OriginHistories:
         revisions = archive.revisions.select(
             node_id("rev", "id").alias("node"), "author", "committer_date", F.lit(1).alias("stored")
         )
-        self._revisions = materialize(
+        placed = store(
             index.places.join(revisions.distinct(), "node", "full").selectExpr(
                 "coalesce(chain, node) AS chain",
                 "coalesce(height, 0) AS height",
                 "coalesce(stored, 0) AS stored",
                 "author",
                 "committer_date",
-            )
+            ),
+            chains=F.expr("count_if(height = 0)"),
         )
-
-    def authors(self) -> DataFrame:
-        """The distinct pairs of a ``history`` and an ``author`` in it."""
-        first_commits = materialize(
+        self._revisions, self._chain_count = placed.frame, placed.metrics["chains"]
+        self._first_commits = materialize(
             self._revisions.where("author IS NOT NULL")
             .groupBy("chain", "author")
             .agg(F.max("height").alias("first_height"))
         )
-        pairs = fan_out_join(self._entries, first_commits, ["chain"])
+
+    def authors(self) -> DataFrame:
+        """The distinct pairs of a ``history`` and an ``author`` in it."""
+        pairs = fan_out_join(self._entries, self._first_commits, ["chain"])
         return pairs.where("height <= first_height").select("history", "author").distinct()
 
+    def bots(self) -> DataFrame:
+        """Each ``author`` who commits to more separate lines of history than a human could.
+
+        Lines are counted and not origins, so the authors of a much forked project are no bots.
+        """
+        most = max(BOT_MIN_CHAINS, BOT_CHAIN_SHARE * self._chain_count)
+        spread = self._first_commits.groupBy("author").count()
+        return spread.where(F.col("count") > most).select("author")
+
     def sizes(self) -> DataFrame:
         """Each origin's stored and missing revisions, its authors and its first and last commit."""
         date = F.col("committer_date")

@@ -70,6 +70,12 @@ def lookup_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
     return printable(lookups.predecessors(archive, named_list(spark, data_dir, "lookup")))
 
 
+def subdataset_open_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that would be left dangling by a subdataset of the list ``subset``."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return lookups.open_links(archive, named_list(spark, data_dir, "subset"))
+
+
 def lookup_origin_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of the URLs in the list ``origins``."""
     statuses = read_table(spark, data_dir, "visit_statuses")
@@ -104,6 +110,11 @@ def takedown_exclusive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.exclusively_masked(archive, named_list(spark, data_dir, "masked"))
 
 
+def graph_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that each year's visits added to the archive, per kind."""
+    return reach.growth_by_year(Archive.from_parquet(spark, data_dir))
+
+
 def revisions_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions with their ordered parents, classed as root, regular, merge or octopus."""
     return history.with_parents(Archive.from_parquet(spark, data_dir))

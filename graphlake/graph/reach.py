@@ -7,10 +7,11 @@ the graph but lead nowhere further, so they stay out of the loops and are read o
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlake.functions.ids import node_kind
+from graphlake.functions.dates import utc_date
+from graphlake.functions.ids import node_id, node_kind, origin_node
 from graphlake.graph.links import graph_rows, link_ends, links, origins
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.frames import union_all, with_true_size
@@ -151,6 +152,29 @@ def exclusively_masked(archive: Archive, masked: DataFrame) -> DataFrame:
     return is_masked.flag(removable, F.col("node_id"), "masked")
 
 
+def growth_by_year(archive: Archive) -> DataFrame:
+    """How many nodes of each ``kind`` were first reached by a visit in each UTC ``year``.
+
+    ``total_nodes`` is what a dataset exported at the end of that year would have had.
+    """
+    visits = archive.visit_statuses.withColumn("year", F.year(utc_date("date")))
+    found = F.explode(F.array_compact(F.array(origin_node("origin"), node_id("snp", "snapshot"))))
+    first_year = F.min("year").alias("year")
+    seeds = visits.select("year", found.alias("node")).groupBy("node").agg(first_year)
+    below_origins = links(archive, with_aliases=False).where("src_kind <> 'ori'")
+    # At most one row per calendar year.
+    so_far = Window.partitionBy("kind").orderBy("year")
+    return (
+        ReachIndex(below_origins)
+        .nodes_from(seeds)
+        .groupBy("node")
+        .agg(first_year)
+        .groupBy("year", node_kind("node").alias("kind"))
+        .agg(F.count("*").alias("new_nodes"))
+        .withColumn("total_nodes", F.sum("new_nodes").over(so_far))
+    )
+
+
 def _first_parents(edges: DataFrame) -> DataFrame:
     """Each revision that occurs in history as a ``node``, with its first parent as ``next``."""
     choices = edges.where(_TO_PARENT).selectExpr(

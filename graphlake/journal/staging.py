@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.binary import cut_fullname, pseudonym
 from graphlake.journal.repair import repair
 from graphlake.journal.screening import ENVELOPE, QUARANTINED_FAULTS, REPEAT_KEY
-from graphlake.operators.frames import first_per_key
+from graphlake.operators.frames import first_per_key, pack_small_files
 from graphlake.storage.scratch import store
 
 _QUARANTINE = "quarantine"
@@ -42,7 +42,7 @@ class Staged:
         return self._section(_PERSON).select("fullname", digest)
 
     def _section(self, name: str) -> DataFrame:
-        return self._records.where(F.col("section") == name)
+        return pack_small_files(self._records.where(F.col("section") == name))
 
 
 @contextmanager

@@ -60,3 +60,8 @@ def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     if estimated_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
         return frame
     return frame.repartition(cores, *keys)
+
+
+def pack_small_files(frame: DataFrame) -> DataFrame:
+    """Read tiny files together, so that they do not turn into as many tiny output files."""
+    return frame.coalesce(estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES + 1)

@@ -1,6 +1,6 @@
 """Cutting smaller datasets out of a large one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.ids import origin_node, owner_hash, owner_node
 from graphlake.graph.links import links
 from graphlake.graph.reach import ReachIndex
-from graphlake.model import DATASET_TABLES, EXPORT_TABLES, Table
+from graphlake.model import DATASET_TABLES, Table
 from graphlake.operators.joins import KeySet
 from graphlake.session import run_concurrently
 from graphlake.sinks.catalog import open_tables, register_tables
@@ -27,11 +27,10 @@ TEASER_COUNTS = {"hub": 900, "distro": 100}
 
 ORIGIN_LIST_FOLDER = "lists/origins"
 
-# A subdataset of an export has all its tables but the extra headers.
-EXPORT_SUBSET_TABLES = tuple(
-    table for name, table in EXPORT_TABLES.items() if name != "revision_extra_headers"
-)
-DATASET_SUBSET_TABLES = tuple(DATASET_TABLES.values())
+
+def subset_tables(tables: Iterable[Table]) -> list[Table]:
+    """Those of a dataset's or an export's tables that a subdataset has: all but extra headers."""
+    return [table for table in tables if table.name != "revision_extra_headers"]
 
 
 def build_subdataset(
@@ -40,7 +39,7 @@ def build_subdataset(
     id_list: str,
     database: str,
     output: str,
-    tables: Sequence[Table] = DATASET_SUBSET_TABLES,
+    tables: Sequence[Table] = tuple(DATASET_TABLES.values()),
 ) -> None:
     """Keep the rows whose owner's hash is in the text file ``id_list``, as a new database.
 
@@ -73,7 +72,7 @@ def build_teaser(
     folder = OutputFolder.claim(archive.spark, output, database)
     urls = _stored_list(folder, ORIGIN_LIST_FOLDER, chosen_urls)
     nodes = KeySet(_stored_list(folder, ID_LIST_FOLDER, reached_nodes))
-    _cut(archive, DATASET_SUBSET_TABLES, nodes, owner_node, folder, database)
+    _cut(archive, list(DATASET_TABLES.values()), nodes, owner_node, folder, database)
 
 
 def _stored_list(folder: OutputFolder, name: str, lines: Callable[[], DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +39,14 @@ def change_forecast(visit_statuses: DataFrame, training_end: datetime = TRAINING
         trained=F.count_if(in_training),
         changed=F.count_if(in_training & F.col("changed")),
     )
-    later = examples.frame.where(~in_training)
     if 0 < examples.metrics["changed"] < examples.metrics["trained"]:
-        scored = _fit_and_score(examples.frame.where(in_training), later)
+        log_odds = _fit(examples.frame.where(in_training))
     else:
         # With one outcome or none to learn from, fall back on the origin's own odds of a change.
-        scored = later.withColumn("probability", 1 / (1 + F.exp(-F.col("features")[0])))
-    return scored.select("origin", "visit", "date", "changed", "probability")
+        log_odds = F.col("features")[0]
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    later = examples.frame.where(~in_training)
+    return later.select("origin", "visit", "date", "changed", probability)
 
 
 def _features() -> Column:
@@ -62,10 +63,11 @@ def _features() -> Column:
     return F.transform(F.array(*features), lambda x: F.rint(x / FEATURE_STEP) * FEATURE_STEP)
 
 
-def _fit_and_score(training: DataFrame, later: DataFrame) -> DataFrame:
-    vector = array_to_vector(F.col("features"))
-    merged = training.groupBy("features", F.col("changed").cast("double").alias("label")).count()
+def _fit(training: DataFrame) -> Column:
+    """The trained model's log-odds, as an expression over ``features``."""
+    features = F.col("features")
+    merged = training.groupBy(features, F.col("changed").cast("double").alias("label")).count()
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
-    model = regression.fit(merged.withColumn("features", vector))
-    scored = model.transform(later.withColumn("features", vector))
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    model = regression.fit(merged.withColumn("features", array_to_vector(features)))
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(features[index] * weight for index, weight in enumerate(weights))

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.functions.binary import printable
 from graphlake.sources.tables import Archive, read_table
-from graphlake.studies import commits, estimates, files, forecast, integrity, popularity, visits
+from graphlake.studies import (
+    commits,
+    ecosystems,
+    estimates,
+    files,
+    forecast,
+    integrity,
+    popularity,
+    visits,
+)
 
 
 def top_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +73,11 @@ def popular_origin_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.popular_by_language(rankings, read_table(spark, data_dir, "visit_statuses"))
 
 
+def origin_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins grouped into ecosystems by the contributors that they share."""
+    return ecosystems.communities(Archive.from_parquet(spark, data_dir))
+
+
 def commit_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits, authors, merges and weekend work per year."""
     return commits.activity_by_year(Archive.from_parquet(spark, data_dir))
