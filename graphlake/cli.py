@@ -103,7 +103,9 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     """Declare a dataset's ORC folders as external tables."""
     tables = _tables_under(spark, options.dataset)
-    catalog.register_tables(spark, options.database, options.dataset, tables, options.replace)
+    catalog.register_tables(
+        spark, options.database, options.dataset, tables, options.replace, options.database_folder
+    )
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,8 +119,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _subdataset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cut the objects of an id list out of a registered dataset."""
-    is_export = catalog.missing_tables(spark, options.base_database, DATASET_TABLES.values())
-    tables = subset_tables((EXPORT_TABLES if is_export else DATASET_TABLES).values())
+    known = DATASET_TABLES | EXPORT_TABLES
+    missing = catalog.missing_tables(spark, options.base_database, known.values())
+    tables = subset_tables(table for name, table in known.items() if name not in missing)
+    if not tables:
+        raise catalog.IncompleteDatabaseError(f"{options.base_database} holds no dataset")
     build_subdataset(
         spark, options.base_database, options.id_list, options.database, options.output, tables
     )
@@ -194,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     command("subdataset", _subdataset, "base_database", "id_list", "database", "output")
 
     add = command("register", _register, "dataset", "database")
-    add("--replace", action="store_true")
+    add("--replace", action="store_true", help="declare existing tables anew")
+    add("--database-folder", help="location of a new database, instead of the warehouse")
 
     add = command("query", _query, "sql_file", "output")
     add("--dataset", help="offer this folder's tables as views")

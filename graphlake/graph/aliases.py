@@ -29,7 +29,7 @@ def with_ends(branches: DataFrame, wanted: DataFrame | None = None) -> DataFrame
 
 
 def alias_report(branches: DataFrame) -> DataFrame:
-    """Each alias with its ``outcome``: resolved (to which end, in how many hops), dangling or cycle."""
+    """Each alias with its ``outcome``: dangling, cycle, or resolved, with its end and hops."""
     return _follow(branches.where(_IS_ALIAS).distinct(), branches).selectExpr(
         "snapshot_id",
         "name",

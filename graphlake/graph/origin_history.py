@@ -1,8 +1,10 @@
 """The whole history of every origin, without pairing each origin with each of its revisions.
 
 Forks share most of their history, so such pairs would far outnumber the revisions. Instead an
-origin's history is one entry point per chain of revisions, and totals are kept along the chains.
-Mirrors, whose visits found exactly the same snapshots, are traced only once.
+origin's history is one *entry* height per chain of revisions, and totals are kept along the chains.
+A side branch that was merged whole is a *guest* of the chain that merged it, and is counted with
+the merge. A fork thus has a few entries, however long the history behind them. Mirrors, whose
+visits found exactly the same snapshots, are traced only once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from graphlake.functions.ids import node_id, node_kind
 from graphlake.graph.links import HISTORY_TABLES, links
-from graphlake.graph.reach import ReachIndex
+from graphlake.graph.reach import LEAVES_CHAIN, ReachIndex
+from graphlake.operators.frames import union_all
 from graphlake.operators.joins import fan_out_join, lookup_join
 from graphlake.operators.ordering import OrderedGroups
 from graphlake.sources.tables import Archive
@@ -29,33 +32,18 @@ class OriginHistories:
 
     def __init__(self, archive: Archive):
         found = archive.visit_statuses.select("origin", "snapshot").distinct()
-        digest = "sha2(snapshot, 256)"
-        # 180 bits of the XOR of the snapshots' digests stand for the set, however large it is.
-        words = (f"bit_xor(bigint(conv(substr({digest}, {at}, 15), 16, 10)))" for at in (1, 16, 31))
-        history = F.expr(f"unhex(sha1(concat_ws(' ', {', '.join(words)}))) AS history")
-        self.origins = materialize(found.groupBy("origin").agg(history))
-
-        seeds = lookup_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"])
-        index = ReachIndex(
-            links(archive, HISTORY_TABLES, with_aliases=False).where("dst_kind <> 'dir'")
+        self.origins = materialize(_history_keys(found))
+        seeds = lookup_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"]).select(
+            "history", node_id("snp", "snapshot").alias("node")
         )
-        reached = index.forward(seeds.select("history", node_id("snp", "snapshot").alias("node")))
-        self._entries = materialize(reached.where(node_kind("chain") == "rev"))
+        edges = links(archive, HISTORY_TABLES, with_aliases=False).where("dst_kind <> 'dir'")
+        index = ReachIndex(edges)
+        guests = materialize(_guests(index.jumps))
+        reached = index.forward(seeds, materialize(_jumps_around(guests, index.jumps)))
+        self._entries = _uncovered(materialize(reached.where(node_kind("chain") == "rev")), guests)
 
-        revisions = archive.revisions.select(
-            node_id("rev", "id").alias("node"), "author", "committer_date", F.lit(1).alias("stored")
-        )
-        placed = store(
-            index.places.join(revisions.distinct(), "node", "full").selectExpr(
-                "coalesce(chain, node) AS chain",
-                "coalesce(height, 0) AS height",
-                "coalesce(stored, 0) AS stored",
-                "author",
-                "committer_date",
-            ),
-            chains=F.expr("count_if(height = 0)"),
-        )
-        self._revisions, self._chain_count = placed.frame, placed.metrics["chains"]
+        revisions = store(_placed_revisions(archive, index, guests), chains=F.count_if("is_tip"))
+        self._revisions, self._chain_count = revisions.frame, revisions.metrics["chains"]
         self._first_commits = materialize(
             self._revisions.where("author IS NOT NULL")
             .groupBy("chain", "author")
@@ -64,8 +52,7 @@ class OriginHistories:
 
     def authors(self) -> DataFrame:
         """The distinct pairs of a ``history`` and an ``author`` in it."""
-        pairs = fan_out_join(self._entries, self._first_commits, ["chain"])
-        return pairs.where("height <= first_height").select("history", "author").distinct()
+        return self._with_authors(materialize(self._entries)).select("history", "author").distinct()
 
     def bots(self) -> DataFrame:
         """Each ``author`` who commits to more separate lines of history than a human could.
@@ -78,38 +65,136 @@ class OriginHistories:
 
     def sizes(self) -> DataFrame:
         """Each origin's stored and missing revisions, its authors and its first and last commit."""
-        date = F.col("committer_date")
-        oldest_first = self._revisions.drop("author").withColumn("age", -F.col("height"))
-        below = OrderedGroups.of(oldest_first, ["chain"], ["age"]).with_earlier(
-            stored_below=(F.sum, F.col("stored")),
-            missing_below=(F.sum, 1 - F.col("stored")),
-            first_below=(F.min, date),
-            last_below=(F.max, date),
+        entries = materialize(
+            lookup_join(self._entries, self._totals_along_chains(), ["chain", "height"], "left")
         )
-        from_here = below.rows.selectExpr(
-            "chain",
-            "height",
-            "stored + coalesce(stored_below, 0) AS stored",
-            "1 - stored + coalesce(missing_below, 0) AS missing",
-            "least(committer_date, first_below) AS first",
-            "greatest(committer_date, last_below) AS last",
-        )
-        totals = (
-            lookup_join(self._entries, from_here, ["chain", "height"], "left")
-            .groupBy("history")
-            .agg(
+        totals = materialize(
+            entries.groupBy("history").agg(
                 F.sum("stored").alias("revision_count"),
                 # An entry without totals is a lone revision that is only pointed to.
                 F.expr("sum(coalesce(missing, 1)) AS missing_count"),
                 F.min("first").alias("first_commit"),
                 F.max("last").alias("last_commit"),
+                F.expr("max(struct(authors, chain, height)) AS main"),
             )
         )
-        authors = self.authors().groupBy("history").agg(F.count("*").alias("author_count"))
-        totals = totals.join(authors, "history", "left")
-        counts = ["revision_count", "missing_count", "author_count"]
+        totals = totals.join(self._further_authors(entries, totals), "history", "left")
+        return lookup_join(self.origins, totals, ["history"], "left").selectExpr(
+            "origin",
+            "coalesce(revision_count, 0) AS revision_count",
+            "coalesce(missing_count, 0) AS missing_count",
+            "coalesce(main.authors, 0) + coalesce(further, 0) AS author_count",
+            "first_commit",
+            "last_commit",
+        )
+
+    def _totals_along_chains(self) -> DataFrame:
+        """For each height of each chain, the totals from there to the chain's oldest revision."""
+        totals = {
+            "stored": F.sum,
+            "missing": F.sum,
+            "authors": F.sum,
+            "first": F.min,
+            "last": F.max,
+        }
+        commits = self._revisions.selectExpr(
+            "chain", "height", "stored", "1 - stored AS missing", "date AS first", "date AS last"
+        )
+        newcomers = self._first_commits.selectExpr(
+            "chain", "first_height AS height", "1 AS authors"
+        )
+        heights = (
+            union_all([commits, newcomers])
+            .groupBy("chain", "height", (-F.col("height")).alias("age"))
+            .agg(*(total(name).alias(name) for name, total in totals.items()))
+        )
+        running = {name: (total, F.col(name)) for name, total in totals.items()}
+        oldest_first = OrderedGroups.of(heights, ["chain"], ["age"])
+        return oldest_first.with_running(**running).rows.drop("age")
+
+    def _further_authors(self, entries: DataFrame, totals: DataFrame) -> DataFrame:
+        """How many authors each history has besides those of its ``main`` entry, which has most.
+
+        Only these have to be listed one by one; the main entry's are already counted.
+        """
+        others = (
+            lookup_join(entries, totals.select("history", "main"), ["history"])
+            .where("chain <> main.chain")
+            .select("history", "chain", "height", "main")
+        )
+        named = self._with_authors(others).select("history", "author", "main.chain", "main.height")
         return (
-            lookup_join(self.origins, totals, ["history"], "left")
-            .select("origin", *counts, "first_commit", "last_commit")
-            .fillna(0, counts)
+            lookup_join(
+                materialize(named.distinct()), self._first_commits, ["chain", "author"], "left"
+            )
+            .where("first_height IS NULL OR first_height < height")
+            .groupBy("history")
+            .agg(F.count("*").alias("further"))
         )
+
+    def _with_authors(self, entries: DataFrame) -> DataFrame:
+        return fan_out_join(entries, self._first_commits, ["chain"]).where("height <= first_height")
+
+
+def _history_keys(found: DataFrame) -> DataFrame:
+    """A key for each origin's set of snapshots, from 180 bits of the XOR of their digests."""
+    digest = "sha2(snapshot, 256)"
+    words = (f"bit_xor(bigint(conv(substr({digest}, {at}, 15), 16, 10)))" for at in (1, 16, 31))
+    key = F.expr(f"unhex(sha1(concat_ws(' ', {', '.join(words)}))) AS history")
+    return found.groupBy("origin").agg(key)
+
+
+def _guests(jumps: DataFrame) -> DataFrame:
+    """Each ``chain`` whose tip a ``host`` merged at ``host_height``. No guest is a host itself."""
+    between_revisions = (node_kind("src") == "rev") & (node_kind("dst") == "rev")
+    merges = jumps.where(between_revisions & (F.col("dst_height") == 0))
+    return (
+        merges.groupBy(F.col("dst").alias("chain"))
+        .agg(F.expr("max(struct(src_height AS host_height, src AS host)) AS merge"))
+        .join(merges.selectExpr("src AS chain").distinct(), "chain", "anti")
+        .select("chain", "merge.*")
+    )
+
+
+def _jumps_around(guests: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The jumps, changed so that a merge leads straight to wherever its guest leads."""
+    from_hosts = lookup_join(jumps, guests.withColumnRenamed("chain", "src"), ["src"]).selectExpr(
+        "host AS src", "host_height AS src_height", "dst", "dst_height"
+    )
+    both = union_all([jumps, from_hosts.where(LEAVES_CHAIN)])
+    return (
+        lookup_join(both, guests.withColumnRenamed("chain", "dst"), ["dst"], "left")
+        .where("(src = host AND src_height <= host_height) IS NOT TRUE")
+        .select(*jumps.columns)
+    )
+
+
+def _uncovered(entries: DataFrame, guests: DataFrame) -> DataFrame:
+    """The entries less those into a guest whose merge the same history has reached."""
+    host_entries = entries.selectExpr("history", "chain AS host", "height AS host_entry")
+    covered = lookup_join(
+        lookup_join(entries, guests, ["chain"]), host_entries, ["history", "host"]
+    )
+    covered = covered.where("host_entry <= host_height").select("history", "chain")
+    return entries.join(covered, ["history", "chain"], "anti")
+
+
+def _placed_revisions(archive: Archive, index: ReachIndex, guests: DataFrame) -> DataFrame:
+    """Each revision, stored or not, at its own place, and a guest's once more at its merge."""
+    stored = archive.revisions.select(
+        node_id("rev", "id").alias("node"), "author", "committer_date", F.lit(1).alias("stored")
+    )
+    placed = index.places.join(stored.distinct(), "node", "full").selectExpr(
+        "coalesce(chain, node) AS chain",
+        "coalesce(height, 0) AS own_height",
+        "coalesce(stored, 0) AS stored",
+        "author",
+        "committer_date AS date",
+    )
+    places = "2, chain, own_height, own_height = 0, host, host_height, false"
+    return (
+        lookup_join(placed, guests, ["chain"], "left")
+        .selectExpr(f"stack({places}) AS (place, height, is_tip)", "stored", "author", "date")
+        .withColumnRenamed("place", "chain")
+        .where("chain IS NOT NULL")
+    )

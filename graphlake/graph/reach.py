@@ -21,6 +21,9 @@ from graphlake.operators.traversal import propagate_least
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
 
+# Holds for a link between places that the order within a chain does not already imply.
+LEAVES_CHAIN = "src <> dst OR dst_height < src_height"
+
 _TO_FILE = "dst_kind = 'cnt'"
 _TO_PARENT = "parent_rank IS NOT NULL"
 
@@ -31,6 +34,9 @@ class ReachIndex:
     A revision has a ``height`` on its ``chain`` and reaches every greater height of it; any other
     node is a chain of its own with height 0. What a search has reached is thus one height per
     chain, and it takes a step per change of chain instead of one per revision.
+
+    ``places`` has each revision's ``node``, ``chain`` and ``height``. ``jumps`` has the remaining
+    links, from ``src_height`` on chain ``src`` to ``dst_height`` on chain ``dst``.
     """
 
     def __init__(self, edges: DataFrame):
@@ -44,23 +50,24 @@ class ReachIndex:
             "src", "dst", "0L AS src_height", "0L AS dst_height"
         )
         jumps = union_all([self._place(self._place(in_history, "src"), "dst"), elsewhere])
-        self._jumps = materialize(jumps.where("src <> dst OR dst_height < src_height").distinct())
+        self.jumps = materialize(jumps.where(LEAVES_CHAIN).distinct())
 
-    def forward(self, seeds: DataFrame) -> DataFrame:
+    def forward(self, seeds: DataFrame, jumps: DataFrame | None = None) -> DataFrame:
         """The least ``height`` on each ``chain`` that is reached from a seed ``node``.
 
-        Further columns of ``seeds`` label searches that are kept apart.
+        Further columns of ``seeds`` label searches that are kept apart. ``jumps`` may take the
+        place of the index's own.
         """
         starts = self._place(seeds, "node").withColumnRenamed("node_height", "value")
         offer, passable = F.col("dst_height"), F.expr("value <= src_height")
-        reached = propagate_least(starts, self._jumps, offer, passable)
+        reached = propagate_least(starts, self.jumps if jumps is None else jumps, offer, passable)
         return reached.withColumnsRenamed({"node": "chain", "value": "height"})
 
     def backward(self, seeds: DataFrame) -> DataFrame:
         """Each ``chain`` from some point of which a seed ``node`` is reached, per label."""
         placed = self._place(seeds, "node")
         starts = placed.withColumn("value", -F.col("node_height")).drop("node_height")
-        reverse = self._jumps.selectExpr("dst AS src", "src AS dst", "src_height", "dst_height")
+        reverse = self.jumps.selectExpr("dst AS src", "src AS dst", "src_height", "dst_height")
         offer, passable = -F.col("src_height"), F.expr("value <= -dst_height")
         reached = propagate_least(starts, reverse, offer, passable)
         return reached.withColumnRenamed("node", "chain").drop("value")

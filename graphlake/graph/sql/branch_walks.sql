@@ -8,6 +8,7 @@ WITH RECURSIVE branches AS (
         seen || [named.name]
     FROM walks LEFT JOIN branches AS named
         ON named.snapshot_id = walks.snapshot_id AND lower(hex(named.name)) = walks.target
-    WHERE walks.target_type = 'alias' AND (named.name IS NULL OR NOT list_contains(seen, named.name))
+    WHERE walks.target_type = 'alias'
+        AND (named.name IS NULL OR NOT list_contains(seen, named.name))
 )
 SELECT * EXCLUDE (seen), len(seen) - 1 AS hops FROM walks

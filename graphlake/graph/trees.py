@@ -25,7 +25,9 @@ def total_sizes(archive: Archive) -> DataFrame:
     lengths = archive.file_contents.selectExpr("sha1_git AS target", "length").distinct()
     own = (
         lookup_join(archive.directory_entries.drop("perms"), lengths, ["target"], "left")
-        .selectExpr("directory_id AS node", "name", "IF(type = 'file', nvl(length, 0), NULL) AS size")
+        .selectExpr(
+            "directory_id AS node", "name", "IF(type = 'file', nvl(length, 0), NULL) AS size"
+        )
         .distinct()
         .groupBy("node")
         .agg(F.count("size").alias("file_count"), F.expr("try_sum(nvl(size, 0)) AS total_bytes"))

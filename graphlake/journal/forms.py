@@ -112,7 +112,9 @@ class Record(Form):
         return f"struct<{', '.join(members)}>"
 
     def value(self, field: str) -> str:
-        members = (f"'{name}', {form.value(f'{field}.{name}')}" for name, form in self.fields.items())
+        members = (
+            f"'{name}', {form.value(f'{field}.{name}')}" for name, form in self.fields.items()
+        )
         return f"IF({field} IS NULL, NULL, named_struct({', '.join(members)}))"
 
     def checks(self, field: str, exact: bool) -> dict[str, str]:

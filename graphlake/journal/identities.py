@@ -47,7 +47,9 @@ def group_spellings(persons: DataFrame, sensitive: OutputFolder) -> DataFrame:
     """
     spellings = store(_parse(persons), under=sensitive.root).frame
     components = connected_components(_links(spellings))
-    members = materialize(spellings.select("node", "sha256_fullname").join(components, "node", "left"))
+    members = materialize(
+        spellings.select("node", "sha256_fullname").join(components, "node", "left")
+    )
     members = members.selectExpr("sha256_fullname", "coalesce(component, node) AS component")
     humans = members.groupBy("component").agg(
         F.min("sha256_fullname").alias("identity"), F.count("*").alias("spelling_count")
@@ -68,7 +70,9 @@ def _parse(persons: DataFrame) -> DataFrame:
     name, mail = F.col("name"), F.col("address")
     return (
         persons.withColumn("text", F.lower(F.expr(text)))
-        .withColumns({"name": F.concat_ws(" ", words), "address": F.regexp_extract("text", address, 0)})
+        .withColumns(
+            {"name": F.concat_ws(" ", words), "address": F.regexp_extract("text", address, 0)}
+        )
         .select(
             *persons.columns,
             to_hex("sha256_fullname").alias("node"),

@@ -67,7 +67,11 @@ def object_edges(objects: DataFrame, object_type: str) -> DataFrame:
     shaped = edges.withColumnRenamed("owner", "src").where("dst IS NOT NULL")
     lacking = {"name": "binary", "perms": "int"}
     return shaped.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in lacking.items() if name not in edges.columns}
+        {
+            name: F.lit(None).cast(kind)
+            for name, kind in lacking.items()
+            if name not in edges.columns
+        }
     )
 
 

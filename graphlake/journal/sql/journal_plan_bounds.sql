@@ -5,7 +5,8 @@ WITH placed AS (
             ::BIGINT AS lo,
         max(log_offset) OVER whole + 1 AS hi
     FROM journal_messages
-    CROSS JOIN (SELECT DISTINCT export_id, unnest([100, 95]) AS margin_percent FROM consumer_offsets)
+    CROSS JOIN (SELECT DISTINCT export_id FROM consumer_offsets)
+    CROSS JOIN (VALUES (100), (95)) AS margins(margin_percent)
     LEFT JOIN consumer_offsets USING (export_id, topic, partition_id)
     WHERE topic IN (SELECT topic FROM message_fields)
     WINDOW whole AS (PARTITION BY topic, partition_id)

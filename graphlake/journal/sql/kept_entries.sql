@@ -6,7 +6,8 @@ WITH listed AS (
     FROM (SELECT partition_id, log_offset, body, unnest(entries) AS entry FROM kept_messages)
 )
 SELECT * EXCLUDE (given_name),
-    IF(row_number() OVER same_name = 1, given_name, given_name || encode('_' || target[:10])) AS name
+    IF(row_number() OVER same_name = 1, given_name, given_name || encode('_' || target[:10]))
+        AS name
 FROM listed
 WINDOW same_name AS (
     PARTITION BY partition_id, log_offset, given_name

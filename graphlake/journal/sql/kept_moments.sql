@@ -6,7 +6,8 @@ WITH moments AS (
         minutes < 0 OR (minutes = 0 AND (moment ->> 'negative_utc') = 'true') AS negative,
         coalesce(
             from_base64(moment ->> 'offset_bytes'),
-            encode(printf('%s%02d%02d', IF(negative, '-', '+'), abs(minutes) // 60, abs(minutes) % 60))
+            encode(printf('%s%02d%02d', IF(negative, '-', '+'),
+                abs(minutes) // 60, abs(minutes) % 60))
         ) AS raw,
         raw::VARCHAR AS text
     FROM kept_messages, (VALUES ('date'), ('committer_date')) AS fields(field)

@@ -12,7 +12,7 @@ from graphlake.functions import ColumnOrName
 from graphlake.storage.scratch import materialize
 
 # Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,11 +57,11 @@ def with_true_size(frame: DataFrame) -> DataFrame:
 def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly work. A large one is left as it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(frame) >= cores * SMALLEST_SPLIT_BYTES:
         return frame
     return frame.repartition(cores, *keys)
 
 
 def pack_small_files(frame: DataFrame) -> DataFrame:
     """Read tiny files together, so that they do not turn into as many tiny output files."""
-    return frame.coalesce(estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES + 1)
+    return frame.coalesce(estimated_bytes(frame) // SMALLEST_SPLIT_BYTES + 1)

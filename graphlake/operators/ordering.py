@@ -5,13 +5,16 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from graphlake.functions import ColumnOrName
 from graphlake.operators.frames import local_frame, union_all
 from graphlake.storage.scratch import materialize
 
+# An aggregate that can be applied to its own results (sum, min or max), and what it aggregates.
+Total = tuple[Callable[[str], Column], Column]
+
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
@@ -85,27 +88,31 @@ class OrderedGroups:
         """Add ``previous``: the order and the given columns of the row before, or null."""
         return self.with_earlier(previous=(F.max, F.struct(*self._order, *columns)))
 
-    def with_earlier(self, **totals: tuple[Callable[[str], Column], Column]) -> Self:
-        """Add, for each ``name=(aggregate, value)``, that aggregate over the group's earlier rows.
+    def with_earlier(self, **totals: Total) -> Self:
+        """Add, for each ``name=(aggregate, value)``, the aggregate of the group's earlier rows."""
+        return self._with_totals(totals, last_row=-1)
+
+    def with_running(self, **totals: Total) -> Self:
+        """The same as :meth:`with_earlier`, but with each row's own value included."""
+        return self._with_totals(totals, last_row=Window.currentRow)
 
-        The aggregate must be one that can be applied to its own results: sum, min or max. What a
-        slice inherits from the slices before it enters as one extra row ahead of its own.
-        """
+    def _with_totals(self, totals: dict[str, Total], last_row: int) -> Self:
+        """What a slice inherits from the slices before it enters as one row ahead of its own."""
 
-        def over_earlier(window) -> dict[str, Column]:
-            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: total(name).over(earlier) for name, (total, _) in totals.items()}
+        def up_to(end: int, window: WindowSpec) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, end)
+            return {name: total(name).over(frame) for name, (total, _) in totals.items()}
 
         values = self._sliced.withColumns({name: value for name, (_, value) in totals.items()})
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         inherited = (
             values.groupBy(*self._keys, "_slice")
             .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
-            .withColumns({**over_earlier(slices), "_inherited": F.row_number().over(slices) > 1})
+            .withColumns({**up_to(-1, slices), "_inherited": F.row_number().over(slices) > 1})
             .where("_inherited")
         )
         within_slice = Window.partitionBy(*self._keys, "_slice").orderBy(
             F.asc_nulls_last("_inherited"), *self._order
         )
-        totalled = union_all([values, inherited]).withColumns(over_earlier(within_slice))
+        totalled = union_all([values, inherited]).withColumns(up_to(last_row, within_slice))
         return replace(self, _sliced=totalled.where("_inherited IS NULL").drop("_inherited"))

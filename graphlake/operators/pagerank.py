@@ -18,15 +18,20 @@ def page_rank(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         raise ValueError("PageRank needs at least one iteration")
     pairs = materialize(pairs.select("src", "dst").distinct())
     ends = pairs.selectExpr("stack(2, src, int(dst IS NOT NULL), dst, 0) AS (node, leaves)")
+    degrees = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("leaves").alias("degree"))
+    # The iterations shuffle numbers in place of names. Storing the nodes fixes those numbers.
     nodes = store(
-        ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("leaves").alias("degree")),
-        senders=F.count_if(F.col("degree") > 0),
+        degrees.withColumn("number", F.monotonically_increasing_id()),
+        senders=F.expr("count_if(degree > 0)"),
     )
     node_count = max(nodes.rows, 1)
     senders = nodes.frame.where("degree > 0")
-    edges = pairs.where("dst IS NOT NULL")
-    edges = materialize(lookup_join(edges, senders.toDF("src", "degree"), ["src"]))
-    inner = materialize(lookup_join(edges, senders.selectExpr("node AS dst"), ["dst"], "semi"))
+    edges = lookup_join(
+        pairs.where("dst IS NOT NULL"), senders.toDF("src", "degree", "sender"), ["src"]
+    )
+    edges = materialize(edges.drop("src"))
+    inner = lookup_join(edges, senders.selectExpr("node AS dst", "number"), ["dst"])
+    inner = materialize(inner.selectExpr("sender", "degree", "number AS dst"))
 
     def score(base: float) -> Column:
         """What all nodes get alike, plus the damped inflow over a node's own edges."""
@@ -38,7 +43,7 @@ def page_rank(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         if inflow is None:
             sent, received = used.withColumn("inflow", F.lit(0.0)), 0.0
         else:
-            sent = used.join(inflow.frame.toDF("src", "inflow"), "src", "left")
+            sent = lookup_join(used, inflow.frame.toDF("sender", "inflow"), ["sender"], "left")
             received = inflow.metrics["total"] or 0.0
         flows = sent.groupBy("dst").agg(F.sum(score(base) / F.col("degree")).alias("inflow"))
         previous, inflow = inflow, store(flows, total=F.sum("inflow"))

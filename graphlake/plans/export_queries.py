@@ -137,7 +137,9 @@ def export_custom_format(
     root = export_journal(spark, data_dir, output, **options).output
     notes, failures = {}, {}
     for topic in NotesFormat.object_types:
-        notes[topic] = spark.read.json(files.join(root, NotesFormat.name, topic), NotesFormat.schema)
+        notes[topic] = spark.read.json(
+            files.join(root, NotesFormat.name, topic), NotesFormat.schema
+        )
         failures[topic] = spark.read.orc(files.join(root, FAILURES_FOLDER, NotesFormat.name, topic))
     tables = _written(spark, root, (EXPORT_TABLES[name] for name in OBJECT_TYPES))
     in_orc = count_rows(spark, tables).selectExpr(f"'{OrcFormat.name}'", "*", "0L")

@@ -9,7 +9,8 @@ WITH in_dataset(table_name, identity) AS (
     UNION SELECT 'directory_entries', directory_id || ' ' || hex(name) FROM directory_entries
     UNION SELECT 'file_contents', sha1_git FROM file_contents
 ), in_journal(table_name, identity) AS (
-    SELECT 'visit_statuses', concat_ws(' ', visit, epoch_us(date), origin) FROM export_visit_statuses
+    SELECT 'visit_statuses', concat_ws(' ', visit, epoch_us(date), origin)
+        FROM export_visit_statuses
     UNION SELECT 'snapshot_branches', snapshot_id || ' ' || name FROM export_snapshots
     UNION SELECT topic || 's', owner[11:] FROM kept_messages WHERE topic IN ('release', 'revision')
     UNION SELECT 'revision_history', id || ' ' || parent_rank FROM export_revision_history

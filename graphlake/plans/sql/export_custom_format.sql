@@ -1,7 +1,8 @@
 -- uses: kept_messages, message_fields
 WITH counted AS (
     SELECT topic, count(body) AS kept,
-        count(body ->> 'message') - count(try(decode(from_base64(body ->> 'message')))) AS unreadable
+        count(body ->> 'message') - count(try(decode(from_base64(body ->> 'message'))))
+            AS unreadable
     FROM (SELECT DISTINCT topic FROM message_fields) LEFT JOIN kept_messages USING (topic)
     GROUP BY topic
 )

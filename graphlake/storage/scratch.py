@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from graphlake.storage import files
 
+# Narrow rows compress so well that, split by bytes alone, too many of them would share a task.
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -70,7 +73,8 @@ def store(
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     observed = frame.observe(observation, F.expr("count(*) AS row_count"), *measures)
-    observed.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    writer = observed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     file_system, hadoop_path = files.locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
     measured = observation.get

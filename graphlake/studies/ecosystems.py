@@ -17,7 +17,9 @@ def communities(archive: Archive) -> DataFrame:
     together, and an origin that shares no contributor is a community of its own.
     """
     histories = OriginHistories(archive)
-    contributors = materialize(lookup_join(histories.authors(), histories.bots(), ["author"], "anti"))
+    contributors = materialize(
+        lookup_join(histories.authors(), histories.bots(), ["author"], "anti")
+    )
     shared = contributors.groupBy("author").count().where("count > 1").select("author")
     ties = lookup_join(contributors, shared, ["author"], "semi")
     found = bipartite_communities(ties.selectExpr("history AS member", "author AS tie"))

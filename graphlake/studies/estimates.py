@@ -109,27 +109,24 @@ def most_linked_nodes(archive: Archive, share: float = 0.001) -> DataFrame:
     share, and the cut is made at three quarters.
     """
     tracked, reported = int(16 / share), int(2 / share)
+    # With a key, even a constant one, an empty graph gives no sketch instead of an unreadable one.
     sketches = _merge_in_lanes(
-        links(archive),
-        keys=[],
+        links(archive).withColumn("graph", F.lit("all")),
+        key="graph",
         build=[f"approx_top_k_accumulate(dst, {tracked}) AS sketch", "count(*) AS edges"],
         merge=[f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(edges) AS edges"],
     )
-    frequent = sketches.where("edges > 0").selectExpr(
-        "edges", f"inline(approx_top_k_estimate(sketch, {reported}))"
-    )
+    frequent = sketches.selectExpr("edges", f"inline(approx_top_k_estimate(sketch, {reported}))")
     heavy = frequent.where(F.col("count") > 0.75 * share * F.col("edges"))
     return heavy.selectExpr("item AS node_id", "count AS edge_estimate")
 
 
 def _distinct_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:
     sketch = f"hll_sketch_agg({value}, {LOG_BUCKETS}) AS sketch"
-    return _merge_in_lanes(rows, [key], [sketch], ["hll_union_agg(sketch) AS sketch"])
+    return _merge_in_lanes(rows, key, [sketch], ["hll_union_agg(sketch) AS sketch"])
 
 
-def _merge_in_lanes(
-    rows: DataFrame, keys: list[str], build: list[str], merge: list[str]
-) -> DataFrame:
+def _merge_in_lanes(rows: DataFrame, key: str, build: list[str], merge: list[str]) -> DataFrame:
     lanes = rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-    built = lanes.groupBy(*keys, "lane").agg(*map(F.expr, build))
-    return built.groupBy(*keys).agg(*map(F.expr, merge))
+    built = lanes.groupBy(key, "lane").agg(*map(F.expr, build))
+    return built.groupBy(key).agg(*map(F.expr, merge))

@@ -1,7 +1,7 @@
 """A small random archive with every oddity that the tables allow.
 
 It has cycles of all kinds, long chains, dangling and mistyped targets, repeated rows, nulls and
-bytes that are not UTF-8. Its people and URLs are made up, and its messages are corrupted on purpose.
+bytes that are not UTF-8. Its people, URLs and corrupted messages are all made up for the tests.
 """
 
 import hashlib
@@ -56,7 +56,23 @@ DEEP_TREE = 14
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Values that break a field of one form or another.
-WRONG_VALUES = [None, "n/a", "ABCD", "abc", "", 12, 1234, 1.5, True, 2**31, 2**63, -1, [], [None], {}]
+WRONG_VALUES = [
+    None,
+    "n/a",
+    "ABCD",
+    "abc",
+    "",
+    12,
+    1234,
+    1.5,
+    True,
+    2**31,
+    2**63,
+    -1,
+    [],
+    [None],
+    {},
+]
 
 
 class AwkwardArchive:
@@ -108,7 +124,14 @@ class AwkwardArchive:
         outcomes = ["full"] * 5 + ["created", "ongoing", "partial", "failed", "not_found"]
         days = [datetime(2022, 12, 30, tzinfo=UTC) + timedelta(days=n / 2) for n in range(8)]
         return [
-            (url, visit, date, self.pick(outcomes), self.pick(found), self.pick([None, "git", "hg"]))
+            (
+                url,
+                visit,
+                date,
+                self.pick(outcomes),
+                self.pick(found),
+                self.pick([None, "git", "hg"]),
+            )
             for url in URLS
             for found in [[None, *(digest(self._any("snapshot")) for _ in range(3))]]
             for visit in range(1, 12 if url == URLS[0] else 3)
@@ -189,7 +212,9 @@ class AwkwardArchive:
             entries += [(b"same", "file", 1, self.pick([0o100644, 0o100755]))] * (number % 2)
             entries += [(b"module", "rev", self._any("revision"), 0o160000)] * (number % 16 == 0)
             entries += [(b"device", "pipe", 1, 0)] * (number % 11 == 0)
-            rows += [(digest(number), name, kind, digest(n), perms) for name, kind, n, perms in entries]
+            rows += [
+                (digest(number), name, kind, digest(n), perms) for name, kind, n, perms in entries
+            ]
         return rows
 
     def _contents(self) -> tuple[list[tuple], list[tuple]]:
@@ -219,7 +244,13 @@ class AwkwardArchive:
             "subset": self._node_lines(4),
             "lookup": self._node_lines(4),
             "origins": [*URLS[:3], URLS[5].upper(), ""],
-            "persons": [PEOPLE[0].decode(), "", PEOPLE[-1].decode(), PEOPLE[-1].decode() + "z", "?"],
+            "persons": [
+                PEOPLE[0].decode(),
+                "",
+                PEOPLE[-1].decode(),
+                PEOPLE[-1].decode() + "z",
+                "?",
+            ],
         }
         return [(name, line) for name, lines in lists.items() for line in lines]
 
@@ -239,7 +270,11 @@ class AwkwardArchive:
     def _object(self, topic: str) -> dict:
         url, name, text = self.pick(URLS), self._any(topic), self.pick(TEXTS[:7] * 4 + TEXTS)
         date = self.pick(
-            ["2022-12-31T05:30:00+05:30", "2022-12-31T00:00:00Z", "2025-02-28T23:59:59.000001-01:00"]
+            [
+                "2022-12-31T05:30:00+05:30",
+                "2022-12-31T00:00:00Z",
+                "2025-02-28T23:59:59.000001-01:00",
+            ]
         )
         people = [None, *map(b.person, PEOPLE)]
         signed = {"author": self.pick(people), "date": self._moment()}
@@ -259,7 +294,10 @@ class AwkwardArchive:
                 nulls = [b.branch(b"HEAD", None, "alias"), b.branch(b"", 4, None)]
                 return b.snapshot(name, *self._some(nulls, 1), *branches)
             case "release":
-                target = {"target": self.pick([None, digest(7)]), "target_type": self.pick(TARGET_TYPES)}
+                target = {
+                    "target": self.pick([None, digest(7)]),
+                    "target_type": self.pick(TARGET_TYPES),
+                }
                 return b.release(name, **signed, **target, synthetic={"id": 1})
             case "revision":
                 headers = self.pick([None, [], [{"key": b64(b"k"), "value": ""}] * 2])
@@ -270,7 +308,9 @@ class AwkwardArchive:
                 names = [b"a", b"a", b"a_" + digest(1)[:10].encode(), *self._some(FILE_NAMES, 3)]
                 types = ["file", "file", "dir", "rev", "pipe", "door"]
                 entries = [
-                    b.entry(self.pick(names), self.pick([1, 2, 77]), self.pick(types), self.pick([1, 2]))
+                    b.entry(
+                        self.pick(names), self.pick([1, 2, 77]), self.pick(types), self.pick([1, 2])
+                    )
                     for _ in range(self.pick([0, 1, 8]))
                 ]
                 return b.directory(name, *entries, raw_manifest=self.pick([None, "", "1234"]))
@@ -282,12 +322,24 @@ class AwkwardArchive:
     def _corrupt(self, value: dict) -> dict | str | None:
         text = json.dumps(value)
         if self.random.random() < 0.25:
-            broken = [None, "", "null", text[:-1], text + "}", text * 2, f"[{text}]", f"{text},{text}"]
-            return self.pick([*broken, text.replace('"', "'"), f" {text}\n", value | {"extra": None}])
+            broken = [
+                None,
+                "",
+                "null",
+                text[:-1],
+                text + "}",
+                text * 2,
+                f"[{text}]",
+                f"{text},{text}",
+            ]
+            return self.pick(
+                [*broken, text.replace('"', "'"), f" {text}\n", value | {"extra": None}]
+            )
         holder = value = json.loads(text)
         while True:
             key = self.pick(list(holder) if isinstance(holder, dict) else range(len(holder)))
-            if not holder[key] or not isinstance(holder[key], dict | list) or self.random.random() < 0.2:
+            has_parts = isinstance(holder[key], dict | list) and len(holder[key]) > 0
+            if not has_parts or self.random.random() < 0.2:
                 holder[key] = self.pick(WRONG_VALUES)
                 return value
             holder = holder[key]

@@ -108,3 +108,9 @@ def directory(name: object, *entries: dict, **fields) -> dict:
 def content(name: object, **fields) -> dict:
     sums = {kind: digest((kind, name)) for kind in ("sha1", "sha256", "blake2s256")}
     return {**sums, "sha1_git": digest(name), "length": 3, "status": "visible", **fields}
+
+
+def revision_row(revision_id: str, **values) -> tuple:
+    """A row of the ``revisions`` table in which all that is optional and not given is null."""
+    values = {"id": revision_id, "directory": digest("root"), "type": "git", **values}
+    return tuple(values.get(name) for name in DATASET_TABLES["revisions"].columns)
