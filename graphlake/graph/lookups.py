@@ -12,8 +12,9 @@ from graphlake.functions.branches import ALIAS
 from graphlake.functions.ids import is_node_id, node_hash, owner_hash
 from graphlake.graph.links import TARGET_COLUMNS, links, owners
 from graphlake.model import Table
-from graphlake.operators.frames import union_all, with_true_size
-from graphlake.operators.joins import KeySet, lookup_join
+from graphlake.operators.frames import union_all
+from graphlake.operators.joins import lookup_join, narrow_to
+from graphlake.operators.key_sets import KeySet
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
 
@@ -63,15 +64,18 @@ def open_links(archive: Archive, node_ids: DataFrame) -> DataFrame:
     ``referrer_count`` is how many listed nodes do, and ``stored`` whether the dataset could add it.
     """
     listed = KeySet(node_ids)
-    found = links(_owned_by(archive, node_ids), with_aliases=False).select("src", "dst")
-    leaving = listed.remove(listed.keep(found, F.col("src")), F.col("dst"))
-    lacking = materialize(
-        leaving.groupBy(F.col("dst").alias("node_id")).agg(
-            F.count_distinct("src").alias("referrer_count")
-        )
+    edges = links(archive, with_aliases=False).select("src", "dst")
+    targets = materialize(
+        listed.keep(edges, F.col("src"))
+        .groupBy(F.col("dst").alias("node_id"))
+        .agg(F.count_distinct("src").alias("referrer_count"))
+    )
+    held = narrow_to(owners(archive), targets, ["node_id"]).distinct()
+    return (
+        listed.remove(targets, F.col("node_id"))
+        .join(held, "node_id", "left")
+        .selectExpr("node_id", "referrer_count", "kind IS NOT NULL AS stored")
     )
-    held = owners(_owned_by(archive, lacking.select(F.col("node_id").alias("line"))))
-    return KeySet(held.select("node_id")).flag(lacking, F.col("node_id"), "stored")
 
 
 def visits_of(visit_statuses: DataFrame, urls: DataFrame) -> DataFrame:
@@ -93,8 +97,7 @@ def visits_of(visit_statuses: DataFrame, urls: DataFrame) -> DataFrame:
 
 def work_of(archive: Archive, fullnames: DataFrame) -> DataFrame:
     """The revisions and releases of the listed people, found through their pseudonyms."""
-    people = fullnames.distinct().select(F.col("line").alias("fullname"))
-    people = with_true_size(people.withColumn("person", pseudonym("fullname")))
+    people = fullnames.toDF("fullname").distinct().withColumn("person", pseudonym("fullname"))
     pseudonyms = KeySet(people.select("person"))
     work = union_all(
         pseudonyms.keep(archive[table].select("id", person, date), F.col(person)).selectExpr(
@@ -112,5 +115,4 @@ def _owned_by(archive: Archive, node_ids: DataFrame) -> Archive:
 
 
 def _listed(steps: DataFrame, node_ids: DataFrame) -> DataFrame:
-    listed = with_true_size(node_ids.toDF("node_id").distinct())
-    return lookup_join(steps, listed, ["node_id"], "semi").distinct()
+    return KeySet(node_ids).keep(steps, F.col("node_id")).distinct()

@@ -14,8 +14,9 @@ from graphlake.functions.dates import utc_date
 from graphlake.functions.ids import node_id, node_kind, origin_node
 from graphlake.graph.links import graph_rows, link_ends, links, origins
 from graphlake.operators.blocks import BlockedGraph
-from graphlake.operators.frames import union_all, with_true_size
-from graphlake.operators.joins import KeySet, lookup_join
+from graphlake.operators.frames import union_all
+from graphlake.operators.joins import lookup_join, narrow_to
+from graphlake.operators.key_sets import KeySet
 from graphlake.operators.pointers import follow_pointers, longest_chains
 from graphlake.operators.traversal import propagate_least
 from graphlake.sources.tables import Archive
@@ -41,7 +42,7 @@ class ReachIndex:
 
     def __init__(self, edges: DataFrame):
         """Index the given :func:`graphlake.graph.links.links`."""
-        self._file_links = edges.where(_TO_FILE).select("src", "dst")
+        self._edges = edges
         self.places = longest_chains(_first_parents(edges))
         inner = edges.where(f"NOT {_TO_FILE}")
         touches_history = F.expr("src_kind = 'rev' OR dst_kind = 'rev'")
@@ -85,7 +86,7 @@ class ReachIndex:
                 ]
             )
         )
-        held = lookup_join(self._file_links, inner.withColumnRenamed("node", "src"), ["src"])
+        held = _files_of(inner.withColumnRenamed("node", "src"), self._edges)
         return union_all([inner, held.select(*labels, F.col("dst").alias("node"))]).distinct()
 
     def _place(self, rows: DataFrame, column: str) -> DataFrame:
@@ -115,9 +116,8 @@ def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
             leap=lambda frontier: history().distances_within_blocks(frontier),
         ).toDF("node_id", "distance")
     )
-    file_links = edges.where(_TO_FILE).selectExpr("src AS node_id", "dst")
     held = (
-        lookup_join(file_links, inner, ["node_id"])
+        _files_of(inner.withColumnRenamed("node_id", "src"), edges)
         .groupBy(F.col("dst").alias("node_id"))
         .agg((F.min("distance") + 1).alias("distance"))
     )
@@ -127,9 +127,8 @@ def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
 def holding_origins(archive: Archive, node_ids: DataFrame) -> DataFrame:
     """Each listed ``node_id`` with every ``origin`` from which links lead to it."""
     edges = links(archive, with_aliases=False)
-    listed = with_true_size(node_ids.toDF("node_id").distinct())
     last_steps = edges.selectExpr("dst AS node_id", "src AS node")
-    seeds = materialize(lookup_join(last_steps, listed, ["node_id"], "semi").distinct())
+    seeds = materialize(KeySet(node_ids).keep(last_steps, F.col("node_id")).distinct())
     holders = ReachIndex(edges).backward(seeds).where(node_kind("chain") == "ori")
     urls = origins(archive).withColumnRenamed("node", "chain")
     return lookup_join(holders, urls, ["chain"]).select("node_id", "origin")
@@ -142,9 +141,8 @@ def exclusively_masked(archive: Archive, masked: DataFrame) -> DataFrame:
     """
     rows = graph_rows(archive, with_aliases=False)
     nodes = link_ends(rows).selectExpr("node_id AS node")
-    listed = with_true_size(masked.toDF("node").distinct())
-    taken_down = materialize(lookup_join(nodes, listed, ["node"], "semi").distinct())
-    is_masked = KeySet(taken_down)
+    is_masked = KeySet(masked)
+    taken_down = materialize(is_masked.keep(nodes, F.col("node")).distinct())
     # Without the links into masked nodes, one graph serves both searches: those nodes are where the
     # first one starts, and are closed to the second.
     index = ReachIndex(is_masked.remove(rows.where("dst IS NOT NULL"), F.col("dst")))
@@ -182,6 +180,12 @@ def growth_by_year(archive: Archive) -> DataFrame:
     )
 
 
+def _files_of(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each stored row of ``reached`` with every file ``dst`` that its ``src`` links to."""
+    file_links = edges.where(_TO_FILE).select("src", "dst")
+    return lookup_join(narrow_to(file_links, reached, ["src"]), reached, ["src"])
+
+
 def _first_parents(edges: DataFrame) -> DataFrame:
     """Each revision that occurs in history as a ``node``, with its first parent as ``next``."""
     choices = edges.where(_TO_PARENT).selectExpr(

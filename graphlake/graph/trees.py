@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.dates import EPOCH
 from graphlake.graph.heads import head_roots
 from graphlake.operators.diff import diff_versions, match_sides, sides_of
-from graphlake.operators.joins import SAMPLE_FRACTION, fan_out_join, lookup_join
+from graphlake.operators.joins import SAMPLE_FRACTION, fan_out_join, lookup_join, narrow_to
 from graphlake.operators.rollup import nodes_above_cycles, roll_up
 from graphlake.operators.traversal import propagate_least, unfold
 from graphlake.sources.tables import Archive
@@ -73,7 +73,8 @@ def list_trees(archive: Archive, roots: DataFrame) -> DataFrame:
     subtrees = materialize(_entries(archive, "dir").drop("perms").distinct())
     walks = unfold(tops, subtrees, descend).selectExpr("root", "node AS src", "prefix")
     folders = materialize(fan_out_join(roots, walks, ["root"]))
-    used = lookup_join(_entries(archive, "file"), walks.select("src").distinct(), ["src"], "semi")
+    files = narrow_to(_entries(archive, "file"), walks, ["src"])
+    used = lookup_join(files, walks.select("src").distinct(), ["src"], "semi")
     return fan_out_join(folders, materialize(used.distinct()), ["src"]).selectExpr(
         *roots.columns, "concat(prefix, name) AS path", "dst AS sha1_git", "perms"
     )

@@ -13,6 +13,8 @@ from graphlake.storage.scratch import materialize
 
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this much input, starting a task costs more than even heavy work on it.
+WORTHWHILE_TASK_BYTES = 512 << 10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,11 +57,11 @@ def with_true_size(frame: DataFrame) -> DataFrame:
 
 
 def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before costly work. A large one is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * SMALLEST_SPLIT_BYTES:
+    """Deal an input out before costly work, if it is too small for Spark to split it by itself."""
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    if not WORTHWHILE_TASK_BYTES < size < cores * SMALLEST_SPLIT_BYTES:
         return frame
-    return frame.repartition(cores, *keys)
+    return frame.repartition(min(cores, size // WORTHWHILE_TASK_BYTES + 1), *keys)
 
 
 def pack_small_files(frame: DataFrame) -> DataFrame:

@@ -7,19 +7,17 @@ keys first and salt just those. The result is always that of the plain join.
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.frames import fits_broadcast, local_frame, with_true_size
+from graphlake.operators.bloom import BloomFilter
+from graphlake.operators.frames import fits_broadcast, local_frame
 
 ROWS_PER_TASK = 100_000
 SAMPLE_FRACTION = 0.01
 # Any key beyond this many holds under a thousandth of the rows, and is joined without a salt.
 MAX_SALTED_KEYS = 1000
-# Longer key lists are joined instead of being pushed into the scan.
-MAX_PUSHED_KEYS = 1000
 
 _GRID_SCHEMA = "_key_hash bigint, _left_parts int, _right_parts int"
 _CELL = ["_left_part", "_right_part"]
@@ -52,6 +50,18 @@ def lookup_join(
     return left.join(right, on + _CELL, how).drop(*_CELL)
 
 
+def narrow_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Shed, without a shuffle, nearly all ``rows`` that have no partner in a stored ``table``.
+
+    This pays before an inner or semi join in which most rows find none.
+    """
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows
+    key_hash = _key_hash(list(on))
+    possible, _ = BloomFilter(table.select(key_hash), table.count()).split(rows, key_hash)
+    return possible
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
@@ -75,46 +85,13 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     return left.join(right, on + _CELL).drop(*_CELL)
 
 
-class KeySet:
-    """The distinct text or binary values of a one-column frame, to match other frames against."""
-
-    def __init__(self, values: DataFrame):
-        self._keys = with_true_size(values.toDF("_key").where("_key IS NOT NULL").distinct())
-
-    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose key is in the set.
-
-        A short list becomes a filter on the scan, where bloom filters skip most of the data.
-        """
-        if self._as_filter is not None:
-            return rows.withColumn("_key", key).where(self._as_filter).drop("_key")
-        return self._join(rows, key, self._keys, "semi").select(*rows.columns)
-
-    def remove(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose key is null or not in the set."""
-        return self._join(rows, key, self._keys, "anti").select(*rows.columns)
-
-    def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """All rows, with a boolean column that tells whether their key is in the set."""
-        joined = self._join(rows, key, self._keys.withColumn(name, F.lit(True)), "left")
-        return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
-
-    @cached_property
-    def _as_filter(self) -> Column | None:
-        keys = self._keys.select(F.hex("_key")).take(MAX_PUSHED_KEYS + 1)
-        if len(keys) > MAX_PUSHED_KEYS:
-            return None
-        ((_, data_type),) = self._keys.dtypes
-        literals = ", ".join(f"CAST(X'{digits}' AS {data_type})" for (digits,) in keys)
-        return F.expr(f"_key IN ({literals})" if keys else "false")
-
-    @staticmethod
-    def _join(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows.withColumn("_key", key), keys, ["_key"], how)
+def _key_hash(on: list[str]) -> Column:
+    """Keys are hashed as text, so that an int and a bigint that join are salted alike."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
 
 
 def _key_counts(rows: DataFrame, on: list[str], name: str) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.count("*").alias(name))
+    return rows.groupBy(_key_hash(on).alias("_key_hash")).agg(F.count("*").alias(name))
 
 
 def _heaviest(sizes: DataFrame, weight: Column) -> list:
@@ -144,7 +121,7 @@ def _salt(
         own_part = F.when(own_parts > 1, F.pmod(salt, own_parts).cast("int")).otherwise(0)
         other_part = F.explode(F.sequence(F.lit(0), F.coalesce(other_parts - 1, F.lit(0))))
         return (
-            rows.join(parts, F.xxhash64(*on) == F.col("_key_hash"), "left")
+            rows.join(parts, _key_hash(on) == F.col("_key_hash"), "left")
             .withColumn(f"_{own}_part", own_part)
             .select(*rows.columns, f"_{own}_part", other_part.alias(f"_{other}_part"))
         )

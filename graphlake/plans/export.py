@@ -24,7 +24,7 @@ from graphlake.journal.staging import Staged, stage
 from graphlake.model import INPUT_TABLES, OBJECT_TYPES, resolve_types
 from graphlake.operators.frames import local_frame
 from graphlake.operators.joins import lookup_join
-from graphlake.plans.manifest import covers, read_manifest, write_manifest
+from graphlake.plans.manifest import covers, read_manifest, revoke_manifest, write_manifest
 from graphlake.session import run_concurrently
 from graphlake.sinks.formats import ExportFormat, resolve_formats, write_formats
 from graphlake.sinks.orc import orc_writer, write_persons, write_quarantine
@@ -172,7 +172,8 @@ def run_export(
     consumer has not read is exported. ``blobs`` supplies the bytes of an export with data.
 
     Calling this again with the same export id continues where it stopped, within the bounds of
-    its first start, and leaves finished types alone unless ``rewrite`` is set.
+    its first start, and leaves finished types alone. A complete export is not touched at all,
+    unless ``rewrite`` asks for all of it to be written again, say under a longer mask list.
     """
     spark, object_types = journal.spark, settings.chosen_types
     writer = ExportWriter(spark, settings, masked, blobs)
@@ -188,7 +189,11 @@ def run_export(
     steps = {name: (name,) for name in object_types} | {_QUARANTINE_STEP: object_types}
     if settings.person_types:
         steps[_PERSON_STEP] = settings.person_types
-    if pending := [step for step in steps if rewrite or not folder.is_stamped(step)]:
+    if manifest is not None:
+        revoke_manifest(spark, folder.root)
+        for step in steps:
+            folder.revoke(step)
+    if pending := [step for step in steps if not folder.is_stamped(step)]:
         to_read = bounds.only(resolve_types(name for step in pending for name in steps[step]))
         logger.info("Replaying %d offsets for %s", to_read.volume(), ", ".join(pending))
         screened = screen(journal.read(to_read), masked, list(to_read.ranges))

@@ -7,7 +7,7 @@ from graphlake.functions.ids import node_kind
 from graphlake.graph.links import TARGET_COLUMNS, graph_rows, link_ends, links, owners
 from graphlake.model import KIND_OF_TYPE
 from graphlake.operators.frames import local_frame
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.key_sets import KeySet
 from graphlake.session import run_concurrently
 from graphlake.sinks.graph_files import edge_lines, write_lines
 from graphlake.sources.graph_files import GRAPH_FOLDER, parse_edge_lines, read_graph_lines
@@ -75,10 +75,10 @@ def history_hosting_layer(archive: Archive, output: OutputFolder) -> DataFrame:
     in_layer = node_kind("node_id").isin(*HISTORY_KINDS) | F.col("src_kind").isin("rel", "rev")
     ends = link_ends(rows.where(touches_history), "src_kind")
     nodes = store(ends.where(in_layer).select("node_id").distinct())
+    layer = KeySet(nodes.frame)
     # Few links end in the layer, so that side is checked first.
     edges = rows.where("dst IS NOT NULL").select("src", "dst", "name", "perms")
-    edges = materialize(lookup_join(edges, nodes.frame.toDF("dst"), ["dst"], "semi"))
-    edges = store(lookup_join(edges, nodes.frame.toDF("src"), ["src"], "semi"))
+    edges = store(layer.keep(materialize(layer.keep(edges, F.col("dst"))), F.col("src")))
 
     lists = {EDGE_LIST: edge_lines(edges.frame), NODE_LIST: nodes.frame.orderBy("node_id")}
     run_concurrently(output.spark, lambda name: write_lines(lists[name], output, name), lists)

@@ -19,6 +19,11 @@ def write_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
     files.write_json(spark, files.join(root, MANIFEST_PATH), manifest)
 
 
+def revoke_manifest(spark: SparkSession, root: str) -> None:
+    """Declare the export under ``root`` incomplete, before its files are written again."""
+    files.write_json(spark, files.join(root, MANIFEST_PATH), None)
+
+
 def covers(manifest: dict | None, object_types: Iterable[str], formats: Iterable[str] = ()) -> bool:
     """Whether a manifest exists and lists all of the object types and formats."""
     return (

@@ -9,8 +9,7 @@ from graphlake.functions.ids import origin_node, owner_hash, owner_node
 from graphlake.graph.links import links
 from graphlake.graph.reach import ReachIndex
 from graphlake.model import DATASET_TABLES, Table
-from graphlake.operators.joins import KeySet
-from graphlake.session import run_concurrently
+from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.catalog import open_tables, register_tables
 from graphlake.sinks.graph_files import ID_LIST_FOLDER, UNCOMPRESSED, write_lines
 from graphlake.sinks.orc import write_table
@@ -93,9 +92,8 @@ def _cut(
         if "message" in table.columns:
             rows = rows.where(F.octet_length("message") < MAX_MESSAGE_BYTES)
         # A small part of a large table would otherwise be spread over as many files as the whole.
-        rows = rows.hint("rebalance", table.owner[1])
-        folder.once(table.name, lambda: write_table(rows, table, folder))
+        write_table(rows.hint("rebalance", table.owner[1]), table, folder)
 
-    run_concurrently(folder.spark, write, tables)
+    folder.once_each(tables, write)
     database_folder = folder.path(STATE_FOLDER, "database")
     register_tables(folder.spark, database, folder.root, tables, database_folder=database_folder)

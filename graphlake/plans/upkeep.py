@@ -20,8 +20,7 @@ from graphlake.model import (
     resolve_types,
 )
 from graphlake.operators.frames import local_frame, union_all
-from graphlake.operators.joins import KeySet
-from graphlake.session import run_concurrently
+from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.orc import count_rows, write_archive, write_quarantine, write_table
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import OutputFolder
@@ -41,16 +40,15 @@ def merge_journal(
 
     A dataset row wins over the journal's; among those, the lowest partition and offset wins.
     """
-    spark = archive.spark
+    spark, tables = archive.spark, DATASET_TABLES.values()
     object_types = resolve_types(map(object_type_of, EXPORTED_AS.values()))
     with stage(screen(messages, masked, object_types)) as staged:
-
-        def merge(table: Table) -> tuple:
-            figures = folder.once(table.name, lambda: _merge(archive, staged, table, folder))
-            return (table.name, *(figures[name] for name in _MERGE_FIGURES))
-
         folder.once("quarantine", lambda: write_quarantine(staged.rejects(), folder))
-        report = run_concurrently(spark, merge, DATASET_TABLES.values())
+        counted = folder.once_each(tables, lambda table: _merge(archive, staged, table, folder))
+    report = [
+        (table.name, *(figures[name] for name in _MERGE_FIGURES))
+        for table, figures in zip(tables, counted, strict=True)
+    ]
     schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _MERGE_FIGURES)])
     written = _row_counts(Archive.from_orc(spark, folder.root), "rows_after")
     return local_frame(spark, report, schema).join(written, "table_name")

@@ -36,11 +36,8 @@ def write_table(rows: DataFrame, table: Table, folder: OutputFolder) -> None:
 
 def write_archive(archive: Archive, folder: OutputFolder) -> Archive:
     """Store the seven tables, except those that the run already finished, and open the copy."""
-
-    def write(table: Table) -> None:
-        folder.once(table.name, lambda: write_table(archive[table.name], table, folder))
-
-    run_concurrently(folder.spark, write, DATASET_TABLES.values())
+    tables = DATASET_TABLES.values()
+    folder.once_each(tables, lambda table: write_table(archive[table.name], table, folder))
     return Archive.from_orc(folder.spark, folder.root)
 
 

@@ -74,8 +74,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON document."""
+def write_json(spark: SparkSession, path: str, document: dict | None) -> None:
+    """Write a small JSON document. Writing ``None`` makes it count as missing."""
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 
 

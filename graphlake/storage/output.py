@@ -1,11 +1,13 @@
 """Output folders that belong to one run, which can be stopped and continued."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from graphlake.model import Table
+from graphlake.session import run_concurrently
 from graphlake.storage import files
 from graphlake.storage.scratch import new_folder, unique_name
 
@@ -62,6 +64,10 @@ class OutputFolder:
         """Record that a step is complete."""
         files.write_json(self.spark, self._stamp_path(step), result or {})
 
+    def revoke(self, step: str) -> None:
+        """Record that a step is to be done again."""
+        files.write_json(self.spark, self._stamp_path(step), None)
+
     def is_stamped(self, step: str) -> bool:
         """Whether a step was completed."""
         return files.read_json(self.spark, self._stamp_path(step)) is not None
@@ -74,5 +80,13 @@ class OutputFolder:
             self.stamp(step, result)
         return result
 
+    def once_each(
+        self, tables: Iterable[Table], write: Callable[[Table], dict | None]
+    ) -> list[dict]:
+        """Write several tables side by side, each as a step of its own."""
+        return run_concurrently(
+            self.spark, lambda table: self.once(table.name, lambda: write(table)), tables
+        )
+
     def _stamp_path(self, step: str) -> str:
         return self.path(STATE_FOLDER, "stamps", f"{step}.json")

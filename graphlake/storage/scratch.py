@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from graphlake.storage import files
 
-# Narrow rows compress so well that, split by bytes alone, too many of them would share a task.
-MAX_ROWS_PER_FILE = 1_000_000
+_WRITE_OPTIONS = {
+    # Narrow rows compress so well that, split by bytes alone, too many of them would share a task.
+    "maxRecordsPerFile": 1_000_000,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +76,7 @@ def store(
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     observed = frame.observe(observation, F.expr("count(*) AS row_count"), *measures)
-    writer = observed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer = observed.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     file_system, hadoop_path = files.locate(spark, path)
     file_system.deleteOnExit(hadoop_path)

@@ -23,7 +23,8 @@ class KeyedTable:
     Rewriting a large table for every small batch would cost far more than the batch. So a batch
     only adds a part, and reading merges the parts. They are folded into one whenever the later
     ones outweigh the first. A small document per batch lists the parts as of that batch, and
-    writing it commits the batch.
+    writing it commits the batch. Parts that the last two documents do not list are no longer
+    needed; they are left for a retention policy to remove, since a reader may still be on them.
     """
 
     def __init__(
@@ -53,7 +54,7 @@ class KeyedTable:
             return
         changes = self._combine(rows)
         schema = changes.schema.jsonValue()
-        before = self._version(batch_id - 1) or {"parts": {}}
+        before = self._before(batch_id) or {"parts": {}}
         parts = before["parts"] | self._write(changes, f"changes_{batch_id}")
         first_size, *later_sizes = parts.values()
         if sum(later_sizes) >= first_size or len(parts) > MAX_PARTS:
@@ -64,7 +65,7 @@ class KeyedTable:
     def add_unseen(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """For a table of keys alone: add those that no earlier batch had, and return them."""
         keys = keys.select(*self._keys)
-        before = self._version(batch_id - 1)
+        before = self._before(batch_id)
         if before is None:
             self.merge(keys, batch_id)
         elif not self.has(batch_id):
@@ -95,6 +96,12 @@ class KeyedTable:
         newest_first = sorted((int(name.removesuffix(".json")) for name in names), reverse=True)
         return next(filter(None, map(self._version, newest_first)), None)
 
+    def _before(self, batch_id: int) -> dict | None:
+        version = self._version(batch_id - 1)
+        if version is None and batch_id > 0:
+            raise FileNotFoundError(f"{self._name} has lost its state after batch {batch_id - 1}")
+        return version
+
     def _version(self, batch_id: int) -> dict | None:
         return files.read_json(self._folder.spark, self._version_path(batch_id))
 

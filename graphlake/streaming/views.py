@@ -8,7 +8,7 @@ from graphlake.functions.ids import node_kind, origin_node
 from graphlake.journal.persons import PERSON_TYPES, mentions
 from graphlake.journal.rows import LINKING_TYPES, targeted_nodes
 from graphlake.journal.screening import accepted, objects_of, screen
-from graphlake.operators.joins import KeySet
+from graphlake.operators.key_sets import KeySet
 from graphlake.storage.output import OutputFolder
 from graphlake.storage.scratch import store
 from graphlake.streaming.job import StreamJob

@@ -221,6 +221,16 @@ def test_a_restart_finishes_within_the_first_bounds(spark, journal, settings):
     assert manifest["export_start"] == first_start["started_at"]
 
 
+def test_a_rewrite_that_stops_leaves_the_export_incomplete(spark, journal, settings):
+    messages, chosen = journal(revisions(1)), settings("revision")
+    run_export(messages, chosen)
+    with pytest.raises(OSError):
+        run_export(messages, settings("revision", formats=[BreaksAfterRevisions()]), rewrite=True)
+    assert read_manifest(spark, chosen.output) is None
+    run_export(messages, chosen)
+    assert written(spark, chosen, "revision", "id") == [digest(1)]
+
+
 def test_the_next_export_starts_where_the_last_one_stopped(spark, journal, settings, tmp_path):
     first = settings("origin")
     run_export(journal(origins(10, 20)), first)

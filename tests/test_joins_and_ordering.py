@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from graphlake.operators import bloom
 from graphlake.operators.frames import first_per_key
-from graphlake.operators.joins import KeySet, fan_out_join, lookup_join
+from graphlake.operators.joins import fan_out_join, lookup_join, narrow_to
+from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import OrderedGroups, top_per_group, with_position
 from tests.comparing import assert_same, rows
 
@@ -92,3 +94,17 @@ def test_top_per_group_and_first_per_key(skewed):
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("n")))
     assert_same(top_per_group(skewed, ["key"], ["n"], 2), ranked.where("rank <= 2"))
     assert_same(first_per_key(skewed, ["key"], "n"), ranked.where("rank = 1").drop("rank"))
+
+
+def test_salting_matches_keys_of_different_widths(frame):
+    many, table = frame([(7,)] * 50, "key int"), frame([(7, "seven")], "key bigint, name string")
+    assert rows(lookup_join(many, table, ["key"])) == [(7, "seven")] * 50
+
+
+@pytest.mark.parametrize(("max_pages", "most_strangers"), [(bloom.MAX_PAGES, 0.01), (1, 0.5)])
+def test_narrowing_keeps_every_match_and_few_others(spark, monkeypatch, max_pages, most_strangers):
+    monkeypatch.setattr(bloom, "MAX_PAGES", max_pages)
+    narrowed = narrow_to(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
+    counts = dict(rows(narrowed.groupBy(F.expr("id % 10 = 0")).count()))
+    assert counts[True] == 20_000
+    assert counts[False] < most_strangers * 180_000

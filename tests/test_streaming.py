@@ -96,3 +96,8 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, frame, folder):
     table.merge(spark.range(5000).selectExpr("sha1(string(id)) AS key", "1L AS n"), 3)
     assert all("whole_3" in path for path in table.read().inputFiles())
     assert rows(table.read().groupBy("n").count()) == [(2, 5000), (10, 1)]
+
+
+def test_a_table_refuses_to_go_on_from_lost_state(frame, folder):
+    with pytest.raises(FileNotFoundError, match="after batch 4"):
+        KeyedTable(folder, "keys", ["key"]).merge(frame([("a",)], "key string"), 5)
