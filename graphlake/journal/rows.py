@@ -50,7 +50,7 @@ def attach_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def object_edges(objects: DataFrame, object_type: str) -> DataFrame:
-    """The edges (``src``, ``dst``, ``name``, ``perms``) that repaired objects give."""
+    """The edges of repaired objects: ``src``, ``dst`` and, if they have them, name and perms."""
     if object_type == "snapshot":
         ends = F.arrays_zip(F.col("branches"), branch_ends(F.col("branches")).alias("ends"))
         edges = (
@@ -64,15 +64,7 @@ def object_edges(objects: DataFrame, object_type: str) -> DataFrame:
         )
     else:
         edges = objects.select("owner", F.explode(_targets(object_type, F.col)).alias("dst"))
-    shaped = edges.withColumnRenamed("owner", "src").where("dst IS NOT NULL")
-    lacking = {"name": "binary", "perms": "int"}
-    return shaped.withColumns(
-        {
-            name: F.lit(None).cast(kind)
-            for name, kind in lacking.items()
-            if name not in edges.columns
-        }
-    )
+    return edges.withColumnRenamed("owner", "src").where("dst IS NOT NULL")
 
 
 def targeted_nodes() -> Column:

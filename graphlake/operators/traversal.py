@@ -13,9 +13,10 @@ from graphlake.storage.scratch import Stored, materialize, read_together, store
 SMALL_FRONTIER_ROWS = 200_000
 PROPAGATION_STEPS_PER_PASS = 5
 UNFOLDING_STEPS_PER_PASS = 3
+# Most searches end within this many passes, and are spared the cost of preparing to leap.
 PASSES_BEFORE_LEAPING = 10
-
-_UNSENT = "sent IS NULL OR value < sent"
+# A search is in its tail once this many nodes are known for each one that is still open.
+TAIL_RATIO = 20
 
 
 def propagate_least(
@@ -36,44 +37,22 @@ def propagate_least(
     Only nodes whose value improved are expanded and stored again, so cycles do no harm. Both sides
     of the join are plain scans, which lets adaptive execution split a node with very many edges.
     """
-    labels = [name for name in seeds.columns if name not in ("node", "value")]
-    keys = [*labels, "node"]
-    crossing = F.col("node") == F.col("src")
-    if passable is not None:
-        crossing &= passable
-    nothing = F.lit(None).cast(seeds.schema["value"].dataType)
-    offered = [F.col("dst").alias("node"), offer.alias("value"), nothing.alias("sent")]
-    stay_and_go = F.inline(
-        F.array(F.struct("node", "value", F.col("value").alias("sent")), F.struct(*offered))
-    )
-    unsent = F.expr(_UNSENT)
-    least = [F.min(name).alias(name) for name in ("value", "sent")]
-    small_edges = fits_broadcast(edges)
-
-    start = seeds.withColumn("sent", nothing).groupBy(*keys).agg(*least)
-    passes = [store(start, open=F.count_if(unsent))]
+    search, small_edges = _Search(seeds, edges, offer, passable), fits_broadcast(edges)
+    passes = [search.record(search.start)]
     while open_rows := passes[-1].metrics["open"]:
-        frontier = passes[-1].frame.where(unsent).drop("sent")
-        offers = frontier.join(edges, crossing).select(*labels, *offered)
+        frontier = passes[-1].frame.where(search.is_open).drop("sent")
+        offers = search.step(frontier)
         if leap is not None and len(passes) > PASSES_BEFORE_LEAPING:
             offers = union_all([offers, leap(frontier)])
-        known = read_together(passes).select(*keys, F.col("value").alias("known"))
+        known = read_together(passes)
         if open_rows <= SMALL_FRONTIER_ROWS and small_edges:
             for _ in range(PROPAGATION_STEPS_PER_PASS - 1):
-                reached = offers.groupBy(*keys).agg(*least).join(edges, crossing & unsent, "left")
-                offers = reached.select(*labels, stay_and_go).where("node IS NOT NULL")
+                offers = search.step_on(offers)
         elif _is_tail(passes):
-            offers = materialize(offers.groupBy(*keys).agg(*least))
-            known = known.join(offers, keys, "semi")
-        improved = (
-            union_all([offers, known])
-            .groupBy(*keys)
-            .agg(*least, F.min("known").alias("known"))
-            .where("known IS NULL OR value < known")
-            .drop("known")
-        )
-        passes.append(store(improved, open=F.count_if(unsent)))
-    return read_together(passes).groupBy(*keys).agg(F.min("value").alias("value"))
+            offers = materialize(search.least(offers))
+            known = known.join(offers, search.keys, "semi")
+        passes.append(search.record(search.improvements(offers, known)))
+    return search.least(read_together(passes)).drop("sent")
 
 
 def unfold(
@@ -95,7 +74,52 @@ def unfold(
     return read_together(passes).drop("_open")
 
 
+class _Search:
+    """The steps of :func:`propagate_least`.
+
+    A row has a node's ``value`` and, as ``sent``, the least value that the node has already offered
+    along its edges. The node is *open* while it has a better value than it has sent.
+    """
+
+    def __init__(self, seeds: DataFrame, edges: DataFrame, offer: Column, passable: Column | None):
+        self._labels = [name for name in seeds.columns if name not in ("node", "value")]
+        self.keys = [*self._labels, "node"]
+        self.is_open = F.expr("sent IS NULL OR value < sent")
+        self._edges = edges
+        self._crosses = F.expr("node = src") & (F.lit(True) if passable is None else passable)
+        unsent = F.lit(None).cast(seeds.schema["value"].dataType)
+        self._offer = [F.col("dst").alias("node"), offer.alias("value"), unsent.alias("sent")]
+        self._minima = [F.min(name).alias(name) for name in ("value", "sent")]
+        self.start = self.least(seeds.withColumn("sent", unsent))
+
+    def least(self, offers: DataFrame) -> DataFrame:
+        return offers.groupBy(*self.keys).agg(*self._minima)
+
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """What the frontier offers to its neighbours."""
+        return frontier.join(self._edges, self._crosses).select(*self._labels, *self._offer)
+
+    def step_on(self, offers: DataFrame) -> DataFrame:
+        """The offers themselves, now sent on, together with what they offer in turn."""
+        onward = self.least(offers).join(self._edges, self._crosses & self.is_open, "left")
+        both = F.array(F.expr("struct(node, value, value AS sent)"), F.struct(*self._offer))
+        return onward.select(*self._labels, F.inline(both)).where("node IS NOT NULL")
+
+    def improvements(self, offers: DataFrame, known: DataFrame) -> DataFrame:
+        """The least offer to each node, if it is better than what the node is known to have."""
+        return (
+            union_all([offers, known.selectExpr(*self.keys, "value AS known")])
+            .groupBy(*self.keys)
+            .agg(*self._minima, F.min("known").alias("known"))
+            .where("known IS NULL OR value < known")
+            .drop("known")
+        )
+
+    def record(self, rows: DataFrame) -> Stored:
+        return store(rows, open=F.count_if(self.is_open))
+
+
 def _is_tail(passes: list[Stored]) -> bool:
     """Whether so few nodes are open that looking theirs up beats shuffling all known values."""
     known_rows = sum(stored.rows for stored in passes)
-    return known_rows > 20 * max(passes[-1].metrics["open"], SMALL_FRONTIER_ROWS)
+    return known_rows > TAIL_RATIO * max(passes[-1].metrics["open"], SMALL_FRONTIER_ROWS)

@@ -67,6 +67,9 @@ def publish(spark: SparkSession, source: str, destination: str) -> int:
             raise FolderInUseError(f"{destination} holds a file from elsewhere: {stranger.path}")
         wanted = wanted.join(present, ["path", "size"], "anti")
     copied = copy_files(wanted, source, destination)
+    # An empty table with a row limit has no file, but readers still expect its folder.
+    for table_name in files.child_names(spark, files.join(source, ORC_FOLDER)):
+        files.make_folder(spark, files.join(destination, ORC_FOLDER, table_name))
     write_manifest(spark, destination, manifest)
     return copied
 

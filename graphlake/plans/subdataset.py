@@ -47,7 +47,7 @@ def build_subdataset(
     """
     base = open_tables(spark, base_database, tables)
     folder = OutputFolder.claim(spark, output, database)
-    listed = _stored_list(folder, ID_LIST_FOLDER, lambda: read_list(spark, id_list))
+    listed = _stored_ids(folder, lambda: read_list(spark, id_list))
     _cut(base, tables, KeySet(id_fields(listed).select("hash")), owner_hash, folder, database)
 
 
@@ -59,24 +59,23 @@ def build_teaser(
     counts: Mapping[str, int] = TEASER_COUNTS,
 ) -> None:
     """Cut out the most popular origins with everything that they reach, as a new database."""
-
-    def chosen_urls() -> DataFrame:
-        return popular_overall(rankings, archive.visit_statuses, counts).orderBy("url")
+    folder = OutputFolder.claim(archive.spark, output, database)
 
     def reached_nodes() -> DataFrame:
+        urls = materialize(popular_overall(rankings, archive.visit_statuses, counts))
+        write_lines(urls.orderBy("url"), folder, ORIGIN_LIST_FOLDER, codec=UNCOMPRESSED)
         index = ReachIndex(links(archive, with_aliases=False))
-        reached = index.nodes_from(urls.select(origin_node("line").alias("node")))
+        reached = index.nodes_from(urls.select(origin_node("url").alias("node")))
         return materialize(reached).orderBy("node")
 
-    folder = OutputFolder.claim(archive.spark, output, database)
-    urls = _stored_list(folder, ORIGIN_LIST_FOLDER, chosen_urls)
-    nodes = KeySet(_stored_list(folder, ID_LIST_FOLDER, reached_nodes))
+    nodes = KeySet(_stored_ids(folder, reached_nodes))
     _cut(archive, list(DATASET_TABLES.values()), nodes, owner_node, folder, database)
 
 
-def _stored_list(folder: OutputFolder, name: str, lines: Callable[[], DataFrame]) -> DataFrame:
-    folder.once(name, lambda: write_lines(lines(), folder, name, codec=UNCOMPRESSED))
-    return read_list(folder.spark, folder.path(name))
+def _stored_ids(folder: OutputFolder, lines: Callable[[], DataFrame]) -> DataFrame:
+    """The id list as it is stored with the subdataset. Only the first run computes it."""
+    folder.once("ids", lambda: write_lines(lines(), folder, ID_LIST_FOLDER, codec=UNCOMPRESSED))
+    return read_list(folder.spark, folder.path(ID_LIST_FOLDER))
 
 
 def _cut(

@@ -16,7 +16,9 @@ ID_LIST_FOLDER = "lists/node_ids"
 
 def edge_lines(edges: DataFrame) -> DataFrame:
     """``<src> <dst> [<base64 name>] [<perms>]`` for each edge."""
-    return edges.select(F.concat_ws(" ", "src", "dst", to_base64("name"), "perms").alias("line"))
+    fields = {"src": "src", "dst": "dst", "name": to_base64("name"), "perms": "perms"}
+    present = (field for name, field in fields.items() if name in edges.columns)
+    return edges.select(F.concat_ws(" ", *present).alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: OutputFolder, *names: str, codec: str = GZIP) -> None:

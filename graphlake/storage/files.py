@@ -54,6 +54,12 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)

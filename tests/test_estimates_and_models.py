@@ -22,9 +22,9 @@ STATUSES = DATASET_TABLES["visit_statuses"].schema
 START = datetime(2022, 1, 1, tzinfo=UTC)
 
 
-@pytest.fixture(scope="module")
-def data(data_root) -> str:
-    return str(data_root / "sf0.1")
+@pytest.fixture(params=["ordinary", "awkward"])
+def data(request, data_root, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
 
 
 def exact(data: str, sql: str, uses: str | None = None) -> list[tuple]:
@@ -53,9 +53,9 @@ def test_estimates_of_an_empty_archive(archive):
 def test_top_names(spark, data):
     sql = "SELECT lower(hex(name)), count(DISTINCT target) FROM directory_entries GROUP BY name"
     truth, found = dict(exact(data, sql)), dict(rows(queries.approx_top_file_names(spark, data)))
-    assert len(found) == 100
+    assert len(found) == min(100, len(truth))
     assert found == {name: close_to(truth[name], 0.05) for name in found}
-    best_left_out = max(count for name, count in truth.items() if name not in found)
+    best_left_out = max((truth[name] for name in truth.keys() - found.keys()), default=0)
     assert best_left_out <= 1.11 * min(truth[name] for name in found) + 4
 
 
@@ -139,7 +139,8 @@ def area_under_curve(scored: list[tuple[bool, float]]) -> float:
     return (np.sign(changed[:, None] - unchanged).mean() + 1) / 2
 
 
-def test_forecast_beats_repeating_the_last_outcome_on_held_out_visits(spark, data):
+def test_forecast_beats_repeating_the_last_outcome_on_held_out_visits(spark, data_root):
+    data = str(data_root / "sf0.1")
     sql = """
         SELECT origin, visit, date, snapshot <> snapshot_before AS changed,
             coalesce(lag(changed::DOUBLE) OVER (PARTITION BY origin ORDER BY place), 0.5)
@@ -153,6 +154,19 @@ def test_forecast_beats_repeating_the_last_outcome_on_held_out_visits(spark, dat
     assert area_under_curve([r[3:] for r in found]) > area_under_curve([r[3:] for r in baseline])
 
 
+def test_forecast_tells_busy_origins_from_quiet_ones(frame):
+    chance, visits = random.Random(2), []
+    for origin in range(60):
+        snapshot, activity = 0, chance.choice([0.1, 0.9])
+        for visit in range(20):
+            snapshot += chance.random() < activity
+            # Pairs of visits share an instant, and every row comes twice.
+            date = START + timedelta(days=60 * (visit // 2))
+            visits += [(f"url{origin}", visit, date, "full", str(snapshot), None)] * 2
+    held_out = rows(change_forecast(frame(visits, STATUSES)))
+    assert area_under_curve([row[3:] for row in held_out]) > 0.85
+
+
 def test_forecast_does_not_peek_at_the_outcome(frame):
     chance = random.Random(0)
     earlier = [
@@ -221,7 +235,8 @@ def test_spellings_are_grouped_by_human(frame, folder):
     }
 
 
-def test_every_person_of_the_journal_gets_one_identity(spark, data):
+def test_every_person_of_the_journal_gets_one_identity(spark, data_root):
+    data = str(data_root / "sf0.1")
     grouped = rows(journal_queries.person_identity_groups(spark, data))
     assert [row[:2] for row in grouped] == rows(run_sql(data, statement("export_persons")))
     sizes = Counter(identity for _, _, identity, _ in grouped)

@@ -11,18 +11,20 @@ import pytest
 from graphlake import __version__
 from graphlake.graph.links import links
 from graphlake.journal.bounds import plan_bounds
-from graphlake.model import EXPORT_TABLES, OBJECT_TYPES, PERSON
+from graphlake.model import EXPORT_TABLES, OBJECT_TYPES, PERSON, tables_of
 from graphlake.plans import export_queries
 from graphlake.plans.export import ExportSettings, read_committed_offsets, run_export
 from graphlake.plans.file_groups import check_file_groups
 from graphlake.plans.manifest import covers, read_manifest
-from graphlake.plans.release import publish
+from graphlake.plans.release import publish, run_release
+from graphlake.sinks.catalog import open_tables
 from graphlake.sinks.formats import OrcFormat, PythonLinesFormat
 from graphlake.sinks.graph_files import edge_lines
 from graphlake.sources.journal import MESSAGE_SCHEMA, TableJournal
 from graphlake.sources.tables import Archive, read_orc
 from graphlake.sql import statement
 from graphlake.storage.output import FolderInUseError
+from graphlake.storage.scratch import unique_name
 from tests import builders as b
 from tests.builders import b64, digest
 from tests.comparing import file_states, rows, run_sql, text_lines
@@ -357,3 +359,15 @@ def test_publishing_refuses_a_used_folder_and_an_unfinished_export(spark, export
         publish(spark, exported.output, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         publish(spark, str(tmp_path), str(tmp_path / "copy"))
+
+
+def test_a_release_registers_empty_capped_tables_and_can_run_twice(
+    spark, journal, settings, tmp_path
+):
+    chosen, database = settings(
+        "revision", formats=[OrcFormat({"revision": 2})]
+    ), unique_name("test")
+    for _ in range(2):
+        run_release(journal(revisions(1, 2, 3)), chosen, str(tmp_path / "public"), database)
+        tables = open_tables(spark, database, tables_of("revision"))
+        assert [table.count() for table in tables.values()] == [3, 6, 0]
