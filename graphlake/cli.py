@@ -20,7 +20,7 @@ from graphlake.plans.release import publish
 from graphlake.plans.subdataset import build_subdataset, subset_tables
 from graphlake.session import build_session
 from graphlake.sinks import catalog
-from graphlake.sinks.csv import query_to_csv
+from graphlake.sinks.csv import QueryError, query_to_csv
 from graphlake.sinks.formats import OrcFormat
 from graphlake.sinks.orc import merge_files
 from graphlake.sources.journal import MESSAGE_SCHEMA, KafkaJournal, TableJournal, stream_journal
@@ -61,7 +61,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("graphlake").setLevel(logging.INFO)
-    options.command(build_session(options.master, dict(options.conf)), options)
+    spark = build_session(options.master, dict(options.conf))
+    try:
+        options.command(spark, options)
+    except (ValueError, FileNotFoundError, QueryError, catalog.IncompleteDatabaseError) as refusal:
+        raise SystemExit(f"graphlake: {refusal}") from refusal
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

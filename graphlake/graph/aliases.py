@@ -4,13 +4,13 @@ An alias's target is the hex of another branch name in the same snapshot. Aliase
 and loop. A branch's *end* is the branch itself or, for an alias, the end of the branch it names.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.functions.binary import to_hex
 from graphlake.functions.branches import ALIAS, is_review_name
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, narrow_to
 from graphlake.operators.pointers import follow_pointers
 
 _IS_ALIAS = f"target_type = '{ALIAS}'"
@@ -22,8 +22,7 @@ def with_ends(branches: DataFrame, wanted: DataFrame | None = None) -> DataFrame
     All rows of ``branches`` are returned, or only those of ``wanted``, a part of them.
     """
     wanted = branches if wanted is None else wanted
-    own_end = F.struct("name", "target", "target_type")
-    real = wanted.where(f"NOT {_IS_ALIAS}").withColumn("end", own_end)
+    real = wanted.where(f"NOT {_IS_ALIAS}").withColumn("end", _branch())
     followed = _follow(wanted.where(_IS_ALIAS), branches).drop("outcome", "hops")
     return union_all([real, followed])
 
@@ -46,6 +45,10 @@ def drop_review_branches(branches: DataFrame) -> DataFrame:
     return with_ends(branches).where(~is_review_name(F.col("end.name"))).select(*branches.columns)
 
 
+def _branch() -> Column:
+    return F.struct("name", "target", "target_type")
+
+
 def _follow(aliases: DataFrame, branches: DataFrame) -> DataFrame:
     ends = follow_pointers(_named_branches(branches)).selectExpr(
         "node.snapshot_id",
@@ -60,14 +63,12 @@ def _follow(aliases: DataFrame, branches: DataFrame) -> DataFrame:
 
 def _named_branches(branches: DataFrame) -> DataFrame:
     """A pointer for each name that an alias mentions. A missing name is an end without payload."""
-    mentions = branches.withColumn("own_hex", to_hex("name")).selectExpr(
-        "snapshot_id",
-        "stack(2, own_hex, struct(name, target, target_type),"
-        f" IF({_IS_ALIAS}, target, NULL), NULL) AS (name_hex, branch)",
-    )
+    key = ["snapshot_id", "name_hex"]
+    mentioned = branches.where(_IS_ALIAS).select("snapshot_id", "target").toDF(*key)
+    existing = branches.select("snapshot_id", to_hex("name"), _branch()).toDF(*key, "branch")
     return (
-        mentions.where("name_hex IS NOT NULL")
-        .groupBy("snapshot_id", "name_hex")
+        union_all([narrow_to(existing, mentioned, key), mentioned])
+        .groupBy(*key)
         .agg(F.expr("any_value(branch, true) AS branch"), F.expr("any(branch IS NULL) AS is_named"))
         .where("is_named")
         .selectExpr(

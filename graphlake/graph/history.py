@@ -8,7 +8,7 @@ from graphlake.graph.links import links, origins
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.components import connected_components
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 from graphlake.operators.pointers import follow_pointers
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
@@ -47,10 +47,10 @@ def generations(archive: Archive) -> DataFrame:
     Parents that are not stored are ignored. Both values are null if a cycle can be reached.
     """
     ids = archive.revisions.select("id").distinct()
-    history = lookup_join(archive.revision_history, ids, ["id"], "semi")
-    history = materialize(
-        lookup_join(history, ids.toDF("parent_id"), ["parent_id"], "semi").distinct()
-    )
+    history, sample = archive.revision_history, sample_of(archive.revision_history)
+    for end in ("id", "parent_id"):
+        history = lookup_join(history, ids.toDF(end), [end], "semi", sample)
+    history = materialize(history.distinct())
     pointers = ids.join(history.where("parent_rank = 0"), "id", "left").selectExpr(
         "id AS node", "parent_id AS next", "id AS payload"
     )

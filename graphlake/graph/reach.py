@@ -15,7 +15,7 @@ from graphlake.functions.ids import node_id, node_kind, origin_node
 from graphlake.graph.links import graph_rows, link_ends, links, origins
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import lookup_join, narrow_to
+from graphlake.operators.joins import lookup_join, narrow_to, sample_of
 from graphlake.operators.key_sets import KeySet
 from graphlake.operators.pointers import follow_pointers, longest_chains
 from graphlake.operators.traversal import propagate_least
@@ -50,7 +50,7 @@ class ReachIndex:
         elsewhere = inner.where(~touches_history).selectExpr(
             "src", "dst", "0L AS src_height", "0L AS dst_height"
         )
-        jumps = union_all([self._place(self._place(in_history, "src"), "dst"), elsewhere])
+        jumps = union_all([self._place(in_history, "src", "dst"), elsewhere])
         self.jumps = materialize(jumps.where(LEAVES_CHAIN).distinct())
 
     def forward(self, seeds: DataFrame, jumps: DataFrame | None = None) -> DataFrame:
@@ -89,12 +89,18 @@ class ReachIndex:
         held = _files_of(inner.withColumnRenamed("node", "src"), self._edges)
         return union_all([inner, held.select(*labels, F.col("dst").alias("node"))]).distinct()
 
-    def _place(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the nodes in ``column`` by their chains, and add ``<column>_height``."""
-        placed = lookup_join(rows, self.places.withColumnRenamed("node", column), [column], "left")
-        return placed.withColumns(
-            {column: F.coalesce("chain", column), f"{column}_height": F.expr("coalesce(height, 0)")}
-        ).drop("chain", "height")
+    def _place(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in each column by their chains, and add ``<column>_height``."""
+        sample = sample_of(rows)
+        for column in columns:
+            places = self.places.withColumnRenamed("node", column)
+            rows = (
+                lookup_join(rows, places, [column], "left", sample)
+                .withColumn(column, F.coalesce("chain", column))
+                .withColumn(f"{column}_height", F.expr("coalesce(height, 0)"))
+                .drop("chain", "height")
+            )
+        return rows
 
 
 def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:

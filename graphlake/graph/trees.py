@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.dates import EPOCH
 from graphlake.graph.heads import head_roots
 from graphlake.operators.diff import diff_versions, match_sides, sides_of
-from graphlake.operators.joins import SAMPLE_FRACTION, fan_out_join, lookup_join, narrow_to
+from graphlake.operators.joins import fan_out_join, lookup_join, narrow_to, sample_of
 from graphlake.operators.rollup import nodes_above_cycles, roll_up
 from graphlake.operators.traversal import propagate_least, unfold
 from graphlake.sources.tables import Archive
@@ -125,7 +125,7 @@ def _tree_pairs(archive: Archive) -> DataFrame:
         roots.toDF("parent_id", "old"),
         ["parent_id"],
         "left",
-        first_parents.sample(SAMPLE_FRACTION, seed=0),
+        sample_of(first_parents),
     )
     return (
         roots.join(parent_roots, "id", "left")

@@ -125,7 +125,7 @@ def export_ids(offsets: DataFrame) -> list[str]:
 
 
 def count_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add to each planned range, given with the columns of ``RANGE_SCHEMA``, its message count."""
+    """Add its message count to each of the ranges, which are the rows of a few :class:`Bounds`."""
     within = F.expr("count_if(log_offset >= lo AND log_offset < hi) AS message_count")
     return messages.join(F.broadcast(ranges), PARTITION).groupBy(*ranges.columns).agg(within)
 

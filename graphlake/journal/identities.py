@@ -42,8 +42,9 @@ _PLAIN_LETTERS = {
 def group_spellings(persons: DataFrame, sensitive: OutputFolder) -> DataFrame:
     """Add to the person table ``identity``, the least pseudonym of the same human's spellings.
 
-    ``spelling_count`` is how many spellings that human has. Names and addresses are stored only
-    in the ``sensitive`` folder; the graph that is worked on elsewhere holds digests.
+    ``spelling_count`` is how many spellings that human has, and ``name`` and ``address`` are the
+    normalised parts that were compared. These are stored only in the ``sensitive`` folder; the
+    graph that is worked on elsewhere holds digests.
     """
     spellings = store(_parse(persons), under=sensitive.root).frame
     components = connected_components(_links(spellings))
@@ -55,7 +56,9 @@ def group_spellings(persons: DataFrame, sensitive: OutputFolder) -> DataFrame:
         F.min("sha256_fullname").alias("identity"), F.count("*").alias("spelling_count")
     )
     grouped = lookup_join(members, humans, ["component"]).drop("component")
-    return spellings.select("sha256_fullname", "fullname").join(grouped, "sha256_fullname")
+    return spellings.join(grouped, "sha256_fullname").select(
+        "sha256_fullname", "fullname", "identity", "spelling_count", "name", "address"
+    )
 
 
 def _parse(persons: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.binary import cut_fullname, pseudonym
 from graphlake.journal.schema import PERSON_FIELDS
 from graphlake.journal.screening import accepted, screen
-from graphlake.operators.joins import SAMPLE_FRACTION, lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 
 PERSON_TYPES = tuple(PERSON_FIELDS)
 
@@ -30,7 +30,7 @@ def reidentify(revisions: DataFrame, persons: DataFrame) -> DataFrame:
     """Each revision's ``author_name`` and ``committer_name``, null where the person is unknown."""
     roles = PERSON_FIELDS["revision"]
     revisions = revisions.select("id", *roles)
-    sample = revisions.sample(SAMPLE_FRACTION, seed=0)
+    sample = sample_of(revisions)
     named = revisions.distinct()
     for role in roles:
         names = persons.selectExpr(f"sha256_fullname AS {role}", f"fullname AS {role}_name")

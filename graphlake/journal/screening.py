@@ -10,7 +10,7 @@ from graphlake.functions.ids import owner_node
 from graphlake.journal.schema import CLOSED_TYPES, MESSAGE_FORMS, PERSON_FIELDS
 from graphlake.model import EXPORT_TABLES, OBJECT_TYPES
 from graphlake.operators.frames import first_per_key, fits_broadcast, use_all_cores, with_true_size
-from graphlake.operators.joins import SAMPLE_FRACTION, lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 
 POSITION = ["topic", "partition_id", "log_offset"]
 REPEAT_KEY = ["topic", "msg_key", "partition_id"]
@@ -51,7 +51,7 @@ def screen(
     mask = with_true_size(masked.selectExpr("line AS owner", f"'{MASKED}' AS mask").distinct())
     sample = None
     if not fits_broadcast(mask):
-        sample = _decode(messages.sample(SAMPLE_FRACTION, seed=0), object_types)
+        sample = _decode(sample_of(messages), object_types)
     marked = lookup_join(screened, mask, ["owner"], "left", sample)
     return marked.withColumn("fault", F.coalesce("fault", "mask")).drop("mask")
 

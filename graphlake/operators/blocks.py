@@ -73,6 +73,7 @@ class BlockedGraph:
 
     def _walk(self, changed: DataFrame, inputs: DataFrame, walk) -> DataFrame:
         """Run ``walk`` on the edges and inputs of each block that occurs in ``changed``."""
+        # One integer per block, of which there is one per task.
         blocks = F.broadcast(changed.select("block").distinct())
         edges = self._edges.join(blocks, "block", "semi").toDF("edge_block", "src", "dst")
         inputs = inputs.join(blocks, "block", "semi").select("block", "node", "value")

@@ -8,7 +8,7 @@ done, each community merges with the neighbour that it fits best, and the nodes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 from graphlake.operators.pointers import follow_pointers
 from graphlake.storage.scratch import Stored, materialize, store
 
@@ -40,7 +40,7 @@ class _Graph:
         edges = plain.frame
         for side in ("member", "tie"):
             degrees = plain.frame.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            edges = lookup_join(edges, degrees, [side])
+            edges = lookup_join(edges, degrees, [side], sample=sample_of(plain.frame))
         self._edges = materialize(edges)
 
     def singletons(self) -> DataFrame:
@@ -55,9 +55,11 @@ class _Graph:
 
     def merge(self, members: DataFrame, ties: DataFrame) -> DataFrame:
         """The members' placement after each community has joined its best neighbour, if any."""
-        ends = lookup_join(self._edges, members.selectExpr("member", "community AS a"), ["member"])
-        ends = lookup_join(ends, ties.selectExpr("tie", "community AS b"), ["tie"])
-        between = (
+        ends, sample = self._edges, sample_of(self._edges)
+        for side, placement, name in (("member", members, "a"), ("tie", ties, "b")):
+            homes = placement.select(side, F.col("community").alias(name))
+            ends = lookup_join(ends, homes, [side], sample=sample)
+        between = materialize(
             ends.where("a <> b")
             .selectExpr("stack(2, a, b, b, a) AS (node, next)")
             .groupBy("node", "next")
@@ -69,9 +71,11 @@ class _Graph:
             .groupBy("community")
             .agg(F.expr("double(sum(of_members))"), F.expr("double(sum(of_ties))"))
         )
-        between = lookup_join(between, sizes.toDF("node", "members", "ties"), ["node"])
-        between = lookup_join(between, sizes.toDF("next", "next_members", "next_ties"), ["next"])
-        by_chance = F.expr("members * next_ties + ties * next_members") / self.edge_count
+        sample = sample_of(between)
+        for end in ("node", "next"):
+            of_end = sizes.toDF(end, f"{end}_members", f"{end}_ties")
+            between = lookup_join(between, of_end, [end], sample=sample)
+        by_chance = F.expr("node_members * next_ties + node_ties * next_members") / self.edge_count
         choices = materialize(
             between.withColumn("surplus", F.col("count") - by_chance)
             .where("surplus > 0")

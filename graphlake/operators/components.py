@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 from graphlake.operators.pointers import follow_pointers
 from graphlake.storage.scratch import materialize, store
 
@@ -22,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = follow_pointers(_pointers(remaining.frame, along_edges=not mergers))
         merger = ends.select("node", F.coalesce("payload", "node").alias("component"))
         mergers.append(merger)
-        contracted = _rename(_rename(remaining.frame, "src", merger), "dst", merger)
+        contracted = _rename(remaining.frame, merger, "src", "dst")
         previous, remaining = remaining, store(contracted.where("src <> dst").distinct())
         previous.drop()
     components = mergers.pop()
     while mergers:
-        components = materialize(_rename(mergers.pop(), "component", components))
+        components = materialize(_rename(mergers.pop(), components, "component"))
     return components
 
 
@@ -39,7 +39,10 @@ def _pointers(edges: DataFrame, along_edges: bool) -> DataFrame:
     return pointers.withColumn("payload", F.col("node"))
 
 
-def _rename(rows: DataFrame, column: str, merger: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into."""
-    joined = lookup_join(rows, merger.toDF(column, "_merged"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _rename(rows: DataFrame, merger: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in each column by what they were merged into."""
+    renamed, sample = rows, sample_of(rows)
+    for column in columns:
+        joined = lookup_join(renamed, merger.toDF(column, "_merged"), [column], "left", sample)
+        renamed = joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    return renamed

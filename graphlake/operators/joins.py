@@ -34,14 +34,14 @@ def lookup_join(
 
     ``how`` is inner, left, semi or anti. If the table is small, Spark broadcasts it. Otherwise a
     hot key's rows are dealt out to several tasks, which each get a copy of its table rows. Hot
-    keys are spotted in ``SAMPLE_FRACTION`` of the rows; pass that ``sample`` if there is a cheaper
-    way to it than computing them all.
+    keys are spotted in a sample of the rows. If they are costly to compute, pass the
+    :func:`sample_of` a cheaper frame with the same keys, such as their input.
     """
     on = list(on)
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, on, how)
     if sample is None:
-        sample = rows.select(*on).sample(SAMPLE_FRACTION, seed=0)
+        sample = sample_of(rows.select(*on))
     sizes = _key_counts(sample, on, "n").withColumn("n", F.col("n") / SAMPLE_FRACTION)
     grid = [(key._key_hash, _parts(rows, key.n), 1) for key in _heaviest(sizes, F.col("n"))]
     if not grid:
@@ -50,10 +50,15 @@ def lookup_join(
     return left.join(right, on + _CELL, how).drop(*_CELL)
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`lookup_join` looks at to spot hot keys. No result depends on them."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
 def narrow_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Shed, without a shuffle, nearly all ``rows`` that have no partner in a stored ``table``.
+    """Shed, without a shuffle, nearly all ``rows`` that have no partner in ``table``.
 
-    This pays before an inner or semi join in which most rows find none.
+    This pays before a join in which most rows find none. The table should be cheap to read.
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from graphlake.storage import files
 
 _WRITE_OPTIONS = {
-    # Narrow rows compress so well that, split by bytes alone, too many of them would share a task.
+    # Spark sizes tasks and broadcasts by bytes on disk. Dictionaries could shrink millions of rows
+    # to almost nothing, and so hide how large they are in memory.
+    "parquet.enable.dictionary": False,
     "maxRecordsPerFile": 1_000_000,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
@@ -71,26 +73,33 @@ def store(
     ``metrics`` are aggregates to compute during the write. ``under`` puts the table in another
     folder than the shared one, for rows that must stay in a restricted place.
     """
-    spark = frame.sparkSession
-    path = files.join(under, unique_name("scratch")) if under else new_folder(spark, "scratch")
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     observed = frame.observe(observation, F.expr("count(*) AS row_count"), *measures)
-    writer = observed.write.options(**_WRITE_OPTIONS)
-    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
-    file_system, hadoop_path = files.locate(spark, path)
-    file_system.deleteOnExit(hadoop_path)
+    written, path = _write(observed, under, partition_by)
     measured = observation.get
-    written = spark.read.schema(frame.schema).parquet(path)
     return Stored(written, measured.pop("row_count"), measured, path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a result that is read several times."""
-    return store(frame).frame
+    written, _ = _write(frame)
+    return written
 
 
 def read_together(tables: Sequence[Stored]) -> DataFrame:
     """The rows of several scratch tables of one schema, as a single scan."""
     first = tables[0].frame
     return first.sparkSession.read.schema(first.schema).parquet(*(t._path for t in tables))
+
+
+def _write(
+    frame: DataFrame, under: str | None = None, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    path = files.join(under, unique_name("scratch")) if under else new_folder(spark, "scratch")
+    writer = frame.write.options(**_WRITE_OPTIONS)
+    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    file_system, hadoop_path = files.locate(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(frame.schema).parquet(path), path

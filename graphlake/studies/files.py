@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphlake.functions.binary import to_hex, to_text
 from graphlake.functions.text import file_extension
-from graphlake.operators.joins import SAMPLE_FRACTION, lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 from graphlake.operators.ordering import top
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
@@ -23,7 +23,7 @@ def extension_sizes(archive: Archive) -> DataFrame:
     """How many distinct files have each extension, and how large those with a known length are."""
     entries = _file_entries(archive)
     files = entries.select(file_extension("name").alias("extension"), "sha1_git").distinct()
-    sample = entries.select("sha1_git").sample(SAMPLE_FRACTION, seed=0)
+    sample = sample_of(entries)
     sized = lookup_join(files, _lengths(archive).distinct(), ["sha1_git"], "left", sample)
     return sized.groupBy("extension").agg(
         F.count("*").alias("file_count"),

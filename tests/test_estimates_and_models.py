@@ -228,7 +228,7 @@ def test_spellings_are_grouped_by_human(frame, folder):
     grouped = rows(
         group_spellings(frame(persons, "sha256_fullname binary, fullname binary"), folder)
     )
-    assert {name: (identity, count) for _, name, identity, count in grouped} == {
+    assert {name: (identity, count) for _, name, identity, count, *_ in grouped} == {
         name: (min(hashlib.sha256(spelling).digest() for spelling in human), len(human))
         for human in HUMANS
         for name in human
@@ -239,8 +239,8 @@ def test_every_person_of_the_journal_gets_one_identity(spark, data_root):
     data = str(data_root / "sf0.1")
     grouped = rows(journal_queries.person_identity_groups(spark, data))
     assert [row[:2] for row in grouped] == rows(run_sql(data, statement("export_persons")))
-    sizes = Counter(identity for _, _, identity, _ in grouped)
-    assert all(count == sizes[identity] for _, _, identity, count in grouped)
+    sizes = Counter(identity for _, _, identity, *_ in grouped)
+    assert all(count == sizes[identity] for _, _, identity, count, *_ in grouped)
     assert 1 < max(sizes.values()) < 10
 
 

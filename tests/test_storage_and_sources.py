@@ -105,3 +105,8 @@ def test_command_line_from_export_to_subdataset(spark, data_dir, tmp_path, capsy
     assert "url1" in capsys.readouterr().out
     assert rows(spark.table(f"{subset}.origin").select("url")) == [("url2",)]
     assert Path(tmp_path, "conflicts", "_SUCCESS").exists()
+
+
+def test_command_line_says_why_it_refuses(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Unknown object types: planet"):
+        main(["export", "journal", str(tmp_path), "--export-id", "e", "--types", "planet"])
