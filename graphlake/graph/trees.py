@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.dates import EPOCH
 from graphlake.graph.heads import head_roots
 from graphlake.operators.diff import diff_versions, match_sides, sides_of
-from graphlake.operators.joins import fan_out_join, lookup_join, narrow_to, sample_of
+from graphlake.operators.joins import EdgeTable, fan_out_join, lookup_join, narrow_to, sample_of
 from graphlake.operators.rollup import nodes_above_cycles, roll_up
 from graphlake.operators.traversal import propagate_least, unfold
 from graphlake.sources.tables import Archive
@@ -58,20 +58,20 @@ def list_trees(archive: Archive, roots: DataFrame) -> DataFrame:
     A tree that many rows share is walked once. A directory is not entered again from below itself.
     """
 
-    def descend(walks: DataFrame, subtrees: DataFrame) -> DataFrame:
-        onward = walks.join(subtrees, F.expr("node = src AND NOT array_contains(trail, dst)"))
+    def descend(walks: DataFrame, subtrees: EdgeTable) -> DataFrame:
+        onward = subtrees.leaving(walks).where("NOT array_contains(trail, dst)")
         return onward.selectExpr(
             "root",
-            "dst AS node",
+            "dst AS src",
             "concat(prefix, name, binary('/')) AS prefix",
             "array_append(trail, dst) AS trail",
         )
 
     roots = materialize(roots)
     tops = roots.select("root").distinct()
-    tops = tops.selectExpr("root", "root AS node", "binary('') AS prefix", "array(root) AS trail")
+    tops = tops.selectExpr("root", "root AS src", "binary('') AS prefix", "array(root) AS trail")
     subtrees = materialize(_entries(archive, "dir").drop("perms").distinct())
-    walks = unfold(tops, subtrees, descend).selectExpr("root", "node AS src", "prefix")
+    walks = unfold(tops, subtrees, descend).drop("trail")
     folders = materialize(fan_out_join(roots, walks, ["root"]))
     files = narrow_to(_entries(archive, "file"), walks, ["src"])
     used = lookup_join(files, walks.select("src").distinct(), ["src"], "semi")
@@ -148,17 +148,18 @@ def _subtrees_with_loops(archive: Archive) -> DataFrame:
     if looping.rows:
         subtrees = materialize(lookup_join(subtrees, looping.frame, ["dst"], "left"))
     loops = "loops IS NOT NULL" if looping.rows else "false"
-    return subtrees.selectExpr("src AS version", "name", f"struct(dst, {loops} AS loops) AS item")
+    return subtrees.selectExpr("src", "name", f"struct(dst, {loops} AS loops) AS item")
 
 
-def _descend_both(pairs: DataFrame, subtrees: DataFrame) -> DataFrame:
+def _descend_both(pairs: DataFrame, subtrees: EdgeTable) -> DataFrame:
     """The pairs of subdirectories, one level down, that may differ.
 
     A trail holds those directories above that a cycle could lead back to. Only above a cycle can
     one subtree give different files on the two sides, since the trails cut it off differently.
     """
     on_trail = "array_contains(IF(is_new, new_trail, old_trail), item.dst)"
-    children = sides_of(pairs).join(subtrees, "version").where(f"NOT {on_trail}")
+    sides = sides_of(pairs).withColumnRenamed("version", "src")
+    children = subtrees.leaving(sides).where(f"NOT {on_trail}")
 
     def trail(side: str) -> Column:
         longer = f"array_append({side}_trail, {side}_item.dst)"

@@ -7,12 +7,14 @@ keys first and salt just those. The result is always that of the plain join.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.bloom import BloomFilter
 from graphlake.operators.frames import fits_broadcast, local_frame
+from graphlake.storage.scratch import materialize
 
 ROWS_PER_TASK = 100_000
 SAMPLE_FRACTION = 0.01
@@ -73,8 +75,29 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     The output of a heavy key is cut into a grid of cells that are joined by different tasks. Both
     sides are read twice, so they should be cheap to read.
     """
-    on = list(on)
-    sizes = _key_counts(left, on, "lefts").join(_key_counts(right, on, "rights"), "_key_hash")
+    return _grid_join(left, right, list(on), _key_counts(right, list(on), "rights"))
+
+
+class EdgeTable:
+    """A stored table of edges from ``src``, which a loop joins to one frontier after another."""
+
+    def __init__(self, edges: DataFrame):
+        self.rows = edges
+        self.is_small = fits_broadcast(edges)
+
+    def leaving(self, frontier: DataFrame) -> DataFrame:
+        """Each row of ``frontier`` with each edge from its ``src``, by a :func:`fan_out_join`."""
+        if self.is_small or fits_broadcast(frontier):
+            return frontier.join(self.rows, "src")
+        return _grid_join(frontier, self.rows, ["src"], self._degrees)
+
+    @cached_property
+    def _degrees(self) -> DataFrame:
+        return materialize(_key_counts(self.rows, ["src"], "rights"))
+
+
+def _grid_join(left: DataFrame, right: DataFrame, on: list[str], rights: DataFrame) -> DataFrame:
+    sizes = _key_counts(left, on, "lefts").join(rights, "_key_hash")
     grid = []
     for key in _heaviest(sizes, F.col("lefts").cast("double") * F.col("rights")):
         cells = _parts(left, key.lefts * key.rights)

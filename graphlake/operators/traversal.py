@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.frames import fits_broadcast, union_all
+from graphlake.operators.frames import union_all
+from graphlake.operators.joins import EdgeTable
 from graphlake.storage.scratch import Stored, materialize, read_together, store
 
 # While the frontier is this small and the edges can be broadcast, storing a pass costs more than
@@ -34,10 +35,10 @@ def propagate_least(
     node's ``value`` and the edge's columns. Once a search has proved to be deep, ``leap`` adds
     offers from the frontier to nodes that are farther away.
 
-    Only nodes whose value improved are expanded and stored again, so cycles do no harm. Both sides
-    of the join are plain scans, which lets adaptive execution split a node with very many edges.
+    Only nodes whose value improved are expanded and stored again, so cycles do no harm.
     """
-    search, small_edges = _Search(seeds, edges, offer, passable), fits_broadcast(edges)
+    table = EdgeTable(edges)
+    search = _Search(seeds, table, offer, passable)
     passes = [search.record(search.start)]
     while open_rows := passes[-1].metrics["open"]:
         frontier = passes[-1].frame.where(search.is_open).drop("sent")
@@ -45,7 +46,7 @@ def propagate_least(
         if leap is not None and len(passes) > PASSES_BEFORE_LEAPING:
             offers = union_all([offers, leap(frontier)])
         known = read_together(passes)
-        if open_rows <= SMALL_FRONTIER_ROWS and small_edges:
+        if open_rows <= SMALL_FRONTIER_ROWS and table.is_small:
             for _ in range(PROPAGATION_STEPS_PER_PASS - 1):
                 offers = search.step_on(offers)
         elif _is_tail(passes):
@@ -56,19 +57,19 @@ def propagate_least(
 
 
 def unfold(
-    start: DataFrame, edges: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]
+    start: DataFrame, edges: DataFrame, step: Callable[[DataFrame, EdgeTable], DataFrame]
 ) -> DataFrame:
     """The rows of ``start``, of ``step(start, edges)``, of a step from those, and so on.
 
     ``step`` keeps the columns, and must come to an empty result in the end.
     """
-    small_edges = fits_broadcast(edges)
+    table = EdgeTable(edges)
     passes = [store(start.withColumn("_open", F.lit(True)), open=F.count("_open"))]
     while open_rows := passes[-1].metrics["open"]:
-        levels = [step(passes[-1].frame.where("_open").drop("_open"), edges)]
-        if open_rows <= SMALL_FRONTIER_ROWS and small_edges:
+        levels = [step(passes[-1].frame.where("_open").drop("_open"), table)]
+        if open_rows <= SMALL_FRONTIER_ROWS and table.is_small:
             for _ in range(UNFOLDING_STEPS_PER_PASS - 1):
-                levels.append(step(levels[-1], edges))
+                levels.append(step(levels[-1], table))
         levels[-1] = levels[-1].withColumn("_open", F.lit(True))
         passes.append(store(union_all(levels), open=F.count("_open")))
     return read_together(passes).drop("_open")
@@ -81,12 +82,12 @@ class _Search:
     along its edges. The node is *open* while it has a better value than it has sent.
     """
 
-    def __init__(self, seeds: DataFrame, edges: DataFrame, offer: Column, passable: Column | None):
+    def __init__(self, seeds: DataFrame, edges: EdgeTable, offer: Column, passable: Column | None):
         self._labels = [name for name in seeds.columns if name not in ("node", "value")]
         self.keys = [*self._labels, "node"]
         self.is_open = F.expr("sent IS NULL OR value < sent")
         self._edges = edges
-        self._crosses = F.expr("node = src") & (F.lit(True) if passable is None else passable)
+        self._passable = F.lit(True) if passable is None else passable
         unsent = F.lit(None).cast(seeds.schema["value"].dataType)
         self._offer = [F.col("dst").alias("node"), offer.alias("value"), unsent.alias("sent")]
         self._minima = [F.min(name).alias(name) for name in ("value", "sent")]
@@ -97,11 +98,13 @@ class _Search:
 
     def step(self, frontier: DataFrame) -> DataFrame:
         """What the frontier offers to its neighbours."""
-        return frontier.join(self._edges, self._crosses).select(*self._labels, *self._offer)
+        onward = self._edges.leaving(frontier.withColumnRenamed("node", "src"))
+        return onward.where(self._passable).select(*self._labels, *self._offer)
 
     def step_on(self, offers: DataFrame) -> DataFrame:
         """The offers themselves, now sent on, together with what they offer in turn."""
-        onward = self.least(offers).join(self._edges, self._crosses & self.is_open, "left")
+        crosses = F.expr("node = src") & self._passable & self.is_open
+        onward = self.least(offers).join(self._edges.rows, crosses, "left")
         both = F.array(F.expr("struct(node, value, value AS sent)"), F.struct(*self._offer))
         return onward.select(*self._labels, F.inline(both)).where("node IS NOT NULL")
 

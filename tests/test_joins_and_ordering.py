@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlake.operators import bloom
 from graphlake.operators.frames import first_per_key
-from graphlake.operators.joins import fan_out_join, lookup_join, narrow_to
+from graphlake.operators.joins import EdgeTable, fan_out_join, lookup_join, narrow_to
 from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import OrderedGroups, top_per_group, with_position
 from tests.comparing import assert_same, rows
@@ -58,6 +58,13 @@ def test_fan_out_join_spreads_the_output_whichever_side_is_large(skewed, frame,
     assert largest_task_share(joined) < 0.5
 
 
+def test_the_edges_of_a_wide_node_are_followed_in_several_tasks(skewed, frame):
+    edges, frontier = skewed.toDF("src", "dst"), frame([("hot",), ("key1",)], "src string")
+    followed = EdgeTable(edges).leaving(frontier)
+    assert_same(followed, frontier.join(edges, "src"))
+    assert largest_task_share(followed) < 0.5
+
+
 @pytest.mark.parametrize("listed", [[], ["hot", "it's \\"], ["hot", "hot", "key1", "key2", None]])
 def test_key_set_of_any_length(skewed, frame, listed):
     keys, key = KeySet(frame([(line,) for line in listed], "line string")), F.col("key")
