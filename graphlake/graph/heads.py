@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphlake.graph.aliases import with_ends
 from graphlake.graph.history import final_targets
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, narrow_to
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
 
@@ -43,17 +43,21 @@ def head_revisions(archive: Archive) -> DataFrame:
     dates = archive.revisions.selectExpr(
         "id AS head_target", "'revision' AS head_type", "committer_date AS committed_at"
     )
-    dated = lookup_join(heads, dates.distinct(), ["head_target", "head_type"], "left")
+    dates = narrow_to(dates, heads, ["head_target"]).distinct()
+    dated = lookup_join(heads, dates, ["head_target", "head_type"], "left")
     return dated.select(*heads.columns, "committed_at")
 
 
 def head_roots(archive: Archive) -> DataFrame:
     """Each ``origin`` whose head leads to a source tree, with that ``root`` directory."""
-    of_revisions = archive.revisions.selectExpr("id", "'revision'", "directory").distinct()
+    heads = origin_heads(archive)
+    of_revisions = archive.revisions.selectExpr(
+        "id AS head_target", "'revision' AS head_type", "directory AS root"
+    )
     of_releases = final_targets(archive).selectExpr("id", "'release'", "root_directory")
-    roots = of_revisions.union(of_releases).toDF("head_target", "head_type", "root")
+    roots = narrow_to(of_revisions, heads, ["head_target"]).distinct().union(of_releases)
     return (
-        lookup_join(origin_heads(archive), roots, ["head_target", "head_type"], "left")
+        lookup_join(heads, roots, ["head_target", "head_type"], "left")
         .selectExpr("origin", "IF(head_type = 'directory', head_target, root) AS root")
         .where("root IS NOT NULL")
     )

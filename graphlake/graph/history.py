@@ -8,7 +8,7 @@ from graphlake.graph.links import links, origins
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.components import connected_components
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import lookup_join, sample_of
+from graphlake.operators.joins import lookup_join, narrow_to, sample_of
 from graphlake.operators.pointers import follow_pointers
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
@@ -82,7 +82,9 @@ def final_targets(archive: Archive) -> DataFrame:
         f"IF({resolved}, payload.target_type, NULL) AS final_type",
         f"IF({resolved}, int(hops + 1), NULL) AS hops",
     )
-    roots = archive.revisions.selectExpr("id AS final_target", "directory").distinct()
+    tagged = archive.releases.selectExpr("target AS final_target")
+    roots = archive.revisions.selectExpr("id AS final_target", "directory")
+    roots = narrow_to(roots, tagged, ["final_target"]).distinct()
     return lookup_join(ends, roots, ["final_target"], "left").selectExpr(
         *ends.columns,
         "CASE final_type WHEN 'directory' THEN final_target WHEN 'revision' THEN directory END"

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from graphlake.functions.binary import to_base64
 from graphlake.functions.ids import node_kind
 from graphlake.graph.links import graph_rows, link_ends, links
+from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import with_position
 from graphlake.operators.pagerank import page_rank
 from graphlake.sources.tables import Archive
+from graphlake.storage.scratch import materialize
 
 
 def node_list(archive: Archive) -> DataFrame:
     """Every owner and destination once, with its ``position`` in byte order."""
-    ends = link_ends(graph_rows(archive, with_aliases=False))
-    nodes = ends.groupBy("node_id").agg(F.max("is_owner").alias("stored"))
-    return with_position(nodes, ["node_id"]).select(
+    return with_position(_nodes(archive), ["node_id"]).select(
         "node_id", node_kind("node_id").alias("kind"), "stored", "position"
     )
 
@@ -29,16 +29,17 @@ def label_list(archive: Archive) -> DataFrame:
 
 
 def dangling_nodes(archive: Archive) -> DataFrame:
-    """The nodes that are pointed to but own no row, and who points to them."""
-    ends = link_ends(graph_rows(archive), "src")
-    referrals = ends.groupBy("node_id", F.expr("IF(is_owner, NULL, src) AS referrer")).count()
-    nodes = referrals.groupBy("node_id").agg(
-        F.sum("count").alias("edge_count"),
-        F.count("*").alias("referrer_count"),
-        F.min("referrer").alias("first_referrer"),
-        F.expr("any(referrer IS NULL) AS stored"),
+    """The nodes that are pointed to but own no row, and who points to them.
+
+    They are found first, so that only their few edges are shuffled with both ends.
+    """
+    dangling = KeySet(materialize(_nodes(archive).where("NOT stored").select("node_id")))
+    edges = dangling.keep(links(archive).selectExpr("src", "dst AS node_id"), F.col("node_id"))
+    return edges.groupBy("node_id").agg(
+        F.count("*").alias("edge_count"),
+        F.count_distinct("src").alias("referrer_count"),
+        F.min("src").alias("first_referrer"),
     )
-    return nodes.where("NOT stored").drop("stored")
 
 
 def degree_distribution(archive: Archive) -> DataFrame:
@@ -63,3 +64,8 @@ def node_ranks(archive: Archive, iterations: int = 10) -> DataFrame:
     """Every node's PageRank ``score``: how much of the archive rests on it."""
     ranks = page_rank(graph_rows(archive, with_aliases=False), iterations)
     return ranks.withColumnRenamed("node", "node_id")
+
+
+def _nodes(archive: Archive) -> DataFrame:
+    ends = link_ends(graph_rows(archive, with_aliases=False))
+    return ends.groupBy("node_id").agg(F.max("is_owner").alias("stored"))

@@ -21,11 +21,12 @@ from graphlake.journal.screening import (
 from graphlake.journal.staging import rejects
 from graphlake.model import OBJECT_TYPES
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, narrow_to
+from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.orc import write_quarantine
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import OutputFolder
-from graphlake.storage.scratch import store
+from graphlake.storage.scratch import materialize, store
 
 # The types whose key is not a hash of the whole object, so that one key can carry several.
 LOOSELY_KEYED_TYPES = ("origin_visit", "origin_visit_status", "content", "skipped_content")
@@ -109,27 +110,21 @@ def unresolved_targets(messages: DataFrame, masked: DataFrame, archive: Archive)
     from_journal = kept.select("topic", "owner", spoken_of.alias("place", "node_id")).selectExpr(
         "node_id",
         "IF(place > 0, owner, NULL) AS referrer",
-        "IF(place > 0, NULL, IF(topic = 'skipped_content', 'skipped', 'present')) AS state",
+        "IF(place > 0, NULL, topic = 'skipped_content') AS is_skipped",
     )
-    facts = union_all(
-        [
-            from_journal,
-            owners(archive).where("kind <> 'ori'").selectExpr("node_id", "'present' AS state"),
-            masked.selectExpr("line AS node_id", "'masked' AS state"),
-        ]
-    )
-    nodes = (
-        facts.distinct()
+    lacking = materialize(
+        from_journal.distinct()
         .groupBy("node_id")
-        .agg(
-            F.count("referrer").alias("referrer_count"),
-            *(F.expr(f"any(state <=> '{s}') AS {s}") for s in ("present", "masked", "skipped")),
-        )
+        .agg(F.count("referrer").alias("referrer_count"), F.min("is_skipped").alias("is_skipped"))
+        .where("referrer_count > 0 AND is_skipped IS NOT FALSE")
     )
-    return nodes.where("referrer_count > 0 AND NOT present").selectExpr(
+    published = narrow_to(owners(archive).where("kind <> 'ori'"), lacking, ["node_id"]).distinct()
+    holes = lacking.join(published, "node_id", "anti")
+    holes = KeySet(masked).flag(holes, F.col("node_id"), "is_masked")
+    return holes.selectExpr(
         "node_id",
         "referrer_count",
-        "CASE WHEN masked THEN 'masked' WHEN skipped THEN 'skipped' ELSE 'absent' END AS cause",
+        "IF(is_masked, 'masked', IF(is_skipped, 'skipped', 'absent')) AS cause",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.branches import branch_ends, is_null_branch, real_branches
 from graphlake.functions.ids import entry_kind, node_id, target_kind
 from graphlake.model import Table
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, narrow_to
 
 # The object types that point to other nodes.
 LINKING_TYPES = ("origin_visit_status", "snapshot", "release", "revision", "directory")
@@ -46,7 +46,8 @@ def relation_row_count() -> Column:
 
 def attach_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:
     """Fill each content's ``data`` from the blob store; it stays null where the store has none."""
-    return lookup_join(contents.drop("data"), blobs.select("sha1", "data"), ["sha1"], "left")
+    wanted = narrow_to(blobs.select("sha1", "data"), contents, ["sha1"])
+    return lookup_join(contents.drop("data"), wanted, ["sha1"], "left")
 
 
 def object_edges(objects: DataFrame, object_type: str) -> DataFrame:

@@ -62,8 +62,10 @@ def narrow_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
 
     This pays before a join in which most rows find none. The table should be cheap to read.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(rows):
         return rows
+    if fits_broadcast(table):
+        return rows.join(table.select(*on), list(on), "semi").select(*rows.columns)
     key_hash = _key_hash(list(on))
     possible, _ = BloomFilter(table.select(key_hash), table.count()).split(rows, key_hash)
     return possible

@@ -19,11 +19,13 @@ from graphlake.model import (
     object_type_of,
     resolve_types,
 )
-from graphlake.operators.frames import local_frame, union_all
+from graphlake.operators.bloom import BloomFilter
+from graphlake.operators.frames import fits_broadcast, local_frame, union_all
 from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.orc import count_rows, write_archive, write_quarantine, write_table
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import OutputFolder
+from graphlake.storage.scratch import store
 
 _ARRIVAL = ("partition_id", "log_offset", "item_index")
 _MERGE_FIGURES = {
@@ -77,26 +79,47 @@ def apply_takedowns(archive: Archive, masked: DataFrame, folder: OutputFolder) -
 
 
 def _merge(archive: Archive, staged: Staged, table: Table, folder: OutputFolder) -> dict:
-    """Merge one table in a single shuffle, counting while it is written."""
+    """Merge one table, counting while it is written."""
     exported = EXPORT_TABLES[EXPORTED_AS[table.name]]
     fresh = table_rows(staged.objects(object_type_of(exported.name)), exported, _ARRIVAL)
+    contested, settled = _split_off_settled(archive[table.name], fresh, table)
     others = [name for name in table.columns if name not in table.identity]
     # Dataset rows have no offset, and nulls sort first.
-    merged = (
-        union_all([archive[table.name], fresh.select(*table.columns, *_ARRIVAL)])
+    winners = (
+        union_all([contested, fresh.select(*table.columns, *_ARRIVAL)])
         .groupBy(*table.identity)
         .agg(
             F.min_by(F.struct(*others), F.struct(*_ARRIVAL)).alias("winner"),
             F.expr("any(log_offset IS NULL) AS in_dataset"),
             F.expr("any(log_offset IS NOT NULL) AS in_journal"),
         )
+        .select(*table.identity, "winner.*", "in_dataset", "in_journal")
+    )
+    merged = winners.unionByName(
+        settled.selectExpr("*", "true AS in_dataset", "false AS in_journal")
     )
     figures = Observation()
     counts = (F.expr(f"count_if({rule}) AS {name}") for name, rule in _MERGE_FIGURES.items())
-    write_table(merged.observe(figures, *counts).select(*table.identity, "winner.*"), table, folder)
+    write_table(merged.observe(figures, *counts), table, folder)
     return figures.get
 
 
+def _split_off_settled(
+    rows: DataFrame, fresh: DataFrame, table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose object may have repeated or fresh rows, and those whose object has neither.
+
+    The latter are nearly all, and can be copied in their order without a shuffle. Finding them
+    shuffles only hashes.
+    """
+    if fits_broadcast(rows):
+        return rows, rows.limit(0)
+    owner = F.xxhash64(table.owner[1]).alias("owner")
+    repeated = rows.groupBy(owner, F.xxhash64(*table.identity)).count().where("count > 1")
+    unsettled = store(repeated.select("owner").union(fresh.select(owner)).distinct())
+    return BloomFilter(unsettled.frame, unsettled.rows).split(rows, owner)
+
+
 def _row_counts(archive: Archive, name: str) -> DataFrame:
     counts = count_rows(archive.spark, {table: archive[table] for table in DATASET_TABLES})
     return counts.withColumnRenamed("row_count", name)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from graphlake.functions.binary import to_hex, to_text
 from graphlake.functions.text import file_extension
 from graphlake.operators.joins import lookup_join, sample_of
+from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import top
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
@@ -37,12 +38,20 @@ def extension_sizes(archive: Archive) -> DataFrame:
 def most_copied(archive: Archive, count: int = 1000) -> DataFrame:
     """The files found in most directories, each with its usual name and its length.
 
-    Names and lengths are worked out only for the winners.
+    A file is in no more directories than it has entries, and those are cheap to count. So
+    directories are counted only for files with enough entries, and names only for the winners.
     """
-    entries = _file_entries(archive)
+    entries, file = _file_entries(archive), F.col("sha1_git")
     spread = F.count_distinct("directory_id").alias("directory_count")
-    order = [F.desc("directory_count"), "sha1_git"]
-    winners = materialize(top(entries.groupBy("sha1_git").agg(spread), order, count))
+
+    def spread_of(files: DataFrame) -> DataFrame:
+        return KeySet(files.select(file)).keep(entries, file).groupBy(file).agg(spread)
+
+    entry_counts = materialize(entries.groupBy(file).count())
+    favourites = spread_of(entry_counts.orderBy(F.desc("count"), file).limit(count))
+    to_beat = favourites.agg(F.min("directory_count")).first()[0] or 0
+    contenders = spread_of(entry_counts.where(F.col("count") >= to_beat))
+    winners = materialize(top(contenders, [F.desc("directory_count"), file], count))
     names = (
         lookup_join(entries, winners.select("sha1_git"), ["sha1_git"], "semi")
         .groupBy("sha1_git", "name")

@@ -29,6 +29,8 @@ def plan_of(result) -> str:
     [
         "branch_alias_resolution",
         "branch_changes_between_visits",
+        "dataset_merge_new_objects",
+        "graph_dangling_nodes",
         "graph_node_list",
         "lookup_predecessors",
         "origin_snapshot_periods",
