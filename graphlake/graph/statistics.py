@@ -62,7 +62,8 @@ def degree_distribution(archive: Archive) -> DataFrame:
 
 def node_ranks(archive: Archive, iterations: int = 10) -> DataFrame:
     """Every node's PageRank ``score``: how much of the archive rests on it."""
-    ranks = page_rank(graph_rows(archive, with_aliases=False), iterations)
+    rows = graph_rows(archive, with_aliases=False)
+    ranks = page_rank(rows, iterations, to_sink=node_kind("dst") == "cnt")
     return ranks.withColumnRenamed("node", "node_id")
 
 

@@ -1,6 +1,6 @@
 """Reading the journal once for everything that an export writes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from graphlake.functions.binary import cut_fullname, pseudonym
 from graphlake.journal.repair import repair
 from graphlake.journal.screening import ENVELOPE, QUARANTINED_FAULTS, REPEAT_KEY
+from graphlake.model import OBJECT_TYPES
 from graphlake.operators.frames import first_per_key, pack_small_files
 from graphlake.storage.scratch import store
 
-_QUARANTINE = "quarantine"
-_PERSON = "person"
+QUARANTINE_SECTION = "quarantine"
+PERSON_SECTION = "person"
+SECTIONS = (*OBJECT_TYPES, QUARANTINE_SECTION, PERSON_SECTION)
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class Staged:
 
     def kept(self) -> DataFrame:
         """The kept messages of all types, each with its object as a struct."""
-        kept = self._records.where(~F.col("section").isin(_QUARANTINE, _PERSON))
+        kept = self._records.where(~F.col("section").isin(QUARANTINE_SECTION, PERSON_SECTION))
         return kept.drop("section", "fault", "detail", "raw_value", "fullname")
 
     def objects(self, object_type: str) -> DataFrame:
@@ -34,22 +36,25 @@ class Staged:
 
     def rejects(self) -> DataFrame:
         """The messages that belong in quarantine."""
-        return rejects(self._section(_QUARANTINE))
+        return rejects(self._section(QUARANTINE_SECTION))
 
     def persons(self) -> DataFrame:
         """Everyone named by an accepted message, kept or repeated, as rows of the person table."""
         digest = pseudonym("fullname").alias("sha256_fullname")
-        return self._section(_PERSON).select("fullname", digest)
+        return self._section(PERSON_SECTION).select("fullname", digest)
 
     def _section(self, name: str) -> DataFrame:
         return pack_small_files(self._records.where(F.col("section") == name))
 
 
 @contextmanager
-def stage(screened: DataFrame, sensitive_root: str | None = None) -> Iterator[Staged]:
+def stage(
+    screened: DataFrame, sensitive_root: str | None = None, sections: Sequence[str] = SECTIONS
+) -> Iterator[Staged]:
     """Remove repeated messages and people in a single shuffle, and store the result for a while.
 
     Full names and raw values are stored only under ``sensitive_root``. Without it they are dropped.
+    Only the given ``sections`` are filled.
     """
     if sensitive_root is None:
         screened = screened.withColumns(
@@ -63,12 +68,13 @@ def stage(screened: DataFrame, sensitive_root: str | None = None) -> Iterator[St
         screened.where(F.col("fault").isNull() | quarantined)
         .withColumn("fullname", F.explode(names))
         .selectExpr(
-            f"CASE WHEN fullname IS NOT NULL THEN '{_PERSON}'"
-            f" WHEN fault IS NOT NULL THEN '{_QUARANTINE}' ELSE topic END AS section",
+            f"CASE WHEN fullname IS NOT NULL THEN '{PERSON_SECTION}'"
+            f" WHEN fault IS NOT NULL THEN '{QUARANTINE_SECTION}' ELSE topic END AS section",
             "IF(fault IS NULL, NULL, log_offset) AS reject_offset",
             "fullname",
             *(f"IF(fullname IS NULL, {name}, NULL) AS {name}" for name in message_columns),
         )
+        .where(F.col("section").isin(*sections))
     )
     key = ["section", *REPEAT_KEY, "reject_offset", "fullname"]
     firsts = first_per_key(records, key, "log_offset").drop("reject_offset")

@@ -1,37 +1,28 @@
-"""PageRank for graphs in which most edges end in nodes that have no edges of their own."""
+"""PageRank for graphs in which most edges end in *sinks*, nodes that have no edges of their own.
+
+Sinks hand their score to all nodes alike. They matter only through their total, which is what the
+other nodes leave of 1, so edges into sinks are read in the last iteration alone.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.joins import lookup_join
-from graphlake.storage.scratch import materialize, store
+from graphlake.storage.scratch import Stored, materialize, store
 
 
-def page_rank(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    pairs: DataFrame, iterations: int = 10, damping: float = 0.85, to_sink: Column | None = None
+) -> DataFrame:
     """The ``score`` of every ``node`` after a fixed number of iterations; scores sum to 1.
 
     ``pairs`` has ``src`` and ``dst``; repeats count once, and a null ``dst`` only declares a node.
-    Sinks hand their score to all nodes alike. They matter only through their total, which is what
-    the other nodes leave of 1, so edges into sinks are read in the last iteration alone.
+    ``to_sink`` may tell from ``dst`` that it is a sink, which saves looking it up.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    pairs = materialize(pairs.select("src", "dst").distinct())
-    ends = pairs.selectExpr("stack(2, src, int(dst IS NOT NULL), dst, 0) AS (node, leaves)")
-    degrees = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("leaves").alias("degree"))
-    # The iterations shuffle numbers in place of names. Storing the nodes fixes those numbers.
-    nodes = store(
-        degrees.withColumn("number", F.monotonically_increasing_id()),
-        senders=F.expr("count_if(degree > 0)"),
-    )
+    nodes, edges, inner = _prepare(pairs, F.lit(False) if to_sink is None else to_sink)
     node_count = max(nodes.rows, 1)
-    senders = nodes.frame.where("degree > 0")
-    edges = lookup_join(
-        pairs.where("dst IS NOT NULL"), senders.toDF("src", "degree", "sender"), ["src"]
-    )
-    edges = materialize(edges.drop("src"))
-    inner = lookup_join(edges, senders.selectExpr("node AS dst", "number"), ["dst"])
-    inner = materialize(inner.selectExpr("sender", "degree", "number AS dst"))
 
     def score(base: float) -> Column:
         """What all nodes get alike, plus the damped inflow over a node's own edges."""
@@ -53,3 +44,20 @@ def page_rank(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
             previous.drop()
     scored = nodes.frame.join(inflow.frame.toDF("node", "inflow"), "node", "left")
     return scored.select("node", score(base).alias("score"))
+
+
+def _prepare(pairs: DataFrame, to_sink: Column) -> tuple[Stored, DataFrame, DataFrame]:
+    """The nodes, all edges and the edges between senders, with numbers for the senders' names."""
+    pairs = materialize(pairs.select("src", "dst").distinct())
+    ends = pairs.selectExpr("stack(2, src, int(dst IS NOT NULL), dst, 0) AS (node, leaves)")
+    degrees = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("leaves").alias("degree"))
+    # Storing the nodes fixes their numbers, whatever tasks run again later.
+    nodes = store(
+        degrees.withColumn("number", F.monotonically_increasing_id()),
+        senders=F.expr("count_if(degree > 0)"),
+    )
+    senders = nodes.frame.where("degree > 0").toDF("src", "degree", "sender")
+    edges = materialize(lookup_join(pairs.where("dst IS NOT NULL"), senders, ["src"]).drop("src"))
+    receivers = senders.selectExpr("src AS dst", "sender AS receiver")
+    inner = lookup_join(edges.where(~to_sink), receivers, ["dst"])
+    return nodes, edges, materialize(inner.selectExpr("sender", "degree", "receiver AS dst"))

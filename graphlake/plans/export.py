@@ -20,7 +20,7 @@ from graphlake.journal.bounds import Bounds, check_margin, plan_bounds
 from graphlake.journal.persons import PERSON_TYPES
 from graphlake.journal.rows import attach_data
 from graphlake.journal.screening import screen
-from graphlake.journal.staging import Staged, stage
+from graphlake.journal.staging import PERSON_SECTION, QUARANTINE_SECTION, Staged, stage
 from graphlake.model import INPUT_TABLES, OBJECT_TYPES, resolve_types
 from graphlake.operators.frames import local_frame
 from graphlake.operators.joins import lookup_join
@@ -37,9 +37,6 @@ logger = logging.getLogger(__name__)
 COMMITTED_OFFSETS_PATH = "meta/committed_offsets.json"
 MISSING_BLOBS_FOLDER = "reports/missing_blobs"
 
-_QUARANTINE_STEP = "quarantine"
-_PERSON_STEP = "person"
-
 
 @dataclass(frozen=True)
 class ExportSettings:
@@ -100,7 +97,7 @@ class ExportWriter:
             logger.warning("Export %s has no mask list, so it is unmasked", settings.export_id)
         self._settings, self._blobs = settings, blobs
         self._formats = resolve_formats(settings.formats)
-        self.format_names = sorted(chosen.name for chosen in self._formats)
+        self._format_names = sorted(chosen.name for chosen in self._formats)
         self.folder = OutputFolder.claim(spark, settings.output, settings.export_id)
         self.sensitive = None
         if sensitive_root is not None:
@@ -111,14 +108,21 @@ class ExportWriter:
         """Without a sensitive folder, rejects lose their raw values and stay with the output."""
         return self.sensitive or self.folder
 
+    def is_satisfied_by(self, manifest: dict | None) -> bool:
+        """Whether a manifest lists everything that the settings ask for."""
+        return covers(manifest, self._settings.chosen_types, self._format_names) and (
+            manifest["privileged"] or not self._settings.person_types
+        )
+
     def start(self) -> str:
         """Record the settings, refuse a restart with others, and return the first start's time."""
         settings = self._settings
         options = {
             "object_types": list(settings.chosen_types),
-            "formats": self.format_names,
+            "formats": self._format_names,
             "drop_review_branches": settings.drop_review_branches,
             "with_data": settings.with_data,
+            "with_persons": bool(settings.person_types),
         }
         first = self.folder.once("start", lambda: {"started_at": _now(), "options": options})
         if first["options"] != options:
@@ -146,7 +150,7 @@ class ExportWriter:
             "export_start": started_at,
             "export_end": _now(),
             "source": source,
-            "formats": self.format_names,
+            "formats": self._format_names,
             "object_types": list(self._settings.chosen_types),
             "offsets": bounds.ranges,
             "privileged": bool(self._settings.person_types),
@@ -175,29 +179,26 @@ def run_export(
     its first start, and leaves finished types alone. A complete export is not touched at all,
     unless ``rewrite`` asks for all of it to be written again, say under a longer mask list.
     """
-    spark, object_types = journal.spark, settings.chosen_types
+    spark = journal.spark
     writer = ExportWriter(spark, settings, masked, blobs)
     folder = writer.folder
     manifest = read_manifest(spark, folder.root)
-    if covers(manifest, object_types, writer.format_names) and not rewrite:
+    if writer.is_satisfied_by(manifest) and not rewrite:
         return manifest
 
     started_at = writer.start()
     bounds, flavor = _fixed_bounds(journal, settings, committed, folder)
 
-    # Each step, and the topics that it is written from.
-    steps = {name: (name,) for name in object_types} | {_QUARANTINE_STEP: object_types}
-    if settings.person_types:
-        steps[_PERSON_STEP] = settings.person_types
+    steps = _steps(settings)
     if manifest is not None:
-        revoke_manifest(spark, folder.root)
         for step in steps:
             folder.revoke(step)
+        revoke_manifest(spark, folder.root)
     if pending := [step for step in steps if not folder.is_stamped(step)]:
         to_read = bounds.only(resolve_types(name for step in pending for name in steps[step]))
         logger.info("Replaying %d offsets for %s", to_read.volume(), ", ".join(pending))
         screened = screen(journal.read(to_read), masked, list(to_read.ranges))
-        with stage(screened, settings.sensitive_output) as staged:
+        with stage(screened, settings.sensitive_output, pending) as staged:
             run_concurrently(spark, lambda step: _run_step(writer, staged, step), pending)
 
     _commit_offsets(folder, settings.export_id, bounds, committed)
@@ -228,10 +229,19 @@ def _fixed_bounds(
     return Bounds.load(folder.spark, path, object_types), flavor
 
 
+def _steps(settings: ExportSettings) -> dict[str, Sequence[str]]:
+    """Each staged section that is to be written, and the topics that it comes from."""
+    steps = {name: (name,) for name in settings.chosen_types}
+    steps[QUARANTINE_SECTION] = settings.chosen_types
+    if settings.person_types:
+        steps[PERSON_SECTION] = settings.person_types
+    return steps
+
+
 def _run_step(writer: ExportWriter, staged: Staged, step: str) -> None:
-    if step == _QUARANTINE_STEP:
+    if step == QUARANTINE_SECTION:
         write_quarantine(staged.rejects(), writer.quarantine_folder)
-    elif step == _PERSON_STEP:
+    elif step == PERSON_SECTION:
         write_persons(staged.persons(), writer.sensitive)
     else:
         writer.write_objects(step, staged.objects(step), writer.folder)

@@ -30,8 +30,10 @@ def run_release(
 ) -> None:
     """Export, publish, and register the published tables. Finished stages are skipped."""
     spark = journal.spark
-    manifest = run_export(journal, settings, masked=masked, blobs=blobs)
-    publish(spark, settings.output, public_root)
+    manifest = read_manifest(spark, public_root)
+    if not covers(manifest, settings.chosen_types) or manifest["export_id"] != settings.export_id:
+        manifest = run_export(journal, settings, masked=masked, blobs=blobs)
+        publish(spark, settings.output, public_root)
     register_tables(
         spark,
         database,
@@ -47,6 +49,7 @@ def publish(spark: SparkSession, source: str, destination: str) -> int:
 
     Only the formats' data files and the file index are copied, and the manifest comes last. Files
     that are already there with the right size are skipped, so an interrupted copy can continue.
+    Nothing is removed: an export that was rewritten since has to be published in a new place.
     """
     manifest = read_manifest(spark, source)
     if manifest is None:
@@ -54,7 +57,7 @@ def publish(spark: SparkSession, source: str, destination: str) -> int:
     published = read_manifest(spark, destination)
     if published is not None and published["export_id"] != manifest["export_id"]:
         raise FolderInUseError(f"{destination} holds the export {published['export_id']!r}")
-    if covers(published, manifest["object_types"]) and published["offsets"] == manifest["offsets"]:
+    if published == manifest:
         return 0
 
     public_folders = F.lit([f"{name}/" for name in (*manifest["formats"], FILE_INDEX_FOLDER)])

@@ -371,3 +371,20 @@ def test_a_release_registers_empty_capped_tables_and_can_run_twice(
         run_release(journal(revisions(1, 2, 3)), chosen, str(tmp_path / "public"), database)
         tables = open_tables(spark, database, tables_of("revision"))
         assert [table.count() for table in tables.values()] == [3, 6, 0]
+
+
+def test_a_rewritten_export_is_not_taken_for_published(spark, journal, settings, frame, tmp_path):
+    chosen, public = settings("origin"), str(tmp_path / "public")
+    run_export(journal(origins(1, 2)), chosen)
+    publish(spark, chosen.output, public)
+    masked = frame([(b.node("ori", "url1"),)], "line string")
+    run_export(journal(origins(1, 2)), chosen, masked=masked, rewrite=True)
+    assert written(spark, chosen, "origin", "url") == ["url2"]
+    with pytest.raises(FolderInUseError):
+        publish(spark, chosen.output, public)
+
+
+def test_an_export_without_persons_does_not_pass_for_one_with_them(journal, settings):
+    run_export(journal(revisions(1)), settings("revision", with_persons=False))
+    with pytest.raises(ValueError, match="was started with"):
+        run_export(journal(revisions(1)), settings("revision"))
