@@ -42,7 +42,6 @@ class ReachIndex:
 
     def __init__(self, edges: DataFrame):
         """Index the given :func:`graphlake.graph.links.links`."""
-        self._edges = edges
         self.places = longest_chains(_first_parents(edges))
         inner = edges.where(f"NOT {_TO_FILE}")
         touches_history = F.expr("src_kind = 'rev' OR dst_kind = 'rev'")
@@ -73,21 +72,13 @@ class ReachIndex:
         reached = propagate_least(starts, reverse, offer, passable)
         return reached.withColumnRenamed("node", "chain").drop("value")
 
-    def nodes_from(self, seeds: DataFrame) -> DataFrame:
-        """Each ``node`` that the seeds reach, themselves included, for a handful of labels."""
+    def inner_nodes_from(self, seeds: DataFrame) -> DataFrame:
+        """The seeds and each other ``node`` but files that they reach, for a handful of labels."""
         labels = [name for name in seeds.columns if name != "node"]
         chains = materialize(self.forward(seeds).withColumnRenamed("height", "entry"))
-        on_chains = lookup_join(self.places.where("height > 0"), chains, ["chain"])
-        inner = materialize(
-            union_all(
-                [
-                    chains.where("entry = 0").select(*labels, F.col("chain").alias("node")),
-                    on_chains.where("height >= entry").select(*labels, "node"),
-                ]
-            )
-        )
-        held = _files_of(inner.withColumnRenamed("node", "src"), self._edges)
-        return union_all([inner, held.select(*labels, F.col("dst").alias("node"))]).distinct()
+        tips = chains.where("entry = 0").selectExpr(*labels, "chain AS node")
+        below = lookup_join(self.places.where("height > 0"), chains, ["chain"])
+        return tips.union(below.where("height >= entry").select(*labels, "node"))
 
     def _place(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the nodes in each column by their chains, and add ``<column>_height``."""
@@ -103,6 +94,13 @@ class ReachIndex:
         return rows
 
 
+def reachable(archive: Archive, seeds: DataFrame) -> DataFrame:
+    """Each ``node`` that a seed ``node`` reaches, once, the seeds included."""
+    edges = links(archive, with_aliases=False)
+    inner = materialize(ReachIndex(edges).inner_nodes_from(seeds.select("node")))
+    return inner.union(_files_of(inner, edges)).distinct()
+
+
 def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
     """Each ``node_id`` that the listed origins reach, and its ``distance`` in links from them."""
     edges = links(archive, with_aliases=False)
@@ -120,14 +118,10 @@ def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
             materialize(edges.where(f"NOT {_TO_FILE}").select("src", "dst").distinct()),
             offer=F.col("value") + 1,
             leap=lambda frontier: history().distances_within_blocks(frontier),
-        ).toDF("node_id", "distance")
-    )
-    held = (
-        _files_of(inner.withColumnRenamed("node_id", "src"), edges)
-        .groupBy(F.col("dst").alias("node_id"))
-        .agg((F.min("distance") + 1).alias("distance"))
+        )
     )
-    return union_all([inner, held])
+    held = _files_of(inner, edges).groupBy("node").agg(F.min("value") + 1)
+    return inner.union(held).toDF("node_id", "distance")
 
 
 def holding_origins(archive: Archive, node_ids: DataFrame) -> DataFrame:
@@ -151,15 +145,19 @@ def exclusively_masked(archive: Archive, masked: DataFrame) -> DataFrame:
     taken_down = materialize(is_masked.keep(nodes, F.col("node")).distinct())
     # Without the links into masked nodes, one graph serves both searches: those nodes are where the
     # first one starts, and are closed to the second.
-    index = ReachIndex(is_masked.remove(rows.where("dst IS NOT NULL"), F.col("dst")))
-    seeds = union_all(
-        [
-            taken_down.selectExpr("false AS needed", "node"),
-            is_masked.remove(origins(archive), F.col("node")).selectExpr("true AS needed", "node"),
-        ]
-    )
-    fates = index.nodes_from(seeds).groupBy("node").agg(F.max("needed").alias("needed"))
-    removable = fates.where("NOT needed").selectExpr("node AS node_id")
+    edges = is_masked.remove(rows.where("dst IS NOT NULL"), F.col("dst"))
+    sound_origins = is_masked.remove(origins(archive), F.col("node"))
+    seeds = taken_down.selectExpr("false AS needed", "node")
+    seeds = seeds.union(sound_origins.selectExpr("true", "node"))
+    reached = ReachIndex(edges).inner_nodes_from(seeds)
+    fates = materialize(reached.groupBy("node").agg(F.max("needed").alias("needed")))
+    lost, needed = (fates.where(fate).select("node") for fate in ("NOT needed", "needed"))
+
+    # Only the files of lost nodes are at risk, so only links to those are looked at again.
+    at_risk = materialize(_files_of(lost, edges).distinct())
+    holders = narrow_to(edges.where(_TO_FILE).selectExpr("src", "dst AS node"), at_risk, ["node"])
+    spared = lookup_join(holders, needed.toDF("src"), ["src"], "semi").select("node").distinct()
+    removable = lost.union(at_risk.join(spared, "node", "anti")).toDF("node_id")
     return is_masked.flag(removable, F.col("node_id"), "masked")
 
 
@@ -173,13 +171,13 @@ def growth_by_year(archive: Archive) -> DataFrame:
     first_year = F.min("year").alias("year")
     seeds = visits.select("year", found.alias("node")).groupBy("node").agg(first_year)
     below_origins = links(archive, with_aliases=False).where("src_kind <> 'ori'")
+    reached = ReachIndex(below_origins).inner_nodes_from(seeds)
+    inner = materialize(reached.groupBy("node").agg(first_year))
+    held = _files_of(inner, below_origins).groupBy("node").agg(first_year)
     # At most one row per calendar year.
     so_far = Window.partitionBy("kind").orderBy("year")
     return (
-        ReachIndex(below_origins)
-        .nodes_from(seeds)
-        .groupBy("node")
-        .agg(first_year)
+        inner.union(held)
         .groupBy("year", node_kind("node").alias("kind"))
         .agg(F.count("*").alias("new_nodes"))
         .withColumn("total_nodes", F.sum("new_nodes").over(so_far))
@@ -187,9 +185,10 @@ def growth_by_year(archive: Archive) -> DataFrame:
 
 
 def _files_of(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each stored row of ``reached`` with every file ``dst`` that its ``src`` links to."""
-    file_links = edges.where(_TO_FILE).select("src", "dst")
-    return lookup_join(narrow_to(file_links, reached, ["src"]), reached, ["src"])
+    """The stored rows of ``reached``, with each ``node`` replaced by every file it links to."""
+    file_links = edges.where(_TO_FILE).selectExpr("src AS node", "dst")
+    held = lookup_join(narrow_to(file_links, reached, ["node"]), reached, ["node"])
+    return held.withColumn("node", F.col("dst")).select(*reached.columns)
 
 
 def _first_parents(edges: DataFrame) -> DataFrame:

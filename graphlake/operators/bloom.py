@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphlake.operators.frames import estimated_bytes
 from graphlake.storage.scratch import materialize
 
 # A key sets four bits in one 64-bit word. At four keys per word, under 1 % of other keys pass.
@@ -16,10 +17,17 @@ KEYS_PER_WORD = 4
 WORDS_PER_PAGE = 1024
 # This bounds the broadcast at 256 MiB. With more keys the filter passes more, but never fewer.
 MAX_PAGES = 32_768
+# Less than this is quicker to shuffle than to build a filter for.
+MIN_FILTERED_BYTES = 128 << 20
 
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12, 18))
 
 
+def worth_filtering(rows: DataFrame) -> bool:
+    """Whether ``rows`` is large enough for a Bloom filter to pay."""
+    return estimated_bytes(rows) >= MIN_FILTERED_BYTES
+
+
 class BloomFilter:
     """A filter over 64-bit hashes, kept as a table of pages that is broadcast."""
 

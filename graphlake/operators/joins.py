@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.bloom import BloomFilter
+from graphlake.operators.bloom import BloomFilter, worth_filtering
 from graphlake.operators.frames import fits_broadcast, local_frame
 from graphlake.storage.scratch import materialize
 
@@ -60,12 +60,15 @@ def sample_of(rows: DataFrame) -> DataFrame:
 def narrow_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Shed, without a shuffle, nearly all ``rows`` that have no partner in ``table``.
 
-    This pays before a join in which most rows find none. The table should be cheap to read.
+    This pays before a join in which most rows find none; an input too small for that is returned
+    as it is. The table should be cheap to read.
     """
     if fits_broadcast(rows):
         return rows
     if fits_broadcast(table):
         return rows.join(table.select(*on), list(on), "semi").select(*rows.columns)
+    if not worth_filtering(rows):
+        return rows
     key_hash = _key_hash(list(on))
     possible, _ = BloomFilter(table.select(key_hash), table.count()).split(rows, key_hash)
     return possible
@@ -88,10 +91,14 @@ class EdgeTable:
         self.is_small = fits_broadcast(edges)
 
     def leaving(self, frontier: DataFrame) -> DataFrame:
-        """Each row of ``frontier`` with each edge from its ``src``, by a :func:`fan_out_join`."""
+        """Each row of ``frontier`` with each edge from its ``src``, as by :func:`fan_out_join`.
+
+        Only the edges that leave the frontier are shuffled, so a whole loop moves each about once.
+        """
         if self.is_small or fits_broadcast(frontier):
             return frontier.join(self.rows, "src")
-        return _grid_join(frontier, self.rows, ["src"], self._degrees)
+        edges = narrow_to(self.rows, frontier, ["src"])
+        return _grid_join(frontier, edges, ["src"], self._degrees)
 
     @cached_property
     def _degrees(self) -> DataFrame:

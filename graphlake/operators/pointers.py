@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.frames import fits_broadcast
-from graphlake.operators.joins import lookup_join
-from graphlake.storage.scratch import store
+from graphlake.operators.joins import lookup_join, narrow_to
+from graphlake.storage.scratch import Stored, store
 
 # A broadcast table can be probed several times in one stage, which saves whole passes.
 JUMPS_PER_BROADCAST = 7
@@ -33,9 +33,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     # All chains shorter than the span are finished. Lengths have no gaps, so if none is just short
     # of the span there are no longer ones either, and whatever is still open must be a cycle.
     while stored.metrics["open"] and stored.metrics["longest"] == span - 1:
-        ahead = stored.frame.toDF("next", "_next", "_hops", "_payload")
-        moving = stored.frame.where("next IS NOT NULL")
-        jumps = _jumps_per_pass(ahead)
+        moving, ahead = _moving_and_ahead(stored)
+        ahead = ahead.toDF("next", "_next", "_hops", "_payload")
+        jumps = _jumps_per_pass(stored)
         for _ in range(jumps):
             moving = _jump(moving, ahead, jumps).selectExpr(
                 "node",
@@ -60,10 +60,10 @@ def longest_chains(pointers: DataFrame) -> DataFrame:
     state = pointers.selectExpr("node", "next", "struct(0L AS height, node AS chain) AS place")
     stored, span, open_before = store(state, open=F.count("next")), 1, None
     while stored.metrics["open"] not in (0, open_before):
-        ahead = stored.frame.selectExpr("node AS next", "next AS _next")
-        walks = stored.frame.withColumn("stops", F.array("node"))
-        moving = walks.where("next IS NOT NULL")
-        jumps = _jumps_per_pass(ahead)
+        moving, ahead = _moving_and_ahead(stored)
+        moving = moving.withColumn("stops", F.array("node"))
+        ahead = ahead.selectExpr("node AS next", "next AS _next")
+        jumps = _jumps_per_pass(stored)
         for _ in range(jumps):
             moving = _jump(moving, ahead, jumps).selectExpr(
                 "node", "_next AS next", "place", "concat(stops, array(next)) AS stops"
@@ -73,7 +73,7 @@ def longest_chains(pointers: DataFrame) -> DataFrame:
             "place.chain",
         )
         state = (
-            moving.union(walks.where("next IS NULL"))
+            moving.union(stored.frame.where("next IS NULL").withColumn("stops", F.array("node")))
             .select(F.posexplode("stops").alias("stop", "node"), "next", "place")
             .where("node IS NOT NULL")
             .groupBy("node")
@@ -89,8 +89,19 @@ def longest_chains(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _jumps_per_pass(ahead: DataFrame) -> int:
-    return JUMPS_PER_BROADCAST if fits_broadcast(ahead) else 1
+def _moving_and_ahead(stored: Stored) -> tuple[DataFrame, DataFrame]:
+    """The rows that still have a pointer, and rows that include all that these will jump to.
+
+    The last passes move only the few deepest nodes, and need not shuffle all the others.
+    """
+    moving = stored.frame.where("next IS NOT NULL")
+    if _jumps_per_pass(stored) > 1 or stored.metrics["open"] > stored.rows / 2:
+        return moving, stored.frame
+    return moving, narrow_to(stored.frame, moving.selectExpr("next AS node"), ["node"])
+
+
+def _jumps_per_pass(stored: Stored) -> int:
+    return JUMPS_PER_BROADCAST if fits_broadcast(stored.frame) else 1
 
 
 def _jump(moving: DataFrame, ahead: DataFrame, jumps: int) -> DataFrame:

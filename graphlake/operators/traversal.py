@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import EdgeTable
+from graphlake.operators.joins import EdgeTable, narrow_to
 from graphlake.storage.scratch import Stored, materialize, read_together, store
 
 # While the frontier is this small and the edges can be broadcast, storing a pass costs more than
@@ -51,7 +51,7 @@ def propagate_least(
                 offers = search.step_on(offers)
         elif _is_tail(passes):
             offers = materialize(search.least(offers))
-            known = known.join(offers, search.keys, "semi")
+            known = narrow_to(known, offers, search.keys)
         passes.append(search.record(search.improvements(offers, known)))
     return search.least(read_together(passes)).drop("sent")
 

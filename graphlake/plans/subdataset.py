@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlake.functions.ids import origin_node, owner_hash, owner_node
-from graphlake.graph.links import links
-from graphlake.graph.reach import ReachIndex
+from graphlake.graph.reach import reachable
 from graphlake.model import DATASET_TABLES, Table
 from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.catalog import open_tables, register_tables
@@ -64,8 +63,7 @@ def build_teaser(
     def reached_nodes() -> DataFrame:
         urls = materialize(popular_overall(rankings, archive.visit_statuses, counts))
         write_lines(urls.orderBy("url"), folder, ORIGIN_LIST_FOLDER, codec=UNCOMPRESSED)
-        index = ReachIndex(links(archive, with_aliases=False))
-        reached = index.nodes_from(urls.select(origin_node("url").alias("node")))
+        reached = reachable(archive, urls.select(origin_node("url").alias("node")))
         return materialize(reached).orderBy("node")
 
     nodes = KeySet(_stored_ids(folder, reached_nodes))

@@ -19,8 +19,8 @@ from graphlake.model import (
     object_type_of,
     resolve_types,
 )
-from graphlake.operators.bloom import BloomFilter
-from graphlake.operators.frames import fits_broadcast, local_frame, union_all
+from graphlake.operators.bloom import BloomFilter, worth_filtering
+from graphlake.operators.frames import local_frame, union_all
 from graphlake.operators.key_sets import KeySet
 from graphlake.sinks.orc import count_rows, write_archive, write_quarantine, write_table
 from graphlake.sources.tables import Archive
@@ -112,7 +112,7 @@ def _split_off_settled(
     The latter are nearly all, and can be copied in their order without a shuffle. Finding them
     shuffles only hashes.
     """
-    if fits_broadcast(rows):
+    if not worth_filtering(rows):
         return rows, rows.limit(0)
     owner = F.xxhash64(table.owner[1]).alias("owner")
     repeated = rows.groupBy(owner, F.xxhash64(*table.identity)).count().where("count > 1")

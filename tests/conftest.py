@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from graphlake.operators import blocks, frames, joins, key_sets, traversal
+from graphlake.operators import blocks, bloom, frames, joins, key_sets, traversal
 from graphlake.session import build_session
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import OutputFolder
@@ -48,6 +48,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(key_sets, "MAX_PUSHED_KEYS", 2)
     monkeypatch.setattr(frames, "SMALLEST_SPLIT_BYTES", 1)
+    monkeypatch.setattr(bloom, "MIN_FILTERED_BYTES", 0)
     monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 20)
     monkeypatch.setattr(traversal, "SMALL_FRONTIER_ROWS", 0)
     for key, value in AS_IF_LARGE.items():
