@@ -3,7 +3,6 @@
 import posixpath
 import shutil
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,7 +17,7 @@ _BUFFER_BYTES = 8 << 20
 def copy_files(paths: DataFrame, source: str, destination: str) -> int:
     """Copy each relative ``path`` from one folder to another, and return how many were copied."""
     spark = paths.sparkSession
-    source_uri, destination_uri = (_uri(files.qualified(spark, f)) for f in (source, destination))
+    source_uri, destination_uri = (files.arrow_uri(spark, f) for f in (source, destination))
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source_system, source_root = fs.FileSystem.from_uri(source_uri)
@@ -36,9 +35,3 @@ def copy_files(paths: DataFrame, source: str, destination: str) -> int:
 
     tasks = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
     return tasks.mapInArrow(copy, "copied bigint").agg(F.sum("copied")).first()[0] or 0
-
-
-def _uri(hadoop_path: str) -> str:
-    """A qualified Hadoop path as Arrow spells it."""
-    scheme, _, rest = hadoop_path.partition(":")
-    return {"file": "file://", "s3a": "s3:"}.get(scheme, f"{scheme}:") + quote(rest, safe="/:@")

@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Arrow's file systems spell it, for tasks that open files themselves."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return {"file": "file://", "s3a": "s3:"}.get(scheme, f"{scheme}:") + quote(rest, safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = locate(spark, path)

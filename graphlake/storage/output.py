@@ -48,6 +48,11 @@ class OutputFolder:
         """Start a new run in the empty folder ``root``, or in a new one in the shared folder."""
         return cls.claim(spark, root or new_folder(spark, purpose), unique_name(purpose))
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, job: str, root: str | None = None) -> Self:
+        """The same as :meth:`fresh`, but the job continues if it is given its ``root`` again."""
+        return cls.claim(spark, root or new_folder(spark, job), job)
+
     def path(self, *names: str) -> str:
         """A path below this folder."""
         return files.join(self.root, *names)

@@ -66,17 +66,19 @@ def store(
     *,
     under: str | None = None,
     partition_by: Sequence[str] = (),
+    compact: bool = False,
     **metrics: Column,
 ) -> Stored:
     """Write ``frame`` to a new scratch table that lasts until it is dropped or Spark exits.
 
     ``metrics`` are aggregates to compute during the write. ``under`` puts the table in another
-    folder than the shared one, for rows that must stay in a restricted place.
+    folder than the shared one, for rows that must stay in a restricted place. ``compact`` spends
+    more time on compression, for a table as large as the input.
     """
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     observed = frame.observe(observation, F.expr("count(*) AS row_count"), *measures)
-    written, path = _write(observed, under, partition_by)
+    written, path = _write(observed, under, partition_by, "zstd" if compact else None)
     measured = observation.get
     return Stored(written, measured.pop("row_count"), measured, path)
 
@@ -94,12 +96,15 @@ def read_together(tables: Sequence[Stored]) -> DataFrame:
 
 
 def _write(
-    frame: DataFrame, under: str | None = None, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    under: str | None = None,
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
 ) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = files.join(under, unique_name("scratch")) if under else new_folder(spark, "scratch")
     writer = frame.write.options(**_WRITE_OPTIONS)
-    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    writer.parquet(path, "errorifexists", list(partition_by) or None, compression=codec)
     file_system, hadoop_path = files.locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(frame.schema).parquet(path), path
