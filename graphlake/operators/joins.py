@@ -5,26 +5,52 @@ and it cannot see keys whose input is small but whose output is huge. These join
 keys first and salt just those. The result is always that of the plain join.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.bloom import BloomFilter, worth_filtering
-from graphlake.operators.frames import fits_broadcast, local_frame
-from graphlake.storage.scratch import materialize
+from graphlake.operators.frames import fits_broadcast
+from graphlake.storage.scratch import materialize, store
 
 ROWS_PER_TASK = 100_000
 SAMPLE_FRACTION = 0.01
-# Any key beyond this many holds under a thousandth of the rows, and is joined without a salt.
-MAX_SALTED_KEYS = 1000
+# A few parts for each shuffle partition even out the hashing.
+PARTS_PER_PARTITION = 4
 
-_GRID_SCHEMA = "_key_hash bigint, _left_parts int, _right_parts int"
 _CELL = ["_left_part", "_right_part"]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that a :func:`sample_of` some rows shows to be hot. They are looked for once."""
+
+    sample: DataFrame
+    on: Sequence[str]
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """A :func:`lookup_join` of rows whose keys are distributed like those of the sample."""
+        on = list(self.on)
+        if fits_broadcast(table):
+            return rows.join(table, on, how)
+        if fits_broadcast(rows):
+            # Spark can broadcast the rows only to an inner join.
+            return rows.join(table if how == "inner" else narrow_to(table, rows, on), on, how)
+        if self._grid is None:
+            return rows.join(table, on, how)
+        left, right = _salt(rows, table, on, self._grid)
+        return left.join(right, on + _CELL, how).drop(*_CELL)
+
+    @cached_property
+    def _grid(self) -> DataFrame | None:
+        sizes = _key_counts(self.sample, list(self.on), "n")
+        estimates = {"lefts": F.col("n") / SAMPLE_FRACTION, "rights": F.lit(1)}
+        return _grid_of_heavy_keys(sizes.withColumns(estimates))
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -39,17 +65,9 @@ def lookup_join(
     keys are spotted in a sample of the rows. If they are costly to compute, pass the
     :func:`sample_of` a cheaper frame with the same keys, such as their input.
     """
-    on = list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, on, how)
     if sample is None:
         sample = sample_of(rows.select(*on))
-    sizes = _key_counts(sample, on, "n").withColumn("n", F.col("n") / SAMPLE_FRACTION)
-    grid = [(key._key_hash, _parts(rows, key.n), 1) for key in _heaviest(sizes, F.col("n"))]
-    if not grid:
-        return rows.join(table, on, how)
-    left, right = _salt(rows, table, on, grid)
-    return left.join(right, on + _CELL, how).drop(*_CELL)
+    return HotKeys(sample, on).join(rows, table, how)
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -106,13 +124,8 @@ class EdgeTable:
 
 
 def _grid_join(left: DataFrame, right: DataFrame, on: list[str], rights: DataFrame) -> DataFrame:
-    sizes = _key_counts(left, on, "lefts").join(rights, "_key_hash")
-    grid = []
-    for key in _heaviest(sizes, F.col("lefts").cast("double") * F.col("rights")):
-        cells = _parts(left, key.lefts * key.rights)
-        left_parts = min(cells, math.ceil(math.sqrt(cells * key.lefts / key.rights)))
-        grid.append((key._key_hash, left_parts, math.ceil(cells / left_parts)))
-    if not grid:
+    grid = _grid_of_heavy_keys(_key_counts(left, on, "lefts").join(rights, "_key_hash"))
+    if grid is None:
         return left.join(right, on)
     # A fixed number of partitions, or Spark would merge the cells again for their small input.
     left, right = (
@@ -131,24 +144,36 @@ def _key_counts(rows: DataFrame, on: list[str], name: str) -> DataFrame:
     return rows.groupBy(_key_hash(on).alias("_key_hash")).agg(F.count("*").alias(name))
 
 
-def _heaviest(sizes: DataFrame, weight: Column) -> list:
-    return sizes.where(weight > ROWS_PER_TASK).orderBy(weight.desc()).take(MAX_SALTED_KEYS)
+def _grid_of_heavy_keys(sizes: DataFrame) -> DataFrame | None:
+    """Into how many parts to cut each side of a heavy key, from its ``lefts`` and ``rights``.
+
+    A key is heavy if its output is too much for a task, and also more than a part of an average
+    partition. There can only be a few such keys per partition, which bounds the grid's broadcast.
+    """
+    output = F.col("lefts").cast("double") * F.col("rights")
+    large = store(sizes.where(output > ROWS_PER_TASK), output=F.sum(output))
+    if not large.rows:
+        large.drop()
+        return None
+    most_parts = PARTS_PER_PARTITION * _shuffle_partitions(sizes)
+    cells = F.least(F.ceil(output / ROWS_PER_TASK), F.lit(most_parts))
+    left_parts = F.least(cells, F.ceil(F.sqrt(cells * F.col("lefts") / F.col("rights"))))
+    return large.frame.where(output >= large.metrics["output"] / most_parts).select(
+        "_key_hash",
+        left_parts.cast("int").alias("_left_parts"),
+        F.ceil(cells / left_parts).cast("int").alias("_right_parts"),
+    )
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _parts(frame: DataFrame, rows: float) -> int:
-    """Into how many parts to cut a key. A few per partition even out the hashing."""
-    return min(math.ceil(rows / ROWS_PER_TASK), 4 * _shuffle_partitions(frame))
-
-
 def _salt(
-    left: DataFrame, right: DataFrame, on: list[str], grid: list[tuple[int, int, int]]
+    left: DataFrame, right: DataFrame, on: list[str], grid: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one part of its own side, and copy it to every part of the other side."""
-    parts = F.broadcast(local_frame(left.sparkSession, grid, _GRID_SCHEMA))
+    parts = F.broadcast(grid)
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The input partition tells exact copies apart. Unlike a random salt, it is the same when
