@@ -26,7 +26,7 @@ from graphlake.llm.merge_replay import MergeTable, replay_merges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Larger blocks repeat fewer words, and need about twenty times their size in memory.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ class Vocabulary:
     def of(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Self:
         """A vocabulary from the ranks that BPE training gave its tokens.
 
-        No match of ``pattern`` may run from a visible character on into a space. That holds for
-        the patterns of all common byte-level tokenizers.
+        The matches of ``pattern`` must cover any text, and none may run from a visible character on
+        into a space. That holds for the patterns of the common byte-level tokenizers.
         """
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
@@ -81,26 +81,35 @@ class Vocabulary:
 
     def _words(self, phrases: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pattern's matches in all phrases, and where each phrase starts among them."""
-        find_words, words, ends = regex.compile(self.pattern).findall, [], [0]
-        for phrase in phrases.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            words += find_words(phrase)
-            ends.append(len(words))
-        return pa.array(words, pa.large_string()).dictionary_encode(), np.array(ends)
+        data, offsets = raw_bytes(phrases)
+        # Most phrases meet at a sure border again, and can be searched in one go.
+        stretches = binary_array(offsets[~_sure_borders(data)[offsets]], data)
+        find_words, found = regex.compile(self.pattern).findall, []
+        for stretch in stretches.to_pylist():
+            found += find_words(stretch.decode(), concurrent=False)
+        words = pa.array(found, pa.large_string())
+        return words.dictionary_encode(), raw_bytes(words)[1].searchsorted(offsets)
 
 
 def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before each space that follows a visible ASCII character, and their offsets.
+    """The texts cut at their sure borders, and where each text starts among these phrases.
 
-    No word spans such a cut, so the costly pattern has to see each distinct phrase only once.
+    The costly pattern then has to see each distinct phrase only once.
     """
     data, offsets = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut = _sure_borders(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(cuts, data).dictionary_encode(), cuts.searchsorted(offsets)
 
 
+def _sure_borders(data: np.ndarray) -> np.ndarray:
+    """Which offsets lie between a visible ASCII character and a space, and so between two words."""
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    return borders
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of its whole ``text``, without special tokens.
 
