@@ -10,27 +10,27 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.llm.corpus import draw, let, lowest, texts_of, whole_text
+from graphlake.functions import bind
+from graphlake.llm.corpus import draw, lowest, texts_of, whole_text
 from graphlake.llm.license_texts import LOOKALIKES, STOP_WORDS, TEMPLATES
 from graphlake.llm.softmax import Example, Ftrl, calibrate
 
 UNKNOWN = "unknown"
 MAX_BACKGROUND = 1000
 MIN_SIMILARITY = 0.7
-LEARNER = Ftrl(alpha=1.0, beta=0.5, l1=0.3, l2=0.01, epochs=5)
+LEARNER = Ftrl(alpha=0.5, beta=1.0, l1=1.0, l2=0.1, epochs=6)
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence.
 _PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n\s*|(?<=[.!?]\n|[.!?]\r\n))"
 _TERM = "[a-z0-9ß-ɏ]+"
 _LEGAL_WORDS = "licen[sc]|copyright|rights|permi|prohibited|public domain|gpl"
-_VARIANTS = 25
+_VARIANTS = 50
 _DROPOUT = 0.08
 _CALIBRATION_STRIDE = 5
 _UNKNOWN_SHIFTS = np.linspace(-2, 2, 5)
@@ -100,8 +100,8 @@ def scan_licenses(
     """
 
     def finding(paragraph: Column, number: Column) -> Column:
-        judge = partial(_finding, number=number, model=model, min_similarity=min_similarity)
-        return let(_terms_of(paragraph), judge)
+        terms = _terms_of(paragraph)
+        return bind(terms, lambda bound: _finding(bound, number, model, min_similarity))
 
     findings = F.array_compact(F.transform(F.split("text", _PARAGRAPH_BREAK), finding))
     confirmed = "filter(findings, found -> found.confirmed)"
@@ -135,7 +135,7 @@ def _finding(terms: Column, number: Column, model: LicenseModel, min_similarity:
             return F.zip_with(total, weights[gram], lambda left, right: left + right)
 
         logits = F.aggregate(_among(grams, model.weights), intercepts, add)
-        return let(logits, lambda logits: describe(grams, logits))
+        return bind(logits, lambda logits: describe(grams, logits))
 
     def describe(grams: Column, logits: Column) -> Column:
         def held_share(pairs: Column) -> Column:
@@ -144,7 +144,7 @@ def _finding(terms: Column, number: Column, model: LicenseModel, min_similarity:
         top = F.array_max(logits)
         family = _constant(model.classes, "array<string>")[F.array_position(logits, top) - 1]
         odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        described = let(
+        described = bind(
             F.array_max(F.transform(template_pairs[family], held_share)),
             lambda similarity: F.struct(
                 number.alias("paragraph"),
@@ -159,7 +159,7 @@ def _finding(terms: Column, number: Column, model: LicenseModel, min_similarity:
     # A paragraph without any of these words has none of the model's n-grams.
     telling = {word for gram in model.weights for word in _telling_words(gram)}
     has_evidence = F.exists(terms, lambda term: term.isin(sorted(telling)))
-    return F.when(has_evidence, let(_ngrams_of(terms), classify))
+    return F.when(has_evidence, bind(_ngrams_of(terms), classify))
 
 
 def _background(documents: DataFrame, vocabulary: list[str], count: int) -> list[list[str]]:
@@ -168,7 +168,7 @@ def _background(documents: DataFrame, vocabulary: list[str], count: int) -> list
     paragraphs = lowest(drawn, "draw", count).select(
         F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph")
     )
-    grams = _among(let(_terms_of(F.col("paragraph")), _ngrams_of), vocabulary)
+    grams = _among(bind(_terms_of(F.col("paragraph")), _ngrams_of), vocabulary)
     ordinary = paragraphs.where(~F.lower("paragraph").rlike(_LEGAL_WORDS))
     sample = ordinary.select(draw("paragraph").alias("draw"), grams.alias("grams"))
     return [row.grams for row in sample.orderBy("draw").take(count)]

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.llm.corpus import WORD, let, texts_of, words
+from graphlake.functions import bind
+from graphlake.llm.corpus import WORD, texts_of, words
 
 SYMBOL = r"[#*$%&|<>]"
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts, and what may close after them.
@@ -71,7 +72,7 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
     def is_broken_up_by(pattern: str) -> Column:
-        return let(
+        return bind(
             count(pattern),
             lambda breaks: (breaks > 1) & (count(WORD) < rules.min_words_per_break * (breaks + 1)),
         )
@@ -80,7 +81,7 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         is_short = length < rules.fragment_length
         is_label = is_short & line.rlike(rf"(?i)^\W*({'|'.join(MENU_LABELS)})\W*$")
         has_stock_phrase = line.rlike(rf"(?i)\b({'|'.join(STOCK_PHRASES)})\b")
-        is_filler = let(count(STUTTER), lambda echoes: (echoes > 2) & (2 * echoes > count(WORD)))
+        is_filler = bind(count(STUTTER), lambda echoes: (echoes > 2) & (2 * echoes > count(WORD)))
         is_fragment = is_short & ~line.rlike(f"{SENTENCE_MARK}{CLOSERS}$")
         is_cluttered = count(SYMBOL) * 100.0 > length * float(rules.max_symbol_percent)
         return (
@@ -92,7 +93,7 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
             .when(is_cluttered | is_broken_up_by(EMPHASIS), "punctuation")
         )
 
-    return let(F.length(line), judge)
+    return bind(F.length(line), judge)
 
 
 def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -112,7 +113,7 @@ def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules())
         return F.length(F.array_join(parts, "")).cast("bigint")
 
     worded = F.filter("lines.line", lambda line: line.rlike(WORD))
-    duplicates = let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    duplicates = bind(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     removed = F.filter("lines", lambda line: line["rule"].isNotNull())
     sound = F.filter("lines", lambda line: line["rule"].isNull())
     measured = (
@@ -124,7 +125,7 @@ def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules())
             characters("words").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
             duplicates.cast("bigint").alias("n_dup_lines"),
-            let(F.col("words"), _repeated_words).alias("n_repeat_words"),
+            bind(F.col("words"), _repeated_words).alias("n_repeat_words"),
             characters(removed["line"]).alias("lost"),
             characters("lines.line").alias("total"),
             removed["rule"].alias("removed_by"),
@@ -176,6 +177,6 @@ def _repeated_words(all_words: Column) -> Column:
     return (
         F.when(F.size(all_words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+        .otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))
         .cast("bigint")
     )
