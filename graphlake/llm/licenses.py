@@ -31,7 +31,9 @@ _PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n\s*|(?<=[.!?]\n|[.!?]\r\n))"
 _TERM = "[a-z0-9ß-ɏ]+"
 _LEGAL_WORDS = "licen[sc]|copyright|rights|permi|prohibited|public domain|gpl"
 _VARIANTS = 50
-_DROPOUT = 0.08
+# Only words of at least this many classes are left out. Without "lesser", a notice is another.
+_COMMON = 3
+_DROPOUT = 0.15
 _CALIBRATION_STRIDE = 5
 _UNKNOWN_SHIFTS = np.linspace(-2, 2, 5)
 
@@ -74,10 +76,11 @@ def train_license_model(
         features = np.array(sorted({0, *(feature_of.get(gram, 0) for gram in grams)}))
         return Example(features, np.ones(len(features), np.float32), label)
 
+    spread = Counter(term for term, _ in {(t, label) for label, terms in wordings for t in terms})
     examples, chance = [example(grams, 0) for grams in background], np.random.default_rng(0)
     for label, terms in wordings:
         for _ in range(_VARIANTS):
-            remaining = [term for term in terms if chance.random() >= _DROPOUT]
+            remaining = [t for t in terms if spread[t] < _COMMON or chance.random() >= _DROPOUT]
             setting = background[chance.integers(len(background))]
             examples.append(example([*_ngrams(remaining), *setting], label))
 
