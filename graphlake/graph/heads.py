@@ -19,7 +19,7 @@ def full_visits(visit_statuses: DataFrame) -> DataFrame:
 
 def origin_heads(archive: Archive) -> DataFrame:
     """Each origin's latest full visit, and where its snapshot's ``HEAD`` ends, if it does."""
-    latest = (
+    latest = materialize(
         full_visits(archive.visit_statuses)
         .groupBy("origin")
         .agg(F.max(F.struct("date", "visit", "snapshot")).alias("latest"))

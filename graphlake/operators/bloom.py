@@ -23,6 +23,11 @@ MIN_FILTERED_BYTES = 128 << 20
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12, 18))
 
 
+def fits_filter(key_count: int) -> bool:
+    """Whether a filter of this many keys would still reject most others."""
+    return key_count <= 3 * KEYS_PER_WORD * WORDS_PER_PAGE * MAX_PAGES
+
+
 def worth_filtering(rows: DataFrame) -> bool:
     """Whether ``rows`` is large enough for a Bloom filter to pay."""
     return estimated_bytes(rows) >= MIN_FILTERED_BYTES

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.bloom import BloomFilter, worth_filtering
+from graphlake.operators.bloom import BloomFilter, fits_filter, worth_filtering
 from graphlake.operators.frames import fits_broadcast
 from graphlake.storage.scratch import materialize, store
 
@@ -85,10 +85,10 @@ def narrow_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
         return rows
     if fits_broadcast(table):
         return rows.join(table.select(*on), list(on), "semi").select(*rows.columns)
-    if not worth_filtering(rows):
+    if not worth_filtering(rows) or not fits_filter(count := table.count()):
         return rows
     key_hash = _key_hash(list(on))
-    possible, _ = BloomFilter(table.select(key_hash), table.count()).split(rows, key_hash)
+    possible, _ = BloomFilter(table.select(key_hash), count).split(rows, key_hash)
     return possible
 
 
@@ -113,11 +113,17 @@ class EdgeTable:
 
         Only the edges that leave the frontier are shuffled, so a whole loop moves each about once.
         """
-        if self.is_small or fits_broadcast(frontier):
+        if self.is_small:
             return frontier.join(self.rows, "src")
-        edges = narrow_to(self.rows, frontier, ["src"])
+        if fits_broadcast(frontier):
+            return frontier.join(self.near(frontier), "src")
+        edges = narrow_to(self.near(frontier), frontier, ["src"])
         return _grid_join(frontier, edges, ["src"], self._degrees)
 
+    def near(self, frontier: DataFrame) -> DataFrame:
+        """Edges that include all that leave the frontier. An ordered table can leave some out."""
+        return self.rows
+
     @cached_property
     def _degrees(self) -> DataFrame:
         return materialize(_key_counts(self.rows, ["src"], "rights"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.bloom import BloomFilter
+from graphlake.operators.bloom import BloomFilter, fits_filter
 from graphlake.operators.frames import fits_broadcast, with_true_size
 from graphlake.operators.joins import lookup_join
 
@@ -15,15 +15,16 @@ class KeySet:
 
     A short list becomes a condition that reaches the scan, where the files' own bloom filters skip
     most of the data. A longer one is broadcast. Beyond that, only the rows that pass a Bloom filter
-    of the list are shuffled to be joined with it.
+    of the list are shuffled to be joined with it, unless the list is too long even for that.
     """
 
     def __init__(self, values: DataFrame):
         self._keys = with_true_size(values.toDF("_key").where("_key IS NOT NULL").distinct())
         self._is_listed = _as_condition(self._keys)
         self._bloom = None
-        if self._is_listed is None and not fits_broadcast(self._keys):
-            self._bloom = BloomFilter(self._keys.select(F.xxhash64("_key")), self._keys.count())
+        is_long = self._is_listed is None and not fits_broadcast(self._keys)
+        if is_long and fits_filter(count := self._keys.count()):
+            self._bloom = BloomFilter(self._keys.select(F.xxhash64("_key")), count)
 
     def keep(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key is in the set."""

@@ -7,7 +7,7 @@ other nodes leave of 1, so edges into sinks are read in the last iteration alone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import HotKeys, lookup_join, sample_of
 from graphlake.storage.scratch import Stored, materialize, store
 
 
@@ -28,13 +28,14 @@ def page_rank(
         """What all nodes get alike, plus the damped inflow over a node's own edges."""
         return base + damping * F.coalesce("inflow", F.lit(0.0))
 
+    hot_senders = HotKeys(sample_of(edges), ["sender"])
     base, inflow = 1 / node_count, None
     for iteration in range(1, iterations + 1):
         used = edges if iteration == iterations else inner
         if inflow is None:
             sent, received = used.withColumn("inflow", F.lit(0.0)), 0.0
         else:
-            sent = lookup_join(used, inflow.frame.toDF("sender", "inflow"), ["sender"], "left")
+            sent = hot_senders.join(used, inflow.frame.toDF("sender", "inflow"), "left")
             received = inflow.metrics["total"] or 0.0
         flows = sent.groupBy("dst").agg(F.sum(score(base) / F.col("degree")).alias("inflow"))
         previous, inflow = inflow, store(flows, total=F.sum("inflow"))

@@ -6,7 +6,9 @@ size, from which Spark then chooses between a broadcast and a shuffle join.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,16 +24,23 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
+# The paths of the scratch tables that were made within the innermost scope.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary one, which ends with it.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="graphlake-"))
+    temporary = tempfile.mkdtemp(prefix="graphlake-")
+    context.setCheckpointDir(temporary)
+    _remove_on_exit(spark, temporary)
     return context.getCheckpointDir()
 
 
@@ -56,9 +65,7 @@ class Stored:
 
     def drop(self) -> None:
         """Free the table's space. Nothing may read ``frame`` afterwards."""
-        file_system, path = files.locate(self.frame.sparkSession, self._path)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove(self.frame.sparkSession, self._path)
 
 
 def store(
@@ -89,6 +96,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return written
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Drop, on leaving, all scratch tables that were made within."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(outer)
+        for path in made:
+            _remove(spark, path)
+
+
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Stored:
+    """Store what ``job`` returns, and drop the scratch tables that it needed on the way."""
+    with scratch_scope(spark) as made:
+        result = store(job())
+        made.remove(result._path)
+    _note_in_scope(result._path)
+    return result
+
+
 def read_together(tables: Sequence[Stored]) -> DataFrame:
     """The rows of several scratch tables of one schema, as a single scan."""
     first = tables[0].frame
@@ -105,6 +134,22 @@ def _write(
     path = files.join(under, unique_name("scratch")) if under else new_folder(spark, "scratch")
     writer = frame.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, "errorifexists", list(partition_by) or None, compression=codec)
+    _remove_on_exit(spark, path)
+    _note_in_scope(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def _note_in_scope(path: str) -> None:
+    if (made := _scope.get()) is not None:
+        made.append(path)
+
+
+def _remove_on_exit(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = files.locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = files.locate(spark, path)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphlake.functions.binary import git_object_hash
 from graphlake.functions.dates import EPOCH
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import lookup_join, sample_of
 from graphlake.operators.ordering import with_position
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize, store
@@ -39,8 +39,8 @@ def blob_verdicts(contents: DataFrame, blobs: DataFrame) -> DataFrame:
         F.octet_length("data").cast("bigint").alias("blob_length"),
         F.array(F.sha1("data"), F.sha2("data", 256), git_object_hash("blob", "data")).alias("sums"),
     )
-    contents = contents.select("sha1", "sha1_git", "sha256", "length").distinct()
-    return lookup_join(contents, measured, ["sha1"], "left").selectExpr(
+    distinct = contents.select("sha1", "sha1_git", "sha256", "length").distinct()
+    return lookup_join(distinct, measured, ["sha1"], "left", sample_of(contents)).selectExpr(
         "sha1_git",
         "blob_length",
         "CASE WHEN blob_length IS NULL THEN 'missing'"
