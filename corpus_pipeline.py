@@ -5,12 +5,14 @@ the last return the columns that they were given, extra ones included. An empty
 every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.llm import bpe, exact_dedup, language, mixing, simhash
 from graphlake.llm.corpus import read_documents
 from graphlake.llm.queries import SOURCE_WEIGHTS
-from graphlake.storage.scratch import store
+from graphlake.storage.scratch import store_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, each through Parquet in the shared folder."""
     docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+        written = store_result(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.drop()
         docs, previous = written.frame, written

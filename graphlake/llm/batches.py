@@ -31,6 +31,8 @@ def blocks_of(
             room -= ends[-1] - ends[start]
     if pending:
         yield pa.concat_batches(pending)
+    # The worker outlives the task, and would otherwise sit idle on what the blocks needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:

@@ -119,7 +119,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = Fa
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, "text", BLOCK_BYTES):
+        # Half blocks, since the ids and their decoding are larger than the text.
+        for block in blocks_of(batches, "text", BLOCK_BYTES // 2):
             columns = {"doc_id": block["doc_id"], "token_ids": vocabulary.encode(block["text"])}
             if with_decoded:
                 columns["decoded"] = vocabulary.decode(columns["token_ids"])
