@@ -36,15 +36,32 @@ def branch_ends(branches: Column) -> Column:
     That is null if the chain loops, or meets a missing or null branch. An alias of a name that is
     listed twice means the first.
     """
+    halvings = F.ceil(F.log2(F.size(branches) + 1)).cast("int")
+
+    def first_hops(by_name: Column) -> Column:
+        def index_of(name: Column) -> Column:
+            """A binary search, so that many aliases do not each read the whole list."""
+
+            def advance(start: Column, power: Column) -> Column:
+                farther = start + F.pow(2, power).cast("int")
+                return F.when(F.get(by_name, farther - 1)["name"] < name, farther).otherwise(start)
+
+            def matching(start: Column) -> Column:
+                entry = F.get(by_name, start)
+                return F.when(entry["name"] == name, entry["index"])
+
+            return F.aggregate(F.sequence(halvings, F.lit(0)), F.lit(0), advance, matching)
 
-    def first_hops(names: Column) -> Column:
         def hop(branch: Column, index: Column) -> Column:
-            named = F.array_position(names, F.unhex(branch["target"])).cast("int") - 1
+            named = bind(F.unhex(branch["target"]), index_of)
             followed = F.when(branch["target_type"] == ALIAS, named).otherwise(index)
             return F.when(~is_null_branch(branch), followed)
 
         return F.transform(branches, hop)
 
+    def indexed(branch: Column, index: Column) -> Column:
+        return F.struct(branch["name"].alias("name"), index.alias("index"))
+
     def double(hops: Column, _: Column) -> Column:
         return F.transform(hops, lambda index: F.get(hops, index))
 
@@ -52,8 +69,8 @@ def branch_ends(branches: Column) -> Column:
         branch = F.get(branches, index)
         return F.when(branch["target_type"] != ALIAS, branch)
 
-    doublings = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(branches) + 1)).cast("int"))
-    return F.transform(F.aggregate(doublings, bind(branches["name"], first_hops), double), end)
+    hops = bind(F.sort_array(F.transform(branches, indexed)), first_hops)
+    return F.transform(F.aggregate(F.array_repeat(F.lit(0), halvings), hops, double), end)
 
 
 def without_reviews(branches: Column) -> Column:

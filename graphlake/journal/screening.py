@@ -1,5 +1,6 @@
 """Decoding, validating, masking and pseudonymising messages in one pass without a shuffle."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from graphlake.functions.binary import pseudonym
 from graphlake.functions.ids import owner_node
+from graphlake.journal.forms import Record, Scalar
 from graphlake.journal.schema import CLOSED_TYPES, MESSAGE_FORMS, PERSON_FIELDS
 from graphlake.model import EXPORT_TABLES, OBJECT_TYPES
 from graphlake.operators.frames import first_per_key, fits_broadcast, use_all_cores, with_true_size
@@ -23,9 +25,11 @@ QUARANTINED_FAULTS = (ILL_FORMED, INVALID_DIRECTORY)
 
 _SLASH_IN_NAME = "an entry name holds a slash"
 _JSON_OPTIONS = (
-    "map('columnNameOfCorruptRecord', 'unreadable',"
+    "map('columnNameOfCorruptRecord', 'unreadable', 'maxStringLen', '2147483647',"
     " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
+# The name under which a value is wrapped for parsing. No sender can know it.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 
 def screen(
@@ -81,40 +85,47 @@ def _decode(messages: DataFrame, object_types: Sequence[str]) -> DataFrame:
     # copy the parser into each of their conditions.
     details = " ".join(f"WHEN '{name}' THEN {_detail(name)}" for name in object_types)
     checked = parsed.selectExpr("*", f"explode(array(CASE topic {details} END)) AS detail")
+    is_well_formed = f"detail IS NULL OR detail = '{_SLASH_IN_NAME}'"
     decoded = checked.selectExpr(
         *ENVELOPE,
         f"CASE WHEN detail = '{_SLASH_IN_NAME}' THEN '{INVALID_DIRECTORY}'"
         f" WHEN detail IS NOT NULL THEN '{ILL_FORMED}' END AS fault",
         "detail",
         "IF(detail IS NULL, NULL, msg_value) AS raw_value",
-        *(f"IF(detail IS NULL, {_body(name)}, NULL) AS {name}" for name in object_types),
+        *(f"IF({is_well_formed}, {_body(name)}, NULL) AS {name}" for name in object_types),
     )
+    owners = (owner_node(EXPORT_TABLES[name], name) for name in object_types)
     return decoded.withColumns(
         {
-            "owner": F.coalesce(*(owner_node(EXPORT_TABLES[name], name) for name in object_types)),
-            **{name: F.expr(MESSAGE_FORMS[name].value(name)) for name in object_types},
+            "owner": F.coalesce(*owners),
+            **{
+                name: F.expr(f"IF(fault IS NULL, {MESSAGE_FORMS[name].value(name)}, NULL)")
+                for name in object_types
+            },
         }
     )
 
 
 def _parse(object_type: str, exact: bool) -> str:
-    """The parser stops after one value, so the value is wrapped to expose anything after it."""
-    body = MESSAGE_FORMS[object_type].json_type(exact)
-    wrapped = """concat('{"body":[', msg_value, '],"closed":true}')"""
-    schema = f"body array<{body}>, closed boolean, unreadable string"
+    """The parser stops after one value, so the value is put in a list ahead of a sealed element.
+
+    That element comes second only if the text before it is exactly one JSON value.
+    """
+    sealed = Record({**MESSAGE_FORMS[object_type].fields, _SEAL: Scalar("boolean")})
+    wrapped = f"""concat('{{"{_SEAL}":[', msg_value, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} array<{sealed.json_type(exact)}>, unreadable string"
     return f"from_json({wrapped}, '{schema}', {_JSON_OPTIONS})"
 
 
 def _body(object_type: str) -> str:
-    return f"get({object_type}_json.body, 0)"
+    return f"get({object_type}_json.{_SEAL}, 0)"
 
 
 def _detail(object_type: str) -> str:
     """What is wrong with a message of this type, or null."""
     form, parsed, body = MESSAGE_FORMS[object_type], f"{object_type}_json", _body(object_type)
     readable = (
-        f"{parsed}.closed AND {parsed}.unreadable IS NULL"
-        f" AND size({parsed}.body) = 1 AND {body} IS NOT NULL"
+        f"get({parsed}.{_SEAL}, 1).{_SEAL} AND {parsed}.unreadable IS NULL AND {body} IS NOT NULL"
     )
     cases = [
         "WHEN msg_value IS NULL THEN 'no value'",
@@ -128,8 +139,8 @@ def _detail(object_type: str) -> str:
         for name, check in form.checks("typed", exact=True).items()
     )
     cases.append(
-        f"WHEN NOT {form.check(body, exact=False)} THEN"
-        f" get(transform({_parse(object_type, exact=True)}.body, typed -> CASE {bad_field} END), 0)"
+        f"WHEN NOT {form.check(body, exact=False)} THEN get(transform("
+        f"{_parse(object_type, exact=True)}.{_SEAL}, typed -> CASE {bad_field} END), 0)"
     )
     ill_formed = f"CASE {' '.join(cases)} END"
     if object_type != "directory":

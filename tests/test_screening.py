@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -36,6 +37,10 @@ ILL_FORMED = [
         for text in (None, "", "null", "12", "[]", "{}", ORIGIN[:-1], f"[{ORIGIN}]")
     ),
     *(("origin", ORIGIN + tail) for tail in ("x", "}", "]}", ORIGIN, f",{ORIGIN}", ",")),
+    *(
+        ("origin", ORIGIN + tail)
+        for tail in ('],"z":[1', '],"closed":true} junk', f'],"body":[{ORIGIN}', ",{}]}")
+    ),
     ("origin", ORIGIN.replace('"', "'")),
     *(("origin", {"url": wrong}) for wrong in (None, 12, -1.5, True, [], {}, [URL])),
     ("origin", {"URL": URL}),
@@ -193,3 +198,13 @@ def test_staging_keeps_the_first_sound_message_but_everyone_named(frame, tmp_pat
     with stage(screened) as staged:
         assert not rows(staged.persons())
         assert rows(staged.rejects().select("log_offset", "raw_value")) == [(1, None), (2, None)]
+
+
+def test_a_long_chain_of_aliases_resolves_in_seconds(journal):
+    aliases = [b.branch(b"alias%d" % n, b"alias%d" % (n + 1)) for n in range(40_000)]
+    value = b.snapshot(1, *aliases, b.branch(b"alias40000", "tip"))
+    snapshots = repair(accepted(screen(journal([("snapshot", value)]))), "snapshot")
+    started = time.monotonic()
+    edges = object_edges(snapshots, "snapshot").groupBy("dst").count()
+    assert rows(edges) == [(node("rev", "tip"), 40_001)]
+    assert time.monotonic() - started < 20
