@@ -1,23 +1,34 @@
-"""Node ids of the form ``arc:1:<kind>:<hash>``."""
+"""Node ids of the form ``<prefix><kind>:<hash>``, by default ``arc:1:<kind>:<hash>``."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from graphlake.functions import ColumnOrName, as_column
-from graphlake.model import KIND_OF_ENTRY_TYPE, KIND_OF_TARGET_TYPE, KINDS, NODE_PREFIX, Table
-
-_NODE_ID_PATTERN = rf"\A{NODE_PREFIX}(?:{'|'.join(KINDS)}):[0-9a-f]{{40}}\z"
-_KIND_START = len(NODE_PREFIX) + 1
+from graphlake.model import (
+    DEFAULT_NODE_PREFIX,
+    KIND_OF_ENTRY_TYPE,
+    KIND_OF_TARGET_TYPE,
+    KINDS,
+    NODE_PREFIX_SETTING,
+    Table,
+)
+
+KIND_AND_HASH = f"(?:{'|'.join(KINDS)}):[0-9a-f]{{40}}"
 _KIND_LENGTH = 3
 
 
+def node_prefix() -> str:
+    """What node ids begin with: the active session's ``spark.graphlake.nodePrefix``."""
+    return SparkSession.active().conf.get(NODE_PREFIX_SETTING, DEFAULT_NODE_PREFIX)
+
+
 def node_id(kind: Column | str, digest: ColumnOrName) -> Column:
     """The id of a node, null if its kind or hash is. A ``str`` kind is the three-letter code."""
     if isinstance(kind, str):
-        return F.concat(F.lit(f"{NODE_PREFIX}{kind}:"), digest)
-    return F.concat(F.lit(NODE_PREFIX), kind, F.lit(":"), digest)
+        return F.concat(F.lit(f"{node_prefix()}{kind}:"), digest)
+    return F.concat(F.lit(node_prefix()), kind, F.lit(":"), digest)
 
 
 def origin_node(url: ColumnOrName) -> Column:
@@ -27,17 +38,17 @@ def origin_node(url: ColumnOrName) -> Column:
 
 def node_kind(node: ColumnOrName) -> Column:
     """The three-letter kind in a node id."""
-    return F.substring(node, _KIND_START, _KIND_LENGTH)
+    return F.substring(node, len(node_prefix()) + 1, _KIND_LENGTH)
 
 
 def node_hash(node: ColumnOrName) -> Column:
     """The hash in a node id."""
-    return F.substr(node, F.lit(_KIND_START + _KIND_LENGTH + 1))
+    return F.substr(node, F.lit(len(node_prefix()) + _KIND_LENGTH + 2))
 
 
 def is_node_id(text: ColumnOrName) -> Column:
     """Whether the whole text is a node id with a known kind and 40 lower-case hex digits."""
-    return as_column(text).rlike(_NODE_ID_PATTERN)
+    return as_column(text).rlike(rf"\A\Q{node_prefix()}\E{KIND_AND_HASH}\z")
 
 
 def target_kind(target_type: ColumnOrName) -> Column:

@@ -112,6 +112,8 @@ def plan_bounds(
     if margin:
         # In decimals, because doubles cannot hold large offsets exactly.
         start = F.floor(start.cast("decimal(19, 0)") * F.lit(Decimal(str(margin)))).cast("bigint")
+    if "earliest" in extents.columns:
+        start = F.greatest(start, "earliest")
     planned = extents.select(*PARTITION, start.alias("lo"), "hi").where("lo < hi")
     ranges = {object_type: {} for object_type in object_types}
     for topic, partition, lo, hi in sorted(planned.collect()):

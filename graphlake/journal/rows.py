@@ -37,11 +37,15 @@ def table_rows(objects: DataFrame, table: Table, extra: Sequence[str] = ()) -> D
     return rows.selectExpr(*columns, *extra)
 
 
-def relation_row_count() -> Column:
-    """For a screened message of any type, how many rows it gives in relation tables."""
-    branches = real_branches(F.col("snapshot.branches"))
-    lists = (branches, "revision.parents", "revision.extra_headers", "directory.entries")
-    return sum(F.coalesce(F.array_size(items), F.lit(0)).cast("bigint") for items in lists)
+def relation_row_count(object_types: Sequence[str]) -> Column:
+    """For a message screened as one of these types, how many rows it gives in relation tables."""
+    lists = {
+        "snapshot": [real_branches(F.col("snapshot.branches"))],
+        "revision": ["revision.parents", "revision.extra_headers"],
+        "directory": ["directory.entries"],
+    }
+    sizes = (F.array_size(items) for name in object_types for items in lists.get(name, []))
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(0).cast("bigint"))
 
 
 def attach_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ a node named ``arc:1:<kind>:<hash>``, and each table row belongs to one node, it
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-NODE_PREFIX = "arc:1:"
+# What node ids begin with, unless the session sets another scheme and version.
+DEFAULT_NODE_PREFIX = "arc:1:"
+NODE_PREFIX_SETTING = "spark.graphlake.nodePrefix"
 
 # The three-letter node kind for each object type, branch or release target type, and entry type.
 KIND_OF_TYPE = {
@@ -57,6 +59,12 @@ class Table:
         """The column names, in order."""
         return [column.split()[0] for column in self.schema.split(",")]
 
+    @property
+    def timestamps(self) -> list[str]:
+        """The names of the columns that hold instants."""
+        fields = map(str.split, self.schema.split(","))
+        return [name for name, data_type in fields if data_type == "timestamp"]
+
 
 def _by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from graphlake import __version__
 from graphlake.functions.branches import without_reviews
+from graphlake.functions.ids import is_node_id, node_prefix
 from graphlake.journal.bounds import Bounds, check_margin, plan_bounds
 from graphlake.journal.persons import PERSON_TYPES
 from graphlake.journal.rows import attach_data
 from graphlake.journal.screening import screen
-from graphlake.journal.staging import PERSON_SECTION, QUARANTINE_SECTION, Staged, stage
-from graphlake.model import INPUT_TABLES, OBJECT_TYPES, resolve_types
+from graphlake.journal.staging import PERSON_SECTION, QUARANTINE_SECTION, stage
+from graphlake.model import INPUT_TABLES, OBJECT_TYPES, PERSON, resolve_types
 from graphlake.operators.frames import local_frame
 from graphlake.operators.joins import lookup_join
 from graphlake.plans.manifest import covers, read_manifest, revoke_manifest, write_manifest
@@ -36,6 +37,7 @@ logger = logging.getLogger(__name__)
 
 COMMITTED_OFFSETS_PATH = "meta/committed_offsets.json"
 MISSING_BLOBS_FOLDER = "reports/missing_blobs"
+_NAMES_FOLDER = f"{STATE_FOLDER}/names"
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,8 @@ class ExportWriter:
             raise ValueError("The sensitive folder must lie outside the output folder")
         if masked is None:
             logger.warning("Export %s has no mask list, so it is unmasked", settings.export_id)
+        elif unusable := masked.where(~is_node_id("line")).count():
+            logger.warning("%d mask lines are no %s ids, and hide nothing", unusable, node_prefix())
         self._settings, self._blobs = settings, blobs
         self._formats = resolve_formats(settings.formats)
         self._format_names = sorted(chosen.name for chosen in self._formats)
@@ -129,6 +133,15 @@ class ExportWriter:
             raise ValueError(f"Export {settings.export_id} was started with {first['options']}")
         return first["started_at"]
 
+    def sections_of(self, object_type: str) -> list[str]:
+        """What has to be staged of a type's messages. Objects are, only if a format takes them."""
+        sections = [QUARANTINE_SECTION]
+        if any(object_type in chosen.object_types for chosen in self._formats):
+            sections.append(object_type)
+        if object_type in self._settings.person_types:
+            sections.append(PERSON_SECTION)
+        return sections
+
     def write_objects(self, object_type: str, objects: DataFrame, folder: OutputFolder) -> None:
         """Write one type's repaired objects in every format."""
         if object_type == "snapshot" and self._settings.drop_review_branches:
@@ -153,6 +166,7 @@ class ExportWriter:
             "formats": self._format_names,
             "object_types": list(self._settings.chosen_types),
             "offsets": bounds.ranges,
+            "node_prefix": node_prefix(),
             "privileged": bool(self._settings.person_types),
             "hostname": socket.gethostname(),
             "tool": {"name": "graphlake", "version": __version__},
@@ -175,9 +189,10 @@ def run_export(
     ``masked`` lists the node ids that were taken down. With ``committed`` offsets, only what that
     consumer has not read is exported. ``blobs`` supplies the bytes of an export with data.
 
-    Calling this again with the same export id continues where it stopped, within the bounds of
-    its first start, and leaves finished types alone. A complete export is not touched at all,
-    unless ``rewrite`` asks for all of it to be written again, say under a longer mask list.
+    Each type is read, written and stamped by itself, whatever happens to the others. Calling this
+    again with the same export id continues with the unfinished types, within the bounds of the
+    first start. A complete export is not touched at all, unless ``rewrite`` asks for all of it to
+    be written again, say under a longer mask list.
     """
     spark = journal.spark
     writer = ExportWriter(spark, settings, masked, blobs)
@@ -189,17 +204,24 @@ def run_export(
     started_at = writer.start()
     bounds, flavor = _fixed_bounds(journal, settings, committed, folder)
 
-    steps = _steps(settings)
+    def export_type(object_type: str) -> None:
+        to_read = bounds.only([object_type])
+        logger.info("Replaying %d offsets of %s", to_read.volume(), object_type)
+        _export_type(writer, screen(journal.read(to_read), masked, [object_type]), object_type)
+
+    def merge_persons() -> None:
+        paths = (writer.sensitive.path(_NAMES_FOLDER, name) for name in settings.person_types)
+        write_persons(spark.read.schema(PERSON.schema).parquet(*paths).distinct(), writer.sensitive)
+
     if manifest is not None:
-        for step in steps:
+        for step in (*settings.chosen_types, PERSON.name):
             folder.revoke(step)
         revoke_manifest(spark, folder.root)
-    if pending := [step for step in steps if not folder.is_stamped(step)]:
-        to_read = bounds.only(resolve_types(name for step in pending for name in steps[step]))
-        logger.info("Replaying %d offsets for %s", to_read.volume(), ", ".join(pending))
-        screened = screen(journal.read(to_read), masked, list(to_read.ranges))
-        with stage(screened, settings.sensitive_output, pending) as staged:
-            run_concurrently(spark, lambda step: _run_step(writer, staged, step), pending)
+    run_concurrently(
+        spark, lambda name: folder.once(name, lambda: export_type(name)), settings.chosen_types
+    )
+    if settings.person_types:
+        folder.once(PERSON.name, merge_persons)
 
     _commit_offsets(folder, settings.export_id, bounds, committed)
     return writer.finish(started_at, flavor, journal.describe(), bounds)
@@ -229,23 +251,21 @@ def _fixed_bounds(
     return Bounds.load(folder.spark, path, object_types), flavor
 
 
-def _steps(settings: ExportSettings) -> dict[str, Sequence[str]]:
-    """Each staged section that is to be written, and the topics that it comes from."""
-    steps = {name: (name,) for name in settings.chosen_types}
-    steps[QUARANTINE_SECTION] = settings.chosen_types
-    if settings.person_types:
-        steps[PERSON_SECTION] = settings.person_types
-    return steps
-
-
-def _run_step(writer: ExportWriter, staged: Staged, step: str) -> None:
-    if step == QUARANTINE_SECTION:
-        write_quarantine(staged.rejects(), writer.quarantine_folder)
-    elif step == PERSON_SECTION:
-        write_persons(staged.persons(), writer.sensitive)
-    else:
-        writer.write_objects(step, staged.objects(step), writer.folder)
-    writer.folder.stamp(step)
+def _export_type(writer: ExportWriter, screened: DataFrame, object_type: str) -> None:
+    """Stage one type's messages, and write its objects, rejects and names side by side."""
+    sections, sensitive = writer.sections_of(object_type), writer.sensitive
+
+    def write(section: str) -> None:
+        if section == QUARANTINE_SECTION:
+            quarantine = writer.quarantine_folder.for_part("topic", object_type)
+            write_quarantine(staged.rejects(), quarantine)
+        elif section == PERSON_SECTION:
+            sensitive.save(staged.persons().write.format("parquet"), _NAMES_FOLDER, object_type)
+        else:
+            writer.write_objects(object_type, staged.objects(object_type), writer.folder)
+
+    with stage(screened, sensitive and sensitive.root, sections) as staged:
+        run_concurrently(screened.sparkSession, write, sections)
 
 
 def _commit_offsets(

@@ -18,7 +18,8 @@ from graphlake.plans.file_groups import check_file_groups
 from graphlake.plans.manifest import covers, read_manifest
 from graphlake.plans.release import run_release
 from graphlake.sinks.catalog import open_tables
-from graphlake.sinks.formats import FAILURES_FOLDER, LedgerFormat, ListingFormat, OrcFormat
+from graphlake.sinks.formats import FAILURES_FOLDER, LedgerFormat, OrcFormat
+from graphlake.sinks.listings import SharedIdsFormat, read_listing
 from graphlake.sinks.notes import NotesFormat
 from graphlake.sinks.orc import count_rows
 from graphlake.sources.graph_files import FILE_KINDS, GRAPH_FOLDER, read_graph_lines
@@ -250,6 +251,6 @@ def _export_table(
 def _export_listing(
     spark: SparkSession, data_dir: str, output: str | None, object_type: str
 ) -> DataFrame:
-    options = {"object_types": [object_type], "formats": [OrcFormat.name, ListingFormat.name]}
+    options = {"object_types": [object_type], "formats": [OrcFormat.name, SharedIdsFormat.name]}
     settings = export_journal(spark, data_dir, output, **options)
-    return printable(spark.read.orc(files.join(settings.output, ListingFormat.name, object_type)))
+    return printable(read_listing(spark, settings.output, object_type))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphlake.model import Table, tables_of
 from graphlake.operators.frames import local_frame, union_all
 from graphlake.sinks.orc import GROUP_IN_PATH
-from graphlake.sources.tables import read_orc
+from graphlake.sources.tables import scan_orc
 
 
 def check_file_groups(spark: SparkSession, root: str, object_types: Iterable[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def check_file_groups(spark: SparkSession, root: str, object_types: Iterable[str
 
 
 def _objects_per_file(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    rows = read_orc(spark, root, table)
+    rows = scan_orc(spark, root, table)
     located = rows.selectExpr("_metadata.file_path AS file", f"{table.owner[1]} AS id")
     group_id = F.regexp_extract("file", GROUP_IN_PATH, 1)
     counts = located.groupBy("file", "id").count()

@@ -15,6 +15,7 @@ from graphlake.sinks.orc import FILE_INDEX_FOLDER
 from graphlake.sources.journal import Journal
 from graphlake.sources.tables import ORC_FOLDER, Archive, list_files
 from graphlake.storage import files
+from graphlake.storage.exact_dates import EXACT_DATES_FOLDER
 from graphlake.storage.output import STATE_FOLDER, FolderInUseError
 
 WHOLE_DATASET = "all"
@@ -28,10 +29,17 @@ def run_release(
     masked: DataFrame | None = None,
     blobs: DataFrame | None = None,
 ) -> None:
-    """Export, publish, and register the published tables. Finished stages are skipped."""
+    """Export, publish, and register the published tables. Finished stages are skipped.
+
+    If the export was rewritten after it was published, say for a takedown, this is refused.
+    """
     spark = journal.spark
     manifest = read_manifest(spark, public_root)
-    if not covers(manifest, settings.chosen_types) or manifest["export_id"] != settings.export_id:
+    is_published = (
+        covers(manifest, settings.chosen_types) and manifest["export_id"] == settings.export_id
+    )
+    # The working folder may be gone by now. As long as it is there, it says what is current.
+    if not is_published or files.exists(spark, files.join(settings.output, MANIFEST_PATH)):
         manifest = run_export(journal, settings, masked=masked, blobs=blobs)
         publish(spark, settings.output, public_root)
     register_tables(
@@ -47,7 +55,7 @@ def run_release(
 def publish(spark: SparkSession, source: str, destination: str) -> int:
     """Copy a complete export to or from a public place, and return how many files that took.
 
-    Only the formats' data files and the file index are copied, and the manifest comes last. Files
+    Only the data files, their index and exact dates are copied, and the manifest comes last. Files
     that are already there with the right size are skipped, so an interrupted copy can continue.
     Nothing is removed: an export that was rewritten since has to be published in a new place.
     """
@@ -60,7 +68,8 @@ def publish(spark: SparkSession, source: str, destination: str) -> int:
     if published == manifest:
         return 0
 
-    public_folders = F.lit([f"{name}/" for name in (*manifest["formats"], FILE_INDEX_FOLDER)])
+    public_names = (*manifest["formats"], FILE_INDEX_FOLDER, EXACT_DATES_FOLDER)
+    public_folders = F.lit([f"{name}/" for name in public_names])
     wanted = list_files(spark, source).where(
         F.exists(public_folders, lambda folder: F.col("path").startswith(folder))
     )

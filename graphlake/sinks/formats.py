@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.functions.branches import real_branches
 from graphlake.journal.rows import LINKING_TYPES, object_edges, table_rows
 from graphlake.journal.screening import POSITION
 from graphlake.model import KIND_OF_TYPE, OBJECT_TYPES, tables_of
@@ -169,25 +168,6 @@ class LedgerFormat(ExportFormat):
         folder.save(orc_writer(entries, bloom=["node_id"]), self.name, object_type)
 
 
-@register_format
-class ListingFormat(ExportFormat):
-    """Snapshots with their branches and directories with their entries, to be read without a join.
-
-    An object that has none gets one row of nulls.
-    """
-
-    name = "listing"
-    object_types = ("snapshot", "directory")
-
-    def write(self, object_type: str, objects: DataFrame, folder: OutputFolder) -> None:
-        if object_type == "snapshot":
-            items = [F.inline_outer(real_branches(F.col("branches")))]
-        else:
-            items = ["raw_manifest", F.inline_outer("entries")]
-        listing = objects.select(F.col("id").alias(f"{object_type}_id"), *items)
-        folder.save(orc_writer(listing, bloom=[f"{object_type}_id"]), self.name, object_type)
-
-
 class PythonLinesFormat(ExportFormat):
     """One line of text per object from a Python function, for what expressions cannot say.
 

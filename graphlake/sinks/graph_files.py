@@ -1,14 +1,21 @@
 """Writing the graph as text files."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.functions.binary import to_base64
+from graphlake.storage import files
 from graphlake.storage.output import OutputFolder
 
-# Spark can write gzip anywhere. It writes zstd text only where Hadoop's native library is present.
 GZIP = "gzip"
-ZSTD = "org.apache.hadoop.io.compress.ZStandardCodec"
+ZSTD = "zstd"
 UNCOMPRESSED = "none"
 
 ID_LIST_FOLDER = "lists/node_ids"
@@ -23,7 +30,34 @@ def edge_lines(edges: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: OutputFolder, *names: str, codec: str = GZIP) -> None:
     """Write a one-column frame as text. A sorted frame's files are in order by their names."""
-    folder.save(lines.write.format("text").option("compression", codec), *names)
+    if codec == ZSTD:
+        folder.save(lines.limit(0).write.format("text"), *names)
+        write_zstd_lines(lines, folder.path(*names, folder.part), ".txt")
+    else:
+        folder.save(lines.write.format("text").option("compression", codec), *names)
+
+
+def write_zstd_lines(lines: DataFrame, path: str, extension: str) -> None:
+    """Add a file ``part-<task><extension>.zst`` to a folder for each partition of the lines.
+
+    Spark's own writer would need Hadoop's native library. A file gets its name only once it is
+    complete, so a task that runs again just replaces it.
+    """
+    uri = files.arrow_uri(lines.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        name = f"part-{TaskContext.get().partitionId():07d}{extension}.zst"
+        draft = posixpath.join(root, f".{uuid.uuid4().hex}")
+        with file_system.open_output_stream(draft, compression=ZSTD) as stream:
+            for batch in batches:
+                stream.write(b"".join(batch["line"].to_pylist()))
+        file_system.move(draft, posixpath.join(root, name))
+        yield pa.record_batch({"name": [name]})
+
+    files.make_folder(lines.sparkSession, path)
+    ended = lines.toDF("line").selectExpr(r"binary(concat_ws('', line, '\n')) AS line")
+    ended.mapInArrow(write, "name string").count()
 
 
 def write_id_list(node_ids: DataFrame, folder: OutputFolder) -> None:

@@ -1,24 +1,27 @@
 """Writing tables as ZSTD ORC with bloom filters."""
 
-import math
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphlake import __version__
 from graphlake.functions.binary import to_base64
 from graphlake.model import DATASET_TABLES, PERSON, Table
-from graphlake.operators.frames import estimated_bytes, local_frame, union_all
+from graphlake.operators.frames import local_frame, union_all
 from graphlake.session import run_concurrently
 from graphlake.sources.tables import ORC_FOLDER, Archive, list_files
+from graphlake.storage import files
+from graphlake.storage.exact_dates import EXACT_DATES_FOLDER, has_fragile_date, side_rows
 from graphlake.storage.output import OutputFolder
 
+logger = logging.getLogger(__name__)
+
 GROUP_COLUMN = "group_id"
 GROUP_IN_PATH = f"/{GROUP_COLUMN}=([^/]+)/[^/]+$"
 QUARANTINE_FOLDER = "quarantine"
 FILE_INDEX_FOLDER = "meta/files"
-MAX_MERGED_FILE_BYTES = 8 << 30
 
 
 def orc_writer(rows: DataFrame, bloom: Sequence[str] = ()) -> DataFrameWriter:
@@ -30,8 +33,13 @@ def orc_writer(rows: DataFrame, bloom: Sequence[str] = ()) -> DataFrameWriter:
 def write_table(rows: DataFrame, table: Table, folder: OutputFolder) -> None:
     """Write ``orc/<table>``. If the rows have a ``group_id``, each group gets a subfolder."""
     groups = [GROUP_COLUMN] if GROUP_COLUMN in rows.columns else []
-    writer = orc_writer(rows.select(*table.columns, *groups), table.bloom)
+    written, dates = rows.select(*table.columns, *groups), Observation()
+    if table.timestamps:
+        written = written.observe(dates, F.count_if(has_fragile_date(table)).alias("fragile"))
+    writer = orc_writer(written, table.bloom)
     folder.save(writer.partitionBy(*groups) if groups else writer, ORC_FOLDER, table.name)
+    if table.timestamps:
+        _keep_dates_exact(rows, table, folder, dates.get["fragile"])
 
 
 def write_archive(archive: Archive, folder: OutputFolder) -> Archive:
@@ -63,30 +71,6 @@ def write_file_index(folder: OutputFolder) -> None:
     folder.save(index.hint("rebalance").write.format("json"), FILE_INDEX_FOLDER)
 
 
-def merge_files(
-    spark: SparkSession,
-    inputs: Sequence[str],
-    output: str,
-    max_file_bytes: int = MAX_MERGED_FILE_BYTES,
-) -> None:
-    """Merge small ORC files of one schema into a single file in the new folder ``output``.
-
-    A file is written by one task, so inputs beyond ``max_file_bytes`` give several files.
-    """
-    if not inputs:
-        raise ValueError("There are no files to merge")
-    schemas = run_concurrently(spark, lambda path: spark.read.orc(path).schema, inputs)
-    for path, schema in zip(inputs, schemas, strict=True):
-        if schema != schemas[0]:
-            raise ValueError(
-                f"The schema of {path} is {schema.simpleString()}, "
-                f"but that of the first input is {schemas[0].simpleString()}"
-            )
-    rows = spark.read.schema(schemas[0]).orc(list(inputs))
-    file_count = max(1, math.ceil(estimated_bytes(rows) / max_file_bytes))
-    orc_writer(rows.coalesce(file_count)).mode("errorifexists").save(output)
-
-
 def count_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table, empty ones included, in a single job."""
     zeros = local_frame(spark, [(name, 0) for name in tables], "table_name string, n bigint")
@@ -95,3 +79,12 @@ def count_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
         for name, rows in tables.items()
     )
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+
+
+def _keep_dates_exact(rows: DataFrame, table: Table, folder: OutputFolder, fragile: int) -> None:
+    """Write the side table if a row needs it, or if an earlier attempt left one."""
+    names = (EXACT_DATES_FOLDER, table.name)
+    if fragile:
+        logger.warning("ORC may shift the dates of %d rows; %s has them", fragile, "/".join(names))
+    if fragile or files.exists(folder.spark, folder.path(*names, folder.part)):
+        folder.save(side_rows(rows, table).write.format("parquet"), *names)

@@ -6,20 +6,27 @@ Either gives rows of ``topic``, ``partition_id``, ``log_offset``, ``logged_at``,
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlake.journal.bounds import Bounds, partition_extents
 from graphlake.model import INPUT_TABLES, OBJECT_TYPES, resolve_types
-from graphlake.operators.frames import local_frame, union_all
+from graphlake.operators.frames import local_frame
 from graphlake.storage import files
-from graphlake.storage.scratch import materialize
 
 MESSAGE_SCHEMA = INPUT_TABLES["journal_messages"].schema
 
+_CLIENT_SETTINGS = {
+    "enable.auto.commit": "false",
+    "allow.auto.create.topics": "false",
+    "key.deserializer": "org.apache.kafka.common.serialization.ByteArrayDeserializer",
+    "value.deserializer": "org.apache.kafka.common.serialization.ByteArrayDeserializer",
+}
+
 
 class Journal(Protocol):
     """What an export needs from a journal."""
@@ -27,7 +34,10 @@ class Journal(Protocol):
     spark: SparkSession
 
     def extents(self, object_types: Sequence[str]) -> DataFrame:
-        """Where each partition of these topics starts (``low``) and ends (``hi``) right now."""
+        """Where each partition of these topics starts (``low``) and ends (``hi``) right now.
+
+        A journal that refuses offsets before its start adds that limit as ``earliest``.
+        """
 
     def read(self, bounds: Bounds) -> DataFrame:
         """Exactly the messages within the bounds."""
@@ -57,11 +67,42 @@ class TableJournal:
         return {"kind": "table"}
 
 
+@dataclass(frozen=True)
+class FileJournal:
+    """A journal in a Parquet file, or in a folder that such files keep arriving in."""
+
+    spark: SparkSession
+    path: str
+
+    def extents(self, object_types: Sequence[str]) -> DataFrame:
+        return self._as_of_now().extents(object_types)
+
+    def read(self, bounds: Bounds) -> DataFrame:
+        return self._as_of_now().read(bounds)
+
+    def describe(self) -> dict:
+        return {"kind": "table"}
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The files as a stream, in the order of their arrival."""
+        parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The stream source takes a plain path only for a folder, but a glob may also match a file.
+        return reader.parquet(f"{parent}/{{{name}}}")
+
+    def _as_of_now(self) -> TableJournal:
+        return TableJournal(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+
+
 @dataclass(frozen=True)
 class KafkaJournal:
     """A journal with one topic ``<prefix>.<object type>`` per type and JSON values.
 
-    Needs Spark's Kafka connector on the class path. ``options`` go to that connector.
+    Needs Spark's Kafka connector on the class path. ``options`` go to that connector. Offsets are
+    looked up with the connector's client, without reading a message. A read fails if messages
+    within its bounds have expired.
     """
 
     spark: SparkSession
@@ -70,11 +111,28 @@ class KafkaJournal:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def extents(self, object_types: Sequence[str]) -> DataFrame:
-        # The topics keep growing, so each is measured to its end before the next is looked at.
-        return union_all(
-            materialize(partition_extents(self._load(subscribe=self._topic(name)), [name]))
-            for name in resolve_types(object_types)
-        )
+        # The topics keep growing, so the end of each is fixed before the next is looked at.
+        with self._consumer() as consumer:
+            rows = [
+                (name, number, *limits)
+                for name in resolve_types(object_types)
+                for number, limits in self._limits(consumer, name).items()
+            ]
+        schema = "topic string, partition_id bigint, low bigint, hi bigint"
+        return local_frame(self.spark, rows, schema).withColumn("earliest", F.col("low"))
+
+    def committed(self, group: str, object_types: Sequence[str] = OBJECT_TYPES) -> DataFrame:
+        """The offsets that a consumer group has committed, for an export to start from."""
+        with self._consumer({"group.id": group}) as consumer:
+            rows = [
+                (group, name, partition.partition(), position.offset())
+                for name in object_types
+                for partition, position in consumer.committed(
+                    set(self._partitions(consumer, name))
+                ).items()
+                if position is not None
+            ]
+        return local_frame(self.spark, rows, INPUT_TABLES["consumer_offsets"].schema)
 
     def read(self, bounds: Bounds) -> DataFrame:
         topics = {self._topic(name): ranges for name, ranges in bounds.ranges.items() if ranges}
@@ -93,8 +151,7 @@ class KafkaJournal:
             assign=json.dumps({topic: list(ranges) for topic, ranges in topics.items()}),
             startingOffsets=offsets(0),
             endingOffsets=offsets(1),
-            # Compacted topics have gaps, and a margin may start before the earliest message.
-            failOnDataLoss="false",
+            failOnDataLoss="true",
         )
 
     def describe(self) -> dict:
@@ -108,6 +165,28 @@ class KafkaJournal:
     def _topic(self, object_type: str) -> str:
         return f"{self.prefix}.{object_type}"
 
+    def _consumer(self, extra: Mapping[str, str] | None = None) -> closing:
+        """A client in the JVM that only asks for offsets."""
+        own = {
+            name.removeprefix("kafka."): value
+            for name, value in self.options.items()
+            if name.startswith("kafka.")
+        }
+        settings = {"bootstrap.servers": self.brokers, **_CLIENT_SETTINGS, **own, **(extra or {})}
+        return closing(self._client_class("clients.consumer.KafkaConsumer")(settings))
+
+    def _partitions(self, consumer: Any, object_type: str) -> list:
+        topic, identify = self._topic(object_type), self._client_class("common.TopicPartition")
+        return [identify(topic, found.partition()) for found in consumer.partitionsFor(topic)]
+
+    def _limits(self, consumer: Any, object_type: str) -> dict[int, tuple[int, int]]:
+        partitions = self._partitions(consumer, object_type)
+        starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        return {each.partition(): (starts[each], ends[each]) for each in partitions}
+
+    def _client_class(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.kafka.{name}")
+
     def _load(self, streaming: bool = False, **options: str) -> DataFrame:
         reader = self.spark.readStream if streaming else self.spark.read
         options = {"kafka.bootstrap.servers": self.brokers, **self.options, **options}
@@ -119,13 +198,3 @@ class KafkaJournal:
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
         )
-
-
-def stream_journal(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file of messages, or a folder that such files arrive in, as a stream."""
-    parent, _, name = files.qualified(spark, path).rpartition("/")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The stream source takes a plain path only for a folder, but a glob may also match a file.
-    return reader.parquet(f"{parent}/{{{name}}}")

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.model import DATASET_TABLES, EXPORT_TABLES, EXPORTED_AS, INPUT_TABLES, Table
-from graphlake.storage import files
+from graphlake.storage import exact_dates, files
 
 ORC_FOLDER = "orc"
 
@@ -19,7 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_orc(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    """The table under ``<root>/orc/<table>``, with all its file groups and batches."""
+    """The table under ``<root>/orc/<table>``, with every date as it was written."""
+    stored = scan_orc(spark, root, table)
+    side_path = files.join(root, exact_dates.EXACT_DATES_FOLDER, table.name)
+    if not table.timestamps or not files.exists(spark, side_path):
+        return stored
+    side = spark.read.parquet(side_path, recursiveFileLookup=True)
+    return exact_dates.restore(stored, side, table)
+
+
+def scan_orc(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    """The rows in a table's ORC files, of all file groups and batches."""
     path = files.join(root, ORC_FOLDER, table.name)
     return spark.read.schema(table.schema).orc(path, recursiveFileLookup=True)
 

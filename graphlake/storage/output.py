@@ -57,9 +57,9 @@ class OutputFolder:
         """A path below this folder."""
         return files.join(self.root, *names)
 
-    def for_batch(self, batch_id: int) -> Self:
-        """The same folder, with every table written to that batch's own subfolder."""
-        return replace(self, part=f"batch={batch_id}")
+    def for_part(self, key: str, value: object) -> Self:
+        """The same folder, with every table written to its subfolder ``<key>=<value>``."""
+        return replace(self, part=f"{key}={value}")
 
     def save(self, writer: DataFrameWriter, name: str, *names: str) -> None:
         """Write a table, in place of whatever an earlier attempt of this run left of it."""

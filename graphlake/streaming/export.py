@@ -1,45 +1,60 @@
 """The export as a stream, which can be drained, stopped and continued."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.journal.bounds import PARTITION, partition_extents, plan_bounds
+from graphlake.journal.bounds import PARTITION, Bounds, partition_extents, plan_bounds
+from graphlake.journal.persons import known_persons
 from graphlake.journal.repair import repair
-from graphlake.journal.screening import POSITION, REPEAT_KEY, screen
+from graphlake.journal.rows import relation_row_count
+from graphlake.journal.screening import POSITION, REPEAT_KEY, accepted, keep_first, screen
 from graphlake.journal.staging import Staged, stage
 from graphlake.model import PERSON
+from graphlake.operators.frames import pack_small_files
+from graphlake.operators.joins import narrow_to
+from graphlake.operators.key_sets import KeySet
 from graphlake.plans.export import ExportSettings, ExportWriter
 from graphlake.session import run_concurrently
 from graphlake.sinks.orc import write_persons, write_quarantine
+from graphlake.sources.journal import Journal
 from graphlake.storage.output import STATE_FOLDER
-from graphlake.streaming.job import StreamJob
-from graphlake.streaming.state import KeyedTable
+from graphlake.storage.scratch import materialize, store
+from graphlake.streaming.job import StreamJob, fingerprint
+from graphlake.streaming.state import LOOKUP_BUCKETS, KeyedTable
+
+# A batch with more objects than this is written in several parts, by the hashes of their keys.
+OBJECTS_PER_PART = 100_000_000
 
-_WINNERS_FOLDER = f"{STATE_FOLDER}/winners"
+_INDEX_FOLDER = f"{STATE_FOLDER}/keys"
 _EXTENTS_FOLDER = f"{STATE_FOLDER}/extents"
 _PERSONS_FOLDER = f"{STATE_FOLDER}/persons"
 
 
 class StreamExport(StreamJob):
-    """Writes each batch's new objects into a ``batch=<id>`` subfolder of every table.
+    """Writes each batch's new objects into subfolders ``batch=<id>-<n>`` of every table.
 
-    The messages that a batch exported, its *winners*, are kept for good. They tell which keys are
-    taken. And should a key's lower offset arrive after a higher one, they let the earlier batch's
-    files be written again without the message that has now lost.
+    An index of keys tells which message holds each key, and in which part its object lies. If a
+    key's lower offset arrives late, or its object is taken down, only that part is written again.
+    Its other messages are read back from ``journal``, so no second copy of the objects is kept.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        journal: Journal,
         settings: ExportSettings,
         masked: DataFrame | None = None,
         blobs: DataFrame | None = None,
+        buckets: int = LOOKUP_BUCKETS,
     ):
-        self._writer = ExportWriter(spark, settings, masked, blobs)
+        self._writer = ExportWriter(journal.spark, settings, masked, blobs)
         super().__init__(self._writer.folder)
-        self._settings, self._masked = settings, masked
+        self._journal, self._settings, self._masked = journal, settings, masked
+        self._taken_down = None if masked is None else KeySet(masked)
         self._started_at = self._writer.start()
         self.object_types = settings.chosen_types
+        self._index = KeyedTable(self.folder, _INDEX_FOLDER, REPEAT_KEY, {"first": F.min}, buckets)
         limits = {"low": F.min, "hi": F.max}
         self._extents = KeyedTable(self.folder, _EXTENTS_FOLDER, PARTITION, limits)
         self._persons = None
@@ -57,64 +72,87 @@ class StreamExport(StreamJob):
         self._extents.merge(partition_extents(messages, self.object_types), batch_id)
 
     def drain(self, messages: DataFrame) -> None:
-        """Export what has arrived, then bring the person table and the manifest up to date."""
+        """Export what has arrived, apply new takedowns, and update the persons and the manifest."""
+        current_list = {"fingerprint": fingerprint(self._masked)}
+        applied_list = self.folder.once("mask_list", lambda: current_list)
         super().drain(messages)
         if not self._extents.has(0):
             return
+        bounds = plan_bounds(self._extents.read(), object_types=self.object_types)
+        if applied_list != current_list and self._taken_down is not None:
+            self._apply_takedowns(bounds, current_list["fingerprint"])
+        self.folder.stamp("mask_list", current_list)
         if self._persons is not None:
             write_persons(self._persons.read(), self._writer.sensitive)
-        bounds = plan_bounds(self._extents.read(), object_types=self.object_types)
         self._writer.finish(self._started_at, "stream", {"kind": "stream"}, bounds)
 
     def exported(self) -> DataFrame:
-        """The messages whose objects the output holds, each with its object as a struct."""
-        winners = self._winners()
-        firsts = winners.groupBy(*REPEAT_KEY).agg(F.min("log_offset").alias("log_offset"))
-        return winners.join(firsts, POSITION, "semi")
+        """The key, ``log_offset``, ``owner``, ``part`` and ``relation_rows`` of each object."""
+        indexed = self._indexed()
+        if self._taken_down is None:
+            return indexed
+        return self._taken_down.remove(indexed, F.col("owner"))
 
-    def _winners(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.folder.path(_WINNERS_FOLDER))
+    def _indexed(self) -> DataFrame:
+        return self._index.read().select(*REPEAT_KEY, "first.*")
 
     def _keep_sensitive(self, staged: Staged, batch_id: int) -> None:
-        write_quarantine(staged.rejects(), self._writer.quarantine_folder.for_batch(batch_id))
+        quarantine = self._writer.quarantine_folder.for_part("batch", batch_id)
+        write_quarantine(staged.rejects(), quarantine)
         if self._persons is not None:
             self._persons.merge(staged.persons(), batch_id)
 
     def _export_winners(self, staged: Staged, batch_id: int) -> None:
-        arrived = staged.kept()
-        if batch_id > 0:
-            taken = self._rivals(arrived, batch_id).groupBy(*REPEAT_KEY)
-            arrived = (
-                arrived.join(taken.agg(F.min("log_offset").alias("taken_at")), REPEAT_KEY, "left")
-                .where("taken_at IS NULL OR log_offset < taken_at")
-                .select(*arrived.columns)
-            )
-        by_topic = arrived.sortWithinPartitions("topic").write.format("parquet")
-        self.folder.for_batch(batch_id).save(by_topic, _WINNERS_FOLDER)
-
-        winners = self._winners()
-        if batch_id == 0:
-            # The first batch gives every table its folder, even an empty one.
-            outdated = [(0, object_type) for object_type in self.object_types]
-        else:
-            own = winners.where(F.col("batch") == batch_id)
-            touched = own.unionByName(self._rivals(own, batch_id))
-            outdated = touched.select("batch", "topic").distinct().collect()
-        run_concurrently(
-            self.folder.spark, lambda part: self._write_part(winners, *part, batch_id), outdated
+        arrived, outdated = staged.kept(), []
+        keys = store(arrived.select(*REPEAT_KEY, "log_offset"))
+        if (taken := self._index.lookup(keys.frame, batch_id)) is not None:
+            rivals = materialize(keys.frame.join(taken, REPEAT_KEY))
+            repeats = rivals.where("log_offset >= first.log_offset")
+            arrived = arrived.join(repeats, REPEAT_KEY, "anti")
+            displaced = rivals.where("log_offset < first.log_offset")
+            outdated = displaced.select("topic", "first.part").distinct().collect()
+
+        part_count = max(1, math.ceil(keys.rows / OBJECTS_PER_PART))
+        part = F.expr(f"concat('{batch_id}-', pmod(xxhash64(msg_key), {part_count}))")
+        winners = store(
+            arrived.withColumn("part", part),
+            partition_by=["topic", "part"],
+            parts=F.collect_set(F.struct("topic", "part")),
         )
-
-    def _rivals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The winners of earlier batches that have the key of an arrived message."""
-        earlier = self._winners().where(F.col("batch") < batch_id)
-        return earlier.join(arrived.select(*REPEAT_KEY), REPEAT_KEY, "semi")
-
-    def _write_part(self, winners: DataFrame, batch: int, object_type: str, latest: int) -> None:
-        """Write the objects of one batch and type that no later batch has displaced."""
-        of_type = winners.where(F.col("topic") == object_type)
-        standing = of_type.where(F.col("batch") == batch)
-        if batch < latest:
-            later = of_type.where(F.col("batch") > batch).select(*REPEAT_KEY)
-            standing = standing.join(later, REPEAT_KEY, "anti")
-        objects = repair(standing, object_type)
-        self._writer.write_objects(object_type, objects, self.folder.for_batch(batch))
+        relation_rows = relation_row_count(self.object_types).alias("relation_rows")
+        first = F.struct("log_offset", "part", "owner", relation_rows).alias("first")
+        self._index.merge(winners.frame.select(*REPEAT_KEY, first), batch_id)
+
+        def write_new(topic: str, name: str) -> None:
+            own = winners.frame.where((F.col("topic") == topic) & (F.col("part") == name))
+            self._write_part(pack_small_files(own), topic, name)
+
+        # The first batch gives every table its folder, even an empty one.
+        new = {(topic, "0-0") for topic in self.object_types if batch_id == 0}
+        new |= set(map(tuple, winners.metrics["parts"]))
+        run_concurrently(self.folder.spark, lambda place: write_new(*place), new)
+        run_concurrently(self.folder.spark, lambda place: self._rewrite_part(*place), outdated)
+
+    def _apply_takedowns(self, bounds: Bounds, reason: str) -> None:
+        hidden = self._taken_down.keep(self._indexed(), F.col("owner"))
+        outdated = hidden.select("topic", "part").distinct().collect()
+        run_concurrently(self.folder.spark, lambda place: self._rewrite_part(*place), outdated)
+        if any(topic in self._settings.person_types for topic, _ in outdated):
+            naming = self._journal.read(bounds.only(self._settings.person_types))
+            self._persons.replace(known_persons(naming, self._masked), reason)
+
+    def _rewrite_part(self, topic: str, name: str) -> None:
+        """Write a part again from those of its messages that are still exported."""
+        own = self.exported().where((F.col("topic") == topic) & (F.col("part") == name))
+        standing = store(own.select(*POSITION))
+        bounds = plan_bounds(partition_extents(standing.frame), object_types=[topic])
+        near = narrow_to(self._journal.read(bounds), standing.frame, POSITION)
+        messages = near.join(standing.frame, POSITION, "semi")
+        found = store(keep_first(accepted(screen(messages, None, [topic])).drop("fullnames")))
+        if found.rows != standing.rows:
+            raise FileNotFoundError(f"The journal has lost {topic} messages of the part {name}")
+        self._write_part(found.frame, topic, name)
+
+    def _write_part(self, messages: DataFrame, topic: str, name: str) -> None:
+        folder = self.folder.for_part("batch", name)
+        self._writer.write_objects(topic, repair(messages, topic), folder)

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphlake.storage.output import STATE_FOLDER, OutputFolder
+from graphlake.storage.scratch import scratch_scope
+
+
+def fingerprint(masked: DataFrame | None) -> str:
+    """Text that changes when a mask list gains or loses a line."""
+    if masked is None:
+        return "0"
+    (combined,) = masked.distinct().agg(F.hex(F.bit_xor(F.xxhash64("line")))).first()
+    return combined or "0"
 
 
 class StreamJob(ABC):
@@ -24,9 +33,14 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream from the checkpoint on, say with ``processingTime="1 hour"``."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.folder.spark):
+                self.process(batch, batch_id)
+
         return (
             messages.where(F.col("topic").isin(*self.object_types))
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(process)
             .option("checkpointLocation", self.folder.path(STATE_FOLDER, "checkpoint"))
             .trigger(**trigger)
             .start()

@@ -7,9 +7,8 @@ same ``output``, it continues with the messages that have arrived since.
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.functions.binary import printable
-from graphlake.journal.rows import relation_row_count
 from graphlake.plans.export import ExportSettings
-from graphlake.sources.journal import stream_journal
+from graphlake.sources.journal import FileJournal
 from graphlake.sources.lists import named_list
 from graphlake.sources.tables import read_table
 from graphlake.storage import files
@@ -22,10 +21,10 @@ from graphlake.streaming.export import StreamExport
 def stream_export_drain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the journal as a stream, in both formats, and list the exported messages."""
     settings = ExportSettings.under(output or new_folder(spark, "stream_export"), "stream")
-    job = StreamExport(spark, settings, named_list(spark, data_dir, "masked"))
-    job.drain(_journal(spark, data_dir))
-    relation_rows = relation_row_count().alias("relation_rows")
-    return job.exported().select("topic", "partition_id", "msg_key", "log_offset", relation_rows)
+    journal = _journal(spark, data_dir)
+    job = StreamExport(journal, settings, named_list(spark, data_dir, "masked"))
+    job.drain(journal.stream())
+    return job.exported().select("topic", "partition_id", "msg_key", "log_offset", "relation_rows")
 
 
 def stream_latest_visit_status(
@@ -69,14 +68,14 @@ def stream_visit_completion(
     return _drained(views.VisitCompletion(_folder(spark, "visit_completion", output)), data_dir)
 
 
-def _journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_journal(spark, files.join(data_dir, "journal_messages.parquet"))
+def _journal(spark: SparkSession, data_dir: str) -> FileJournal:
+    return FileJournal(spark, files.join(data_dir, "journal_messages.parquet"))
 
 
 def _folder(spark: SparkSession, job_name: str, output: str | None) -> OutputFolder:
-    return OutputFolder.claim(spark, output or new_folder(spark, job_name), job_name)
+    return OutputFolder.for_job(spark, job_name, output)
 
 
 def _drained(view: views.StreamView, data_dir: str) -> DataFrame:
-    view.drain(_journal(view.folder.spark, data_dir))
+    view.drain(_journal(view.folder.spark, data_dir).stream())
     return view.current()

@@ -1,11 +1,12 @@
 """Stored tables that a stream updates batch by batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphlake.operators.frames import estimated_bytes
+from graphlake.operators.joins import narrow_to
 from graphlake.storage import files
 from graphlake.storage.output import OutputFolder
 from graphlake.storage.scratch import store
@@ -13,18 +14,25 @@ from graphlake.storage.scratch import store
 # The batch id under which a table is filled before its stream starts.
 INITIAL_LOAD = -1
 MAX_PARTS = 64
+# For a table in which keys are looked up. A table keeps the number that it was begun with.
+LOOKUP_BUCKETS = 16
+
+# For each bucket, its parts in order, each with the rows that it has there.
+Parts = dict[str, dict[str, int]]
 
 
 class KeyedTable:
     """A table with one row per key, into which each batch is merged.
 
-    ``merges`` gives the aggregate (min, max or sum) by which each other column combines.
+    ``merges`` gives the aggregate (min, max or sum) by which each other column combines. Keys are
+    hashed into ``buckets``, and a lookup reads only the buckets of its keys.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch
-    only adds a part, and reading merges the parts. They are folded into one whenever the later
-    ones outweigh the first. A small document per batch lists the parts as of that batch, and
-    writing it commits the batch. Parts that the last two documents do not list are no longer
-    needed; they are left for a retention policy to remove, since a reader may still be on them.
+    only adds a part to its buckets, and reading merges the parts. A bucket's later parts are folded
+    into one when they get many, and into the first only when they outweigh it. A small document
+    per batch lists the parts as of that batch, and writing it commits the batch. Parts that the
+    last two documents do not list are no longer needed; they are left for a retention policy to
+    remove, since a reader may still be on them.
     """
 
     def __init__(
@@ -33,8 +41,10 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         merges: Mapping[str, Callable[[str], Column]] | None = None,
+        buckets: int = 1,
     ):
         self._folder, self._name, self._keys, self._merges = folder, name, list(keys), merges or {}
+        self._buckets = (self._latest() or {"buckets": buckets})["buckets"]
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been merged."""
@@ -46,7 +56,18 @@ class KeyedTable:
         if version is None:
             raise FileNotFoundError(f"Nothing has been merged into {self._name} yet")
         rows = self._scan(version["parts"], version["schema"])
-        return rows if len(version["parts"]) == 1 else self._combine(rows)
+        is_folded = all(len(parts) == 1 for parts in version["parts"].values())
+        return rows if is_folded else self._combine(rows)
+
+    def lookup(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows for some stored keys as of before a batch; ``None`` before the first."""
+        before = self._before(batch_id)
+        if before is None:
+            return None
+        wanted = {str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        parts = {bucket: own for bucket, own in before["parts"].items() if bucket in wanted}
+        near = narrow_to(self._scan(parts, before["schema"]), keys, self._keys)
+        return self._combine(near.join(keys.select(*self._keys), self._keys, "semi"))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and update known ones, unless this batch has been merged already."""
@@ -54,27 +75,34 @@ class KeyedTable:
             return
         changes = self._combine(rows)
         schema = changes.schema.jsonValue()
-        before = self._before(batch_id) or {"parts": {}}
-        parts = before["parts"] | self._write(changes, f"changes_{batch_id}")
-        first_size, *later_sizes = parts.values()
-        if sum(later_sizes) >= first_size or len(parts) > MAX_PARTS:
-            parts = self._write(self._combine(self._scan(parts, schema)), f"whole_{batch_id}")
-        version = {"parts": parts, "schema": schema}
-        files.write_json(self._folder.spark, self._version_path(batch_id), version)
+        parts = (self._before(batch_id) or {"parts": {}})["parts"]
+        added = self._write(changes, f"changes_{batch_id}")
+        parts = _changed(parts, {}, added)
+        if due := {bucket: some for bucket, own in parts.items() if (some := _due_to_fold(own))}:
+            folded = self._write(self._combine(self._scan(due, schema)), f"folded_{batch_id}")
+            parts = _changed(parts, due, folded)
+        version = {"batch": batch_id, "buckets": self._buckets, "schema": schema}
+        self._commit(version | {"parts": parts, "added": added})
+
+    def replace(self, rows: DataFrame, reason: str) -> None:
+        """Put other rows in the place of the latest batch's table. Each ``reason`` acts once."""
+        version, part = self._latest(), f"replaced_{reason}"
+        if version.get("replaced") != part:
+            self._commit(version | {"parts": self._write(rows, part), "replaced": part})
 
     def add_unseen(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """For a table of keys alone: add those that no earlier batch had, and return them."""
-        keys = keys.select(*self._keys)
-        before = self._before(batch_id)
-        if before is None:
-            self.merge(keys, batch_id)
-        elif not self.has(batch_id):
-            arrived, known = store(keys.distinct()), self._scan(before["parts"], before["schema"])
-            # Narrowed first, so that a small batch is broadcast and the table is only scanned.
-            seen = known.join(arrived.frame, self._keys, "semi")
-            self.merge(arrived.frame.join(seen, self._keys, "anti"), batch_id)
+        if not self.has(batch_id):
+            arrived = store(keys.select(*self._keys).distinct())
+            seen = self.lookup(arrived.frame, batch_id)
+            unseen = arrived.frame if seen is None else arrived.frame.join(seen, self._keys, "anti")
+            self.merge(unseen, batch_id)
             arrived.drop()
-        return self._scan([f"changes_{batch_id}"], keys.schema.jsonValue())
+        version = self._version(batch_id)
+        return self._scan(version["added"], version["schema"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         if not self._merges:
@@ -82,13 +110,19 @@ class KeyedTable:
         merged = (merge(name).alias(name) for name, merge in self._merges.items())
         return rows.groupBy(*self._keys).agg(*merged)
 
-    def _write(self, rows: DataFrame, part: str) -> dict[str, int]:
-        """Write a part, and return its name with its size."""
-        self._folder.save(rows.write.format("parquet"), self._name, part)
-        return {part: estimated_bytes(self._scan([part], rows.schema.jsonValue()))}
-
-    def _scan(self, parts: Sequence[str], schema: dict) -> DataFrame:
-        paths = [self._folder.path(self._name, part) for part in parts]
+    def _write(self, rows: DataFrame, part: str) -> Parts:
+        sizes = Observation()
+        counts = (F.expr(f"count_if(bucket = {n}) AS `{n}`") for n in range(self._buckets))
+        bucketed = rows.withColumn("bucket", self._bucket()).observe(sizes, *counts)
+        self._folder.save(bucketed.write.format("parquet").partitionBy("bucket"), self._name, part)
+        return {bucket: {part: size} for bucket, size in sizes.get.items() if size}
+
+    def _scan(self, parts: Mapping[str, Iterable[str]], schema: dict) -> DataFrame:
+        paths = (
+            self._folder.path(self._name, part, f"bucket={bucket}")
+            for bucket, own in parts.items()
+            for part in own
+        )
         return self._folder.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
     def _latest(self) -> dict | None:
@@ -102,8 +136,26 @@ class KeyedTable:
             raise FileNotFoundError(f"{self._name} has lost its state after batch {batch_id - 1}")
         return version
 
+    def _commit(self, version: dict) -> None:
+        files.write_json(self._folder.spark, self._version_path(version["batch"]), version)
+
     def _version(self, batch_id: int) -> dict | None:
         return files.read_json(self._folder.spark, self._version_path(batch_id))
 
     def _version_path(self, batch_id: int) -> str:
         return self._folder.path(self._name, "versions", f"{batch_id}.json")
+
+
+def _due_to_fold(parts: dict[str, int]) -> list[str]:
+    (_, first_size), *later = parts.items()
+    if sum(size for _, size in later) >= first_size:
+        return list(parts)
+    return [name for name, _ in later] if len(parts) > MAX_PARTS else []
+
+
+def _changed(parts: Parts, removed: Mapping[str, list[str]], added: Parts) -> Parts:
+    remaining = {
+        bucket: {name: size for name, size in own.items() if name not in removed.get(bucket, ())}
+        for bucket, own in parts.items()
+    }
+    return remaining | {bucket: remaining.get(bucket, {}) | own for bucket, own in added.items()}

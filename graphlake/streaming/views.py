@@ -11,8 +11,8 @@ from graphlake.journal.screening import accepted, objects_of, screen
 from graphlake.operators.key_sets import KeySet
 from graphlake.storage.output import OutputFolder
 from graphlake.storage.scratch import store
-from graphlake.streaming.job import StreamJob
-from graphlake.streaming.state import INITIAL_LOAD, KeyedTable
+from graphlake.streaming.job import StreamJob, fingerprint
+from graphlake.streaming.state import INITIAL_LOAD, LOOKUP_BUCKETS, KeyedTable
 
 STATUS = "origin_visit_status"
 FINAL_STATUSES = ("full", "partial", "failed", "not_found")
@@ -28,21 +28,28 @@ class StreamView(StreamJob):
         """The table after the latest batch."""
         return self.table.read()
 
+    def _hold_to(self, masked: DataFrame | None) -> None:
+        """Refuse any mask list but the first, where rows do not tell what they came from."""
+        current = {"fingerprint": fingerprint(masked)}
+        if self.folder.once("mask_list", lambda: current) != current:
+            raise ValueError(f"The mask list has changed; build {self.folder.root} anew elsewhere")
+
 
 class LatestVisitStatus(StreamView):
     """Every unmasked origin's latest status, starting from those in a dataset.
 
-    Ties in the date go to the higher visit, then to the dataset, then to the earliest message.
+    Ties in the date go to the higher visit, then to the dataset, then to the earliest message. An
+    origin that is masked later disappears from the table as well.
     """
 
     object_types = (STATUS,)
 
     def __init__(self, folder: OutputFolder, visit_statuses: DataFrame, masked: DataFrame):
         super().__init__(folder)
-        self.masked = masked
+        self.masked, self._taken_down = masked, KeySet(masked)
         self.table = KeyedTable(folder, "latest_status", ["origin"], {"latest": F.max})
         if not self.table.has(INITIAL_LOAD):
-            unmasked = KeySet(masked).remove(visit_statuses, origin_node("origin"))
+            unmasked = self._taken_down.remove(visit_statuses, origin_node("origin"))
             self.table.merge(self._candidates(unmasked, "array(1L)"), INITIAL_LOAD)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
@@ -51,7 +58,8 @@ class LatestVisitStatus(StreamView):
         self.table.merge(self._candidates(statuses, precedence), batch_id)
 
     def current(self) -> DataFrame:
-        latest = self.table.read().select("origin", "latest.*")
+        unmasked = self._taken_down.remove(self.table.read(), origin_node("origin"))
+        latest = unmasked.select("origin", "latest.*")
         return latest.select("origin", "visit", "date", "status", "snapshot")
 
     @staticmethod
@@ -67,6 +75,7 @@ class PersonTable(StreamView):
 
     def __init__(self, sensitive: OutputFolder, masked: DataFrame | None):
         super().__init__(sensitive)
+        self._hold_to(masked)
         self.masked = masked
         keys = ["sha256_fullname", "fullname"]
         self.table = KeyedTable(sensitive, "person", keys, {"first_logged_at": F.min})
@@ -110,11 +119,12 @@ class DailyVisitOutcomes(StreamView):
 
     object_types = (STATUS,)
 
-    def __init__(self, folder: OutputFolder):
+    def __init__(self, folder: OutputFolder, buckets: int = LOOKUP_BUCKETS):
         super().__init__(folder)
         counts = dict.fromkeys(("visit_count", "message_count", "late_count"), F.sum)
         self.table = KeyedTable(folder, "daily_outcomes", ["day", "status"], counts)
-        self._counted = KeyedTable(folder, "counted_visits", ["day", "status", "origin", "visit"])
+        keys = ["day", "status", "origin", "visit"]
+        self._counted = KeyedTable(folder, "counted_visits", keys, buckets=buckets)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         statuses = objects_of(screen(messages, object_types=self.object_types), STATUS)
@@ -137,12 +147,16 @@ class EdgeTypeCounts(StreamView):
 
     object_types = LINKING_TYPES
 
-    def __init__(self, folder: OutputFolder, masked: DataFrame | None):
+    def __init__(
+        self, folder: OutputFolder, masked: DataFrame | None, buckets: int = LOOKUP_BUCKETS
+    ):
         super().__init__(folder)
+        self._hold_to(masked)
         self.masked = masked
         counts = dict.fromkeys(("pair_count", "source_count"), F.sum)
         self.table = KeyedTable(folder, "edge_counts", ["src_kind", "dst_kind"], counts)
-        self._counted = KeyedTable(folder, "counted_edges", ["src", "dst_kind", "dst"])
+        keys = ["src", "dst_kind", "dst"]
+        self._counted = KeyedTable(folder, "counted_edges", keys, buckets=buckets)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         sound = accepted(screen(messages, self.masked, self.object_types))

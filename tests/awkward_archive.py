@@ -261,11 +261,15 @@ class AwkwardArchive:
         return [tuple(map(self.pick, (urls, sites, langs, scores))) for _ in range(1200)]
 
     def _moment(self) -> dict | None:
-        seconds = self.pick([1_700_000_000, 0, -86_401, 253402300799, 253402300800, -(2**63)])
+        # Among them are the last second before 1970 and one on 10 October 1582.
+        seconds = self.pick(
+            [1_700_000_000, 0, -1, -86_401, -12219724800, 253402300799, 253402300800, -(2**63)]
+        )
         raw = self.pick([None, None, b"+0530", b"-0000", b"-0199", b"+05:30", b"", b"+0100\n"])
         offset = self.pick([None, 0, 0, -210, 6000, -(2**31)])
+        micros = self.pick([0, 500_000, 999_999])
         legacy = {"offset": offset, "negative_utc": self.pick([None, True, False])}
-        return self.pick([None] + [b.moment(seconds, self.pick([0, 999_999]), raw, **legacy)] * 5)
+        return self.pick([None] + [b.moment(seconds, micros, raw, **legacy)] * 5)
 
     def _object(self, topic: str) -> dict:
         url, name, text = self.pick(URLS), self._any(topic), self.pick(TEXTS[:7] * 4 + TEXTS)
@@ -273,6 +277,8 @@ class AwkwardArchive:
             [
                 "2022-12-31T05:30:00+05:30",
                 "2022-12-31T00:00:00Z",
+                "1969-12-31T23:59:59.5Z",
+                "1582-10-10T12:00:00Z",
                 "2025-02-28T23:59:59.000001-01:00",
             ]
         )

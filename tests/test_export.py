@@ -3,6 +3,7 @@
 import json
 import logging
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.orc
@@ -11,15 +12,16 @@ import pytest
 from graphlake import __version__
 from graphlake.graph.links import links
 from graphlake.journal.bounds import plan_bounds
-from graphlake.model import EXPORT_TABLES, OBJECT_TYPES, PERSON, tables_of
-from graphlake.plans import export_queries
+from graphlake.model import EXPORT_TABLES, NODE_PREFIX_SETTING, OBJECT_TYPES, PERSON, tables_of
+from graphlake.plans import export, export_queries
 from graphlake.plans.export import ExportSettings, read_committed_offsets, run_export
 from graphlake.plans.file_groups import check_file_groups
 from graphlake.plans.manifest import covers, read_manifest
 from graphlake.plans.release import publish, run_release
 from graphlake.sinks.catalog import open_tables
-from graphlake.sinks.formats import OrcFormat, PythonLinesFormat
-from graphlake.sinks.graph_files import edge_lines
+from graphlake.sinks.formats import GraphFormat, OrcFormat, PythonLinesFormat
+from graphlake.sinks.graph_files import ZSTD, edge_lines
+from graphlake.sources.graph_files import read_graph_lines
 from graphlake.sources.journal import MESSAGE_SCHEMA, TableJournal
 from graphlake.sources.tables import Archive, read_orc
 from graphlake.sql import statement
@@ -382,9 +384,85 @@ def test_a_rewritten_export_is_not_taken_for_published(spark, journal, settings,
     assert written(spark, chosen, "origin", "url") == ["url2"]
     with pytest.raises(FolderInUseError):
         publish(spark, chosen.output, public)
+    with pytest.raises(FolderInUseError):
+        run_release(journal(origins(1, 2)), chosen, public, unique_name("test"), masked)
 
 
 def test_an_export_without_persons_does_not_pass_for_one_with_them(journal, settings):
     run_export(journal(revisions(1)), settings("revision", with_persons=False))
     with pytest.raises(ValueError, match="was started with"):
         run_export(journal(revisions(1)), settings("revision"))
+
+
+def test_a_failure_while_staging_one_type_leaves_the_others_stamped(spark, frame, settings):
+    class LosesDirectories(TableJournal):
+        def read(self, bounds):
+            return super().read(bounds).where("assert_true(topic <> 'directory') IS NULL")
+
+    types = ("origin", "revision", "directory")
+    messages = [*origins(1), *revisions(1), b.message("directory", 1, b.directory(1))]
+    chosen, table = settings(*types), frame(messages, MESSAGE_SCHEMA)
+    with pytest.raises(Exception, match="directory"):
+        run_export(LosesDirectories(table), chosen)
+    stamps = {path.stem for path in Path(chosen.output, "_state", "stamps").glob("*.json")}
+    assert stamps & set(types) == {"origin", "revision"}
+    run_export(TableJournal(table), chosen)
+    assert written(spark, chosen, "directory", "id") == [digest(1)]
+
+
+def test_a_person_table_alone_stages_no_objects(journal, settings, monkeypatch):
+    sections, stage = [], export.stage
+    monkeypatch.setattr(export, "stage", lambda *given: sections.extend(given[2]) or stage(*given))
+    run_export(journal(revisions(1)), settings("revision", formats=[]))
+    assert sorted(sections) == ["person", "quarantine"]
+
+
+def test_messages_of_forty_megabytes_are_exported(spark, data_dir, settings):
+    # A digit at the start of a text field sends a message through the exact reading as well.
+    large, chosen = b64(b"m" * 30_000_000), settings("revision", "directory")
+    messages = [
+        b.message("revision", 1, b.revision(1, message=large, type="1")),
+        b.message("directory", 1, b.directory(1, raw_manifest=large)),
+    ]
+    path = f"{data_dir(journal_messages=messages)}/journal_messages.parquet"
+    run_export(TableJournal(spark.read.parquet(path)), chosen)
+    for name, column in (("revision", "message"), ("directory", "raw_manifest")):
+        table = read_orc(spark, chosen.output, EXPORT_TABLES[name])
+        assert rows(table.selectExpr(f"length({column})")) == [(30_000_000,)]
+
+
+def test_dates_that_orc_would_shift_survive_export_and_publishing(
+    spark, journal, settings, tmp_path
+):
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    dates = [
+        *(datetime(1582, 10, day, 12, tzinfo=UTC) for day in (10, 15)),
+        datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
+        *(epoch.replace(microsecond=micros) for micros in (0, 500_000)),
+    ]
+    types, messages = ("origin_visit", "origin_visit_status", "release", "revision"), []
+    for offset, date in enumerate(dates):
+        seconds = int((date.replace(microsecond=0) - epoch).total_seconds())
+        moment, visit = b.moment(seconds, date.microsecond), b.status("url", date=date.isoformat())
+        values = (visit, visit, b.release(1, date=moment), b.revision(1, date=moment))
+        messages += [b.message(t, offset, value) for t, value in zip(types, values, strict=True)]
+    chosen, public = settings(*types), str(tmp_path / "public")
+    run_export(journal(messages), chosen)
+    publish(spark, chosen.output, public)
+    for name in types:
+        found = rows(read_orc(spark, public, EXPORT_TABLES[name]).select("date"))
+        assert found == [(date,) for date in dates]
+
+
+def test_another_id_scheme_and_zstd_graph_files(spark, journal, settings, frame, caplog):
+    chosen = settings("origin", formats=[GraphFormat(ZSTD)])
+    masked = frame([(f"other:22:ori:{digest('url1')}",), (b.node("ori", "url2"),)], "line string")
+    spark.conf.set(NODE_PREFIX_SETTING, "other:22:")
+    try:
+        run_export(journal(origins(1, 2)), chosen, masked=masked)
+    finally:
+        spark.conf.unset(NODE_PREFIX_SETTING)
+    assert list(Path(chosen.output, "edges").rglob("*.zst"))
+    nodes = read_graph_lines(spark, f"{chosen.output}/edges", "nodes")
+    assert rows(nodes) == [(f"other:22:ori:{digest('url2')}",)]
+    assert "1 mask lines are no other:22: ids" in caplog.text

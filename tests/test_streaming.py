@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from graphlake.model import EXPORT_TABLES, PERSON
 from graphlake.plans.export_queries import export_journal
 from graphlake.plans.manifest import read_manifest
+from graphlake.sources.journal import MESSAGE_SCHEMA
 from graphlake.sources.tables import read_orc
 from graphlake.sql import statement
-from graphlake.streaming import queries
+from graphlake.storage.scratch import materialize
+from graphlake.streaming import export, queries, state
 from graphlake.streaming.state import KeyedTable
+from tests import builders as b
 from tests.comparing import assert_same, file_states, rows, run_sql, text_lines
 
 VIEWS = [
@@ -91,13 +94,83 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, frame, folder):
     for batch_id in (1, 2, 2):
         table.merge(frame([("new", 2), ("new", 3)], "key string, n bigint"), batch_id)
     assert rows(table.read().where("n > 1")) == [("new", 10)]
-    assert not list(Path(folder.path("totals")).glob("whole_*"))
+    assert not list(Path(folder.path("totals")).glob("folded_*"))
 
     table.merge(spark.range(5000).selectExpr("sha1(string(id)) AS key", "1L AS n"), 3)
-    assert all("whole_3" in path for path in table.read().inputFiles())
+    assert all("folded_3" in path for path in table.read().inputFiles())
     assert rows(table.read().groupBy("n").count()) == [(2, 5000), (10, 1)]
 
 
 def test_a_table_refuses_to_go_on_from_lost_state(frame, folder):
     with pytest.raises(FileNotFoundError, match="after batch 4"):
         KeyedTable(folder, "keys", ["key"]).merge(frame([("a",)], "key string"), 5)
+
+
+def test_a_small_batch_reads_only_its_buckets_and_spares_their_first_parts(
+    spark, frame, folder, monkeypatch
+):
+    monkeypatch.setattr(state, "MAX_PARTS", 2)
+    table = KeyedTable(folder, "totals", ["key"], {"n": F.sum}, buckets=8)
+    table.merge(spark.range(500).selectExpr("string(id) AS key", "1L AS n"), 0)
+    for batch_id in (1, 2):
+        table.merge(frame([("7", 1)], "key string, n bigint"), batch_id)
+    keys = materialize(frame([("7",)], "key string"))
+    found = table.lookup(keys, 3)
+    assert rows(found) == [("7", 3)]
+    read = {Path(path).parts[-3:-1] for path in set(found.inputFiles()) - set(keys.inputFiles())}
+    parts, buckets = map(set, zip(*read, strict=True))
+    assert parts == {"changes_0", "folded_2"} and len(buckets) == 1
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Adds a file of messages to a data folder and sets its mask list; returns the folder."""
+    data = tmp_path / "data"
+    arrivals = data / "journal_messages.parquet"
+    arrivals.mkdir(parents=True)
+
+    def add(messages: list[tuple], masked: tuple[str, ...] = ()) -> str:
+        lists = {"list_lines": [("masked", line) for line in masked], "visit_statuses": []}
+        for name, own in lists.items():
+            pq.write_table(b.arrow_table(own, b.ALL_TABLES[name].schema), data / f"{name}.parquet")
+        number = len(list(arrivals.iterdir()))
+        pq.write_table(b.arrow_table(messages, MESSAGE_SCHEMA), arrivals / f"{number}.parquet")
+        return str(data)
+
+    return add
+
+
+def test_a_late_lower_offset_rewrites_one_part_only(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "OBJECTS_PER_PART", 10)
+    output, table = str(tmp_path / "output"), tmp_path / "output" / "dataset" / "orc" / "origin"
+    early = [b.message("origin", n, {"url": f"url{n}"}) for n in range(10, 50)]
+    queries.stream_export_drain(spark, deliver(early), output)
+    before = file_states(table)
+    late = b.message("origin", 1, {"url": "earlier"}, key="key-20")
+    queries.stream_export_drain(spark, deliver([late]), output)
+
+    assert len({path.parent for path in before}) == 4
+    assert len({path.parent for path, _ in before.items() - file_states(table).items()}) == 1
+    urls = read_orc(spark, f"{output}/dataset", EXPORT_TABLES["origin"]).select("url")
+    assert rows(urls) == [("earlier",), *((f"url{n}",) for n in range(10, 50) if n != 20)]
+
+
+def test_what_is_masked_between_two_runs_is_gone_or_refused(spark, deliver, tmp_path):
+    messages = [
+        *(b.message("origin_visit_status", n, b.status(f"url{n}")) for n in (1, 2)),
+        *(b.message("release", n, b.release(n, author=b.person(b"P%d" % n))) for n in (1, 2)),
+    ]
+    jobs = (queries.stream_export_drain, *VIEWS[:2])
+    exported, latest, persons = outputs = [str(tmp_path / job.__name__) for job in jobs]
+    data = deliver(messages)
+    for job, output in zip(jobs, outputs, strict=True):
+        job(spark, data, output)
+
+    deliver([], masked=(b.node("ori", "url1"), b.node("rel", 1)))
+    assert queries.stream_export_drain(spark, data, exported).count() == 2
+    statuses = read_orc(spark, f"{exported}/dataset", EXPORT_TABLES["origin_visit_status"])
+    for table in (statuses, queries.stream_latest_visit_status(spark, data, latest)):
+        assert rows(table.select("origin")) == [("url2",)]
+    assert rows(read_orc(spark, f"{exported}/sensitive", PERSON).select("fullname")) == [(b"P2",)]
+    with pytest.raises(ValueError, match="mask list has changed"):
+        queries.stream_person_table(spark, data, persons)
