@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import sys
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -13,20 +15,24 @@ from graphlake.graph import queries as graph_queries
 from graphlake.journal import queries as journal_queries
 from graphlake.model import DATASET_TABLES, EXPORT_TABLES, OBJECT_TYPES, Table, tables_of
 from graphlake.plans import dataset_queries, export_queries
+from graphlake.plans.compaction import TARGET_BYTES, compact_dataset
 from graphlake.plans.export import ExportSettings, read_committed_offsets, run_export
 from graphlake.plans.graph_lists import sort_graph
+from graphlake.plans.imports import import_blobs, import_graph
 from graphlake.plans.manifest import read_manifest
 from graphlake.plans.release import publish
 from graphlake.plans.subdataset import build_subdataset, subset_tables
 from graphlake.session import build_session
 from graphlake.sinks import catalog
 from graphlake.sinks.csv import QueryError, query_to_csv
-from graphlake.sinks.formats import OrcFormat
-from graphlake.sinks.orc import merge_files
-from graphlake.sources.journal import MESSAGE_SCHEMA, KafkaJournal, TableJournal, stream_journal
+from graphlake.sinks.formats import GraphFormat, OrcFormat
+from graphlake.sinks.graph_files import GZIP, UNCOMPRESSED, ZSTD
+from graphlake.sources.blobs import read_blob_folder
+from graphlake.sources.journal import FileJournal, KafkaJournal
 from graphlake.sources.lists import read_list
 from graphlake.sources.tables import read_orc
 from graphlake.storage.output import OutputFolder
+from graphlake.storage.scratch import new_folder, unique_name
 from graphlake.streaming import queries as stream_queries
 from graphlake.streaming.export import StreamExport
 from graphlake.studies import queries as study_queries
@@ -71,32 +77,51 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replay a journal into a dataset, or continue doing so."""
     orc = OrcFormat({table: int(limit) for table, limit in options.max_rows})
+    configured = {chosen.name: chosen for chosen in (orc, GraphFormat(options.codec))}
     settings = ExportSettings(
         export_id=options.export_id,
         output=options.output,
         sensitive_output=options.sensitive_output,
         object_types=options.types,
         excluded_types=options.exclude,
-        formats=[orc if name == orc.name else name for name in options.formats],
+        formats=[configured.get(name, name) for name in options.formats],
         margin=options.margin,
         drop_review_branches=options.drop_review_branches,
-        with_data=options.blobs is not None,
+        with_data=bool(options.blobs or options.blob_folder),
     )
     masked = read_list(spark, options.masked) if options.masked else None
     blobs = spark.read.parquet(options.blobs) if options.blobs else None
-    kafka = KafkaJournal(spark, options.brokers, options.journal) if options.brokers else None
+    if options.blob_folder:
+        blobs = read_blob_folder(spark, options.blob_folder)
+    journal = FileJournal(spark, options.journal)
+    committed = read_committed_offsets(spark, options.after) if options.after else None
+    if options.brokers:
+        journal = KafkaJournal(spark, options.brokers, options.journal)
+        if options.after_group:
+            committed = journal.committed(options.after_group, settings.chosen_types)
+    elif options.after_group:
+        raise ValueError("Only a Kafka journal has consumer groups")
     if options.stream:
-        messages = kafka.stream() if kafka else stream_journal(spark, options.journal)
-        StreamExport(spark, settings, masked, blobs).drain(messages)
+        StreamExport(journal, settings, masked, blobs).drain(journal.stream())
         return
-    journal = kafka or TableJournal(spark.read.schema(MESSAGE_SCHEMA).parquet(options.journal))
-    committed = read_committed_offsets(spark, options.after) if options.after else None
     run_export(journal, settings, masked=masked, committed=committed, blobs=blobs)
 
 
 def _sort_graph(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn node and edge files into sorted lists with counts."""
-    sort_graph(spark, options.graph, OutputFolder.claim(spark, options.output, "sort-graph"))
+    output = OutputFolder.claim(spark, options.output, "sort-graph")
+    sort_graph(spark, options.graph, output, options.codec)
+
+
+def _import_graph(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load node and edge files into ORC tables."""
+    import_graph(spark, options.graph, options.output)
+
+
+def _import_blobs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack a folder of loose files into a blob table."""
+    damaged = import_blobs(spark, options.folder, options.output).where("NOT intact")
+    print(f"{damaged.count()} files do not match their names")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,29 +138,36 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the SQL in a file, and write the result as CSV."""
+    """Run the SQL in a file, or with - from standard input, and write the result as CSV."""
     if options.database:
         spark.catalog.setCurrentDatabase(options.database)
     tables = _tables_under(spark, options.dataset) if options.dataset else []
     catalog.register_views(spark, {t.name: read_orc(spark, options.dataset, t) for t in tables})
-    query_to_csv(spark, Path(options.sql_file).read_text(encoding="utf-8"), options.output)
+    sql = sys.stdin.read() if options.sql_file == "-" else Path(options.sql_file).read_text("utf-8")
+    started = time.monotonic()
+    query_to_csv(spark, sql, options.output)
+    print(f"The query took {time.monotonic() - started:.1f} s", file=sys.stderr)
 
 
 def _subdataset(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Cut the objects of an id list out of a registered dataset."""
-    known = DATASET_TABLES | EXPORT_TABLES
-    missing = catalog.missing_tables(spark, options.base_database, known.values())
+    """Cut the objects of an id list out of a dataset's folder or database."""
+    if bool(options.dataset) == bool(options.base_database):
+        raise ValueError("Name either --dataset or --base-database")
+    base, known = options.base_database or unique_name("base"), DATASET_TABLES | EXPORT_TABLES
+    if options.dataset:
+        present, location = _tables_under(spark, options.dataset), new_folder(spark, "database")
+        catalog.register_tables(spark, base, options.dataset, present, database_folder=location)
+    missing = catalog.missing_tables(spark, base, known.values())
     tables = subset_tables(table for name, table in known.items() if name not in missing)
     if not tables:
-        raise catalog.IncompleteDatabaseError(f"{options.base_database} holds no dataset")
-    build_subdataset(
-        spark, options.base_database, options.id_list, options.database, options.output, tables
-    )
+        raise catalog.IncompleteDatabaseError(f"{base} holds no dataset")
+    build_subdataset(spark, base, options.id_list, options.database, options.output, tables)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge small ORC files that have one schema."""
-    merge_files(spark, options.inputs, options.output)
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a dataset's small ORC files into files of a target size."""
+    tables = _tables_under(spark, options.dataset)
+    compact_dataset(spark, options.dataset, options.output, options.target_bytes, tables).show()
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(positional)
         return own.add_argument
 
+    codec = {"choices": (GZIP, ZSTD, UNCOMPRESSED), "default": GZIP, "help": "for graph text"}
     add = command("export", _export)
     add("journal", help="a Parquet table of messages, or with --brokers the topics' prefix")
     add("output")
@@ -192,15 +225,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--formats", type=_names, default=["orc", "edges"])
     add("--masked", help="text file of node ids to leave out")
     add("--blobs", help="Parquet table of file bytes, to be exported with the contents")
+    add("--blob-folder", help="the same as a folder of files that are named by their SHA-1")
+    add("--codec", **codec)
     add("--max-rows", type=_pair, action="append", default=[], metavar="TABLE=ROWS")
     add("--drop-review-branches", action="store_true")
     add("--after", metavar="EXPORT", help="read only what this earlier export did not")
-    add("--margin", type=float, help="with --after, start at this fraction of its offsets")
+    add("--after-group", help="with --brokers, start at this consumer group's offsets")
+    add("--margin", type=float, help="start at this fraction of the earlier offsets")
     add("--stream", action="store_true", help="add what has arrived since the last such call")
 
-    command("sort-graph", _sort_graph, "graph", "output")
+    add = command("sort-graph", _sort_graph, "graph", "output")
+    add("--codec", **codec)
+
+    command("import-graph", _import_graph, "graph", "output")
+    command("import-blobs", _import_blobs, "folder", "output")
     command("publish", _publish, "source", "destination")
-    command("subdataset", _subdataset, "base_database", "id_list", "database", "output")
+
+    add = command("subdataset", _subdataset, "id_list", "database", "output")
+    add("--dataset", help="the folder to cut from")
+    add("--base-database", help="a registered dataset to cut from instead")
 
     add = command("register", _register, "dataset", "database")
     add("--replace", action="store_true", help="declare existing tables anew")
@@ -210,8 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--dataset", help="offer this folder's tables as views")
     add("--database", help="look tables up in this database")
 
-    add = command("merge", _merge, "output")
-    add("inputs", nargs="+")
+    add = command("compact", _compact, "dataset", "output")
+    add("--target-bytes", type=int, default=TARGET_BYTES)
 
     add = command("show", _show)
     add("paths", nargs="+")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from graphlake.functions.ids import node_kind
 from graphlake.graph.links import TARGET_COLUMNS, graph_rows, link_ends, links, owners
 from graphlake.model import KIND_OF_TYPE
-from graphlake.operators.frames import local_frame
+from graphlake.operators.frames import local_frame, union_all
 from graphlake.operators.key_sets import KeySet
 from graphlake.session import run_concurrently
-from graphlake.sinks.graph_files import edge_lines, write_lines
+from graphlake.sinks.graph_files import GZIP, edge_lines, write_lines
 from graphlake.sources.graph_files import GRAPH_FOLDER, parse_edge_lines, read_graph_lines
 from graphlake.sources.tables import Archive
 from graphlake.storage import files
@@ -23,21 +23,29 @@ LABEL_LIST = "graph.labels"
 HISTORY_KINDS = ("ori", "snp", "rel", "rev")
 
 
-def write_graph_files(archive: Archive, folder: OutputFolder) -> str:
-    """Derive an export's node and edge files from the tables, and return their folder."""
+def graph_lines(archive: Archive) -> dict[tuple[str, str], DataFrame]:
+    """An export's lines as derived from the tables, by node type and ``nodes`` or ``edges``."""
     nodes, edges = owners(archive).distinct(), links(archive)
     outputs = {}
     for node_type, kind in KIND_OF_TYPE.items():
         outputs[node_type, "nodes"] = nodes.where(F.col("kind") == kind).select("node_id")
         if kind != "cnt":
             outputs[node_type, "edges"] = edge_lines(edges.where(F.col("src_kind") == kind))
+    return outputs
+
+
+def write_graph_files(archive: Archive, folder: OutputFolder) -> str:
+    """Write the :func:`graph_lines`, and return their folder."""
+    outputs = graph_lines(archive)
     run_concurrently(
         folder.spark, lambda key: write_lines(outputs[key], folder, GRAPH_FOLDER, *key), outputs
     )
     return folder.path(GRAPH_FOLDER)
 
 
-def sort_graph(spark: SparkSession, graph_folder: str, output: OutputFolder) -> DataFrame:
+def sort_graph(
+    spark: SparkSession, graph_folder: str, output: OutputFolder, codec: str = GZIP
+) -> DataFrame:
     """Turn per-type node and edge files into one edge list and sorted node and label lists.
 
     A destination counts as a node even if it has no node line. Each list gets a ``.count.txt``,
@@ -59,7 +67,7 @@ def sort_graph(spark: SparkSession, graph_folder: str, output: OutputFolder) ->
         return tallies.frame.where(F.col("list") == name).select("line").orderBy("line")
 
     lists = {EDGE_LIST: lines, NODE_LIST: sorted_list("nodes"), LABEL_LIST: sorted_list("labels")}
-    run_concurrently(spark, lambda name: write_lines(lists[name], output, name), lists)
+    run_concurrently(spark, lambda name: write_lines(lists[name], output, name, codec=codec), lists)
     statistics = _write_statistics(tallies.frame, output)
     tallies.drop()
     return local_frame(spark, statistics, "stat string, item string, n bigint")
@@ -75,10 +83,7 @@ def history_hosting_layer(archive: Archive, output: OutputFolder) -> DataFrame:
     in_layer = node_kind("node_id").isin(*HISTORY_KINDS) | F.col("src_kind").isin("rel", "rev")
     ends = link_ends(rows.where(touches_history), "src_kind")
     nodes = store(ends.where(in_layer).select("node_id").distinct())
-    layer = KeySet(nodes.frame)
-    # Few links end in the layer, so that side is checked first.
-    edges = rows.where("dst IS NOT NULL").select("src", "dst", "name", "perms")
-    edges = store(layer.keep(materialize(layer.keep(edges, F.col("dst"))), F.col("src")))
+    edges = store(_links_within(rows.where("dst IS NOT NULL"), nodes.frame))
 
     lists = {EDGE_LIST: edge_lines(edges.frame), NODE_LIST: nodes.frame.orderBy("node_id")}
     run_concurrently(output.spark, lambda name: write_lines(lists[name], output, name), lists)
@@ -87,6 +92,29 @@ def history_hosting_layer(archive: Archive, output: OutputFolder) -> DataFrame:
     return edges.frame.groupBy("src", "dst").agg(F.count("*").alias("edge_count"))
 
 
+def _links_within(edges: DataFrame, layer: DataFrame) -> DataFrame:
+    """Kinds decide most links. Only directories and contents have to be looked up in the layer."""
+    roots, contents = (KeySet(layer.where(node_kind("node_id") == kind)) for kind in ("dir", "cnt"))
+
+    def ending_within(links: DataFrame) -> DataFrame:
+        return union_all(
+            [
+                links.where(F.col("dst_kind").isin(*HISTORY_KINDS)),
+                roots.keep(links.where("dst_kind = 'dir'"), F.col("dst")),
+                contents.keep(links.where("dst_kind = 'cnt'"), F.col("dst")),
+            ]
+        )
+
+    entries = materialize(ending_within(edges.where("src_kind = 'dir'")))
+    return union_all(
+        [
+            edges.where("src_kind IN ('ori', 'rel', 'rev')"),
+            ending_within(edges.where("src_kind = 'snp'")),
+            roots.keep(entries, F.col("src")),
+        ]
+    ).select("src", "dst", "name", "perms")
+
+
 def _write_statistics(tallies: DataFrame, output: OutputFolder) -> list[tuple[str, str, int]]:
     """Collect the few dozen figures, one per kind or pair of kinds, and write them as text."""
     is_edge = F.col("list") == "edges"

@@ -15,7 +15,7 @@ from graphlake.sinks.orc import write_table
 from graphlake.sources.lists import id_fields, read_list
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import STATE_FOLDER, OutputFolder
-from graphlake.storage.scratch import materialize
+from graphlake.storage.scratch import materialize, store_result
 from graphlake.studies.popularity import popular_overall
 
 # Revisions and releases are left out unless they have a message shorter than this.
@@ -63,8 +63,8 @@ def build_teaser(
     def reached_nodes() -> DataFrame:
         urls = materialize(popular_overall(rankings, archive.visit_statuses, counts))
         write_lines(urls.orderBy("url"), folder, ORIGIN_LIST_FOLDER, codec=UNCOMPRESSED)
-        reached = reachable(archive, urls.select(origin_node("url").alias("node")))
-        return materialize(reached).orderBy("node")
+        seeds = urls.select(origin_node("url").alias("node"))
+        return store_result(archive.spark, lambda: reachable(archive, seeds)).frame.orderBy("node")
 
     nodes = KeySet(_stored_ids(folder, reached_nodes))
     _cut(archive, list(DATASET_TABLES.values()), nodes, owner_node, folder, database)

@@ -22,11 +22,13 @@ from graphlake.model import (
 from graphlake.operators.bloom import BloomFilter, worth_filtering
 from graphlake.operators.frames import local_frame, union_all
 from graphlake.operators.key_sets import KeySet
+from graphlake.plans.comparison import compare_releases
 from graphlake.sinks.orc import count_rows, write_archive, write_quarantine, write_table
 from graphlake.sources.tables import Archive
 from graphlake.storage.output import OutputFolder
-from graphlake.storage.scratch import store
+from graphlake.storage.scratch import materialize, store
 
+_PUBLISHED_TYPES = resolve_types(map(object_type_of, EXPORTED_AS.values()))
 _ARRIVAL = ("partition_id", "log_offset", "item_index")
 _MERGE_FIGURES = {
     "rows_before": "in_dataset",
@@ -43,8 +45,7 @@ def merge_journal(
     A dataset row wins over the journal's; among those, the lowest partition and offset wins.
     """
     spark, tables = archive.spark, DATASET_TABLES.values()
-    object_types = resolve_types(map(object_type_of, EXPORTED_AS.values()))
-    with stage(screen(messages, masked, object_types)) as staged:
+    with stage(screen(messages, masked, _PUBLISHED_TYPES)) as staged:
         folder.once("quarantine", lambda: write_quarantine(staged.rejects(), folder))
         counted = folder.once_each(tables, lambda table: _merge(archive, staged, table, folder))
     report = [
@@ -56,6 +57,13 @@ def merge_journal(
     return local_frame(spark, report, schema).join(written, "table_name")
 
 
+def compare_journal(archive: Archive, messages: DataFrame, masked: DataFrame | None) -> DataFrame:
+    """Compare the dataset, as the old release, with the rows that the journal would export."""
+    with stage(screen(messages, masked, _PUBLISHED_TYPES), sections=_PUBLISHED_TYPES) as staged:
+        exported = Archive(archive.spark, lambda name: _fresh_rows(staged, name))
+        return materialize(compare_releases(archive, exported))
+
+
 def apply_takedowns(archive: Archive, masked: DataFrame, folder: OutputFolder) -> DataFrame:
     """Write the dataset without the rows of masked nodes, and report what still points to them."""
     taken_down = KeySet(masked)
@@ -78,10 +86,14 @@ def apply_takedowns(archive: Archive, masked: DataFrame, folder: OutputFolder) -
     )
 
 
+def _fresh_rows(staged: Staged, table_name: str) -> DataFrame:
+    exported = EXPORT_TABLES[EXPORTED_AS[table_name]]
+    return table_rows(staged.objects(object_type_of(exported.name)), exported, _ARRIVAL)
+
+
 def _merge(archive: Archive, staged: Staged, table: Table, folder: OutputFolder) -> dict:
     """Merge one table, counting while it is written."""
-    exported = EXPORT_TABLES[EXPORTED_AS[table.name]]
-    fresh = table_rows(staged.objects(object_type_of(exported.name)), exported, _ARRIVAL)
+    fresh = _fresh_rows(staged, table.name)
     contested, settled = _split_off_settled(archive[table.name], fresh, table)
     others = [name for name in table.columns if name not in table.identity]
     # Dataset rows have no offset, and nulls sort first.

@@ -6,20 +6,22 @@ from pathlib import Path
 import pyarrow.orc
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException
 
 from graphlake.graph import queries as graph_queries
 from graphlake.model import DATASET_TABLES
 from graphlake.plans import dataset_queries
+from graphlake.plans.compaction import compact_dataset
+from graphlake.plans.comparison import compare_releases
 from graphlake.plans.graph_lists import sort_graph
+from graphlake.plans.imports import import_blobs, import_graph
 from graphlake.plans.subdataset import build_subdataset, build_teaser
 from graphlake.plans.upkeep import merge_journal
 from graphlake.sinks import catalog
 from graphlake.sinks.csv import QueryError, query_to_csv, read_csv
-from graphlake.sinks.orc import merge_files, write_table
+from graphlake.sinks.orc import write_table
 from graphlake.sources.journal import MESSAGE_SCHEMA
-from graphlake.sources.tables import Archive
-from graphlake.sql import with_definitions
+from graphlake.sources.tables import Archive, read_orc
+from graphlake.sql import statement, with_definitions
 from graphlake.storage.output import OutputFolder
 from graphlake.storage.scratch import unique_name
 from tests import builders as b
@@ -122,23 +124,97 @@ def test_a_failing_query_is_quoted(spark, tmp_path, sql):
     assert sql in str(failure.value)
 
 
-def test_merging_files_keeps_every_row_and_refuses_another_schema(spark, tmp_path):
-    schema, row = "name binary, at timestamp, offset smallint", (b"", LONG_AGO, -1)
-    inputs = [str(tmp_path / name) for name in ("one", "two")]
-    for path in inputs:
-        spark.createDataFrame(arrow_table([row, (None, None, None)], schema)).write.orc(path)
-    pyarrow.orc.write_table(arrow_table([(1,)], "name int"), tmp_path / "odd.orc")
-    before, output = file_states(tmp_path), tmp_path / "merged"
-
-    with pytest.raises(ValueError, match="odd.orc"):
-        merge_files(spark, [*inputs, str(tmp_path / "odd.orc")], str(output))
-    with pytest.raises(AnalysisException, match="already exists"):
-        merge_files(spark, inputs, inputs[0])
+@pytest.mark.parametrize("file_count", [1, 24])
+def test_several_tasks_compact_files_to_the_target_size(spark, folder, tmp_path, file_count):
+    history = spark.range(30_000, numPartitions=file_count).selectExpr(
+        "sha1(string(id DIV 2)) AS id", "sha1(string(-id DIV 2)) AS parent_id", "0 AS parent_rank"
+    )
+    write_table(history, HISTORY, folder)
+    before, output, target = file_states(folder.root), tmp_path / "compacted", 150_000
+    report = compact_dataset(spark, folder.root, str(output), target, [HISTORY])
+
+    sizes = {path.name[:10]: path.stat().st_size for path in output.rglob("*.orc")}
+    figures = (file_count, len(sizes), sum(sizes.values()), max(sizes.values()))
+    assert rows(report) == [(HISTORY.name, *figures)]
+    assert 2 < len(sizes) <= 1 + 2 * sum(sizes.values()) / target
+    assert max(sizes.values()) <= 2 * target
+    assert_same(read_orc(spark, str(output), HISTORY), history)
+    assert file_states(folder.root) == before
+
+
+def test_compaction_refuses_a_file_with_another_schema(spark, frame, folder, tmp_path):
+    write_table(frame([("a", "b", 0)], HISTORY.schema), HISTORY, folder)
+    odd = arrow_table([("a", "b", 0)], "id string, parent_id string, parent_rank bigint")
+    pyarrow.orc.write_table(odd, folder.path("orc", HISTORY.name, "stray.orc"))
+    with pytest.raises(ValueError, match="stray.orc has"):
+        compact_dataset(spark, folder.root, str(tmp_path / "compacted"), tables=[HISTORY])
+    assert not (tmp_path / "compacted").exists()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dataset_queries.subdataset_from_id_list,
+        dataset_queries.export_subdataset,
+        dataset_queries.teaser_dataset_build,
+        dataset_queries.dataset_apply_takedowns,
+    ],
+)
+def test_a_second_call_on_one_folder_changes_no_file(spark, awkward_dir, tmp_path, job):
+    first = rows(job(spark, awkward_dir, str(tmp_path)))
+    before = file_states(tmp_path)
+    assert rows(job(spark, awkward_dir, str(tmp_path))) == first
     assert file_states(tmp_path) == before
 
-    merge_files(spark, inputs, str(output))
-    assert len(list(output.glob("*.orc"))) == 1
-    assert rows(spark.read.orc(str(output))) == [(None, None, None)] * 2 + [row] * 2
+
+def test_loose_files_are_packed_whatever_their_place_or_size(spark, tmp_path):
+    # The last file is deliberately damaged.
+    blobs = {digest(""): b"", f"_a/b c/{digest('x')}": b"x", f".d/{digest('y')}": b"\xff\r\n\0"}
+    for name, data in blobs.items():
+        (tmp_path / "loose" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "loose" / name).write_bytes(data)
+    packed = import_blobs(spark, str(tmp_path / "loose"), str(tmp_path / "packed"))
+    assert rows(packed) == sorted((name[-40:], data, len(data) < 2) for name, data in blobs.items())
+
+
+def test_importing_graph_files_of_several_frames(spark, tmp_path):
+    lines = [f"{node('dir', 1)} {node('cnt', 2)}  33188"] * 2
+    (tmp_path / "in" / "directory").mkdir(parents=True)
+    for kind, own in (("edges", lines), ("nodes", [node("dir", 1)] * 2)):
+        frames = b"".join(zstandard.compress(f"{line}\n".encode()) for line in own)
+        (tmp_path / "in" / "directory" / f"0.{kind}.csv.zst").write_bytes(frames)
+    tables = import_graph(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
+    assert {name: found for name, table in tables.items() if (found := rows(table))} == {
+        "directory_entry": [("dir", digest(1), "cnt", digest(2), b"", 33188)] * 2,
+        "node": [("dir", digest(1))],
+    }
+
+
+def test_releases_are_compared_by_identity(archive):
+    same, lost = ("a", "p", 0), ("a", "q", 1)
+    old = archive(
+        revision_history=[same, same, lost, ("gone", "p", 0)],
+        revisions=[b.revision_row("a", date=LONG_AGO), b.revision_row("b")],
+    )
+    new = archive(
+        revision_history=[same, ("a", "other", 0), ("a", "r", 2)],
+        revisions=[b.revision_row("a", message=b""), b.revision_row("b")],
+    )
+    assert rows(compare_releases(old, new)) == [
+        ("revision_history", "arc:1:rev:a", 1, 1, 2, "parent_id"),
+        ("revision_history", "arc:1:rev:gone", 0, 1, 0, ""),
+        ("revisions", "arc:1:rev:a", 0, 1, 1, "date,message"),
+        ("revisions", "arc:1:rev:b", 1, 0, 0, ""),
+    ]
+
+
+def test_the_journal_is_compared_with_every_published_row(spark, awkward_dir):
+    compared = dataset_queries.dataset_release_diff(spark, awkward_dir)
+    totals = rows(compared.groupBy("table_name").sum())
+    merged = rows(run_sql(awkward_dir, statement("dataset_merge_new_objects")))
+    for (_, common, old, new), (_, before, matched, added, _) in zip(totals, merged, strict=True):
+        assert common + old == before and common <= matched
+        assert common + new >= matched + added
 
 
 def test_sorting_zstd_graph_files(spark, folder, tmp_path, as_if_large):

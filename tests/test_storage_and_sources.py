@@ -1,22 +1,25 @@
 """Scratch tables, output folders, the Kafka source's requests and the command line."""
 
+import io
 import json
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import pytest
 
 from graphlake.cli import main
-from graphlake.journal.bounds import Bounds
+from graphlake.journal.bounds import Bounds, plan_bounds
 from graphlake.session import run_concurrently
 from graphlake.sources.journal import KafkaJournal
 from graphlake.storage import files
 from graphlake.storage.output import FolderInUseError, OutputFolder
-from graphlake.storage.scratch import shared_folder, store, unique_name
+from graphlake.storage.scratch import shared_folder, store, store_result, unique_name
 from tests import builders as b
 from tests.comparing import rows, text_lines
 
+LOGGED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 KAFKA_RECORD = (
     "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 )
@@ -58,44 +61,94 @@ def test_concurrent_jobs_all_run_although_one_fails(spark):
     assert sorted(done) == [3, 6]
 
 
-def test_kafka_is_asked_for_referring_topics_first_and_then_for_exact_ranges(frame):
-    logged_at, requests = datetime(2025, 1, 1, tzinfo=UTC), []
+def test_a_job_leaves_only_its_result_in_the_shared_folder(spark):
+    paths = []
+
+    def job():
+        parts = run_concurrently(spark, lambda n: store(spark.range(n, n + 1)).frame, [0, 1])
+        paths.extend(path for part in parts for path in part.inputFiles())
+        return parts[0].union(parts[1])
+
+    assert rows(store_result(spark, job).frame) == [(0,), (1,)]
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
+class Partition(NamedTuple):
+    topic: str
+    number: int
+
+    def partition(self) -> int:
+        return self.number
+
+
+@pytest.fixture
+def kafka(spark, frame) -> SimpleNamespace:
+    """Stands in for the connector and its client. Each topic has made-up offsets 100 to 199."""
+    calls = SimpleNamespace(ends=[], loads=[])
+    consumer = SimpleNamespace(
+        partitionsFor=lambda topic: [Partition(topic, 2)],
+        beginningOffsets=lambda asked: dict.fromkeys(asked, 100),
+        endOffsets=lambda asked: calls.ends.extend(asked) or dict.fromkeys(asked, 200),
+        committed=lambda asked: {
+            each: SimpleNamespace(offset=lambda: 150) if "origin" in each.topic else None
+            for each in asked
+        },
+        close=lambda: None,
+    )
+    classes = {
+        "org.apache.kafka.clients.consumer.KafkaConsumer": lambda settings: consumer,
+        "org.apache.kafka.common.TopicPartition": Partition,
+    }
 
     def load(**options):
-        """Stands in for the Kafka connector, with one made-up record."""
-        requests.append(options)
-        return frame([("made.up.origin", 2, 7, logged_at, b"key", b"{}")], KAFKA_RECORD)
+        calls.loads.append(options)
+        return frame([("made.up.origin", 2, 107, LOGGED_AT, b"key", b"{}")], KAFKA_RECORD)
+
+    session = SimpleNamespace(
+        read=SimpleNamespace(load=load), range=spark.range, _jvm=SimpleNamespace(**classes)
+    )
+    calls.journal = KafkaJournal(session, "broker:1", "made.up")
+    return calls
+
+
+def test_kafka_bounds_are_planned_without_reading_a_message(kafka):
+    types = ["content", "origin"]
+    extents, committed = kafka.journal.extents(types), kafka.journal.committed("weekly", types)
+    bounds = plan_bounds(extents, committed, margin=0.9, object_types=types)
+    assert bounds.ranges == {"content": {2: (100, 200)}, "origin": {2: (135, 200)}}
+    assert [each.topic for each in kafka.ends] == ["made.up.origin", "made.up.content"]
+    assert not kafka.loads
 
-    journal = KafkaJournal(SimpleNamespace(read=SimpleNamespace(load=load)), "broker:1", "made.up")
-    assert rows(journal.extents(["content", "origin"])) == [("origin", 2, 7, 8)]
-    assert [request["subscribe"] for request in requests] == ["made.up.origin", "made.up.content"]
 
-    messages = journal.read(Bounds({"origin": {2: (7, 8)}, "content": {}}))
-    assert rows(messages) == [("origin", 2, 7, logged_at, "key", "{}")]
-    asked = [
-        json.loads(requests[-1][key]) for key in ("assign", "startingOffsets", "endingOffsets")
-    ]
-    assert asked == [{"made.up.origin": part} for part in ([2], {"2": 7}, {"2": 8})]
+def test_kafka_is_asked_for_exact_ranges_and_to_fail_on_loss(kafka):
+    messages = kafka.journal.read(Bounds({"origin": {2: (107, 108)}, "content": {}}))
+    assert rows(messages) == [("origin", 2, 107, LOGGED_AT, "key", "{}")]
+    (request,) = kafka.loads
+    asked = [json.loads(request[key]) for key in ("assign", "startingOffsets", "endingOffsets")]
+    assert asked == [{"made.up.origin": part} for part in ([2], {"2": 107}, {"2": 108})]
+    assert request["failOnDataLoss"] == "true"
 
 
-def test_command_line_from_export_to_subdataset(spark, data_dir, tmp_path, capsys):
+def test_command_line_from_export_to_subdataset(spark, data_dir, tmp_path, capsys, monkeypatch):
     data = data_dir(journal_messages=[b.message("origin", n, {"url": f"url{n}"}) for n in range(3)])
-    journal, base, subset = f"{data}/journal_messages.parquet", unique_name(
-        "test"
-    ), unique_name("test")
+    journal = f"{data}/journal_messages.parquet"
+    base, subset, direct = (unique_name("test") for _ in range(3))
     (tmp_path / "masked.txt").write_text(b.node("ori", "url0") + "\n")
     (tmp_path / "wanted.txt").write_text(b.node("ori", "url2") + "\n")
     (tmp_path / "count.sql").write_text("SELECT count(*) AS n, to_text(X'41FF') AS t FROM origin")
+    monkeypatch.setattr("sys.stdin", io.StringIO("SELECT 1 AS a, 2 AS b"))
 
     for command in (
         f"export {journal} @/export --export-id e --types origin --masked @/masked.txt",
         "publish @/export @/public",
-        "sort-graph @/public/edges @/sorted",
+        "sort-graph @/public/edges @/sorted --codec zstd",
         "query @/count.sql @/result --dataset @/public",
-        "merge @/merged @/public/orc/origin",
-        "show @/merged",
+        "query - @/piped",
+        "compact @/public @/compacted",
+        "show @/compacted/orc/origin",
+        f"subdataset @/wanted.txt {direct} @/direct --dataset @/public",
         f"register @/public {base} --database-folder @/database",
-        f"subdataset {base} @/wanted.txt {subset} @/subset",
+        f"subdataset @/wanted.txt {subset} @/subset --base-database {base}",
         f"run journal_key_conflicts {data} --save @/conflicts",
     ):
         main(command.replace("@", str(tmp_path)).split())
@@ -103,7 +156,9 @@ def test_command_line_from_export_to_subdataset(spark, data_dir, tmp_path, capsy
     assert (tmp_path / "sorted" / "graph.nodes.count.txt").read_text() == "2\n"
     assert text_lines(tmp_path / "result") == ["n,t", "2,A?"]
     assert "url1" in capsys.readouterr().out
-    assert rows(spark.table(f"{subset}.origin").select("url")) == [("url2",)]
+    assert text_lines(tmp_path / "piped") == ["a,b", "1,2"]
+    for database in (subset, direct):
+        assert rows(spark.table(f"{database}.origin").select("url")) == [("url2",)]
     assert Path(tmp_path, "conflicts", "_SUCCESS").exists()
 
 
