@@ -10,11 +10,11 @@ unites nearly every family of copies at a cost in line with its size. The second
 buckets that are still divided, and compares their minorities with all their members.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.llm.corpus import SPACE, WORD, freeing_shuffles, row_key, texts_of
-from graphlake.llm.minhash import MinHash, band_keys, verified_links
+from graphlake.llm.corpus import WORD, freeing_shuffles, row_key, texts_of
+from graphlake.llm.minhash import MinHash, band_keys, shared_buckets, verified_links
 from graphlake.llm.union_find import find_roots, with_roots
 from graphlake.operators.joins import lookup_join, narrow_to
 from graphlake.storage.scratch import materialize, store
@@ -53,18 +53,13 @@ def drop_repeated_lines(documents: DataFrame, minhash: MinHash = MinHash()) -> D
     )
 
 
-def _comparable(line: Column) -> Column:
-    """Single spaces are by far the most common white space, and are left alone."""
-    return F.trim(F.regexp_replace(F.lower(line), rf"{SPACE}(?:{SPACE}+|(?<! ))", " "))
-
-
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each distinct ``line`` with its ``first`` place, and an id that holds once it is stored."""
     place = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, key, position)")
     return (
-        texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-        .where(F.col("raw").rlike(WORD))
-        .groupBy(_comparable(F.col("raw")).alias("line"))
+        texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .where(F.col("line").rlike(WORD))
+        .groupBy("line")
         .agg(F.min(place).alias("first"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
@@ -72,7 +67,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _later_near_copies(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``line_id`` of every line that is not the first of its component."""
-    members = _shared_buckets(lines, minhash)
+    members = _bucket_members(lines, minhash)
     anchors = materialize(members.groupBy("line_id").agg(F.min("anchor").alias("bucket")))
     candidates = materialize(
         narrow_to(lines, anchors, ["line_id"]).join(anchors, "line_id", "semi")
@@ -91,11 +86,11 @@ def _later_near_copies(lines: DataFrame, minhash: MinHash) -> DataFrame:
     return places.join(earliest, "line_id", "anti").select("line_id")
 
 
-def _shared_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
+def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of all buckets with several, each with the bucket's least id as ``anchor``."""
     keys = store(band_keys(lines, minhash))
     entries = keys.frame.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    shared = materialize(shared_buckets(keys.frame, keys.rows * minhash.bands))
     members = materialize(
         lookup_join(materialize(narrow_to(entries, shared, ["bucket"])), shared, ["bucket"])
     )

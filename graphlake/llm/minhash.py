@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ BLOCK_LINES = 128
 # The hashes of this much text stay in the processor's cache through all permutations.
 _SIGNATURE_BLOCK_BYTES = 96 << 10
 _LINKS_AT_ONCE = 100_000
+_KEYS_PER_SLICE = 2_000_000
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _TILE = ["bucket", "low_block", "high_block"]
 
@@ -28,8 +30,9 @@ _TILE = ["bucket", "low_block", "high_block"]
 class MinHash:
     """When lines count as alike, and how hard to look for them.
 
-    A line shorter than a shingle is one shingle. With the defaults, a pair at the threshold
-    shares a bucket with probability 0.9993, and a pair at 0.85 with 0.99999.
+    Lines are lower-cased with white space collapsed, and one shorter than a shingle is one shingle.
+    With the defaults, a pair at the threshold shares a bucket with probability 0.9993, and a pair
+    at 0.85 with 0.99999.
     """
 
     shingle_length: int = 7
@@ -37,27 +40,11 @@ class MinHash:
     bands: int = 24
     rows_per_band: int = 6
 
-    def shingles(self, line: str) -> set[str]:
-        """The distinct shingles of a line."""
-        width = self.shingle_length
-        return {line[start : start + width] for start in range(max(1, len(line) - width + 1))}
-
-    def are_alike(self, left: set[str], right: set[str]) -> bool:
-        """Whether the exact Jaccard similarity of two sets of shingles reaches the threshold."""
-        if min(len(left), len(right)) / max(len(left), len(right)) < self.threshold:
-            return False
-        shared = len(left & right)
-        return shared / (len(left) + len(right) - shared) >= self.threshold
-
     def buckets(self, lines: list[str]) -> np.ndarray:
         """For each line and band, a hash of that band of its signature."""
-        width = self.shingle_length
-        padded = [line.ljust(width) for line in lines]
-        offsets = offsets_of(map(len, padded))
-        *_, hashes = window_hashes("".join(padded), width)
-        across_lines = (offsets[1:-1, None] - np.arange(1, width)).ravel()
-        hashes = scramble(np.delete(hashes, across_lines))
-        starts = offsets[:-1] - np.arange(len(lines)) * (width - 1)
+        text, is_shingle, offsets = self._laid_out(lines)
+        *_, hashes = window_hashes(text, self.shingle_length)
+        hashes, starts = scramble(hashes[is_shingle]), offsets[:-1]
 
         factors = scramble(np.arange(1, self.bands * self.rows_per_band + 1, dtype=np.uint32)) | 1
         signatures, permuted = np.empty((len(factors), len(lines)), np.uint32), hashes.copy()
@@ -68,6 +55,32 @@ class MinHash:
             keys = keys * _FOLD + row
         return keys.view(np.int64).T
 
+    def shingle_sets(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of one line after another, and the lines' offsets among them.
+
+        A shingle is given as its number in a dictionary, so different ones are never confused.
+        """
+        text, is_shingle, offsets = self._laid_out(lines)
+        width = 4 * self.shingle_length
+        windows = np.ndarray(len(is_shingle), f"V{width}", text.encode("utf-32-le"), strides=4)
+        buffers = [None, pa.py_buffer(windows[is_shingle])]
+        shingles = pa.Array.from_buffers(pa.binary(width), offsets[-1], buffers)
+        line_marks = np.arange(len(lines) + 1) << 32
+        marked = line_marks[:-1].repeat(np.diff(offsets))
+        marked |= shingles.dictionary_encode().indices.to_numpy()
+        marked.sort()
+        distinct = marked[np.append(True, marked[1:] != marked[:-1])]
+        return distinct & 0xFFFFFFFF, distinct.searchsorted(line_marks)
+
+    def _laid_out(self, lines: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+        """The lines end to end, which windows lie within a line, and each line's first of those."""
+        width = self.shingle_length
+        padded = [_comparable(line).ljust(width) for line in lines]
+        offsets = offsets_of(map(len, padded))
+        is_shingle = np.ones(offsets[-1] - width + 1, bool)
+        is_shingle[offsets[1:-1, None] - np.arange(1, width)] = False
+        return "".join(padded), is_shingle, offsets - np.arange(len(offsets)) * (width - 1)
+
 
 def band_keys(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``line_id`` of each ``line``, with its ``buckets``, one per band."""
@@ -81,19 +94,43 @@ def band_keys(lines: DataFrame, minhash: MinHash) -> DataFrame:
     return lines.select("line_id", "line").mapInArrow(sign, "line_id bigint, buckets array<bigint>")
 
 
+def shared_buckets(keys: DataFrame, key_count: int) -> DataFrame:
+    """Each ``bucket`` that occurs more than once among the ``key_count`` :func:`band_keys`.
+
+    The keys outnumber the lines many times, so they are shuffled as sorted arrays, one for each
+    slice of their range. A batch sends a key at most twice, however hot it is.
+    """
+    slices = key_count // _KEYS_PER_SLICE + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = np.sort(batch["buckets"].flatten().to_numpy())
+            ordered = np.append(ordered[:2], ordered[2:][ordered[2:] != ordered[:-2]])
+            numbers, sizes = np.unique((ordered >> 32) * slices >> 32, return_counts=True)
+            pieces = list_array(offsets_of(sizes), ordered)
+            yield pa.record_batch({"slice": numbers, "keys": pieces})
+
+    def repeated(pieces: pa.Table) -> pa.Table:
+        ordered = np.sort(pc.list_flatten(pieces["keys"]).to_numpy())
+        return pa.table({"bucket": pc.unique(ordered[1:][ordered[1:] == ordered[:-1]])})
+
+    pieces = keys.select("buckets").mapInArrow(cut, "slice bigint, keys array<bigint>")
+    return pieces.groupBy("slice").applyInArrow(repeated, "bucket bigint")
+
+
 def verified_links(members: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between the components in which a probe is like another line of its bucket.
 
     ``members`` has ``bucket``, ``line_id``, the ``root`` of its component so far and whether it
-    ``probes``. Pairs are never rows: a task compares a tile's lines, skips those that it has
-    already connected, and so emits less than one link per line.
+    ``probes``. Pairs are never rows: a task compares a tile's lines, links only those that it has
+    not yet connected, and so emits less than one link per line.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = blocks_of(batches, "line", _SIGNATURE_BLOCK_BYTES)
         rows, links = (row for block in blocks for row in block.to_pylist()), []
-        for (_, low_block, high_block), tile in groupby(rows, itemgetter(*_TILE)):
-            links += _links_in_tile(list(tile), low_block == high_block, minhash)
+        for _, tile in groupby(rows, itemgetter(*_TILE)):
+            links += _links_in_tile(list(tile), minhash)
             if len(links) >= _LINKS_AT_ONCE:
                 yield unite(*np.array(links).T)
                 links = []
@@ -104,6 +141,13 @@ def verified_links(members: DataFrame, lines: DataFrame, minhash: MinHash) -> Da
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, LINKS)
 
 
+def _comparable(line: str) -> str:
+    """Most lines have only single spaces, and are spared the cost of splitting."""
+    if any(map(line.__contains__, ("  ", "\t", "\v", "\f", "\r"))):
+        line = b" ".join(line.encode().split()).decode()
+    return line.strip(" ").lower()
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal a bucket into blocks, the probes into its first, and pair those with all blocks."""
     members = materialize(members)
@@ -122,24 +166,26 @@ def _tiles(members: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *members.columns,
-            "block",
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
         )
     )
 
 
-def _links_in_tile(
-    members: list[dict], is_one_block: bool, minhash: MinHash
-) -> Iterator[tuple[int, int]]:
-    """Each pair is compared in one tile only: that of its two blocks."""
+def _links_in_tile(members: list[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Take the exact Jaccard similarity of each probe with all lines after it at once."""
     members.sort(key=itemgetter("probes"), reverse=True)
-    shingles = [minhash.shingles(member["line"]) for member in members]
-    roots = [member["root"] for member in members]
-    for one, probe in enumerate(filter(itemgetter("probes"), members)):
-        for other in range(one + 1, len(members)):
-            own, theirs = roots[one], roots[other]
-            is_due = is_one_block or probe["block"] != members[other]["block"]
-            if own != theirs and is_due and minhash.are_alike(shingles[one], shingles[other]):
-                roots = [own if root == theirs else root for root in roots]
-                yield own, theirs
+    shingles, offsets = minhash.shingle_sets([member["line"] for member in members])
+    roots = np.array([member["root"] for member in members])
+    sizes, in_probe = np.diff(offsets), np.zeros(len(shingles), np.int32)
+    for probe in range(sum(member["probes"] for member in members[:-1])):
+        own, end = shingles[offsets[probe] : offsets[probe + 1]], offsets[probe + 1]
+        in_probe[own] = 1
+        hits, starts = in_probe.take(shingles[end:]), offsets[probe + 1 : -1] - end
+        in_probe[own] = 0
+        shared = np.add.reduceat(hits, starts, dtype=np.int32)
+        similarities = shared / (sizes[probe] + sizes[probe + 1 :] - shared)
+        for other in probe + 1 + np.flatnonzero(similarities >= minhash.threshold):
+            if roots[other] != roots[probe]:
+                yield roots[probe], roots[other]
+                roots[roots == roots[other]] = roots[probe]
