@@ -25,7 +25,7 @@ _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in
 
 def fits_filter(key_count: int) -> bool:
     """Whether a filter of this many keys would still reject most others."""
-    return key_count <= 3 * KEYS_PER_WORD * WORDS_PER_PAGE * MAX_PAGES
+    return key_count <= 6 * KEYS_PER_WORD * WORDS_PER_PAGE * MAX_PAGES
 
 
 def worth_filtering(rows: DataFrame) -> bool:
