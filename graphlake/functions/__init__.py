@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# What a total is reported as once it no longer fits 64 bits.
+MAX_BIGINT = 2**63 - 1
+
 
 def as_column(value: ColumnOrName) -> Column:
     """A column given by itself or by its name."""

@@ -57,12 +57,35 @@ def generations(archive: Archive) -> DataFrame:
     layout = follow_pointers(pointers).selectExpr(
         "node", "coalesce(payload, '') AS root", "hops AS depth"
     )
-    graph = BlockedGraph(layout, history.selectExpr("id AS src", "parent_id AS dst"))
+    edges = history.selectExpr("id AS src", "parent_id AS dst", "parent_rank")
+    graph = BlockedGraph(_by_component(layout, edges), edges.drop("parent_rank"))
     return layout.join(graph.longest_paths(), "node", "left").selectExpr(
         "node AS id", "value AS generation", "IF(value IS NULL, NULL, root) AS first_parent_root"
     )
 
 
+def _by_component(layout: DataFrame, edges: DataFrame) -> DataFrame:
+    """Unite the first-parent trees that merge each other, so that their edges stay in one block.
+
+    Depths become shares of their tree's depth. Where a component is too large for a block, lines
+    that grew side by side are then cut at about the same time.
+    """
+    merges = edges.where("parent_rank > 0")
+    sample = sample_of(merges)
+    for end in ("src", "dst"):
+        roots = layout.select("node", "root").toDF(end, f"{end}_root")
+        merges = lookup_join(merges, roots, [end], sample=sample)
+    between_trees = merges.selectExpr("src_root AS src", "dst_root AS dst").where("src <> dst")
+    components = connected_components(between_trees.distinct()).toDF("root", "component")
+    trees = layout.groupBy("root").agg(F.max("depth").alias("deepest"))
+    trees = trees.join(components, "root", "left")
+    return materialize(
+        lookup_join(layout, trees, ["root"]).selectExpr(
+            "node", "coalesce(component, root) AS root", "depth / (deepest + 1) AS depth"
+        )
+    )
+
+
 def final_targets(archive: Archive) -> DataFrame:
     """Follow each release, through releases of releases, to the object and tree that it names.
 

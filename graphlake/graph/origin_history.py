@@ -7,6 +7,8 @@ the merge. A fork thus has a few entries, however long the history behind them.
 visits found exactly the same snapshots, are traced only once.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,59 +19,40 @@ from graphlake.operators.frames import union_all
 from graphlake.operators.joins import fan_out_join, lookup_join
 from graphlake.operators.ordering import OrderedGroups
 from graphlake.sources.tables import Archive
-from graphlake.storage.scratch import materialize, store
-
-# An author is taken for a bot beyond this share of all chains, provided that they are this many.
-BOT_CHAIN_SHARE = 0.1
-BOT_MIN_CHAINS = 40
+from graphlake.storage.scratch import materialize
 
 
-class OriginHistories:
-    """The revisions that origins reach through any visit, branch, release or parent.
+class Histories:
+    """The revisions that each ``history`` reaches from its seed ``node`` or nodes."""
 
-    ``origins`` gives each ``origin`` the ``history`` key that it shares with its mirrors.
-    """
-
-    def __init__(self, archive: Archive):
-        found = archive.visit_statuses.select("origin", "snapshot").distinct()
-        self.origins = materialize(_history_keys(found))
-        seeds = lookup_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"]).select(
-            "history", node_id("snp", "snapshot").alias("node")
-        )
+    def __init__(self, archive: Archive, seeds: DataFrame):
         edges = links(archive, HISTORY_TABLES, with_aliases=False).where("dst_kind <> 'dir'")
         index = ReachIndex(edges)
         guests = materialize(_guests(index.jumps))
         reached = index.forward(seeds, materialize(_jumps_around(guests, index.jumps)))
         self._entries = _uncovered(materialize(reached.where(node_kind("chain") == "rev")), guests)
 
-        revisions = store(_placed_revisions(archive, index, guests), chains=F.count_if("is_tip"))
-        self._revisions, self._chain_count = revisions.frame, revisions.metrics["chains"]
+        self._revisions = materialize(_placed_revisions(archive, index, guests))
         self._first_commits = materialize(
             self._revisions.where("author IS NOT NULL")
             .groupBy("chain", "author")
             .agg(F.max("height").alias("first_height"))
         )
 
-    def authors(self) -> DataFrame:
-        """The distinct pairs of a ``history`` and an ``author`` in it."""
-        return self._with_authors(materialize(self._entries)).select("history", "author").distinct()
-
-    def bots(self) -> DataFrame:
-        """Each ``author`` who commits to more separate lines of history than a human could.
+    def lengths(self) -> DataFrame:
+        """The ``length`` of each ``history`` that has any: its revisions, stored or not."""
+        length = "coalesce(revision_count, 0) + missing_count AS length"
+        return self._totals.selectExpr("history", length)
 
-        Lines are counted and not origins, so the authors of a much forked project are no bots.
-        """
-        most = max(BOT_MIN_CHAINS, BOT_CHAIN_SHARE * self._chain_count)
-        spread = self._first_commits.groupBy("author").count()
-        return spread.where(F.col("count") > most).select("author")
+    @cached_property
+    def _measured_entries(self) -> DataFrame:
+        along = self._totals_along_chains()
+        return materialize(lookup_join(self._entries, along, ["chain", "height"], "left"))
 
-    def sizes(self) -> DataFrame:
-        """Each origin's stored and missing revisions, its authors and its first and last commit."""
-        entries = materialize(
-            lookup_join(self._entries, self._totals_along_chains(), ["chain", "height"], "left")
-        )
-        totals = materialize(
-            entries.groupBy("history").agg(
+    @cached_property
+    def _totals(self) -> DataFrame:
+        return materialize(
+            self._measured_entries.groupBy("history").agg(
                 F.sum("stored").alias("revision_count"),
                 # An entry without totals is a lone revision that is only pointed to.
                 F.expr("sum(coalesce(missing, 1)) AS missing_count"),
@@ -78,15 +61,6 @@ class OriginHistories:
                 F.expr("max(struct(authors, chain, height)) AS main"),
             )
         )
-        totals = totals.join(self._further_authors(entries, totals), "history", "left")
-        return lookup_join(self.origins, totals, ["history"], "left").selectExpr(
-            "origin",
-            "coalesce(revision_count, 0) AS revision_count",
-            "coalesce(missing_count, 0) AS missing_count",
-            "coalesce(main.authors, 0) + coalesce(further, 0) AS author_count",
-            "first_commit",
-            "last_commit",
-        )
 
     def _totals_along_chains(self) -> DataFrame:
         """For each height of each chain, the totals from there to the chain's oldest revision."""
@@ -112,6 +86,59 @@ class OriginHistories:
         oldest_first = OrderedGroups.of(heights, ["chain"], ["age"])
         return oldest_first.with_running(**running).rows.drop("age")
 
+
+class OriginHistories(Histories):
+    """The revisions that origins reach through any visit, branch, release or parent.
+
+    ``origins`` gives each ``origin`` the ``history`` key that it shares with its mirrors.
+    """
+
+    def __init__(self, archive: Archive):
+        found = archive.visit_statuses.select("origin", "snapshot").distinct()
+        self.origins = materialize(_history_keys(found))
+        seeds = lookup_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"]).select(
+            "history", node_id("snp", "snapshot").alias("node")
+        )
+        super().__init__(archive, seeds)
+
+    def sizes(self) -> DataFrame:
+        """Each origin's stored and missing revisions, its authors and its first and last commit."""
+        return self.summaries().drop("lineage")
+
+    def summaries(self) -> DataFrame:
+        """The :meth:`sizes` with each origin's ``lineage``: its chain that has most authors.
+
+        A project and its forks have one lineage, unless a fork has outgrown it.
+        """
+        further = self._further_authors(self._measured_entries, self._totals)
+        totals = self._totals.join(further, "history", "left")
+        return lookup_join(self.origins, totals, ["history"], "left").selectExpr(
+            "origin",
+            "coalesce(revision_count, 0) AS revision_count",
+            "coalesce(missing_count, 0) AS missing_count",
+            "coalesce(main.authors, 0) + coalesce(further, 0) AS author_count",
+            "first_commit",
+            "last_commit",
+            "IF(main.authors > 0, main.chain, NULL) AS lineage",
+        )
+
+    def lineage_ties(self) -> DataFrame:
+        """Each ``lineage`` with a ``tie`` for every chain that it reaches, and for authors.
+
+        A chain's authors are listed for only one of the lineages that reach it, and the others
+        are tied to that one through the chain. So the rows follow forks plus authors.
+        """
+        lineages = self._totals.selectExpr("history", "main.chain AS lineage")
+        reached = materialize(
+            lookup_join(self._measured_entries.where("authors > 0"), lineages, ["history"])
+            .groupBy("lineage", "chain")
+            .agg(F.min("height").alias("height"))
+        )
+        owners = reached.groupBy("chain").agg(F.expr("min(struct(height, lineage)) AS owner"))
+        authors = lookup_join(self._first_commits, owners, ["chain"])
+        authors = authors.where("owner.height <= first_height").select("owner.lineage", "author")
+        return reached.selectExpr("lineage", "binary(chain) AS tie").union(authors.distinct())
+
     def _further_authors(self, entries: DataFrame, totals: DataFrame) -> DataFrame:
         """How many authors each history has besides those of its ``main`` entry, which has most.
 
@@ -191,10 +218,10 @@ def _placed_revisions(archive: Archive, index: ReachIndex, guests: DataFrame) ->
         "author",
         "committer_date AS date",
     )
-    places = "2, chain, own_height, own_height = 0, host, host_height, false"
+    places = "2, chain, own_height, host, host_height"
     return (
         lookup_join(placed, guests, ["chain"], "left")
-        .selectExpr(f"stack({places}) AS (place, height, is_tip)", "stored", "author", "date")
+        .selectExpr(f"stack({places}) AS (place, height)", "stored", "author", "date")
         .withColumnRenamed("place", "chain")
         .where("chain IS NOT NULL")
     )

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.functions.binary import printable
-from graphlake.graph import aliases, heads, history, links, lookups, reach, statistics, trees
+from graphlake.graph import (
+    adjacency,
+    aliases,
+    heads,
+    history,
+    links,
+    lookups,
+    provenance,
+    reach,
+    statistics,
+    trees,
+)
 from graphlake.graph.origin_history import OriginHistories
 from graphlake.sinks.graph_files import write_id_list
 from graphlake.sources.lists import named_list
 from graphlake.sources.tables import Archive, read_table
 from graphlake.storage.output import OutputFolder
-from graphlake.storage.scratch import materialize
+from graphlake.storage.scratch import store_result
 
 
 def graph_edges_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +33,14 @@ def graph_node_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.node_list(Archive.from_parquet(spark, data_dir))
 
 
+def graph_adjacency_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the graph as numbered forward and backward lists; each arc with its two positions."""
+    folder = OutputFolder.for_job(spark, "adjacency", output)
+    return adjacency.write_adjacency_lists(Archive.from_parquet(spark, data_dir), folder)
+
+
 def graph_label_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge label once, numbered in byte order, with how often it is used."""
     return statistics.label_list(Archive.from_parquet(spark, data_dir))
@@ -93,7 +112,7 @@ def reachable_from_origins(
 ) -> DataFrame:
     """Every node that the list ``origins`` reaches, also written as a subdataset's id list."""
     archive, urls = Archive.from_parquet(spark, data_dir), named_list(spark, data_dir, "origins")
-    reached = materialize(reach.distances_from_origins(archive, urls))
+    reached = store_result(spark, lambda: reach.distances_from_origins(archive, urls)).frame
     write_id_list(reached.select("node_id"), OutputFolder.fresh(spark, "reachable", output))
     return reached
 
@@ -135,6 +154,21 @@ def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.families(Archive.from_parquet(spark, data_dir))
 
 
+def fork_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fork is ahead of and behind its family's first archived origin."""
+    return provenance.fork_divergence(Archive.from_parquet(spark, data_dir))
+
+
+def revision_first_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release that first shipped each commit, which tells when a fix reached users."""
+    return printable(provenance.first_releases(Archive.from_parquet(spark, data_dir)))
+
+
+def submodule_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which projects embed which: each current submodule with the origins that hold its commit."""
+    return printable(provenance.submodule_providers(Archive.from_parquet(spark, data_dir)))
+
+
 def origin_history_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits, authors and time span of each origin's whole history."""
     return OriginHistories(Archive.from_parquet(spark, data_dir)).sizes()

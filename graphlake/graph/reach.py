@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graphlake.functions.dates import utc_date
 from graphlake.functions.ids import node_id, node_kind, origin_node
+from graphlake.graph.edge_index import EdgeIndex
 from graphlake.graph.links import graph_rows, link_ends, links, origins
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.frames import union_all
@@ -105,17 +106,11 @@ def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
     """Each ``node_id`` that the listed origins reach, and its ``distance`` in links from them."""
     edges = links(archive, with_aliases=False)
     listed = KeySet(urls).keep(origins(archive), F.col("origin"))
-
-    @cache
-    def history() -> BlockedGraph:
-        roots = follow_pointers(_first_parents(edges).withColumn("payload", F.col("node")))
-        layout = roots.selectExpr("node", "coalesce(payload, '') AS root", "hops AS depth")
-        return BlockedGraph(layout, edges.where(_TO_PARENT).select("src", "dst"))
-
+    history = cache(lambda: history_blocks(edges))
     inner = materialize(
         propagate_least(
             listed.selectExpr("node", "0 AS value"),
-            materialize(edges.where(f"NOT {_TO_FILE}").select("src", "dst").distinct()),
+            EdgeIndex(edges.where(f"NOT {_TO_FILE}")),
             offer=F.col("value") + 1,
             leap=lambda frontier: history().distances_within_blocks(frontier),
         )
@@ -124,6 +119,13 @@ def distances_from_origins(archive: Archive, urls: DataFrame) -> DataFrame:
     return inner.union(held).toDF("node_id", "distance")
 
 
+def history_blocks(edges: DataFrame) -> BlockedGraph:
+    """The links to parents among the edges, cut along their first-parent trees."""
+    roots = follow_pointers(_first_parents(edges).withColumn("payload", F.col("node")))
+    layout = roots.selectExpr("node", "coalesce(payload, '') AS root", "hops AS depth")
+    return BlockedGraph(layout, edges.where(_TO_PARENT).select("src", "dst"))
+
+
 def holding_origins(archive: Archive, node_ids: DataFrame) -> DataFrame:
     """Each listed ``node_id`` with every ``origin`` from which links lead to it."""
     edges = links(archive, with_aliases=False)

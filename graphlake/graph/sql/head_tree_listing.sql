@@ -1,12 +1,3 @@
--- uses: origin_head_revisions, release_final_targets, tree_files
-WITH roots AS (
-    SELECT origin, CASE head_type
-        WHEN 'directory' THEN head_target
-        WHEN 'revision' THEN (SELECT any_value(directory) FROM revisions WHERE id = head_target)
-        WHEN 'release'
-            THEN (SELECT root_directory FROM release_final_targets WHERE id = head_target)
-    END AS root
-    FROM origin_head_revisions
-)
+-- uses: head_roots, tree_files
 SELECT origin, array_to_string(names, '2f') AS path, target AS sha1_git, perms
-FROM roots JOIN tree_files USING (root)
+FROM head_roots JOIN tree_files USING (root)

@@ -7,6 +7,7 @@ once, afterwards. Submodules are never entered.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphlake.functions import MAX_BIGINT
 from graphlake.functions.dates import EPOCH
 from graphlake.graph.heads import head_roots
 from graphlake.operators.diff import diff_versions, match_sides, sides_of
@@ -21,7 +22,10 @@ _NO_DIRECTORY = "none"
 
 
 def total_sizes(archive: Archive) -> DataFrame:
-    """The files, bytes and depth of each directory when checked out; null above a cycle."""
+    """The files, bytes and depth of each directory when checked out; null above a cycle.
+
+    Subtrees that name each other many times can give totals beyond 64 bits. Those stop at the top.
+    """
     lengths = archive.file_contents.selectExpr("sha1_git AS target", "length").distinct()
     own = (
         lookup_join(archive.directory_entries.drop("perms"), lengths, ["target"], "left")
@@ -33,7 +37,9 @@ def total_sizes(archive: Archive) -> DataFrame:
         .agg(F.count("size").alias("file_count"), F.expr("try_sum(nvl(size, 0)) AS total_bytes"))
     )
     subtrees = _entries(archive, "dir").drop("perms").distinct()
-    return roll_up(own, subtrees).withColumnRenamed("node", "directory_id")
+    totals = roll_up(own, subtrees).withColumnRenamed("node", "directory_id")
+    ceiling = F.when(F.col("depth").isNotNull(), MAX_BIGINT)
+    return totals.withColumns({n: F.coalesce(n, ceiling) for n in ("file_count", "total_bytes")})
 
 
 def first_appearances(archive: Archive) -> DataFrame:
@@ -52,10 +58,11 @@ def first_appearances(archive: Archive) -> DataFrame:
     )
 
 
-def list_trees(archive: Archive, roots: DataFrame) -> DataFrame:
+def list_trees(archive: Archive, roots: DataFrame, entry_type: str = "file") -> DataFrame:
     """Each row of ``roots`` with every file below its ``root``: ``path``, ``sha1_git``, ``perms``.
 
     A tree that many rows share is walked once. A directory is not entered again from below itself.
+    With the entry type ``rev``, submodules are listed instead of files.
     """
 
     def descend(walks: DataFrame, subtrees: EdgeTable) -> DataFrame:
@@ -73,7 +80,7 @@ def list_trees(archive: Archive, roots: DataFrame) -> DataFrame:
     subtrees = materialize(_entries(archive, "dir").drop("perms").distinct())
     walks = unfold(tops, subtrees, descend).drop("trail")
     folders = materialize(fan_out_join(roots, walks, ["root"]))
-    files = narrow_to(_entries(archive, "file"), walks, ["src"])
+    files = narrow_to(_entries(archive, entry_type), walks, ["src"])
     used = lookup_join(files, walks.select("src").distinct(), ["src"], "semi")
     return fan_out_join(folders, materialize(used.distinct()), ["src"]).selectExpr(
         *roots.columns, "concat(prefix, name) AS path", "dst AS sha1_git", "perms"

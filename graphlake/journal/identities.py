@@ -2,7 +2,8 @@
 
 A full name is usually ``Name <address>``. Two spellings are linked if they share
 
-- a personal address;
+- a personal address, if each has no full name or one that the address resembles;
+- a personal address and two words of their names;
 - a name of several words and the part of a personal address before the ``@``;
 - both name and address, whatever these are; or
 - a name of several words that is not also found with someone else's personal address.
@@ -23,9 +24,6 @@ from graphlake.operators.joins import lookup_join
 from graphlake.storage.output import OutputFolder
 from graphlake.storage.scratch import materialize, store
 
-# An address that goes with more different names than this belongs to a team or a tool.
-MAX_NAMES_PER_ADDRESS = 3
-
 # Mailboxes and domains that tools fill in, and names that tutorials suggest.
 ROLE_MAILBOXES = "no-?reply|do-?not-?reply|nobody|none|unknown|root|admin|user|git|info|you"
 PLACEHOLDER_DOMAINS = r"[^.]*|.*\.(invalid|local|localdomain|lan|\(none\))|example\.(com|org|net)"
@@ -89,29 +87,30 @@ def _parse(persons: DataFrame) -> DataFrame:
 
 def _links(spellings: DataFrame) -> DataFrame:
     """Edges from each spelling to the digests of its keys."""
-    shared = (
-        spellings.groupBy("own_address")
-        .agg((F.count_distinct("full_name") > MAX_NAMES_PER_ADDRESS).alias("is_shared"))
-        .where("is_shared")
-    )
-    spellings = (
-        lookup_join(spellings.drop("fullname"), shared, ["own_address"], "left")
-        .withColumn("own_address", F.expr("IF(is_shared, NULL, own_address)"))
-        .withColumn("mailbox", F.substring_index("own_address", "@", 1))
+    spellings = spellings.drop("fullname").withColumns(
+        {"mailbox": F.substring_index("own_address", "@", 1), "words": F.split("full_name", " ")}
     )
     namesakes = (
         spellings.groupBy("full_name")
         .agg((F.min("mailbox") != F.max("mailbox")).alias("has_namesake"))
         .where("has_namesake")
     )
+    holds_word = "exists(words, word -> length(word) > 2 AND contains(mailbox, word))"
+    are_initials = "sort_array(split(mailbox, '')) = transform(words, word -> left(word, 1))"
+    # The words are sorted, and the last is paired with the first, so a middle name does no harm.
+    word_pairs = (
+        "transform(coalesce(words, array()), (word, i) -> concat('words ', own_address, ' ',"
+        " concat_ws(' ', sort_array(array(word, words[(i + 1) % size(words)])))))"
+    )
     keys = (
-        "concat('address ', own_address)",
+        f"IF(words IS NULL OR {holds_word} OR {are_initials}, 'address ' || own_address, NULL)",
         "concat('mailbox ', mailbox, ' ', full_name)",
         "concat('spelling ', nullif(concat(name, '<', address), '<'))",
         "concat('name ', IF(has_namesake, NULL, full_name))",
     )
     return (
         lookup_join(spellings, namesakes, ["full_name"], "left")
-        .selectExpr("node AS src", f"explode(array_compact(array({', '.join(keys)}))) AS key")
+        .selectExpr("node AS src", f"concat(array({', '.join(keys)}), {word_pairs}) AS keys")
+        .selectExpr("src", "explode(array_compact(keys)) AS key")
         .select("src", F.sha1("key").alias("dst"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlake.functions.binary import printable
-from graphlake.journal import audits, bounds, identities, persons
+from graphlake.journal import audits, bounds, identities, mask_lists, persons
 from graphlake.model import OBJECT_TYPES
 from graphlake.operators.frames import local_frame
 from graphlake.session import run_concurrently
@@ -76,6 +76,16 @@ def journal_reference_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mask_list_audit(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+    """Which lines of the list ``masked`` are no exact node ids, and what each hides or fails to."""
+    return mask_lists.audit_mask_list(
+        named_list(spark, data_dir, "masked"),
+        Archive.from_parquet(spark, data_dir),
+        read_table(spark, data_dir, "journal_messages"),
+        prefix,
+    )
+
+
 def reidentify_revision_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For privileged users: the full names behind each published revision's pseudonyms, as hex."""
     revisions = read_table(spark, data_dir, "revisions")

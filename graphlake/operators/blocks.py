@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphlake.operators.frames import union_all
 from graphlake.operators.joins import lookup_join
 from graphlake.storage.scratch import materialize, read_together, store
 
@@ -25,10 +26,10 @@ class BlockedGraph:
     """A directed graph with each edge stored in the block of its source."""
 
     def __init__(self, layout: DataFrame, edges: DataFrame):
-        """Cut the graph along a spanning forest.
+        """Cut the graph into groups of nodes that belong together.
 
-        ``layout`` gives every ``node`` the ``root`` of its tree and its ``depth`` in it; ``edges``
-        has ``src`` and ``dst``. Small trees stay whole, and large ones are cut by depth.
+        ``layout`` gives every ``node`` the ``root`` of its group and its ``depth`` in it; ``edges``
+        has ``src`` and ``dst``. Small groups stay whole, and large ones are cut by depth.
         """
         spark = layout.sparkSession
         trees = store(layout.groupBy("root").count(), nodes=F.sum("count"))
@@ -46,10 +47,10 @@ class BlockedGraph:
             lookup_join(edges.distinct(), self._blocks.toDF("src", "block"), ["src"])
         )
 
-    def distances_within_blocks(self, starts: DataFrame) -> DataFrame:
+    def distances_within_blocks(self, starts: DataFrame, edge_length: int = 1) -> DataFrame:
         """Extend the distances in ``starts`` (``node``, ``value``) as far as their blocks go."""
         entries = materialize(starts.join(self._blocks, "node"))
-        return self._walk(entries, entries, _nearest)
+        return self._walk(entries, entries, lambda edges, own: _nearest(edges, own, edge_length))
 
     def longest_paths(self) -> DataFrame:
         """For each ``node``, as ``value``, the number of nodes on the longest path from it.
@@ -64,24 +65,26 @@ class BlockedGraph:
         awaited = store(awaited.distinct().join(self._blocks, ["block", "node"], "anti"))
         while deliveries[-1].rows:
             delivered = read_together(deliveries)
-            solved.append(store(self._walk(deliveries[-1].frame, delivered, _farthest)))
+            latest = deliveries[-1].frame.withColumn("is_new", F.lit(True))
+            inputs = union_all([latest, read_together(deliveries[:-1])]) if solved[1:] else latest
+            solved.append(store(self._walk(latest, inputs, _farthest)))
             if not awaited.rows:
                 break
             missing = awaited.frame.join(delivered, ["block", "node"], "anti")
             deliveries.append(store(missing.join(solved[-1].frame, "node")))
-        return read_together(solved).distinct()
+        return read_together(solved)
 
     def _walk(self, changed: DataFrame, inputs: DataFrame, walk) -> DataFrame:
         """Run ``walk`` on the edges and inputs of each block that occurs in ``changed``."""
         # One integer per block, of which there is one per task.
         blocks = F.broadcast(changed.select("block").distinct())
         edges = self._edges.join(blocks, "block", "semi").toDF("edge_block", "src", "dst")
-        inputs = inputs.join(blocks, "block", "semi").select("block", "node", "value")
+        inputs = inputs.join(blocks, "block", "semi")
         pairs = edges.groupBy("edge_block").cogroup(inputs.groupBy("block"))
         return pairs.applyInArrow(walk, _VALUES)
 
 
-def _nearest(edges: pa.Table, starts: pa.Table) -> pa.Table:
+def _nearest(edges: pa.Table, starts: pa.Table, edge_length: int) -> pa.Table:
     """Shortest distances in one block, from nodes that already have a distance."""
     successors = defaultdict(list)
     for src, dst in _pairs(edges, "src", "dst"):
@@ -93,25 +96,31 @@ def _nearest(edges: pa.Table, starts: pa.Table) -> pa.Table:
         if node not in distances:
             distances[node] = distance
             for successor in successors[node]:
-                heapq.heappush(queue, (distance + 1, successor))
+                heapq.heappush(queue, (distance + edge_length, successor))
     return _values_table(distances)
 
 
 def _farthest(edges: pa.Table, known: pa.Table) -> pa.Table:
-    """Longest paths for the nodes of one block whose successors are all known or in the block."""
+    """Longest paths for the nodes of one block that waited only for its newly known values."""
     predecessors, waiting, longest = defaultdict(list), defaultdict(int), defaultdict(int)
     for src, dst in _pairs(edges, "src", "dst"):
         predecessors[dst].append(src)
         waiting[src] += 1
-    ready = list(_pairs(known, "node", "value"))
-    while ready:
-        node, length = ready.pop()
-        for predecessor in predecessors[node]:
-            longest[predecessor] = max(longest[predecessor], length + 1)
-            waiting[predecessor] -= 1
-            if not waiting[predecessor]:
-                ready.append((predecessor, longest[predecessor]))
-    return _values_table({node: length for node, length in longest.items() if not waiting[node]})
+
+    def release(values: pa.Table) -> dict[str, int]:
+        ready, solved = list(_pairs(values, "node", "value")), {}
+        while ready:
+            node, length = ready.pop()
+            for predecessor in predecessors[node]:
+                longest[predecessor] = max(longest[predecessor], length + 1)
+                waiting[predecessor] -= 1
+                if not waiting[predecessor]:
+                    solved[predecessor] = longest[predecessor]
+                    ready.append((predecessor, longest[predecessor]))
+        return solved
+
+    release(known.filter(known["is_new"].is_null()))
+    return _values_table(release(known.filter(known["is_new"].is_valid())))
 
 
 def _pairs(table: pa.Table, first: str, second: str) -> zip:

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 from graphlake.storage.scratch import materialize
 
 
-def refine_clusters(
-    points: DataFrame, max_iterations: int = 20, min_gain: float = 0.005
-) -> DataFrame:
+def refine_clusters(points: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Improve the ``cluster`` of each ``point`` (an array of doubles) by Lloyd's iterations.
 
-    No iteration raises the sum of squared distances; they stop once it falls by less than the
-    fraction ``min_gain``. Only the centres are collected.
+    No iteration raises the sum of squared distances; they have converged once it falls by less
+    than the fraction ``tolerance``. Only the centres are collected.
     """
     stored = assigned = materialize(points)
     cost_before = float("inf")
-    for _ in range(max_iterations):
+    while True:
         centres, cost = _centres_and_cost(assigned)
-        if not centres or cost >= cost_before * (1 - min_gain):
-            break
+        if not centres or cost >= cost_before * (1 - tolerance):
+            return assigned
         cost_before = cost
         distances = F.expr(
             f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre ->"
@@ -30,7 +28,6 @@ def refine_clusters(
         )
         nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
         assigned = stored.withColumn("cluster", nearest)
-    return assigned
 
 
 def _centres_and_cost(assigned: DataFrame) -> tuple[list[list[float]], float]:

@@ -5,28 +5,34 @@ do not affect each other, so all of them can move to their best community at onc
 done, each community merges with the neighbour that it fits best, and the nodes move again.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.joins import lookup_join, sample_of
+from graphlake.operators.joins import HotKeys, lookup_join, sample_of
 from graphlake.operators.pointers import follow_pointers
 from graphlake.storage.scratch import Stored, materialize, store
 
+# Weights are whole multiples of one part in this many, so that their sums are exact in any order.
+_UNIT = 1 << 24
+
 
-def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def bipartite_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The ``community`` of each ``member``, from distinct edges between a ``member`` and a ``tie``.
 
-    Merging goes on while it raises the modularity by at least ``min_gain``. The result does not
-    depend on partitioning or chance.
+    A tie shares one unit of weight among its edges, so one that reaches everywhere binds nobody.
+    Moving and merging go on until they raise the modularity by less than ``tolerance``. The result
+    does not depend on partitioning or chance.
     """
-    graph = _Graph(edges)
+    graph = _Graph(edges, tolerance)
     members, ties = graph.settle(graph.singletons())
-    while graph.edge_count:
+    while members.rows:
         merged_members, merged_ties = graph.settle(graph.merge(members.frame, ties.frame))
-        gain = (merged_members.metrics["surplus"] - members.metrics["surplus"]) / graph.edge_count
+        gain = graph.modularity(merged_members) - graph.modularity(members)
         if gain > 0:
             members, ties = merged_members, merged_ties
-        if gain < min_gain:
+        if gain < tolerance:
             break
     return members.frame.select("member", "community")
 
@@ -34,14 +40,22 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
 class _Graph:
     """The edges with the degrees of their ends. A *placement* gives one side's communities."""
 
-    def __init__(self, edges: DataFrame):
-        plain = store(edges.select("member", "tie"))
-        self.edge_count = plain.rows
-        edges = plain.frame
-        for side in ("member", "tie"):
-            degrees = plain.frame.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            edges = lookup_join(edges, degrees, [side], sample=sample_of(plain.frame))
-        self._edges = materialize(edges)
+    def __init__(self, edges: DataFrame, tolerance: float):
+        plain = materialize(edges.select("member", "tie"))
+        self._hot = {side: HotKeys(sample_of(plain), [side]) for side in ("member", "tie")}
+        weight = F.ceil(_UNIT / F.count("*"))
+        ties = plain.groupBy("tie").agg(
+            weight.alias("weight"), (weight * F.count("*")).alias("tie_degree")
+        )
+        weighted = store(self._hot["tie"].join(plain, ties), weight=F.sum("weight"))
+        members = weighted.frame.groupBy("member").agg(F.sum("weight").alias("member_degree"))
+        self._edges = materialize(self._hot["member"].join(weighted.frame, members))
+        self._weight, self._tolerance = weighted.metrics["weight"] or 1, tolerance
+        weighted.drop()
+
+    def modularity(self, placement: Stored) -> float:
+        """The modularity after the move that gave this placement."""
+        return (placement.metrics["surplus"] or 0) / self._weight
 
     def singletons(self) -> DataFrame:
         """The placement with each member in a community of its own."""
@@ -49,21 +63,26 @@ class _Graph:
         return self._edges.selectExpr(*columns).distinct()
 
     def settle(self, members: DataFrame) -> tuple[Stored, Stored]:
-        """Move the ties to where the members are, and then the members to where the ties are."""
-        ties = self._move("tie", "member", members)
-        return self._move("member", "tie", ties.frame), ties
+        """Move the ties to where the members are and the members to the ties, until they rest."""
+        before = -math.inf
+        while True:
+            ties = self._move("tie", "member", members)
+            moved = self._move("member", "tie", ties.frame)
+            if self.modularity(moved) - before < self._tolerance:
+                return moved, ties
+            members, before = moved.frame, self.modularity(moved)
 
     def merge(self, members: DataFrame, ties: DataFrame) -> DataFrame:
         """The members' placement after each community has joined its best neighbour, if any."""
-        ends, sample = self._edges, sample_of(self._edges)
+        ends = self._edges
         for side, placement, name in (("member", members, "a"), ("tie", ties, "b")):
             homes = placement.select(side, F.col("community").alias(name))
-            ends = lookup_join(ends, homes, [side], sample=sample)
+            ends = self._hot[side].join(ends, homes)
         between = materialize(
             ends.where("a <> b")
-            .selectExpr("stack(2, a, b, b, a) AS (node, next)")
+            .selectExpr("stack(2, a, b, b, a) AS (node, next)", "weight")
             .groupBy("node", "next")
-            .count()
+            .agg(F.sum("weight").alias("weight"))
         )
         sizes = (
             members.selectExpr("community", "degree AS of_members", "0 AS of_ties")
@@ -75,9 +94,9 @@ class _Graph:
         for end in ("node", "next"):
             of_end = sizes.toDF(end, f"{end}_members", f"{end}_ties")
             between = lookup_join(between, of_end, [end], sample=sample)
-        by_chance = F.expr("node_members * next_ties + node_ties * next_members") / self.edge_count
+        by_chance = F.expr("node_members * next_ties + node_ties * next_members") / self._weight
         choices = materialize(
-            between.withColumn("surplus", F.col("count") - by_chance)
+            between.withColumn("surplus", F.col("weight") - by_chance)
             .where("surplus > 0")
             .groupBy("node")
             .agg(F.expr("max(struct(surplus, next)).next AS next"))
@@ -87,21 +106,21 @@ class _Graph:
             "node", "IF(back = node AND node < next, NULL, next) AS next", "node AS payload"
         )
         mergers = follow_pointers(pointers).selectExpr("node AS community", "payload AS merged")
-        return lookup_join(members, mergers, ["community"], "left").selectExpr(
-            "member", "coalesce(merged, community) AS community", "degree"
-        )
+        merged = lookup_join(members, mergers, ["community"], "left")
+        return materialize(merged.withColumn("community", F.coalesce("merged", "community")))
 
     def _move(self, side: str, other_side: str, others: DataFrame) -> Stored:
         """Place each node where it has the greatest surplus of edges over what chance gives."""
         sizes = others.groupBy("community").agg(F.expr("double(sum(degree)) AS size"))
         pulls = (
-            lookup_join(self._edges, others.select(other_side, "community"), [other_side])
+            self._hot[other_side]
+            .join(self._edges, others.select(other_side, "community"))
             .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-            .count()
+            .agg(F.sum("weight").alias("weight"))
         )
-        surplus = F.col("count") - F.col("degree") * F.col("size") / max(self.edge_count, 1)
+        surplus = F.col("weight") - F.col("degree") * F.col("size") / self._weight
         placement = (
-            lookup_join(pulls, sizes, ["community"])
+            lookup_join(pulls, sizes, ["community"], sample=sample_of(others))
             .groupBy(side, "degree")
             .agg(F.max(F.struct(surplus.alias("surplus"), "community")).alias("best"))
             .select(side, "degree", "best.*")

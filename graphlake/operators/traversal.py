@@ -16,13 +16,11 @@ PROPAGATION_STEPS_PER_PASS = 5
 UNFOLDING_STEPS_PER_PASS = 3
 # Most searches end within this many passes, and are spared the cost of preparing to leap.
 PASSES_BEFORE_LEAPING = 10
-# A search is in its tail once this many nodes are known for each one that is still open.
-TAIL_RATIO = 20
 
 
 def propagate_least(
     seeds: DataFrame,
-    edges: DataFrame,
+    edges: DataFrame | EdgeTable,
     offer: Column,
     passable: Column | None = None,
     leap: Callable[[DataFrame], DataFrame] | None = None,
@@ -37,7 +35,7 @@ def propagate_least(
 
     Only nodes whose value improved are expanded and stored again, so cycles do no harm.
     """
-    table = EdgeTable(edges)
+    table = edges if isinstance(edges, EdgeTable) else EdgeTable(edges)
     search = _Search(seeds, table, offer, passable)
     passes = [search.record(search.start)]
     while open_rows := passes[-1].metrics["open"]:
@@ -49,7 +47,8 @@ def propagate_least(
         if open_rows <= SMALL_FRONTIER_ROWS and table.is_small:
             for _ in range(PROPAGATION_STEPS_PER_PASS - 1):
                 offers = search.step_on(offers)
-        elif _is_tail(passes):
+        elif sum(stored.rows for stored in passes) > SMALL_FRONTIER_ROWS:
+            # Only the known values of the nodes with an offer are shuffled.
             offers = materialize(search.least(offers))
             known = narrow_to(known, offers, search.keys)
         passes.append(search.record(search.improvements(offers, known)))
@@ -120,9 +119,3 @@ class _Search:
 
     def record(self, rows: DataFrame) -> Stored:
         return store(rows, open=F.count_if(self.is_open))
-
-
-def _is_tail(passes: list[Stored]) -> bool:
-    """Whether so few nodes are open that looking theirs up beats shuffling all known values."""
-    known_rows = sum(stored.rows for stored in passes)
-    return known_rows > TAIL_RATIO * max(passes[-1].metrics["open"], SMALL_FRONTIER_ROWS)

@@ -13,27 +13,20 @@ from graphlake.storage.scratch import materialize
 def communities(archive: Archive) -> DataFrame:
     """Each origin's ``community``, named after its least URL, and its ``contributor_count``.
 
-    An origin's contributors are the authors in its whole history, except bots. Mirrors stay
-    together, and an origin that shares no contributor is a community of its own.
+    An origin's contributors are all authors in its whole history. The more projects an author
+    commits to, the less each of those ties weighs, so bots do not glue ecosystems together. A
+    project stays with its forks and mirrors, and one that shares nobody is a community of its own.
     """
     histories = OriginHistories(archive)
-    contributors = materialize(
-        lookup_join(histories.authors(), histories.bots(), ["author"], "anti")
-    )
-    shared = contributors.groupBy("author").count().where("count > 1").select("author")
-    ties = lookup_join(contributors, shared, ["author"], "semi")
-    found = bipartite_communities(ties.selectExpr("history AS member", "author AS tie"))
-    placed = (
-        contributors.groupBy("history")
-        .count()
-        .join(found.toDF("history", "found"), "history", "left")
-        .selectExpr("history", "count", "coalesce(found, history) AS found")
-    )
+    ties = materialize(histories.lineage_ties().toDF("member", "tie"))
+    shared = ties.groupBy("tie").count().where("count > 1").select("tie")
+    found = bipartite_communities(lookup_join(ties, shared, ["tie"], "semi"))
+    origins = materialize(histories.summaries())
     members = materialize(
-        lookup_join(histories.origins, placed, ["history"], "left").selectExpr(
+        lookup_join(origins, found.toDF("lineage", "found"), ["lineage"], "left").selectExpr(
             "origin",
-            "coalesce(found, unhex(sha2(origin, 256))) AS found",
-            "coalesce(count, 0) AS contributor_count",
+            "coalesce(found, lineage, sha2(origin, 256)) AS found",
+            "author_count AS contributor_count",
         )
     )
     named = members.groupBy("found").agg(

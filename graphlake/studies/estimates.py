@@ -11,15 +11,18 @@ from graphlake.functions.dates import utc_date
 from graphlake.graph.links import graph_rows, links
 from graphlake.model import KINDS
 from graphlake.operators.frames import local_frame
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.key_sets import KeySet
 from graphlake.sources.tables import Archive
-from graphlake.storage.scratch import materialize, store
+from graphlake.storage.scratch import store
 from graphlake.studies.commits import DATASET_END, credibly_dated
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6 %.
 LOG_BUCKETS = 15
 # The tasks' sketches are merged in this many lanes first, so that no task has to merge them all.
 MERGE_LANES = 256
+# A frequent-items sketch is off by at most this many times the rows per tracked item.
+FREQUENCY_ERROR = 3.5
+TRACKED_NAMES = 40_000
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 PERMILLES = (100, 250, 500, 900, 990, 999)
@@ -42,26 +45,34 @@ def graph_size(archive: Archive) -> DataFrame:
     return totals.agg(F.sum("estimate").alias("estimate"))
 
 
-def top_names(entries: DataFrame, count: int = 100) -> DataFrame:
+def top_names(entries: DataFrame, count: int = 100, tracked: int = TRACKED_NAMES) -> DataFrame:
     """The entry names with most distinct targets.
 
-    A name has no more targets than rows, and rows are cheap to count. So sketches are made for
-    the names with most rows first, and then only for names that have the rows to beat those.
+    A name has no more targets than rows. So a frequent-items sketch finds the names with most rows,
+    and targets are counted for those, and then for any rival that has the rows to beat them. Rows
+    are counted exactly only if names are so even that the sketch may have missed a rival.
     """
     entries = entries.select("name", "target")
 
     def estimate(names: DataFrame) -> DataFrame:
-        named = lookup_join(entries, names.select("name"), ["name"], "semi")
+        named = KeySet(names.select("name")).keep(entries, F.col("name"))
         sketches = _distinct_sketches(named, "name", "target")
         return sketches.select("name", F.hll_sketch_estimate("sketch").alias("target_estimate"))
 
     def best(estimates: DataFrame) -> DataFrame:
         return estimates.orderBy(F.desc("target_estimate"), "name").limit(count)
 
-    row_counts = materialize(entries.groupBy("name").count())
-    favourites = row_counts.orderBy(F.desc("count"), "name").limit(4 * count)
+    frequent = _frequent_items(entries.select(F.hex("name")), tracked, tracked)
+    frequent = store(frequent.withColumn("name", F.unhex("item")), total=F.max("total"))
+    favourites = frequent.frame.orderBy(F.desc("count"), "name").limit(4 * count)
     leaders = store(best(estimate(favourites)), last=F.min("target_estimate"))
-    rivals = row_counts.where(F.col("count") > (leaders.metrics["last"] or 0))
+
+    to_beat = leaders.metrics["last"] if leaders.rows == count else 0
+    error = (frequent.metrics["total"] or 0) * FREQUENCY_ERROR // tracked
+    if frequent.rows and error <= to_beat:
+        rivals = frequent.frame.where(F.col("count") > to_beat)
+    else:
+        rivals = entries.groupBy("name").count().where(F.col("count") > to_beat)
     rivals = store(rivals.join(favourites, "name", "anti"))
     winners = best(leaders.frame.union(estimate(rivals.frame))) if rivals.rows else leaders.frame
     return winners.select(to_hex("name").alias("name_hex"), "target_estimate")
@@ -108,17 +119,21 @@ def most_linked_nodes(archive: Archive, share: float = 0.001) -> DataFrame:
     The frequent-items sketch is sized so that its counts are off by less than a quarter of the
     share, and the cut is made at three quarters.
     """
-    tracked, reported = int(16 / share), int(2 / share)
-    # With a key, even a constant one, an empty graph gives no sketch instead of an unreadable one.
+    frequent = _frequent_items(links(archive).select("dst"), int(16 / share), int(2 / share))
+    heavy = frequent.where(F.col("count") > 0.75 * share * F.col("total"))
+    return heavy.selectExpr("item AS node_id", "count AS edge_estimate")
+
+
+def _frequent_items(values: DataFrame, tracked: int, reported: int) -> DataFrame:
+    """Each frequent text ``item``, an upper bound of its ``count``, and the ``total`` of rows."""
+    # With a key, even a constant one, no rows give no sketch instead of an unreadable one.
     sketches = _merge_in_lanes(
-        links(archive).withColumn("graph", F.lit("all")),
-        key="graph",
-        build=[f"approx_top_k_accumulate(dst, {tracked}) AS sketch", "count(*) AS edges"],
-        merge=[f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(edges) AS edges"],
+        values.toDF("value").withColumn("all", F.lit(True)),
+        key="all",
+        build=[f"approx_top_k_accumulate(value, {tracked}) AS sketch", "count(*) AS total"],
+        merge=[f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"],
     )
-    frequent = sketches.selectExpr("edges", f"inline(approx_top_k_estimate(sketch, {reported}))")
-    heavy = frequent.where(F.col("count") > 0.75 * share * F.col("edges"))
-    return heavy.selectExpr("item AS node_id", "count AS edge_estimate")
+    return sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
 
 
 def _distinct_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphlake.functions import MAX_BIGINT
 from graphlake.functions.binary import to_hex, to_text
 from graphlake.functions.text import file_extension
 from graphlake.operators.joins import lookup_join, sample_of
@@ -26,10 +27,11 @@ def extension_sizes(archive: Archive) -> DataFrame:
     files = entries.select(file_extension("name").alias("extension"), "sha1_git").distinct()
     sample = sample_of(entries)
     sized = lookup_join(files, _lengths(archive).distinct(), ["sha1_git"], "left", sample)
+    ceiling = F.when(F.count("length") > 0, MAX_BIGINT)
     return sized.groupBy("extension").agg(
         F.count("*").alias("file_count"),
         F.count("length").alias("sized_count"),
-        F.try_sum("length").alias("total_bytes"),
+        F.coalesce(F.try_sum("length"), ceiling).alias("total_bytes"),
         F.avg("length").alias("mean_bytes"),
         F.max("length").alias("max_bytes"),
     )

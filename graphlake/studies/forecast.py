@@ -13,9 +13,8 @@ from graphlake.studies.visits import visit_sequences
 
 TRAINING_END = datetime(2023, 1, 1, tzinfo=UTC)
 VISIT_TYPES = ("git", "hg", "svn", "tar")
-# Features are kept to this precision. Equal examples then merge into one weighted row, so the
-# optimiser's many passes read a small table however many visits there are.
-FEATURE_STEP = 0.25
+# The loss is strictly convex, so the optimiser stops by its tolerance and needs no other limit.
+UNLIMITED_ITERATIONS = 2**31 - 1
 
 
 def change_forecast(visit_statuses: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -60,14 +59,13 @@ def _features() -> Column:
         log_days("last_change"),
         *(F.col("type").eqNullSafe(name).cast("double") for name in VISIT_TYPES),
     ]
-    return F.transform(F.array(*features), lambda x: F.rint(x / FEATURE_STEP) * FEATURE_STEP)
+    return F.array(*features)
 
 
 def _fit(training: DataFrame) -> Column:
     """The trained model's log-odds, as an expression over ``features``."""
-    features = F.col("features")
-    merged = training.groupBy(features, F.col("changed").cast("double").alias("label")).count()
-    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
-    model = regression.fit(merged.withColumn("features", array_to_vector(features)))
+    features, label = F.col("features"), F.col("changed").cast("double").alias("label")
+    regression = LogisticRegression(regParam=0.01, maxIter=UNLIMITED_ITERATIONS, tol=1e-4)
+    model = regression.fit(training.select(array_to_vector(features).alias("features"), label))
     weights = model.coefficients.toArray().tolist()
     return model.intercept + sum(features[index] * weight for index, weight in enumerate(weights))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlake.functions.binary import printable
+from graphlake.graph.trees import head_files
 from graphlake.sources.tables import Archive, read_table
 from graphlake.studies import (
     commits,
@@ -11,6 +12,7 @@ from graphlake.studies import (
     files,
     forecast,
     integrity,
+    languages,
     popularity,
     visits,
 )
@@ -73,6 +75,12 @@ def popular_origin_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.popular_by_language(rankings, read_table(spark, data_dir, "visit_statuses"))
 
 
+def origin_language_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each origin that the forge has not tagged, learnt from file paths."""
+    paths = head_files(Archive.from_parquet(spark, data_dir))
+    return languages.predict_languages(paths, read_table(spark, data_dir, "origin_rankings"))
+
+
 def origin_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origins grouped into ecosystems by the contributors that they share."""
     return ecosystems.communities(Archive.from_parquet(spark, data_dir))

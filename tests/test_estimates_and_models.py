@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -59,11 +60,12 @@ def test_top_names(spark, data):
     assert best_left_out <= 1.11 * min(truth[name] for name in found) + 4
 
 
-def test_a_name_with_few_rows_but_many_targets_is_not_overlooked(frame):
+@pytest.mark.parametrize("tracked", [4, 1000])
+def test_a_name_with_few_rows_but_many_targets_is_not_overlooked(frame, tracked):
     copies = [(b"copy%d" % name, "same") for name in range(10) for _ in range(50)]
     varied = [(b"v", f"target{n}") for n in range(20)]
     entries = frame(copies + varied, "name binary, target string")
-    assert rows(estimates.top_names(entries, count=1)) == [(b"v".hex(), 20)]
+    assert rows(estimates.top_names(entries, 1, tracked)) == [(b"v".hex(), 20)]
 
 
 def test_length_quantiles(spark, data):
@@ -211,6 +213,8 @@ HUMANS = [
     ],
     [b"Kim Tallow <kim1@one.example>", b"kim <kim1@one.example>"],
     [b"Kim Tallow <ktallow@three.example>"],
+    [b"%s Wren <wren@seven.example>" % name for name in (b"Alexandra", b"Alex", b"A.", b"Sasha")],
+    [b"Noor Vale <x42@eight.example>", b"Noor Q. Vale <x42@eight.example>"],
     [b"Ola Birch <root@localhost>", b"ola birch"],
     [b"Uma Fenn <root@localhost>"],
     [b"Ivo Marsh <noreply@hub.example>"],
@@ -259,16 +263,41 @@ def test_communities_follow_contributors_but_not_bots(archive):
     for url in (f"{group}{number:02}" for group in "abc" for number in range(15)):
         add_origin(url, url, ["bot", *(f"{url[0]}-dev{n}" for n in chance.sample(range(8), 3))])
     add_origin("a-mirror", "a00", [])
-    add_origin("only-bot", "only-bot", ["bot"])
+    add_origin("own-author", "own-author", ["loner"])
     add_origin("empty-one", "empty", [])
     add_origin("empty-two", "empty", [])
 
     found = rows(communities(archive(**tables)))
     assert {(origin[0], *rest) for origin, *rest in found} == {
-        ("a", "a-mirror", 16, 3),
-        ("b", "b00", 15, 3),
-        ("c", "c00", 15, 3),
-        ("o", "only-bot", 1, 0),
+        ("a", "a-mirror", 16, 4),
+        ("b", "b00", 15, 4),
+        ("c", "c00", 15, 4),
+        ("o", "own-author", 1, 1),
         ("e", "empty-one", 1, 0),
         ("e", "empty-two", 1, 0),
     }
+
+
+def test_languages_are_predicted_about_as_well_as_by_the_commonest_extension(spark, data_root):
+    data, extensions = str(data_root / "sf0.1"), defaultdict(Counter)
+    for origin, path, *_ in exact(data, statement("head_tree_listing")):
+        found = re.search(rb"[^/]\.([A-Za-z0-9]+)\Z", bytes.fromhex(path))
+        extensions[origin][found[1].lower() if found else b""] += 1
+    tagged = exact(data, "SELECT DISTINCT url, lang, site FROM origin_rankings WHERE lang NOT NULL")
+    training = {(url, lang) for url, lang, site in tagged if site == "hub" and url in extensions}
+
+    def commonest(counts: Counter):
+        return min(counts, key=lambda item: (-counts[item], item))
+
+    def by_rule(origin: str) -> str:
+        own = commonest(extensions[origin])
+        alike = [tag for url, tag in training if commonest(extensions[url]) == own]
+        return commonest(Counter(alike or [tag for _, tag in training]))
+
+    predicted = rows(queries.origin_language_prediction(spark, data))
+    untagged = sorted(extensions.keys() - dict(training).keys())
+    assert [row[:2] for row in predicted] == [(url, extensions[url].total()) for url in untagged]
+    tags = {row[:2] for row in tagged}
+    held_out = [(url, lang) for url, _, lang in predicted if url in dict(tags)]
+    accuracy = np.mean([pair in tags for pair in held_out])
+    assert accuracy >= np.mean([(url, by_rule(url)) in tags for url, _ in held_out]) - 0.02 > 0.5

@@ -7,9 +7,10 @@ import pytest
 
 from graphlake.cli import ready_queries
 from graphlake.graph import lookups, queries
+from graphlake.graph.edge_index import EdgeIndex
 from graphlake.graph.links import links
 from graphlake.graph.origin_history import OriginHistories
-from graphlake.operators import traversal
+from graphlake.operators import blocks, traversal
 from graphlake.sinks.orc import write_archive
 from graphlake.sources.tables import Archive, read_table
 from graphlake.sql import statement
@@ -29,11 +30,17 @@ def plan_of(result) -> str:
     [
         "branch_alias_resolution",
         "branch_changes_between_visits",
+        "content_first_appearance",
         "dataset_merge_new_objects",
+        "export_directories",
+        "export_revisions",
         "graph_dangling_nodes",
         "graph_node_list",
+        "head_tree_listing",
+        "history_hosting_graph",
         "lookup_predecessors",
         "origin_snapshot_periods",
+        "reachable_from_origins",
         "reidentify_revision_persons",
         "revisions_with_parents",
     ],
@@ -89,6 +96,33 @@ def test_forks_do_not_repeat_the_history_that_they_share(spark, data_dir):
     histories = OriginHistories(Archive.from_parquet(spark, data))
     assert_same(histories.sizes(), run_sql(data, statement("origin_history_sizes")))
     assert histories._entries.count() <= 2 * 30
+    # Every one of the 30 forks has all 50 authors.
+    assert 50 <= histories.lineage_ties().count() <= 2 * (30 + 50)
+
+
+def test_two_lines_that_keep_merging_each_other_are_numbered_in_one_walk(
+    spark, data_dir, monkeypatch
+):
+    commits = [(line, n) for line in (0, 1) for n in range(2000)]
+    history = [
+        (digest((line, n)), digest((line ^ rank, n - 1)), rank)
+        for line, n in commits
+        for rank in (0, 1)
+    ]
+    data = data_dir(revisions=[revision_row(digest(c)) for c in commits], revision_history=history)
+    walks, walk = [], blocks.BlockedGraph._walk
+    monkeypatch.setattr(blocks.BlockedGraph, "_walk", lambda *a: walks.append(a) or walk(*a))
+    expected = sorted((digest((line, n)), n + 1, digest((line, 0))) for line, n in commits)
+    assert rows(queries.revision_generations(spark, data)) == expected
+    assert len(walks) == 1
+
+
+def test_a_frontier_reads_only_its_own_ranges_of_the_edges(frame, as_if_large):
+    edges = [(node(kind, n), node(kind, n + 1)) for kind in ("rev", "dir") for n in range(200)]
+    index = EdgeIndex(frame(edges, "src string, dst string"))
+    near = index.near(frame([(node("rev", 7),)], "src string"))
+    assert rows(near) == [(node("rev", 7), node("rev", 8))]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(src", plan_of(near))
 
 
 def test_a_short_list_reaches_the_orc_scans(spark, awkward_dir, folder, frame):
