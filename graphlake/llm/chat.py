@@ -11,7 +11,6 @@ others are users who keep their names; only the assistant's words and its end of
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame

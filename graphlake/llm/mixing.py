@@ -8,7 +8,6 @@ what these leave undecided is pooled into fewer blocks, until one is left to lan
 
 from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

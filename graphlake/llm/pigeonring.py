@@ -124,7 +124,7 @@ def _entries_of_small_buckets(
         crowded = store(
             entries.groupBy(*_BUCKET)
             .agg(varying.alias("varying"), F.count("*").alias("n"))
-            .where((F.col("n") > max_bucket_size) & (F.bit_count("varying") >= ring.segments))
+            .where((F.col("n") > max_bucket_size) & (F.bit_count("varying") > ring.max_distance))
         )
         if not crowded.rows:
             yield entries
