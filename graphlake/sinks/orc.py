@@ -10,7 +10,6 @@ from graphlake import __version__
 from graphlake.functions.binary import to_base64
 from graphlake.model import DATASET_TABLES, PERSON, Table
 from graphlake.operators.frames import local_frame, union_all
-from graphlake.session import run_concurrently
 from graphlake.sources.tables import ORC_FOLDER, Archive, list_files
 from graphlake.storage import files
 from graphlake.storage.exact_dates import EXACT_DATES_FOLDER, has_fragile_date, side_rows
