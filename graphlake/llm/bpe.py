@@ -116,6 +116,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = Fa
     ``with_decoded`` adds ``decoded``, the bytes that the ids spell, in the same pass. Every input
     row gives one row, also if it is repeated or its id is null. A null or empty text has no
     tokens, and bytes that are not UTF-8 count as U+FFFD.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

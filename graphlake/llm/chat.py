@@ -51,6 +51,7 @@ def rotate_perspectives(
 
     Turns are ordered by number, nulls last, and ties by speaker and text. Repeated rows count
     once. A null text is empty, a null speaker is ``unknown``, and null ids form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
         F.concat_ws("", "conv_id").alias("dialogue"),

@@ -25,6 +25,7 @@ def exact_duplicate_groups(documents: DataFrame, counters: int = COUNTERS) -> Da
 
     Of equal texts the largest id stays; a null id stays only if the group has no other. Repeated
     rows each count towards the group's size and get the same verdict.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     digests, winners = _digests_and_winners(documents, counters)
     heavy = digests.join(F.broadcast(winners), "digest")

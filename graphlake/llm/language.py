@@ -93,6 +93,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every input row gives one row, also if it is repeated or its id is null. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     predicted = texts_of(documents).select("doc_id", _prediction(model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

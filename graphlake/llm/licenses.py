@@ -101,6 +101,7 @@ def scan_licenses(
     ``family``, its ``probability``, the ``similarity`` to the nearest template and whether that
     has ``confirmed`` it. ``licenses`` are the confirmed families in order. ``license`` is the most
     probable of them, the last in order if they tie, or else ``unknown``, as for a null text.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def finding(paragraph: Column, number: Column) -> Column:

@@ -62,6 +62,7 @@ def plan_mix(
     source; the excess goes to the others by weight. Every input row gives ``doc_id``, ``size`` in
     words, ``source_size``, the source's ``target``, the words ``taken``, ``copies`` and ``source``.
     A null source is a source of its own, a null text has size 0, and repeated rows are each drawn.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _plan(documents, weights, share, max_epochs, seed).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
@@ -75,7 +76,10 @@ def mix(
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row as many times as :func:`plan_mix` takes it. The copies keep its ``doc_id``."""
+    """Each row as many times as :func:`plan_mix` takes it. The copies keep its ``doc_id``.
+
+    Of rows that agree in id, text and source, any one stands for all.
+    """
     planned = _plan(documents, weights, share, max_epochs, seed).where("copies > 0")
     copies = materialize(planned.groupBy("stratum", "key").agg(F.sum("copies").alias("copies")))
     rows = documents.select(

@@ -104,6 +104,7 @@ def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     too few or too repetitive words. Of the cleaning: ``clean_text``, ``removed_by`` (the rule of
     each removed line) and ``lost_share`` of the characters. A document is ``kept`` unless it fails
     the base or loses more than the rules allow; one exactly at a limit stays.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def judged(line: Column) -> Column:

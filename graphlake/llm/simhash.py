@@ -53,6 +53,7 @@ def near_duplicate_groups(
     Every input row, repeated or not, gives ``doc_id``, its ``fingerprint`` in 16 hex digits,
     ``component_id`` (the group's least id, null only if it has none) and ``component_size`` in
     rows. Null, empty and blank texts share the fingerprint zero and so form one group.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _grouped(documents, shingle_words, max_distance).select(
         "doc_id",
