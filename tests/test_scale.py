@@ -30,7 +30,6 @@ def plan_of(result) -> str:
     [
         "branch_alias_resolution",
         "branch_changes_between_visits",
-        "content_first_appearance",
         "dataset_merge_new_objects",
         "export_directories",
         "export_revisions",
