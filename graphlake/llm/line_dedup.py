@@ -19,6 +19,9 @@ from graphlake.llm.union_find import find_roots, with_roots
 from graphlake.operators.joins import lookup_join, narrow_to
 from graphlake.storage.scratch import materialize, store
 
+# Room for the generated ids of sixteen million partitions.
+_ID_BITS = 57
+
 
 def drop_repeated_lines(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each document's ``doc_id``, remaining ``text``, ``n_lines`` before and ``n_removed``.
@@ -54,14 +57,19 @@ def drop_repeated_lines(documents: DataFrame, minhash: MinHash = MinHash()) -> D
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct ``line`` with its ``first`` place, and an id that holds once it is stored."""
+    """Each distinct ``line`` with its ``first`` place, and an id that holds once it is stored.
+
+    The more often a line is repeated, the lower its id. That makes it the anchor of its buckets,
+    and it is the likeliest original, which its variants resemble more than each other.
+    """
+    lead = F.shiftleft(F.floor(F.log2(F.count("*"))), _ID_BITS)
     place = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, key, position)")
     return (
         texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .where(F.col("line").rlike(WORD))
         .groupBy("line")
-        .agg(F.min(place).alias("first"))
-        .withColumn("line_id", F.monotonically_increasing_id())
+        .agg(F.min(place).alias("first"), lead.alias("lead"))
+        .select("line", "first", (F.monotonically_increasing_id() - F.col("lead")).alias("line_id"))
     )
 
 
