@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from graphlake.llm.corpus import WORD, freeing_shuffles, row_key, texts_of
 from graphlake.llm.minhash import MinHash, band_keys, shared_buckets, verified_links
 from graphlake.llm.union_find import find_roots, with_roots
+from graphlake.operators.frames import union_all
 from graphlake.operators.joins import lookup_join, narrow_to
 from graphlake.storage.scratch import materialize, store
 
@@ -114,9 +115,24 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("majority"), F.count("*").alias("components"))
-        .where("components > 1")
+        .agg(F.expr("min(struct(-count, root)).root AS majority"), F.sum("count").alias("size"))
+        .where(F.count("*") > 1)
     )
-    return lookup_join(members, majorities, ["bucket"]).selectExpr(
-        "line_id", "bucket", "root <> majority AS probes", "root"
+    divided = _pooled(materialize(lookup_join(members, majorities, ["bucket"])))
+    return divided.selectExpr("line_id", "bucket", "root <> majority AS probes", "root")
+
+
+def _pooled(divided: DataFrame) -> DataFrame:
+    """Pool the buckets that have one ``majority``, since a family meets again in every band.
+
+    Buckets stay apart where their pool would need many more comparisons than they do.
+    """
+    pools = materialize(
+        divided.groupBy("majority", "line_id", "root").agg(F.sum("size").alias("met"))
     )
+    pooled_cost = "count_if(root <> majority) * double(count(*))"
+    own_cost = "sum(IF(root <> majority, double(met), 0))"
+    costs = pools.groupBy("majority").agg(F.expr(f"{pooled_cost} > 2 * {own_cost} AS is_wasteful"))
+    apart = materialize(costs.where("is_wasteful"))
+    pooled = lookup_join(pools, apart, ["majority"], "anti").withColumn("bucket", F.col("majority"))
+    return union_all([pooled, lookup_join(divided, apart, ["majority"], "semi")])
