@@ -40,15 +40,14 @@ def propagate_least(
     passes = [search.record(search.start)]
     while open_rows := passes[-1].metrics["open"]:
         frontier = passes[-1].frame.where(search.is_open).drop("sent")
-        is_small = open_rows <= SMALL_FRONTIER_ROWS and table.is_small
-        if is_small and search.keys == ["node"]:
-            # Such a search has no more nodes than the broadcast has edges, so it needs no shuffle.
-            frontier = frontier.coalesce(1)
         offers = search.step(frontier)
         if leap is not None and len(passes) > PASSES_BEFORE_LEAPING:
             offers = union_all([offers, leap(frontier)])
         known = read_together(passes)
-        if is_small:
+        if open_rows <= SMALL_FRONTIER_ROWS and table.is_small:
+            if search.keys == ["node"]:
+                # A step makes no more offers than the broadcast has edges, and needs no shuffle.
+                offers = offers.coalesce(1)
             for _ in range(PROPAGATION_STEPS_PER_PASS - 1):
                 offers = search.step_on(offers)
         elif sum(stored.rows for stored in passes) > SMALL_FRONTIER_ROWS:
