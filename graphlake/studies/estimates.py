@@ -56,7 +56,8 @@ def top_names(entries: DataFrame, count: int = 100, tracked: int = TRACKED_NAMES
 
     def estimate(names: DataFrame) -> DataFrame:
         named = KeySet(names.select("name")).keep(entries, F.col("name"))
-        sketches = _distinct_sketches(named, "name", "target")
+        hashed = named.withColumn("target", F.xxhash64("target"))
+        sketches = _distinct_sketches(hashed, "name", "target")
         return sketches.select("name", F.hll_sketch_estimate("sketch").alias("target_estimate"))
 
     def best(estimates: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def top_names(entries: DataFrame, count: int = 100, tracked: int = TRACKED_NAMES
 
     frequent = _frequent_items(entries.select(F.hex("name")), tracked, tracked)
     frequent = store(frequent.withColumn("name", F.unhex("item")), total=F.max("total"))
-    favourites = frequent.frame.orderBy(F.desc("count"), "name").limit(4 * count)
+    # Few more than are wanted, since Spark sorts the rows once a task has over 128 sketches.
+    favourites = frequent.frame.orderBy(F.desc("count"), "name").limit(count + count // 4)
     leaders = store(best(estimate(favourites)), last=F.min("target_estimate"))
 
     to_beat = leaders.metrics["last"] if leaders.rows == count else 0
