@@ -4,6 +4,8 @@ Everything is an expression over one row, so the job is a single scan in the JVM
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ SYMBOL = r"[#*$%&|<>]"
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts, and what may close after them.
 SENTENCE_MARK = "[.!?…。！？؟।]"
 CLOSERS = r"""["'”’»)\]\s]*"""
-EMPHASIS = r"[!?][!?]+"
+EMPHASIS_MARKS = "!?"
+EMPHASIS = f"[{EMPHASIS_MARKS}]{{2,}}"
 STUTTER = r"(?<!\S)(\S++)(?= \1(?!\S))"
-MENU_SEPARATOR = r"[|>»›·•](?<= .)(?= )"
+MENU_MARKS = "|>»›·•"
+MENU_SEPARATOR = f"[{MENU_MARKS}](?<= .)(?= )"
 # Whole lines that are a site's controls.
 MENU_LABELS = (
     "home",
@@ -71,8 +75,9 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
-    def is_broken_up_by(pattern: str) -> Column:
-        return bind(
+    def is_broken_up_by(marks: str, pattern: str) -> Column:
+        """Few lines have any of the marks, and looking for those is cheaper than the pattern."""
+        return reduce(or_, map(line.contains, marks)) & bind(
             count(pattern),
             lambda breaks: (breaks > 1) & (count(WORD) < rules.min_words_per_break * (breaks + 1)),
         )
@@ -86,11 +91,11 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         is_cluttered = count(SYMBOL) * 100.0 > length * float(rules.max_symbol_percent)
         return (
             F.when(~line.rlike(WORD), None)
-            .when(is_label | is_broken_up_by(MENU_SEPARATOR), "navigation")
+            .when(is_label | is_broken_up_by(MENU_MARKS, MENU_SEPARATOR), "navigation")
             .when((length <= rules.boilerplate_length) & has_stock_phrase, "boilerplate")
             .when(is_filler, "boilerplate")
             .when(is_fragment | ~line.rlike(SENTENCE_MARK), "punctuation")
-            .when(is_cluttered | is_broken_up_by(EMPHASIS), "punctuation")
+            .when(is_cluttered | is_broken_up_by(EMPHASIS_MARKS, EMPHASIS), "punctuation")
         )
 
     return bind(F.length(line), judge)
@@ -171,7 +176,10 @@ def _repeated_words(all_words: Column) -> Column:
 
         return F.aggregate(F.transform(found, added), F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(F.get(all_words, start + (at - 1)) for at in range(REPEAT_WINDOW)))
+
+    hashes = F.transform(starts, window_hash)
     entries = F.transform(
         starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
     )
