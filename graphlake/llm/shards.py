@@ -153,7 +153,9 @@ def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
             substring(tokens, int({begin}) * {width} + 1, int({end} - {begin}) * {width}) AS tokens
         )
     )"""
-    return placed.select("doc_id", F.inline(F.expr(pieces))).withColumn("slot", slot_of("sequence"))
+    # Passing the slot through a generator keeps a filter on it from starting a second worker.
+    slot = F.explode(F.array(slot_of("sequence")))
+    return placed.select("doc_id", F.inline(F.expr(pieces))).withColumn("slot", slot)
 
 
 def _write_wave(
