@@ -139,10 +139,15 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the SQL in a file, or with - from standard input, and write the result as CSV."""
+    views = {}
     if options.database:
         spark.catalog.setCurrentDatabase(options.database)
-    tables = _tables_under(spark, options.dataset) if options.dataset else []
-    catalog.register_views(spark, {t.name: read_orc(spark, options.dataset, t) for t in tables})
+        dated = [table for table in _tables_in(spark, options.database) if table.timestamps]
+        views |= catalog.open_tables(spark, options.database, dated)
+    if options.dataset:
+        tables = _tables_under(spark, options.dataset)
+        views |= {table.name: read_orc(spark, options.dataset, table) for table in tables}
+    catalog.register_views(spark, views)
     sql = sys.stdin.read() if options.sql_file == "-" else Path(options.sql_file).read_text("utf-8")
     started = time.monotonic()
     query_to_csv(spark, sql, options.output)
@@ -153,12 +158,11 @@ def _subdataset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cut the objects of an id list out of a dataset's folder or database."""
     if bool(options.dataset) == bool(options.base_database):
         raise ValueError("Name either --dataset or --base-database")
-    base, known = options.base_database or unique_name("base"), DATASET_TABLES | EXPORT_TABLES
+    base = options.base_database or unique_name("base")
     if options.dataset:
         present, location = _tables_under(spark, options.dataset), new_folder(spark, "database")
         catalog.register_tables(spark, base, options.dataset, present, database_folder=location)
-    missing = catalog.missing_tables(spark, base, known.values())
-    tables = subset_tables(table for name, table in known.items() if name not in missing)
+    tables = subset_tables(_tables_in(spark, base))
     if not tables:
         raise catalog.IncompleteDatabaseError(f"{base} holds no dataset")
     build_subdataset(spark, base, options.id_list, options.database, options.output, tables)
@@ -185,6 +189,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _tables_in(spark: SparkSession, database: str) -> list[Table]:
+    known = DATASET_TABLES | EXPORT_TABLES
+    missing = catalog.missing_tables(spark, database, known.values())
+    return [table for name, table in known.items() if name not in missing]
+
+
 def _tables_under(spark: SparkSession, root: str) -> list[Table]:
     """An export's tables as its manifest lists them, or else the seven of a dataset."""
     manifest = read_manifest(spark, root)

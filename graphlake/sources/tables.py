@@ -20,7 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_orc(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """The table under ``<root>/orc/<table>``, with every date as it was written."""
-    stored = scan_orc(spark, root, table)
+    return with_exact_dates(scan_orc(spark, root, table), root, table)
+
+
+def with_exact_dates(stored: DataFrame, root: str, table: Table) -> DataFrame:
+    """Put right the dates that ORC shifted in ``stored``, the rows of a table under ``root``."""
+    spark = stored.sparkSession
     side_path = files.join(root, exact_dates.EXACT_DATES_FOLDER, table.name)
     if not table.timestamps or not files.exists(spark, side_path):
         return stored

@@ -325,3 +325,26 @@ def test_merging_prefers_the_dataset_and_adds_nothing_twice(
     assert rows(merge_journal(published, messages, None, folder)) == report
     again = OutputFolder.fresh(spark, "again", str(tmp_path / "again"))
     assert rows(merge_journal(merged, messages, None, again).select("rows_added")) == [(0,)] * 7
+
+
+def test_dates_that_orc_would_shift_survive_the_catalog_and_a_subdataset(spark, frame, tmp_path):
+    dates = [
+        datetime(1582, 10, 10, 12, tzinfo=UTC),
+        LONG_AGO,
+        datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
+        datetime(1970, 1, 1, 0, 0, 0, 500_000, UTC),
+    ]
+    given = [{"id": digest(n), "message": b"", "date": date} for n, date in enumerate(dates)]
+    releases = frame([tuple(map(row.get, RELEASES.columns)) for row in given], RELEASES.schema)
+    dataset = OutputFolder.claim(spark, str(tmp_path / "the whole dataset"), "test")
+    write_table(releases, RELEASES, dataset)
+    base, subset, id_list = unique_name("base"), unique_name("subset"), tmp_path / "ids.txt"
+    catalog.register_tables(
+        spark, base, dataset.root, [RELEASES], database_folder=str(tmp_path / "database")
+    )
+    id_list.write_text("".join(f"{node('rel', n)}\n" for n in (0, 2)))
+    build_subdataset(spark, base, str(id_list), subset, str(tmp_path / "subset"), [RELEASES])
+
+    for database, expected in ((base, dates), (subset, dates[::2])):
+        found = catalog.open_tables(spark, database, [RELEASES])[RELEASES.name]
+        assert rows(found.select("date")) == [(date,) for date in expected]
