@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import sys
-import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -149,9 +148,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         views |= {table.name: read_orc(spark, options.dataset, table) for table in tables}
     catalog.register_views(spark, views)
     sql = sys.stdin.read() if options.sql_file == "-" else Path(options.sql_file).read_text("utf-8")
-    started = time.monotonic()
     query_to_csv(spark, sql, options.output)
-    print(f"The query took {time.monotonic() - started:.1f} s", file=sys.stderr)
 
 
 def _subdataset(spark: SparkSession, options: argparse.Namespace) -> None:

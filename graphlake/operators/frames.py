@@ -45,6 +45,19 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that ``frame`` scans, each once and unpruned. Runs no job."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    plans = [plan, *items(plan.subqueriesAll())]
+    leaves = (leaf for each in plans for leaf in items(each.collectLeaves()))
+    tables = {leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"}
+    return sum(table.sizeInBytes() for table in tables)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is under the size up to which the session broadcasts a join's side."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

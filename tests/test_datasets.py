@@ -1,5 +1,6 @@
 """Jobs on published datasets: the catalog, CSV, graph lists, subdatasets, merging and upkeep."""
 
+import io
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.orc
 import pytest
 import zstandard
 
+from graphlake import cli
 from graphlake.graph import queries as graph_queries
 from graphlake.model import DATASET_TABLES
 from graphlake.plans import dataset_queries
@@ -348,3 +350,25 @@ def test_dates_that_orc_would_shift_survive_the_catalog_and_a_subdataset(spark,
     for database, expected in ((base, dates), (subset, dates[::2])):
         found = catalog.open_tables(spark, database, [RELEASES])[RELEASES.name]
         assert rows(found.select("date")) == [(date,) for date in expected]
+
+
+def test_a_query_on_a_database_has_exact_dates_and_reports_its_input(
+    spark, frame, folder, tmp_path, monkeypatch, caplog
+):
+    release = {"id": digest(0), "date": datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)}
+    releases = frame([tuple(map(release.get, RELEASES.columns))], RELEASES.schema)
+    write_table(releases, RELEASES, folder)
+    write_table(frame([("child", "parent", 0)], HISTORY.schema), HISTORY, folder)
+    session, database, output = spark.newSession(), unique_name("base"), tmp_path / "result"
+    catalog.register_tables(
+        session, database, folder.root, [RELEASES, HISTORY], database_folder=str(tmp_path / "db")
+    )
+    sql = "SELECT date, (SELECT max(id) FROM revision_history) AS last FROM releases"
+    monkeypatch.setattr("sys.stdin", io.StringIO(sql))
+    monkeypatch.setattr(cli, "build_session", lambda *_: session)
+    cli.main(["query", "-", str(output), "--database", database])
+
+    lines = {line for part in output.glob("*.csv") for line in part.read_text().splitlines()}
+    assert lines == {"date,last", "1969-12-31T23:59:59.500000Z,child"}
+    size = sum(part.stat().st_size for part in (tmp_path / "output").rglob("part-*"))
+    assert f"over tables of {size} bytes" in caplog.text
