@@ -44,8 +44,8 @@ def drop_repeated_lines(documents: DataFrame, minhash: MinHash = MinHash()) -> D
     numbered = F.transform("lines", lambda line, position: F.when(~line.rlike(WORD), position))
     staying = F.concat(F.array_compact(numbered), F.coalesce("surviving", F.array()))
     return (
-        texts.join(survivors, "key", "left")
-        .dropDuplicates(["key"])
+        texts.dropDuplicates(["key"])
+        .join(survivors, "key", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("staying", F.sort_array(staying))
         .selectExpr(
