@@ -1,6 +1,6 @@
 """MinHash banding over character shingles, and the exact comparison of a bucket's lines."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -20,6 +20,7 @@ from graphlake.storage.scratch import materialize
 BLOCK_LINES = 128
 # The hashes of this much text stay in the processor's cache through all permutations.
 _SIGNATURE_BLOCK_BYTES = 96 << 10
+_BUNDLE_CHARACTERS = 16_000
 _LINKS_AT_ONCE = 100_000
 _KEYS_PER_SLICE = 2_000_000
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -61,13 +62,9 @@ class MinHash:
         A shingle is given as its number in a dictionary, so different ones are never confused.
         """
         text, is_shingle, offsets = self._laid_out(lines)
-        width = 4 * self.shingle_length
-        windows = np.ndarray(len(is_shingle), f"V{width}", text.encode("utf-32-le"), strides=4)
-        buffers = [None, pa.py_buffer(windows[is_shingle])]
-        shingles = pa.Array.from_buffers(pa.binary(width), offsets[-1], buffers)
         line_marks = np.arange(len(lines) + 1) << 32
         marked = line_marks[:-1].repeat(np.diff(offsets))
-        marked |= shingles.dictionary_encode().indices.to_numpy()
+        marked |= _window_numbers(text, self.shingle_length)[is_shingle]
         marked.sort()
         distinct = marked[np.append(True, marked[1:] != marked[:-1])]
         return distinct & 0xFFFFFFFF, distinct.searchsorted(line_marks)
@@ -129,8 +126,8 @@ def verified_links(members: DataFrame, lines: DataFrame, minhash: MinHash) -> Da
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = blocks_of(batches, "line", _SIGNATURE_BLOCK_BYTES)
         rows, links = (row for block in blocks for row in block.to_pylist()), []
-        for _, tile in groupby(rows, itemgetter(*_TILE)):
-            links += _links_in_tile(list(tile), minhash)
+        for bundle in _bundles(rows):
+            links += _links_in_bundle(bundle, minhash)
             if len(links) >= _LINKS_AT_ONCE:
                 yield unite(*np.array(links).T)
                 links = []
@@ -148,6 +145,26 @@ def _comparable(line: str) -> str:
     return line.strip(" ").lower()
 
 
+def _window_numbers(text: str, width: int) -> np.ndarray:
+    """Number the distinct windows of ``width`` characters from zero.
+
+    A window is read as the digits of one integer. Where another digit would not fit in 64 bits,
+    the digits so far give way to their own number.
+    """
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pa.array(values).dictionary_encode().indices.to_numpy()
+
+    digits = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    base = digits.max().item() + 1
+    windows, bound = digits, base
+    for place in range(1, width):
+        if bound * base > 1 << 63:
+            windows, bound = numbered(windows).astype(np.int64), len(windows)
+        windows, bound = windows[:-1] * base + digits[place:], bound * base
+    return numbered(windows)
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal a bucket into blocks, the probes into its first, and pair those with all blocks."""
     members = materialize(members)
@@ -172,19 +189,36 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _links_in_tile(members: list[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
-    """Take the exact Jaccard similarity of each probe with all lines after it at once."""
-    members.sort(key=itemgetter("probes"), reverse=True)
+def _bundles(rows: Iterable[dict]) -> Iterator[list[list[dict]]]:
+    """Tiles with their probes first. Small ones come together, to be cut into shingles at once."""
+    bundle, characters = [], 0
+    for _, members in groupby(rows, itemgetter(*_TILE)):
+        bundle.append(sorted(members, key=itemgetter("probes"), reverse=True))
+        characters += sum(len(member["line"]) for member in bundle[-1])
+        if characters >= _BUNDLE_CHARACTERS:
+            yield bundle
+            bundle, characters = [], 0
+    if bundle:
+        yield bundle
+
+
+def _links_in_bundle(tiles: list[list[dict]], minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Take the exact Jaccard similarity of each probe with all later lines of its tile at once."""
+    members = [member for tile in tiles for member in tile]
+    tile_ends = offsets_of(map(len, tiles))[1:].repeat(list(map(len, tiles)))
     shingles, offsets = minhash.shingle_sets([member["line"] for member in members])
     roots = np.array([member["root"] for member in members])
-    sizes, in_probe = np.diff(offsets), np.zeros(len(shingles), np.int32)
-    for probe in range(sum(member["probes"] for member in members[:-1])):
-        own, end = shingles[offsets[probe] : offsets[probe + 1]], offsets[probe + 1]
+    sizes, in_probe = np.diff(offsets), np.zeros(shingles.max() + 1, np.int32)
+    for probe, stop in enumerate(tile_ends.tolist()):
+        if not members[probe]["probes"] or probe + 1 == stop:
+            continue
+        later, end = slice(probe + 1, stop), offsets[probe + 1]
+        own = shingles[offsets[probe] : end]
         in_probe[own] = 1
-        hits, starts = in_probe.take(shingles[end:]), offsets[probe + 1 : -1] - end
+        hits = in_probe.take(shingles[end : offsets[stop]])
         in_probe[own] = 0
-        shared = np.add.reduceat(hits, starts, dtype=np.int32)
-        similarities = shared / (sizes[probe] + sizes[probe + 1 :] - shared)
+        shared = np.add.reduceat(hits, offsets[later] - end, dtype=np.int32)
+        similarities = shared / (sizes[probe] + sizes[later] - shared)
         for other in probe + 1 + np.flatnonzero(similarities >= minhash.threshold):
             if roots[other] != roots[probe]:
                 yield roots[probe], roots[other]

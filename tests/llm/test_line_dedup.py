@@ -83,3 +83,15 @@ def test_a_signature_does_not_depend_on_the_neighbouring_lines():
     lines = ["a", "exactly", prose(0), "é😀", prose(1)]
     alone = [MinHash().buckets([line])[0] for line in lines]
     assert np.array_equal(MinHash().buckets(lines), alone)
+
+
+def test_shingles_are_told_apart_in_any_alphabet():
+    # The wider the characters, the fewer of them fit into one integer.
+    for alphabet in ("\0a", "aé", "aщ", "a日", "a😀\U0010ffff"):
+        chance = random.Random(alphabet)
+        lines = ["".join(chance.choices(alphabet, k=90)) for _ in range(6)]
+        numbers, offsets = MinHash().shingle_sets(lines)
+        sets = [set(own) for own in np.split(numbers, offsets[1:-1])]
+        for one, other in combinations(range(len(lines)), 2):
+            expected = similarity(shingles(lines[one]), shingles(lines[other]))
+            assert similarity(sets[one], sets[other]) == expected
