@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.llm.batches import list_array, offsets_of, window_hashes
-from graphlake.llm.corpus import draw, lowest, texts_of, whole_text
+from graphlake.llm.corpus import draw, lowest, row_key, texts_of, whole_text
 from graphlake.llm.softmax import Example, Ftrl, calibrate, softmax
 from graphlake.operators.joins import lookup_join
 from graphlake.storage.scratch import materialize
@@ -61,7 +61,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` of the documents that have a ``lang`` and at least one letter.
 
-    At most ``max_examples`` of them, drawn by ``doc_id`` in equal shares per language, are
+    At most ``max_examples`` of them, drawn by id and text in equal shares per language, are
     collected as sparse vectors to fit the weights. Without any, the model knows no language.
     """
     labelled = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL")
@@ -181,7 +181,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
 
     sizes = materialize(labelled.groupBy("lang").count())
     # This is about a document's rank in a random order of its language.
-    rank = draw("doc_id") * F.col("count")
+    rank = draw(row_key()) * F.col("count")
     ranked = lookup_join(labelled, sizes, ["lang"]).select(
         "lang", "count", rank.alias("rank"), whole_text().alias("text")
     )

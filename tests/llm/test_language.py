@@ -51,6 +51,14 @@ def test_the_model_does_not_depend_on_partitioning(documents):
     assert np.array_equal(one.weights, other.weights) and one.temperature == other.temperature
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_every_language_is_learned_even_if_the_ids_tell_no_rows_apart(documents, doc_id):
+    sizes = {"ka": 150, "ol": 100, "zy": 60}
+    given = [(doc_id, prose(n, 20, lang), lang) for lang in sizes for n in range(sizes[lang])]
+    model = language.train_language_model(documents(given, "lang"), max_examples=45)
+    assert [model.predict(prose("unseen", 20, lang))[0] for lang in sizes] == list(sizes)
+
+
 def test_without_labels_no_language_is_known(documents):
     model = language.train_language_model(documents([], "lang"))
     assert rows(language.identify_languages(documents([(1, "text")]), model)) == [(1, "und", 0)]
