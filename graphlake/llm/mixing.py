@@ -21,6 +21,8 @@ from graphlake.storage.scratch import materialize, store
 
 MAX_EPOCHS = 3
 BLOCK_DOCUMENTS = 1000
+# One task writes at most this many copies of a row at a time. No result depends on it.
+COPIES_PER_RUN = 1000
 
 # Takes a frame with one row per ``source``, and adds its ``weight``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -81,14 +83,29 @@ def mix(
     Of rows that agree in id, text and source, any one stands for all.
     """
     planned = _plan(documents, weights, share, max_epochs, seed).where("copies > 0")
-    copies = materialize(planned.groupBy("stratum", "key").agg(F.sum("copies").alias("copies")))
+    copies = store(
+        planned.groupBy("stratum", "key").agg(F.sum("copies").alias("copies")),
+        crowds=F.count_if(F.col("copies") > COPIES_PER_RUN),
+    )
     rows = documents.select(
         _stratum().alias("stratum"), row_key().alias("key"), F.struct("*").alias("row")
     )
-    taken = rows.join(copies, ["stratum", "key"]).dropDuplicates(["stratum", "key"])
+    taken = rows.dropDuplicates(["stratum", "key"]).join(copies.frame, ["stratum", "key"])
+    if copies.metrics["crowds"]:
+        taken = _in_runs(taken)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _in_runs(taken: DataFrame) -> DataFrame:
+    """Deal the ``copies`` of a much repeated row out to many tasks, a bounded run to each."""
+    partitions = int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        taken.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_RUN})) AS before")
+        .withColumn("copies", F.expr(f"least(copies - before, {COPIES_PER_RUN})"))
+        .repartition(partitions, "key", "before")
+    )
+
+
 def _stratum() -> Column:
     """The source as a key that is never null, and sorts a null source last."""
     return F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))

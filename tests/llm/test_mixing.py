@@ -64,6 +64,15 @@ def test_the_mix_repeats_rows_as_planned(documents):
     assert planned[None, None] == 3 and {source for _, source in +planned} == {"a", "b", None}
 
 
+def test_the_copies_of_a_much_repeated_row_are_written_by_several_tasks(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_RUN", 7)
+    given = [*corpus(a=20), *[(500, "the same row", "a")] * 400]
+    mixed = mixing.mix(documents(given, "source"), WEIGHTS, share=2)
+    written = rows(mixed.selectExpr("doc_id", "spark_partition_id()"))
+    assert Counter(doc_id for doc_id, _ in written) == Counter(row[0] for row in given * 2)
+    assert max(Counter(written).values()) < 400
+
+
 def test_tables_without_words(documents):
     assert not rows(mixing.plan_mix(documents([], "source"), WEIGHTS))
     blank = documents([(1, None, None)], "source")
