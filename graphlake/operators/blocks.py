@@ -17,7 +17,7 @@ from graphlake.operators.frames import union_all
 from graphlake.operators.joins import lookup_join
 from graphlake.storage.scratch import materialize, read_together, store
 
-NODES_PER_BLOCK = 250_000
+EDGES_PER_BLOCK = 300_000
 
 _VALUES = "node string, value int"
 
@@ -29,23 +29,23 @@ class BlockedGraph:
         """Cut the graph into groups of nodes that belong together.
 
         ``layout`` gives every ``node`` the ``root`` of its group and its ``depth`` in it; ``edges``
-        has ``src`` and ``dst``. Small groups stay whole, and large ones are cut by depth.
+        has ``src`` and ``dst``. Small groups stay whole, and large ones are cut by depth. A node
+        weighs as much as it has edges, and at least one, so dense stretches get more blocks.
         """
         spark = layout.sparkSession
-        trees = store(layout.groupBy("root").count(), nodes=F.sum("count"))
-        needed = math.ceil((trees.metrics["nodes"] or 0) / NODES_PER_BLOCK)
-        large_trees = trees.frame.where(F.col("count") > NODES_PER_BLOCK)
-        place_in_tree = F.when(F.col("count").isNotNull(), F.struct("depth", "node"))
-        self._blocks = materialize(
-            lookup_join(layout, large_trees, ["root"], "left")
-            .repartitionByRange(
-                max(needed, spark.sparkContext.defaultParallelism), "root", place_in_tree
-            )
-            .select("node", F.spark_partition_id().alias("block"))
-        )
-        self._edges = materialize(
-            lookup_join(edges.distinct(), self._blocks.toDF("src", "block"), ["src"])
-        )
+        outgoing = edges.selectExpr("src AS node", "dst").distinct()
+        placed = store(layout.join(outgoing, "node", "left"))
+        needed = math.ceil(placed.rows / EDGES_PER_BLOCK)
+        rows, order = placed.frame, ["root"]
+        if needed > 1:
+            large_groups = rows.groupBy("root").count().where(F.col("count") > EDGES_PER_BLOCK)
+            rows = lookup_join(rows, materialize(large_groups), ["root"], "left")
+            order.append(F.when(F.col("count").isNotNull(), F.struct("depth", "node")))
+        ranged = rows.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order)
+        cut = materialize(ranged.select("node", "dst", F.spark_partition_id().alias("block")))
+        placed.drop()
+        self._blocks = materialize(cut.select("node", "block").distinct())
+        self._edges = cut.where("dst IS NOT NULL").selectExpr("node AS src", "dst", "block")
 
     def distances_within_blocks(self, starts: DataFrame, edge_length: int = 1) -> DataFrame:
         """Extend the distances in ``starts`` (``node``, ``value``) as far as their blocks go."""

@@ -49,7 +49,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(key_sets, "MAX_PUSHED_KEYS", 2)
     monkeypatch.setattr(frames, "SMALLEST_SPLIT_BYTES", 1)
     monkeypatch.setattr(bloom, "MIN_FILTERED_BYTES", 0)
-    monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 20)
+    monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 20)
     monkeypatch.setattr(traversal, "SMALL_FRONTIER_ROWS", 0)
     for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)

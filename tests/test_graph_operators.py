@@ -143,6 +143,15 @@ def test_longest_paths_across_blocks(frame, as_if_large):
     assert rows(graph.longest_paths()) == sorted(expected.items())
 
 
+def test_a_dense_stretch_is_cut_into_more_blocks(frame, as_if_large):
+    names = [f"n{n}" for n in range(100)]
+    edges = [*pairwise(names), *((src, dst) for src in names[:20] for dst in names[-15:])]
+    layout = [(name, "n0", depth) for depth, name in enumerate(names)]
+    graph = BlockedGraph(frame(layout, "node string, root string, depth int"), frame(edges, EDGES))
+    sizes = [size for _, size in rows(graph._edges.groupBy("block").count())]
+    assert sum(sizes) == len(edges) and max(sizes) <= 50
+
+
 @pytest.mark.parametrize("shape", ["random", "zigzag"])
 def test_connected_components(frame, shape):
     edges = random_edges(seed=3, nodes=120, count=90)
