@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.functions.ids import node_id, node_kind, target_kind
-from graphlake.graph.links import links, origins
+from graphlake.functions.ids import node_id, packed_id, packed_kind, target_kind
+from graphlake.graph.links import links, origins, with_packed_ends
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.components import connected_components
 from graphlake.operators.frames import union_all
@@ -131,10 +131,12 @@ def families(archive: Archive) -> DataFrame:
         "semi",
     )
     below = links(archive, ["releases", "revision_history"]).where("dst_kind IN ('rel', 'rev')")
-    components = connected_components(union_all([visits, branches, below.select("src", "dst")]))
+    edges = union_all([visits, branches, below.select("src", "dst")])
+    components = connected_components(with_packed_ends(edges))
     members = materialize(
         origins(archive)
-        .join(components.where(node_kind("node") == "ori"), "node", "left")
+        .withColumn("node", packed_id("node"))
+        .join(components.where(packed_kind("node") == "ori"), "node", "left")
         .selectExpr("origin", "coalesce(component, node) AS component")
     )
     named = members.groupBy("component").agg(

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.functions.binary import to_base64
-from graphlake.functions.ids import entry_kind, node_id, origin_node, owner_node, target_kind
+from graphlake.functions.ids import (
+    entry_kind,
+    node_id,
+    origin_node,
+    owner_node,
+    packed_id,
+    target_kind,
+)
 from graphlake.graph.aliases import with_ends
 from graphlake.model import DATASET_TABLES
 from graphlake.operators.frames import union_all
@@ -77,6 +84,11 @@ def link_ends(rows: DataFrame, *carried: str) -> DataFrame:
     return ends.where("node_id IS NOT NULL")
 
 
+def with_packed_ends(rows: DataFrame) -> DataFrame:
+    """Graph rows with a :func:`graphlake.functions.ids.packed_id` as ``src`` and as ``dst``."""
+    return rows.withColumns({end: packed_id(end) for end in ("src", "dst")})
+
+
 def _table_rows(rows: DataFrame, table_name: str, with_aliases: bool) -> DataFrame:
     table = DATASET_TABLES[table_name]
     kind = F.lit(None).cast("string")

@@ -43,6 +43,15 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def with_number(rows: DataFrame, key: str) -> DataFrame:
+    """Store the rows with a ``number`` that sorts as their unique ``key`` does, and may have gaps.
+
+    A loop that works on the numbers moves far fewer bytes, and breaks ties as the keys would.
+    """
+    ordered = rows.repartitionByRange(key).sortWithinPartitions(key)
+    return materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
+
+
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, led by their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(*order))

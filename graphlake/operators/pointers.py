@@ -1,15 +1,17 @@
 """Following chains of pointers in a number of passes that is logarithmic in their length.
 
 Each node points to at most one other. A pass replaces every pointer by the pointer of the node it
-points to, which doubles the distance it spans.
+points to, which doubles the distance it spans. Nodes whose chain has ended are set aside, so the
+many passes that a few long chains need do not move all the short ones again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.operators.frames import fits_broadcast
-from graphlake.operators.joins import lookup_join, narrow_to
-from graphlake.storage.scratch import Stored, store
+from graphlake.operators.frames import fits_broadcast, union_all
+from graphlake.operators.joins import lookup_join, narrow_to, peer_join
+from graphlake.operators.ordering import with_number
+from graphlake.storage.scratch import materialize, read_together, store, store_result
 
 # A broadcast table can be probed several times in one stage, which saves whole passes.
 JUMPS_PER_BROADCAST = 7
@@ -29,13 +31,17 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         "IF(next IS NULL, payload, NULL) AS payload",
     )
     progress = {"open": F.count("next"), "longest": F.expr("max(IF(next IS NULL, hops, -1))")}
-    stored, span = store(state, **progress), 1
+    stored, span, set_aside = store(state, **progress), 1, []
+    node_count = stored.rows
     # All chains shorter than the span are finished. Lengths have no gaps, so if none is just short
     # of the span there are no longer ones either, and whatever is still open must be a cycle.
     while stored.metrics["open"] and stored.metrics["longest"] == span - 1:
-        moving, ahead = _moving_and_ahead(stored)
+        moving, ended = stored.frame.where("next IS NOT NULL"), stored.frame.where("next IS NULL")
+        ahead = union_all([stored.frame, *set_aside])
+        jumps = _jumps_per_pass(ahead)
+        if jumps == 1 and stored.metrics["open"] <= node_count / 2:
+            ahead = narrow_to(ahead, moving.selectExpr("next AS node"), ["node"])
         ahead = ahead.toDF("next", "_next", "_hops", "_payload")
-        jumps = _jumps_per_pass(stored)
         for _ in range(jumps):
             moving = _jump(moving, ahead, jumps).selectExpr(
                 "node",
@@ -44,9 +50,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
                 "coalesce(payload, _payload) AS payload",
             )
         previous, span = stored, span * (jumps + 1)
-        stored = store(moving.union(previous.frame.where("next IS NULL")), **progress)
-        previous.drop()
-    return stored.frame.selectExpr("node", "IF(next IS NULL, hops, NULL) AS hops", "payload")
+        # A table is kept only if the next is at most half as long, which bounds the space in use.
+        if jumps == 1 and previous.metrics["open"] <= previous.rows / 2:
+            set_aside.append(ended)
+            stored = store(moving, **progress)
+        else:
+            stored = store(moving.union(ended), **progress)
+            previous.drop()
+    followed = union_all([stored.frame, *set_aside])
+    return followed.selectExpr("node", "IF(next IS NULL, hops, NULL) AS hops", "payload")
 
 
 def longest_chains(pointers: DataFrame) -> DataFrame:
@@ -57,13 +69,31 @@ def longest_chains(pointers: DataFrame) -> DataFrame:
     farthest node) and ``height`` (its distance), so a node leads to all greater heights of its
     chain. A node that runs into a cycle is a chain of its own.
     """
+    return store_result(pointers.sparkSession, lambda: _named_chains(pointers)).frame
+
+
+def _named_chains(pointers: DataFrame) -> DataFrame:
+    """:func:`longest_chains`, with numbers in place of the nodes while the passes last."""
+    nodes = with_number(pointers.select("node", "next"), "node")
+    names = nodes.select("number", "node")
+    linked = peer_join(
+        nodes.select("number", "next"), names.toDF("_next", "next"), ["next"], "left"
+    )
+    places = materialize(_chains(linked.selectExpr("number AS node", "_next AS next")))
+    places = peer_join(
+        places.toDF("number", "_chain", "height"), names.toDF("_chain", "chain"), ["_chain"], "left"
+    )
+    return places.join(names.hint("merge"), "number").select("node", "chain", "height")
+
+
+def _chains(pointers: DataFrame) -> DataFrame:
+    """A node that has ended passes nothing on, so its best place is picked only once, at last."""
     state = pointers.selectExpr("node", "next", "struct(0L AS height, node AS chain) AS place")
-    stored, span, open_before = store(state, open=F.count("next")), 1, None
-    while stored.metrics["open"] not in (0, open_before):
-        moving, ahead = _moving_and_ahead(stored)
-        moving = moving.withColumn("stops", F.array("node"))
-        ahead = ahead.selectExpr("node AS next", "next AS _next")
-        jumps = _jumps_per_pass(stored)
+    passes, span, open_before = [store(state, open=F.count("next"))], 1, None
+    while passes[-1].metrics["open"] not in (0, open_before):
+        moving = passes[-1].frame.where("next IS NOT NULL").withColumn("stops", F.array("node"))
+        ahead = moving.selectExpr("node AS next", "next AS _next")
+        jumps = _jumps_per_pass(passes[-1].frame)
         for _ in range(jumps):
             moving = _jump(moving, ahead, jumps).selectExpr(
                 "node", "_next AS next", "place", "concat(stops, array(next)) AS stops"
@@ -73,35 +103,21 @@ def longest_chains(pointers: DataFrame) -> DataFrame:
             "place.chain",
         )
         state = (
-            moving.union(stored.frame.where("next IS NULL").withColumn("stops", F.array("node")))
-            .select(F.posexplode("stops").alias("stop", "node"), "next", "place")
+            moving.select(F.posexplode("stops").alias("stop", "node"), "next", "place")
             .where("node IS NOT NULL")
             .groupBy("node")
             .agg(F.expr("max(IF(stop = 0, next, NULL)) AS next"), F.max(farther).alias("place"))
         )
-        previous, span, open_before = stored, span * (jumps + 1), stored.metrics["open"]
-        stored = store(state, open=F.count("next"))
-        previous.drop()
-    return stored.frame.selectExpr(
-        "node",
-        "IF(next IS NULL, place.chain, node) AS chain",
-        "IF(next IS NULL, place.height, 0) AS height",
-    )
-
-
-def _moving_and_ahead(stored: Stored) -> tuple[DataFrame, DataFrame]:
-    """The rows that still have a pointer, and rows that include all that these will jump to.
-
-    The last passes move only the few deepest nodes, and need not shuffle all the others.
-    """
-    moving = stored.frame.where("next IS NOT NULL")
-    if _jumps_per_pass(stored) > 1 or stored.metrics["open"] > stored.rows / 2:
-        return moving, stored.frame
-    return moving, narrow_to(stored.frame, moving.selectExpr("next AS node"), ["node"])
+        span, open_before = span * (jumps + 1), passes[-1].metrics["open"]
+        passes.append(store(state, open=F.count("next")))
+    ended = read_together(passes).where("next IS NULL")
+    best = ended.groupBy("node").agg(F.max("place").alias("place"))
+    into_cycles = passes[-1].frame.where("next IS NOT NULL").selectExpr("node", "node", "0L")
+    return best.select("node", "place.chain", "place.height").union(into_cycles)
 
 
-def _jumps_per_pass(stored: Stored) -> int:
-    return JUMPS_PER_BROADCAST if fits_broadcast(stored.frame) else 1
+def _jumps_per_pass(ahead: DataFrame) -> int:
+    return JUMPS_PER_BROADCAST if fits_broadcast(ahead) else 1
 
 
 def _jump(moving: DataFrame, ahead: DataFrame, jumps: int) -> DataFrame:

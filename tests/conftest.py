@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphlake.operators import blocks, bloom, frames, joins, key_sets, traversal
 from graphlake.session import build_session
 from graphlake.sources.tables import Archive
+from graphlake.storage import scratch
 from graphlake.storage.output import OutputFolder
 from tests.awkward_archive import AwkwardArchive
 from tests.builders import arrow_table, write_tables
@@ -58,6 +59,21 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def scratch_sizes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Collects the bytes of each scratch table that is written, even if it is dropped later."""
+    sizes, write = [], scratch._write
+
+    def measured(*arguments):
+        written, path = write(*arguments)
+        parts = Path(path.removeprefix("file:")).rglob("part-*")
+        sizes.append(sum(part.stat().st_size for part in parts))
+        return written, path
+
+    monkeypatch.setattr(scratch, "_write", measured)
+    return sizes
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[[Iterable[Sequence], str], DataFrame]:
     """Builds a DataFrame from tuples and a flat schema."""

@@ -92,3 +92,14 @@ def test_node_ids(frame):
     assert evaluate(frame, expected, "string", ids.is_node_id("x")) == expected
     parts = F.array(ids.node_kind("x"), ids.node_hash("x"))
     assert evaluate(frame, [sound], "string", parts) == {sound: ["rev", digest(1)]}
+
+
+def test_packed_ids_are_short_and_lose_nothing(frame):
+    odd = [digest(1).upper(), digest(1) + "\n", "a" * 20, "61" * 20, "0a", "a", "é", ""]
+    nodes = [f"arc:1:{kind}:{tail}" for kind in ("rev", "dir") for tail in [digest(1), *odd]]
+    packed = evaluate(frame, nodes, "string", ids.packed_id("x"))
+    assert len(set(packed.values())) == len(nodes) and len(packed[node("rev", 1)]) == 24
+    kinds = evaluate(frame, nodes, "string", ids.packed_kind(ids.packed_id("x")))
+    assert kinds == {name: name[6:9] for name in nodes}
+    unpacked = evaluate(frame, [*nodes, None], "string", ids.unpacked_id(ids.packed_id("x")))
+    assert unpacked == {name: name for name in [*nodes, None]}

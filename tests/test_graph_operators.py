@@ -14,6 +14,7 @@ from graphlake.operators.communities import bipartite_communities
 from graphlake.operators.components import connected_components
 from graphlake.operators.pagerank import page_rank
 from graphlake.storage.scratch import store
+from tests.builders import digest
 from tests.comparing import rows
 
 EDGES = "src string, dst string"
@@ -113,6 +114,22 @@ def test_longest_chains(frame, either_size):
     )
 
 
+@pytest.mark.parametrize("operator", [pointers.follow_pointers, pointers.longest_chains])
+def test_short_chains_are_not_stored_again_for_a_long_one(
+    frame, as_if_large, scratch_sizes, operator
+):
+    lines = [[digest((line, n)) for n in range(2 if line else 70)] for line in range(2000)]
+    given = [(node, to, node) for line in lines for node, to in pairwise([*line, None])]
+    found = operator(frame(given, "node string, next string, payload string"))
+    places = [(node, n, line) for line in lines for n, node in enumerate(line)]
+    if operator is pointers.follow_pointers:
+        expected = [(node, len(line) - 1 - n, line[-1]) for node, n, line in places]
+    else:
+        expected = [(node, line[0], n) for node, n, line in places]
+    assert rows(found) == sorted(expected)
+    assert 0 < sum(scratch_sizes) < 300 * len(given)
+
+
 def test_propagation_keeps_labelled_searches_apart(frame, either_size):
     edges = random_edges(seed=1, nodes=40, count=100)
     seeds = frame(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlake.operators import bloom
 from graphlake.operators.frames import first_per_key
-from graphlake.operators.joins import EdgeTable, fan_out_join, lookup_join, narrow_to
+from graphlake.operators.joins import EdgeTable, fan_out_join, lookup_join, narrow_to, peer_join
 from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import OrderedGroups, top_per_group, with_position
 from tests.comparing import assert_same, rows
@@ -44,6 +44,18 @@ def test_lookup_join_spreads_a_hot_key(skewed, frame):
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_peer_join_spreads_a_hot_key_and_broadcasts_neither_side(spark, skewed, frame, how):
+    table = frame([("hot", 1), ("key3", 3), (None, 5)], "key string, v int")
+    salted = peer_join(skewed, table, ["key"], how)
+    assert_same(salted, skewed.join(table, ["key"], how))
+    assert largest_task_share(salted) < 0.5
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    small = peer_join(skewed, table, ["key"], how)
+    assert_same(small, salted)
+    assert "Broadcast" not in small._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_join_spreads_exact_copies(spark, frame):
     copies = spark.range(400, numPartitions=16).select(F.expr("IF(id < 0, '', 'hot') AS key"))
     joined = lookup_join(copies, frame([("hot", 1)], "key string, v int"), ["key"])
