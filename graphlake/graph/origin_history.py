@@ -16,7 +16,7 @@ from graphlake.functions.ids import node_id, node_kind
 from graphlake.graph.links import HISTORY_TABLES, links
 from graphlake.graph.reach import LEAVES_CHAIN, ReachIndex
 from graphlake.operators.frames import union_all
-from graphlake.operators.joins import fan_out_join, lookup_join
+from graphlake.operators.joins import fan_out_join, lookup_join, peer_join
 from graphlake.operators.ordering import OrderedGroups
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
@@ -30,7 +30,8 @@ class Histories:
         index = ReachIndex(edges)
         guests = materialize(_guests(index.jumps))
         reached = index.forward(seeds, materialize(_jumps_around(guests, index.jumps)))
-        self._entries = _uncovered(materialize(reached.where(node_kind("chain") == "rev")), guests)
+        entries = materialize(reached.where(node_kind("chain") == "rev"))
+        self._entries = materialize(_uncovered(entries, guests))
 
         self._revisions = materialize(_placed_revisions(archive, index, guests))
         self._first_commits = materialize(
@@ -47,7 +48,7 @@ class Histories:
     @cached_property
     def _measured_entries(self) -> DataFrame:
         along = self._totals_along_chains()
-        return materialize(lookup_join(self._entries, along, ["chain", "height"], "left"))
+        return materialize(peer_join(self._entries, along, ["chain", "height"], "left"))
 
     @cached_property
     def _totals(self) -> DataFrame:
@@ -96,10 +97,10 @@ class OriginHistories(Histories):
     def __init__(self, archive: Archive):
         found = archive.visit_statuses.select("origin", "snapshot").distinct()
         self.origins = materialize(_history_keys(found))
-        seeds = lookup_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"]).select(
+        seeds = peer_join(found.where("snapshot IS NOT NULL"), self.origins, ["origin"]).select(
             "history", node_id("snp", "snapshot").alias("node")
         )
-        super().__init__(archive, seeds)
+        super().__init__(archive, materialize(seeds))
 
     def sizes(self) -> DataFrame:
         """Each origin's stored and missing revisions, its authors and its first and last commit."""
@@ -111,8 +112,8 @@ class OriginHistories(Histories):
         A project and its forks have one lineage, unless a fork has outgrown it.
         """
         further = self._further_authors(self._measured_entries, self._totals)
-        totals = self._totals.join(further, "history", "left")
-        return lookup_join(self.origins, totals, ["history"], "left").selectExpr(
+        totals = self._totals.join(further.hint("merge"), "history", "left")
+        return peer_join(self.origins, totals, ["history"], "left").selectExpr(
             "origin",
             "coalesce(revision_count, 0) AS revision_count",
             "coalesce(missing_count, 0) AS missing_count",
@@ -130,12 +131,12 @@ class OriginHistories(Histories):
         """
         lineages = self._totals.selectExpr("history", "main.chain AS lineage")
         reached = materialize(
-            lookup_join(self._measured_entries.where("authors > 0"), lineages, ["history"])
+            peer_join(self._measured_entries.where("authors > 0"), lineages, ["history"])
             .groupBy("lineage", "chain")
             .agg(F.min("height").alias("height"))
         )
         owners = reached.groupBy("chain").agg(F.expr("min(struct(height, lineage)) AS owner"))
-        authors = lookup_join(self._first_commits, owners, ["chain"])
+        authors = peer_join(self._first_commits, owners, ["chain"])
         authors = authors.where("owner.height <= first_height").select("owner.lineage", "author")
         return reached.selectExpr("lineage", "binary(chain) AS tie").union(authors.distinct())
 
@@ -144,14 +145,14 @@ class OriginHistories(Histories):
 
         Only these have to be listed one by one; the main entry's are already counted.
         """
-        others = (
-            lookup_join(entries, totals.select("history", "main"), ["history"])
+        others = materialize(
+            peer_join(entries, totals.select("history", "main"), ["history"])
             .where("chain <> main.chain")
             .select("history", "chain", "height", "main")
         )
         named = self._with_authors(others).select("history", "author", "main.chain", "main.height")
         return (
-            lookup_join(
+            peer_join(
                 materialize(named.distinct()), self._first_commits, ["chain", "author"], "left"
             )
             .where("first_height IS NULL OR first_height < height")
@@ -199,11 +200,10 @@ def _jumps_around(guests: DataFrame, jumps: DataFrame) -> DataFrame:
 def _uncovered(entries: DataFrame, guests: DataFrame) -> DataFrame:
     """The entries less those into a guest whose merge the same history has reached."""
     host_entries = entries.selectExpr("history", "chain AS host", "height AS host_entry")
-    covered = lookup_join(
-        lookup_join(entries, guests, ["chain"]), host_entries, ["history", "host"]
-    )
+    into_guests = materialize(peer_join(entries, guests, ["chain"]))
+    covered = peer_join(into_guests, host_entries, ["history", "host"])
     covered = covered.where("host_entry <= host_height").select("history", "chain")
-    return entries.join(covered, ["history", "chain"], "anti")
+    return entries.join(covered.hint("merge"), ["history", "chain"], "anti")
 
 
 def _placed_revisions(archive: Archive, index: ReachIndex, guests: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Working on the two-sided graph avoids pairing up the nodes that share a neighbour. Nodes of one side
 do not affect each other, so all of them can move to their best community at once. When that is
 done, each community merges with the neighbour that it fits best, and the nodes move again.
+
+Every move joins the other side's communities, which Spark broadcasts through the driver while they
+are small enough. So the moves work on numbers, and names are looked up only before and after them.
 """
 
 import math
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.operators.joins import HotKeys, lookup_join, sample_of
+from graphlake.operators.ordering import with_number
 from graphlake.operators.pointers import follow_pointers
 from graphlake.storage.scratch import Stored, materialize, store
 
@@ -25,7 +29,25 @@ def bipartite_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFra
     Moving and merging go on until they raise the modularity by less than ``tolerance``. The result
     does not depend on partitioning or chance.
     """
-    graph = _Graph(edges, tolerance)
+    edges = materialize(edges.select("member", "tie"))
+    sample = sample_of(edges)
+    names = {side: with_number(edges.select(side).distinct(), side) for side in edges.columns}
+    for side, numbers in names.items():
+        edges = _replace(edges, side, numbers, sample)
+    found = _best_placement(_Graph(edges, tolerance), tolerance)
+    sample = sample_of(found)
+    for column in found.columns:
+        found = _replace(found, column, names["member"].select("number", "member"), sample)
+    return materialize(found)
+
+
+def _replace(rows: DataFrame, column: str, pairs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` by its partner in ``pairs`` of old and new values."""
+    joined = HotKeys(sample, [column]).shuffle_join(rows, pairs.toDF(column, "_new"), "left")
+    return joined.withColumn(column, F.col("_new")).select(*rows.columns)
+
+
+def _best_placement(graph: "_Graph", tolerance: float) -> DataFrame:
     members, ties = graph.settle(graph.singletons())
     while members.rows:
         merged_members, merged_ties = graph.settle(graph.merge(members.frame, ties.frame))

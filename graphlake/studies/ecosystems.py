@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphlake.graph.origin_history import OriginHistories
 from graphlake.operators.communities import bipartite_communities
-from graphlake.operators.joins import lookup_join
+from graphlake.operators.joins import peer_join
 from graphlake.sources.tables import Archive
 from graphlake.storage.scratch import materialize
 
@@ -20,10 +20,10 @@ def communities(archive: Archive) -> DataFrame:
     histories = OriginHistories(archive)
     ties = materialize(histories.lineage_ties().toDF("member", "tie"))
     shared = ties.groupBy("tie").count().where("count > 1").select("tie")
-    found = bipartite_communities(lookup_join(ties, shared, ["tie"], "semi"))
+    found = bipartite_communities(peer_join(ties, shared, ["tie"], "semi"))
     origins = materialize(histories.summaries())
     members = materialize(
-        lookup_join(origins, found.toDF("lineage", "found"), ["lineage"], "left").selectExpr(
+        peer_join(origins, found.toDF("lineage", "found"), ["lineage"], "left").selectExpr(
             "origin",
             "coalesce(found, lineage, sha2(origin, 256)) AS found",
             "author_count AS contributor_count",
@@ -32,6 +32,6 @@ def communities(archive: Archive) -> DataFrame:
     named = members.groupBy("found").agg(
         F.min("origin").alias("community"), F.count("*").alias("community_size")
     )
-    return lookup_join(members, named, ["found"]).select(
+    return peer_join(members, named, ["found"]).select(
         "origin", "community", "community_size", "contributor_count"
     )

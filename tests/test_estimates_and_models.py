@@ -12,6 +12,7 @@ import pytest
 from graphlake.journal import queries as journal_queries
 from graphlake.journal.identities import group_spellings
 from graphlake.model import DATASET_TABLES, KINDS
+from graphlake.operators.communities import bipartite_communities
 from graphlake.sql import statement, with_definitions
 from graphlake.studies import estimates, queries
 from graphlake.studies.ecosystems import communities
@@ -278,6 +279,17 @@ def test_communities_follow_contributors_but_not_bots(archive):
     }
 
 
+def test_the_tables_that_moves_broadcast_do_not_carry_names(frame, scratch_sizes):
+    chance = random.Random(2)
+    names = [f"{n // 3}-{chance.randbytes(20_000).hex()}" for n in range(12)]
+    edges = [(name, f"{name[0]}-tie{tie}") for name in names for tie in range(2)]
+    found = rows(bipartite_communities(frame(edges, "member string, tie string")))
+    greatest = {name[0]: name for name in sorted(names)}
+    assert found == sorted((name, greatest[name[0]]) for name in names)
+    # Only the given edges, the numbered members and the result have the names.
+    assert sum(size > 100_000 for size in scratch_sizes) == 3
+
+
 def test_languages_are_predicted_about_as_well_as_by_the_commonest_extension(spark, data_root):
     data, extensions = str(data_root / "sf0.1"), defaultdict(Counter)
     for origin, path, *_ in exact(data, statement("head_tree_listing")):
