@@ -7,13 +7,13 @@ the graph but lead nowhere further, so they stay out of the loops and are read o
 
 from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphlake.functions.dates import utc_date
-from graphlake.functions.ids import node_id, node_kind, origin_node
+from graphlake.functions.ids import node_id, node_kind, origin_node, packed_id, packed_kind
 from graphlake.graph.edge_index import EdgeIndex
-from graphlake.graph.links import graph_rows, link_ends, links, origins
+from graphlake.graph.links import graph_rows, link_ends, links, origins, with_packed_ends
 from graphlake.operators.blocks import BlockedGraph
 from graphlake.operators.frames import union_all
 from graphlake.operators.joins import lookup_join, narrow_to, sample_of
@@ -28,6 +28,9 @@ LEAVES_CHAIN = "src <> dst OR dst_height < src_height"
 
 _TO_FILE = "dst_kind = 'cnt'"
 _TO_PARENT = "parent_rank IS NOT NULL"
+# A ranked search keeps the rank in the high half of its value, and the height in the low half.
+_HEIGHT_BITS = 32
+_LAST_RANK = (1 << 31) - 1
 
 
 class ReachIndex:
@@ -73,14 +76,45 @@ class ReachIndex:
         reached = propagate_least(starts, reverse, offer, passable)
         return reached.withColumnRenamed("node", "chain").drop("value")
 
-    def inner_nodes_from(self, seeds: DataFrame) -> DataFrame:
-        """The seeds and each other ``node`` but files that they reach, for a handful of labels."""
+    def inner_nodes_from(self, seeds: DataFrame, ranked: bool = False) -> DataFrame:
+        """The seeds and each other ``node`` but files that they reach, for a handful of labels.
+
+        ``ranked`` says that the one label is an int, and that only the least to reach a node is
+        needed, with null last. Rows with a greater one may then be left out, and rows may repeat.
+        """
         labels = [name for name in seeds.columns if name != "node"]
-        chains = materialize(self.forward(seeds).withColumnRenamed("height", "entry"))
+        reached = self._forward_by_rank(seeds, *labels) if ranked else self.forward(seeds)
+        chains = materialize(reached.withColumnRenamed("height", "entry"))
         tips = chains.where("entry = 0").selectExpr(*labels, "chain AS node")
         below = lookup_join(self.places.where("height > 0"), chains, ["chain"])
         return tips.union(below.where("height >= entry").select(*labels, "node"))
 
+    def _forward_by_rank(self, seeds: DataFrame, label: str) -> DataFrame:
+        """A :meth:`forward` in which only the least ``label`` that reaches a chain's tip goes on.
+
+        It reaches all that the others would, so a source tree is not crossed once for each label.
+        Searches that enter a chain below its tip reach different parts, and keep their own lanes.
+        """
+
+        def entry(rank: Column, height: Column) -> dict[str, Column]:
+            base = F.shiftleft(rank, _HEIGHT_BITS)
+            return {"lane": F.when(height > 0, base).otherwise(-1), "value": base + height}
+
+        own_rank = F.coalesce(label, F.lit(_LAST_RANK)).cast("bigint")
+        starts = self._place(seeds, "node").withColumns(entry(own_rank, F.col("node_height")))
+        rank = F.shiftright("value", _HEIGHT_BITS)
+        height = F.col("value").bitwiseAND((1 << _HEIGHT_BITS) - 1)
+        onward = entry(rank, F.col("dst_height"))
+        reached = propagate_least(
+            starts.select("lane", "node", "value"),
+            self.jumps,
+            offer=onward["value"],
+            passable=height <= F.col("src_height"),
+            relabel={"lane": onward["lane"]},
+        )
+        found_rank = F.nullif(rank, F.lit(_LAST_RANK)).cast("int")
+        return reached.select(found_rank, "node", height).toDF(label, "chain", "height")
+
     def _place(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the nodes in each column by their chains, and add ``<column>_height``."""
         sample = sample_of(rows)
@@ -171,16 +205,17 @@ def growth_by_year(archive: Archive) -> DataFrame:
     visits = archive.visit_statuses.withColumn("year", F.year(utc_date("date")))
     found = F.explode(F.array_compact(F.array(origin_node("origin"), node_id("snp", "snapshot"))))
     first_year = F.min("year").alias("year")
-    seeds = visits.select("year", found.alias("node")).groupBy("node").agg(first_year)
-    below_origins = links(archive, with_aliases=False).where("src_kind <> 'ori'")
-    reached = ReachIndex(below_origins).inner_nodes_from(seeds)
+    seeds = visits.select("year", found.alias("node")).withColumn("node", packed_id("node"))
+    seeds = seeds.groupBy("node").agg(first_year)
+    below_origins = with_packed_ends(links(archive, with_aliases=False).where("src_kind <> 'ori'"))
+    reached = ReachIndex(below_origins).inner_nodes_from(seeds, ranked=True)
     inner = materialize(reached.groupBy("node").agg(first_year))
     held = _files_of(inner, below_origins).groupBy("node").agg(first_year)
     # At most one row per calendar year.
     so_far = Window.partitionBy("kind").orderBy("year")
     return (
         inner.union(held)
-        .groupBy("year", node_kind("node").alias("kind"))
+        .groupBy("year", packed_kind("node").alias("kind"))
         .agg(F.count("*").alias("new_nodes"))
         .withColumn("total_nodes", F.sum("new_nodes").over(so_far))
     )

@@ -1,6 +1,6 @@
 """Loops that push values or paths along edges until nothing new turns up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ def propagate_least(
     offer: Column,
     passable: Column | None = None,
     leap: Callable[[DataFrame], DataFrame] | None = None,
+    relabel: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give every reachable node the least value that any path from a seed offers it.
 
@@ -31,12 +32,13 @@ def propagate_least(
     ``edges`` has ``src`` and ``dst`` and is read in every pass. Over each edge for which
     ``passable`` holds, a node offers ``dst`` the value ``offer``; both expressions can use the
     node's ``value`` and the edge's columns. Once a search has proved to be deep, ``leap`` adds
-    offers from the frontier to nodes that are farther away.
+    offers from the frontier to nodes that are farther away. ``relabel`` has expressions like
+    ``offer`` for labels that change along an edge, so that searches can go on as one.
 
     Only nodes whose value improved are expanded and stored again, so cycles do no harm.
     """
     table = edges if isinstance(edges, EdgeTable) else EdgeTable(edges)
-    search = _Search(seeds, table, offer, passable)
+    search = _Search(seeds, table, offer, passable, relabel or {})
     passes = [search.record(search.start)]
     while open_rows := passes[-1].metrics["open"]:
         frontier = passes[-1].frame.where(search.is_open).drop("sent")
@@ -84,14 +86,22 @@ class _Search:
     along its edges. The node is *open* while it has a better value than it has sent.
     """
 
-    def __init__(self, seeds: DataFrame, edges: EdgeTable, offer: Column, passable: Column | None):
-        self._labels = [name for name in seeds.columns if name not in ("node", "value")]
-        self.keys = [*self._labels, "node"]
+    def __init__(
+        self,
+        seeds: DataFrame,
+        edges: EdgeTable,
+        offer: Column,
+        passable: Column | None,
+        relabel: Mapping[str, Column],
+    ):
+        labels = [name for name in seeds.columns if name not in ("node", "value")]
+        self.keys = [*labels, "node"]
         self.is_open = F.expr("sent IS NULL OR value < sent")
         self._edges = edges
         self._passable = F.lit(True) if passable is None else passable
         unsent = F.lit(None).cast(seeds.schema["value"].dataType)
-        self._offer = [F.col("dst").alias("node"), offer.alias("value"), unsent.alias("sent")]
+        self._offer = [relabel.get(name, F.col(name)).alias(name) for name in labels]
+        self._offer += [F.col("dst").alias("node"), offer.alias("value"), unsent.alias("sent")]
         self._minima = [F.min(name).alias(name) for name in ("value", "sent")]
         self.start = self.least(seeds.withColumn("sent", unsent))
 
@@ -101,14 +111,15 @@ class _Search:
     def step(self, frontier: DataFrame) -> DataFrame:
         """What the frontier offers to its neighbours."""
         onward = self._edges.leaving(frontier.withColumnRenamed("node", "src"))
-        return onward.where(self._passable).select(*self._labels, *self._offer)
+        return onward.where(self._passable).select(*self._offer)
 
     def step_on(self, offers: DataFrame) -> DataFrame:
         """The offers themselves, now sent on, together with what they offer in turn."""
         crosses = F.expr("node = src") & self._passable & self.is_open
         onward = self.least(offers).join(self._edges.rows, crosses, "left")
-        both = F.array(F.expr("struct(node, value, value AS sent)"), F.struct(*self._offer))
-        return onward.select(*self._labels, F.inline(both)).where("node IS NOT NULL")
+        sent_on = F.struct(*self.keys, "value", F.col("value").alias("sent"))
+        both = F.array(sent_on, F.struct(*self._offer))
+        return onward.select(F.inline(both)).where("node IS NOT NULL")
 
     def improvements(self, offers: DataFrame, known: DataFrame) -> DataFrame:
         """The least offer to each node, if it is better than what the node is known to have."""

@@ -99,6 +99,29 @@ def test_forks_do_not_repeat_the_history_that_they_share(spark, data_dir):
     assert 50 <= histories.lineage_ties().count() <= 2 * (30 + 50)
 
 
+def test_a_tree_that_many_years_reach_is_crossed_once(spark, data_dir, monkeypatch):
+    # Each year's head is one commit further, but the tree embeds the last but one as a submodule.
+    years = range(2016, 2024)
+    entries = [(digest("root"), b"%d" % n, "dir", digest(("sub", n)), 0o40000) for n in range(200)]
+    data = data_dir(
+        visit_statuses=[("u", y, VISITED.replace(year=y), "full", digest(y), None) for y in years],
+        snapshot_branches=[(digest(y), b"HEAD", digest(y), "revision") for y in years],
+        revisions=[revision_row(digest(y), directory=digest("root")) for y in years[2:]],
+        revision_history=[(digest(y), digest(y - 1), 0) for y in years],
+        directory_entries=[*entries, (digest("root"), b"lib", "rev", digest(2022), 0o160000)],
+    )
+    passes, store = [], traversal.store
+
+    def recording(*arguments, **options):
+        passes.append(store(*arguments, **options))
+        return passes[-1]
+
+    monkeypatch.setattr(traversal, "store", recording)
+    growth = queries.graph_growth_by_year(spark, data)
+    assert_same(growth, run_sql(data, statement("graph_growth_by_year")))
+    assert sum(stored.rows for stored in passes) < 2 * len(entries)
+
+
 def test_two_lines_that_keep_merging_each_other_are_numbered_in_one_walk(
     spark, data_dir, monkeypatch
 ):
