@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlake.functions.binary import to_base64
-from graphlake.functions.ids import node_kind
-from graphlake.graph.links import graph_rows, link_ends, links
+from graphlake.functions.ids import node_kind, packed_kind, unpacked_id
+from graphlake.graph.links import graph_rows, link_ends, links, with_packed_ends
 from graphlake.operators.key_sets import KeySet
 from graphlake.operators.ordering import with_position
 from graphlake.operators.pagerank import page_rank
@@ -62,9 +62,9 @@ def degree_distribution(archive: Archive) -> DataFrame:
 
 def node_ranks(archive: Archive, iterations: int = 10) -> DataFrame:
     """Every node's PageRank ``score``: how much of the archive rests on it."""
-    rows = graph_rows(archive, with_aliases=False)
-    ranks = page_rank(rows, iterations, to_sink=node_kind("dst") == "cnt")
-    return ranks.withColumnRenamed("node", "node_id")
+    rows = with_packed_ends(graph_rows(archive, with_aliases=False))
+    ranks = page_rank(rows, iterations, to_sink=packed_kind("dst") == "cnt")
+    return ranks.select(unpacked_id("node").alias("node_id"), "score")
 
 
 def _nodes(archive: Archive) -> DataFrame:

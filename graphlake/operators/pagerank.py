@@ -21,23 +21,31 @@ def page_rank(
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    nodes, edges, inner = _prepare(pairs, F.lit(False) if to_sink is None else to_sink)
+    pairs = materialize(pairs.select("src", "dst").distinct())
+    edges, nodes = pairs.where("dst IS NOT NULL"), _numbered_nodes(pairs)
+    senders = nodes.frame.where("degree > 0").toDF("src", "degree", "sender")
+    inner = _between_senders(edges if to_sink is None else edges.where(~to_sink), senders)
     node_count = max(nodes.rows, 1)
 
     def score(base: float) -> Column:
         """What all nodes get alike, plus the damped inflow over a node's own edges."""
         return base + damping * F.coalesce("inflow", F.lit(0.0))
 
-    hot_senders = HotKeys(sample_of(edges), ["sender"])
+    hot_senders = HotKeys(sample_of(inner), ["sender"])
     base, inflow = 1 / node_count, None
     for iteration in range(1, iterations + 1):
-        used = edges if iteration == iterations else inner
+        is_last = iteration == iterations
+        used = senders if is_last else inner
         if inflow is None:
             sent, received = used.withColumn("inflow", F.lit(0.0)), 0.0
         else:
             sent = hot_senders.join(used, inflow.frame.toDF("sender", "inflow"), "left")
             received = inflow.metrics["total"] or 0.0
-        flows = sent.groupBy("dst").agg(F.sum(score(base) / F.col("degree")).alias("inflow"))
+        sent = sent.withColumn("share", score(base) / F.col("degree"))
+        if is_last:
+            # The shares go to the edges by name, so that edges into sinks need no numbered copy.
+            sent = lookup_join(edges, sent.select("src", "share"), ["src"])
+        flows = sent.groupBy("dst").agg(F.sum("share").alias("inflow"))
         previous, inflow = inflow, store(flows, total=F.sum("inflow"))
         in_sinks = 1 - nodes.metrics["senders"] * base - damping * received
         base = (1 - damping + damping * in_sinks) / node_count
@@ -47,18 +55,20 @@ def page_rank(
     return scored.select("node", score(base).alias("score"))
 
 
-def _prepare(pairs: DataFrame, to_sink: Column) -> tuple[Stored, DataFrame, DataFrame]:
-    """The nodes, all edges and the edges between senders, with numbers for the senders' names."""
-    pairs = materialize(pairs.select("src", "dst").distinct())
+def _numbered_nodes(pairs: DataFrame) -> Stored:
+    """Each ``node`` with its ``degree`` and a ``number``."""
     ends = pairs.selectExpr("stack(2, src, int(dst IS NOT NULL), dst, 0) AS (node, leaves)")
     degrees = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("leaves").alias("degree"))
     # Storing the nodes fixes their numbers, whatever tasks run again later.
-    nodes = store(
+    return store(
         degrees.withColumn("number", F.monotonically_increasing_id()),
         senders=F.expr("count_if(degree > 0)"),
     )
-    senders = nodes.frame.where("degree > 0").toDF("src", "degree", "sender")
-    edges = materialize(lookup_join(pairs.where("dst IS NOT NULL"), senders, ["src"]).drop("src"))
-    receivers = senders.selectExpr("src AS dst", "sender AS receiver")
-    inner = lookup_join(edges.where(~to_sink), receivers, ["dst"])
-    return nodes, edges, materialize(inner.selectExpr("sender", "degree", "receiver AS dst"))
+
+
+def _between_senders(edges: DataFrame, senders: DataFrame) -> DataFrame:
+    """The edges that end in a sender, with numbers for both ends and the source's ``degree``."""
+    receivers, sample = senders.selectExpr("src AS dst", "sender AS receiver"), sample_of(edges)
+    numbered = lookup_join(edges, senders, ["src"], sample=sample).drop("src")
+    inner = lookup_join(numbered, receivers, ["dst"], sample=sample)
+    return materialize(inner.selectExpr("sender", "degree", "receiver AS dst"))

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from graphlake.graph.aliases import alias_report, drop_review_branches
 from graphlake.graph.history import families, generations
 from graphlake.graph.links import labelled_edges
+from graphlake.graph.queries import graph_node_rank
 from graphlake.graph.reach import exclusively_masked
 from graphlake.graph.trees import file_changes
 from graphlake.model import DATASET_TABLES
-from tests.builders import b64, revision_row
-from tests.comparing import rows
+from graphlake.sql import statement
+from tests.builders import b64, digest, revision_row
+from tests.comparing import assert_same, rows, run_sql
 
 VISITED = datetime(2024, 1, 1, tzinfo=UTC)
 FILE, EXECUTABLE, FOLDER = 0o100644, 0o100755, 0o40000
@@ -130,3 +132,12 @@ def test_file_changes_even_in_an_equal_subtree_that_loops_back(archive, as_if_la
         ("child", b"same/back/script", "added", None, "sh"),
         ("child", b"script", "mode", "sh", "sh"),
     ]
+
+
+def test_ranking_stores_few_bytes_for_a_link_to_a_file(spark, data_dir, scratch_sizes):
+    entries = [(digest(n // 10), b"%d" % n, "file", digest(n), FILE) for n in range(6000)]
+    # Made-up ids that are not 40 lower-case hex digits name nodes too.
+    entries += [("top", b"a", "dir", digest(0), FOLDER), ("top", b"b", "file", "AB" * 20, FILE)]
+    data = data_dir(directory_entries=entries)
+    assert_same(graph_node_rank(spark, data), run_sql(data, statement("graph_node_rank")))
+    assert 0 < sum(scratch_sizes) < 130 * len(entries)
