Shuffle each table once in dataset_release_diff

Symptom: dataset_release_diff shuffled about nine times its input and needed too much disk on 0.10 GB.
Evidence: Each table was shuffled three times, by row, by identity and by owner. Shuffle written/read was 87/87 MB on 0.01 GB, and 808/480 MB on 0.10 GB when the run was stopped at 0.72 GB of disk.
Fix: One shuffle by owner and one sort serve all three groupings. Owners large enough to unbalance a task still take the three spread shuffles. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1437 -> 1374 s, shuffle 8.63 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.60 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4037 -> 4544 s, shuffle 57.67 -> 24.72 GB, spill 0.00 -> 0.00 GB, read 13.36 -> 16.90 GB, longest task 32 -> 45 s, peak JVM execution memory of a task 705 -> 453 MB; with hot keys, at 1 GB of input CPU 1119 -> 1275 s, shuffle 8.48 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.56 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -1,11 +1,13 @@
 """Comparing two releases object by object, to catch altered and lost rows before publishing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlake.functions.ids import owner_node
+from graphlake.functions.ids import node_id, owner_hash
 from graphlake.model import DATASET_TABLES, Table
 from graphlake.operators.frames import union_all
+from graphlake.operators.joins import sample_of
+from graphlake.session import run_concurrently
 from graphlake.sources.tables import Archive
 
 # These can be very long, so their digests are shuffled in their place.
@@ -15,6 +17,8 @@ _COUNTS = {
     "old_only_rows": "NOT in_new",
     "new_only_rows": "NOT in_old",
 }
+# Fewer sampled rows than this say nothing about an owner's size.
+_MIN_SAMPLED_ROWS = 5
 
 
 def compare_releases(old: Archive, new: Archive) -> DataFrame:
@@ -22,28 +26,70 @@ def compare_releases(old: Archive, new: Archive) -> DataFrame:
 
     ``changed_columns`` names the columns in which an old and a new row of one identity differ.
     """
-    return union_all(_compare(old[name], new[name], t) for name, t in DATASET_TABLES.items())
+
+    def compare(table: Table) -> DataFrame:
+        return _compare(old[table.name], new[table.name], table)
+
+    return union_all(run_concurrently(old.spark, compare, DATASET_TABLES.values()))
 
 
 def _compare(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    values = sorted(set(table.columns) - set(table.identity))
+    """One shuffle by owner serves all three groupings, by row, by identity and by owner.
+
+    An owner too large for that is shuffled for each grouping, which spreads it over all tasks.
+    """
     sides = [
         rows.select(*table.columns, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((old, False), (new, True))
     ]
-    rows = (
-        union_all(sides)
-        .withColumns({name: F.sha2(name, 256) for name in values if name in _LONG_COLUMNS})
-        .groupBy(*table.columns)
-        .agg(F.expr("any(NOT is_new) AS in_old"), F.expr("any(is_new) AS in_new"))
+    digests = {name: F.sha2(name, 256) for name in table.columns if name in _LONG_COLUMNS}
+    rows, owner = union_all(sides).withColumns(digests), owner_hash(table)
+    large = _large_owners(rows, owner)
+    if not large:
+        return _per_owner(rows.repartition(owner), table)
+    is_large = F.when(owner.isNull(), None in large).otherwise(owner.isin(large - {None}))
+    parts = [rows.where(~is_large).repartition(owner), rows.where(is_large)]
+    return union_all(_per_owner(part, table) for part in parts)
+
+
+def _large_owners(rows: DataFrame, owner: Column) -> set[str | None]:
+    """The owners that a sample shows to fill half of an average shuffle partition or more.
+
+    There are at most two per partition. No result depends on which are found.
+    """
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = (
+        sample_of(rows.select(owner.alias("owner")))
+        .rollup("owner")
+        .agg(F.count("*").alias("rows"), F.grouping("owner").alias("is_total"))
+        .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + most)
+    )
+    return {size.owner for size in sizes if not size.is_total and size.rows >= sizes[0].rows / most}
+
+
+def _per_owner(rows: DataFrame, table: Table) -> DataFrame:
+    values = sorted(set(table.columns) - set(table.identity))
+    # Spark aggregates text by sorting, so the groupings share one sort and keep no hash tables.
+    distinct = (
+        rows.withColumns({"owner": owner_hash(table), "side": F.expr("IF(is_new, 'new', 'old')")})
+        .groupBy("owner", *table.identity, *values)
+        .agg(F.expr("max(side) = 'old' AS in_old"), F.expr("min(side) = 'new' AS in_new"))
     )
     # With rows on both sides, any two different values make an old and a new row differ.
-    differs = "any(in_old) AND any(in_new) AND min(struct({0})) <> max(struct({0})) AS {0}"
-    identities = rows.groupBy(*table.identity).agg(
+    differs = "any(in_old) AND any(in_new) AND min(struct({0})) <> max(struct({0}))"
+    identities = distinct.groupBy("owner", *table.identity).agg(
         *(F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTS.items()),
-        *(F.expr(differs.format(name)) for name in values),
+        *(F.when(F.expr(differs.format(name)), name).alias(name) for name in values),
+    )
+    owners = identities.groupBy("owner").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.concat_ws(",", *map(F.max, values)).alias("changed_columns"),
+    )
+    return owners.select(
+        F.lit(table.name).alias("table_name"),
+        node_id(table.owner[0], "owner").alias("node_id"),
+        *_COUNTS,
+        "changed_columns",
     )
-    changed = F.concat_ws(",", *(F.when(F.bool_or(name), name) for name in values))
-    return identities.groupBy(
-        F.lit(table.name).alias("table_name"), owner_node(table).alias("node_id")
-    ).agg(*(F.sum(name).alias(name) for name in _COUNTS), changed.alias("changed_columns"))

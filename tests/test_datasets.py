@@ -1,6 +1,7 @@
 """Jobs on published datasets: the catalog, CSV, graph lists, subdatasets, merging and upkeep."""
 
 import io
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -210,6 +211,34 @@ def test_releases_are_compared_by_identity(archive):
     ]
 
 
+def shuffle_keys(result) -> list[str]:
+    """What each shuffle in a result's plan deals its rows out by."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+def test_a_comparison_shuffles_each_table_once(archive):
+    history = [(digest(n), digest(n + 1), 0) for n in range(20)]
+    compared = compare_releases(archive(revision_history=history), archive())
+    assert len(shuffle_keys(compared)) == len(DATASET_TABLES)
+
+
+@pytest.mark.parametrize("large_owner", ["a", None])
+def test_large_owners_are_spread_and_compared_like_the_others(archive, as_if_large, large_owner):
+    def history(*parents: tuple) -> list[tuple]:
+        odd = [(owner, *parent) for owner in ("a", "", None) for parent in parents]
+        return odd + [(large_owner, "p", rank) for rank in range(10, 110)] * 2
+
+    old = history(("p", 0), ("p", 0), ("q", 0), (None, None))
+    new = history(("p", 0), (None, 0), ("r", 0), (None, None))
+    compared = compare_releases(archive(revision_history=old), archive(revision_history=new))
+    assert rows(compared.drop("table_name")) == [
+        (node_id, 102 if owner == large_owner else 2, 1, 2, "parent_id")
+        for owner, node_id in ((None, None), ("", "arc:1:rev:"), ("a", "arc:1:rev:a"))
+    ]
+    assert "owner, id, parent_rank, parent_id" in shuffle_keys(compared)
+
+
 def test_the_journal_is_compared_with_every_published_row(spark, awkward_dir):
     compared = dataset_queries.dataset_release_diff(spark, awkward_dir)
     totals = rows(compared.groupBy("table_name").sum())
