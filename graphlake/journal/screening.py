Read journal and mask list once for all types of an export

Symptom: export_resume_after_stop read the whole journal and the mask list again for every object type, before and after the restart.
Evidence: It read 1,032,222 rows for a 3 MB journal, in 25 journal scans and 16 list scans. On 0.04 GB it had read 7,611,715 rows, with no type staged yet, when it was stopped at 1,508 MB of Spark driver memory.
Fix: The unfinished types share their input: the mask list is prepared once, and a journal whose files mix topics is split by topic in one scan, into a temporary table in the sensitive folder. Each type is still staged and stamped by itself.
Effect: at 1 GB of input CPU 1379 -> 1119 s, shuffle 1.46 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 2.52 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 241 -> 174 MB; at 6 GB of input CPU 4777 -> 3779 s, shuffle 17.64 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 61.80 -> 19.94 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 626 -> 626 MB; with hot keys, at 1 GB of input CPU 1169 -> 1122 s, shuffle 1.46 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 2.52 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 241 -> 174 MB.

@@ -32,9 +32,17 @@ _JSON_OPTIONS = (
 _SEAL = f"seal_{secrets.token_hex(12)}"
 
 
+class MaskList:
+    """A mask list for several calls of :func:`screen`, so that a long one is stored only once."""
+
+    def __init__(self, masked: DataFrame):
+        marks = masked.selectExpr("line AS owner", f"'{MASKED}' AS mask")
+        self.owners = with_true_size(marks.distinct())
+
+
 def screen(
     messages: DataFrame,
-    masked: DataFrame | None = None,
+    masked: DataFrame | MaskList | None = None,
     object_types: Sequence[str] = OBJECT_TYPES,
 ) -> DataFrame:
     """One row per message of the given types. No message makes this fail.
@@ -52,7 +60,7 @@ def screen(
     screened = _pseudonymise(decoded, object_types)
     if masked is None:
         return screened
-    mask = with_true_size(masked.selectExpr("line AS owner", f"'{MASKED}' AS mask").distinct())
+    mask = (masked if isinstance(masked, MaskList) else MaskList(masked)).owners
     sample = None
     if not fits_broadcast(mask):
         sample = _decode(sample_of(messages), object_types)

@@ -20,10 +20,11 @@ from graphlake.functions.ids import is_node_id, node_prefix
 from graphlake.journal.bounds import Bounds, check_margin, plan_bounds
 from graphlake.journal.persons import PERSON_TYPES
 from graphlake.journal.rows import attach_data
-from graphlake.journal.screening import screen
+from graphlake.journal.screening import MaskList, screen
+from graphlake.journal.splitting import split_by_topic
 from graphlake.journal.staging import PERSON_SECTION, QUARANTINE_SECTION, stage
 from graphlake.model import INPUT_TABLES, OBJECT_TYPES, PERSON, resolve_types
-from graphlake.operators.frames import local_frame
+from graphlake.operators.frames import fits_broadcast, local_frame
 from graphlake.operators.joins import lookup_join
 from graphlake.plans.manifest import covers, read_manifest, revoke_manifest, write_manifest
 from graphlake.session import run_concurrently
@@ -32,6 +33,7 @@ from graphlake.sinks.orc import orc_writer, write_persons, write_quarantine
 from graphlake.sources.journal import Journal
 from graphlake.storage import files
 from graphlake.storage.output import STATE_FOLDER, OutputFolder
+from graphlake.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -189,8 +191,8 @@ def run_export(
     ``masked`` lists the node ids that were taken down. With ``committed`` offsets, only what that
     consumer has not read is exported. ``blobs`` supplies the bytes of an export with data.
 
-    Each type is read, written and stamped by itself, whatever happens to the others. Calling this
-    again with the same export id continues with the unfinished types, within the bounds of the
+    Each type is decoded, written and stamped by itself, whatever happens to the others. Calling
+    this again with the same export id continues with the unfinished types, within the bounds of the
     first start. A complete export is not touched at all, unless ``rewrite`` asks for all of it to
     be written again, say under a longer mask list.
     """
@@ -204,11 +206,6 @@ def run_export(
     started_at = writer.start()
     bounds, flavor = _fixed_bounds(journal, settings, committed, folder)
 
-    def export_type(object_type: str) -> None:
-        to_read = bounds.only([object_type])
-        logger.info("Replaying %d offsets of %s", to_read.volume(), object_type)
-        _export_type(writer, screen(journal.read(to_read), masked, [object_type]), object_type)
-
     def merge_persons() -> None:
         paths = (writer.sensitive.path(_NAMES_FOLDER, name) for name in settings.person_types)
         write_persons(spark.read.schema(PERSON.schema).parquet(*paths).distinct(), writer.sensitive)
@@ -217,9 +214,8 @@ def run_export(
         for step in (*settings.chosen_types, PERSON.name):
             folder.revoke(step)
         revoke_manifest(spark, folder.root)
-    run_concurrently(
-        spark, lambda name: folder.once(name, lambda: export_type(name)), settings.chosen_types
-    )
+    if unfinished := [name for name in settings.chosen_types if not folder.is_stamped(name)]:
+        _export_types(writer, journal, bounds.only(unfinished), masked)
     if settings.person_types:
         folder.once(PERSON.name, merge_persons)
 
@@ -251,6 +247,26 @@ def _fixed_bounds(
     return Bounds.load(folder.spark, path, object_types), flavor
 
 
+def _export_types(
+    writer: ExportWriter, journal: Journal, bounds: Bounds, masked: DataFrame | None
+) -> None:
+    """Export the types in ``bounds`` side by side. They share the reading of journal and mask."""
+    folder, sensitive = writer.folder, writer.sensitive
+    if masked is not None and len(bounds.ranges) > 1 and fits_broadcast(masked):
+        # Each type's broadcast of a short list would otherwise go back to the list's source.
+        masked = materialize(masked)
+    mask = None if masked is None else MaskList(masked)
+
+    def export_type(object_type: str) -> None:
+        logger.info("Replaying %d offsets of %s", bounds.only([object_type]).volume(), object_type)
+        _export_type(writer, screen(messages_of(object_type), mask, [object_type]), object_type)
+
+    with split_by_topic(journal, bounds, sensitive and sensitive.root) as messages_of:
+        run_concurrently(
+            journal.spark, lambda name: folder.once(name, lambda: export_type(name)), bounds.ranges
+        )
+
+
 def _export_type(writer: ExportWriter, screened: DataFrame, object_type: str) -> None:
     """Stage one type's messages, and write its objects, rejects and names side by side."""
     sections, sensitive = writer.sections_of(object_type), writer.sensitive

@@ -6,7 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from graphlake.operators import blocks, bloom, frames, joins, key_sets, traversal
 from graphlake.session import build_session
@@ -74,6 +74,19 @@ def scratch_sizes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def scans_of(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """Tells how many of the tables written so far read files with a given text in their path."""
+    inputs, create = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        inputs.append(" ".join(rows.inputFiles()))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return lambda text: sum(text in paths for paths in inputs)
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[[Iterable[Sequence], str], DataFrame]:
     """Builds a DataFrame from tuples and a flat schema."""

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.orc
 import pytest
+from pyspark.sql import functions as F
 
 from graphlake import __version__
 from graphlake.graph.links import links
@@ -22,7 +23,8 @@ from graphlake.sinks.catalog import open_tables
 from graphlake.sinks.formats import GraphFormat, OrcFormat, PythonLinesFormat
 from graphlake.sinks.graph_files import ZSTD, edge_lines
 from graphlake.sources.graph_files import read_graph_lines
-from graphlake.sources.journal import MESSAGE_SCHEMA, TableJournal
+from graphlake.sources.journal import MESSAGE_SCHEMA, FileJournal, TableJournal
+from graphlake.sources.lists import named_list
 from graphlake.sources.tables import Archive, read_orc
 from graphlake.sql import statement
 from graphlake.storage.output import FolderInUseError
@@ -410,6 +412,72 @@ def test_a_failure_while_staging_one_type_leaves_the_others_stamped(spark, frame
     assert written(spark, chosen, "directory", "id") == [digest(1)]
 
 
+FOUR_TYPES = ("origin", "revision", "directory", "content")
+
+
+def four_topics() -> list[tuple]:
+    objects = [b.message("directory", 1, b.directory(1)), b.message("content", 1, b.content(1))]
+    return [*origins(1), *revisions(1), *objects]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_types_share_one_scan_of_journal_and_mask(
+    spark, data_dir, settings, scans_of, request, is_large
+):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # Made up for this test: null keys, a null value, a cut-off value and a null offset.
+    odd = [
+        *((*message[:4], None, message[5]) for message in origins(3, 4)),
+        b.message("origin", 5, None),
+        b.message("origin", 6, '{"url": '),
+        ("origin", 0, None, b.JOURNAL_START, "key", '{"url": "nowhere"}'),
+    ]
+    data = data_dir(
+        journal_messages=[*four_topics(), *origins(2), *odd] * 2,
+        list_lines=[("masked", line) for line in (b.node("ori", "url2"), None, "")] * 2,
+    )
+    chosen = settings(*FOUR_TYPES, "release")
+    source = FileJournal(spark, f"{data}/journal_messages.parquet")
+    run_export(source, chosen, masked=named_list(spark, data, "masked"))
+
+    assert written(spark, chosen, "origin", "url") == ["url1", "url3"]
+    assert written(spark, chosen, "revision", "id") == [digest(1)]
+    assert written(spark, chosen, "release", "id") == []
+    rejects = spark.read.orc(f"{chosen.sensitive_output}/quarantine")
+    assert rows(rejects.select("log_offset", "raw_value")) == [(5, None), (6, '{"url": ')]
+    assert not list(Path(chosen.sensitive_output).glob("scratch*"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert (scans_of("journal_messages"), scans_of("list_lines")) == (1, 1)
+
+
+@pytest.mark.parametrize(("layout", "sensitive"), [(["topic"], "sensitive"), ([], None)])
+def test_a_journal_is_copied_only_if_mixed_and_only_to_the_sensitive_folder(
+    spark, frame, tmp_path, scans_of, layout, sensitive
+):
+    path, output = str(tmp_path / "messages"), str(tmp_path / "dataset")
+    frame(four_topics(), MESSAGE_SCHEMA).write.parquet(path, partitionBy=layout)
+    restricted = sensitive and str(tmp_path / sensitive)
+    run_export(FileJournal(spark, path), ExportSettings("test", output, restricted, FOUR_TYPES))
+    assert scans_of(path) == len(FOUR_TYPES)
+
+
+def test_an_unreadable_topic_in_mixed_files_leaves_the_others_stamped(spark, data_dir, settings):
+    class LosesDirectories(FileJournal):
+        def read(self, bounds):
+            lost = F.expr("IF(topic = 'directory', raise_error('lost directory'), msg_value)")
+            return super().read(bounds).withColumn("msg_value", lost)
+
+    path = f"{data_dir(journal_messages=four_topics())}/journal_messages.parquet"
+    chosen = settings(*FOUR_TYPES)
+    with pytest.raises(Exception, match="lost directory"):
+        run_export(LosesDirectories(spark, path), chosen)
+    stamps = {stamp.stem for stamp in Path(chosen.output, "_state", "stamps").glob("*.json")}
+    assert set(FOUR_TYPES) - stamps == {"directory"}
+    run_export(FileJournal(spark, path), chosen)
+    assert written(spark, chosen, "directory", "id") == [digest(1)]
+
+
 def test_a_person_table_alone_stages_no_objects(journal, settings, monkeypatch):
     sections, stage = [], export.stage
     monkeypatch.setattr(export, "stage", lambda *given: sections.extend(given[2]) or stage(*given))
