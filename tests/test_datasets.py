@@ -12,7 +12,7 @@ import zstandard
 from graphlake import cli
 from graphlake.graph import queries as graph_queries
 from graphlake.model import DATASET_TABLES
-from graphlake.plans import dataset_queries
+from graphlake.plans import dataset_queries, subdataset
 from graphlake.plans.compaction import compact_dataset
 from graphlake.plans.comparison import compare_releases
 from graphlake.plans.graph_lists import sort_graph
@@ -212,8 +212,8 @@ def test_releases_are_compared_by_identity(archive):
 
 
 def shuffle_keys(result) -> list[str]:
-    """What each shuffle in a result's plan deals its rows out by."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    """What each shuffle in a result's plan deals its rows out by, down to a persisted table."""
+    plan = result._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
@@ -381,6 +381,50 @@ def test_dates_that_orc_would_shift_survive_the_catalog_and_a_subdataset(spark,
         assert rows(found.select("date")) == [(date,) for date in expected]
 
 
+def test_a_long_list_is_cut_out_in_one_scan_of_a_table(
+    spark, frame, tmp_path, scans_of, as_if_large
+):
+    shifted = datetime(1582, 10, 10, 12, tzinfo=UTC)
+    kept = [{"id": digest(0), "message": b"", "date": shifted}] * 20 + [{"id": "", "message": b"m"}]
+    others = [
+        {"id": None, "message": b""},
+        {"id": digest(1)},
+        {"id": digest(2), "message": bytes(subdataset.MAX_MESSAGE_BYTES)},
+        {"id": digest("unlisted"), "message": b""},
+    ]
+    releases = [tuple(map(row.get, RELEASES.columns)) for row in kept + others]
+    dataset = OutputFolder.claim(spark, str(tmp_path / "whole"), "test")
+    write_table(frame(releases, RELEASES.schema), RELEASES, dataset)
+    base, subset, id_list = unique_name("base"), unique_name("subset"), tmp_path / "ids.txt"
+    catalog.register_tables(spark, base, dataset.root, [RELEASES], False, dataset.path("db"))
+    id_list.write_text("\n".join([*(node("rel", n) for n in (0, 0, 1, 2)), "", "arc:1:rel:"]))
+    build_subdataset(spark, base, str(id_list), subset, str(tmp_path / "subset"), [RELEASES])
+
+    found = catalog.open_tables(spark, subset, [RELEASES])[RELEASES.name]
+    assert rows(found) == rows(arrow_table(releases[: len(kept)], RELEASES.schema))
+    assert scans_of("/whole/orc/releases/") == 1
+
+
+def test_the_tables_of_a_subdataset_share_one_shuffle_of_the_list(
+    spark, registered, tmp_path, monkeypatch, as_if_large
+):
+    base, subset, id_list = unique_name("base"), unique_name("subset"), tmp_path / "ids.txt"
+    registered(base, [(digest(n), "parent", 0) for n in range(9)])
+    id_list.write_text("\n".join(node("rev", n) for n in range(5)))
+    shuffles, cached = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def recording(cut, *arguments):
+        shuffles.extend(shuffle_keys(cut))
+        write_table(cut, *arguments)
+
+    monkeypatch.setattr(subdataset, "write_table", recording)
+    build_subdataset(spark, base, str(id_list), subset, str(tmp_path / "subset"), [HISTORY])
+    assert spark.table(f"{subset}.{HISTORY.name}").count() == 5
+    # The table's rows move for the join and for the files. The list stays where it is.
+    assert sorted(shuffles) == ["_key", "id"]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_a_query_on_a_database_has_exact_dates_and_reports_its_input(
     spark, frame, folder, tmp_path, monkeypatch, caplog
 ):
